@@ -13,6 +13,9 @@ from videolake.functions.binding import bind
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
+# What the quick way of copying objects gets wrong: text that starts like an object, and overlong decimals.
+_NEEDS_CARE = r'"\{|"\\u007[bB]|[0-9.]{17}'
+
 # Parses an array with the given element type, or gives null.
 _ArrayParser = Callable[[str], Column]
 
@@ -35,7 +38,8 @@ def response_items(body: Column, item_type: str) -> Column:
 
 def response_item_texts(body: Column) -> Column:
     """A response's `items`, each as JSON text with all its fields; null as for `response_items`."""
-    return _element_texts(_items_of(body))
+    parse = _items_of(body)
+    return F.coalesce(F.when(~body.rlike(_NEEDS_CARE), _object_texts(parse)), _element_texts(parse))
 
 
 def array_elements(text: Column, element_type: str) -> Column:
@@ -53,6 +57,19 @@ def _typed_elements(parse: _ArrayParser, element_type: str) -> Column:
     return F.coalesce(parse(element_type), one_by_one)
 
 
+def _object_texts(parse: _ArrayParser) -> Column:
+    """Like `_element_texts` and several times as fast, but null unless every element is an object."""
+
+    def unescaped(text: Column) -> Column:
+        # The parser escapes only what lies beyond the Basic Multilingual Plane, such as emoji.
+        return F.coalesce(F.when(text.contains("\\uD"), F.to_json(F.try_parse_json(text))), text)
+
+    def if_all_objects(texts: Column) -> Column:
+        return F.when(F.forall(texts, lambda text: text.startswith("{")), F.transform(texts, unescaped))
+
+    return bind(parse("string"), if_all_objects)
+
+
 def _element_texts(parse: _ArrayParser) -> Column:
     # Variants keep decimals exact and emoji unescaped, but refuse an object that repeats a key.
     texts = F.coalesce(F.transform(parse("variant"), lambda element: F.to_json(element)), parse("string"))

@@ -15,7 +15,7 @@ _SERVICE_TIME = rf"\A{_DATE}T{_TIME}Z\z"
 
 def clean_iso_text(text: Column) -> Column:
     """Make every `T` a space and remove every `Z`."""
-    return F.translate(text, "TZ", " ")
+    return F.replace(F.replace(text, F.lit("T"), F.lit(" ")), F.lit("Z"))
 
 
 def split_date_time(text: Column) -> tuple[Column, Column]:

@@ -21,18 +21,23 @@ def with_group_aggregates(rows: DataFrame, groups: Groups, aggregates: Mapping[s
     return lookup(rows, materialize(per_group), groups.keys)
 
 
-def aggregate_with_median(
-    rows: DataFrame, groups: Groups, value: Column, name: str, *aggregates: Column
-) -> DataFrame:
+def aggregate_with_median(rows: DataFrame, groups: Groups, value: Column, name: str, *aggregates: Column) -> DataFrame:
     """One row per group: its keys, the `aggregates` and, as `name`, the median of the non-null values.
 
     Spark's own median holds all of a group's values in one task. Where a group is too large for that, the
-    middle values are found by counting along the sorted values instead.
+    middle values are found by counting along the sorted values instead. That stores `rows`, so pass only
+    the columns that are needed.
     """
+
+    def directly(part: DataFrame) -> DataFrame:
+        return part.groupBy(*groups.keys).agg(*aggregates, F.median(value).alias(name))
+
     if groups.hot is None:
-        return rows.groupBy(*groups.keys).agg(*aggregates, F.median(value).alias(name))
-    totals = rows.groupBy(*groups.keys).agg(*aggregates) if aggregates else rows.select(*groups.keys).distinct()
-    return join_null_safe(totals, _counted_median(rows, groups, value, name), groups.keys, "left")
+        return directly(rows)
+    ordinary, hot = groups.separate(rows)
+    totals = hot.groupBy(*groups.keys).agg(*aggregates) if aggregates else hot.select(*groups.keys).distinct()
+    counted = join_null_safe(totals, _counted_median(hot, groups, value, name), groups.keys, "left")
+    return directly(ordinary).unionByName(counted)
 
 
 def _counted_median(rows: DataFrame, groups: Groups, value: Column, name: str) -> DataFrame:

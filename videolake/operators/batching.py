@@ -9,12 +9,23 @@ from pyspark.sql import functions as F
 BATCH_SIZE = 50
 
 
-def batch_ids(ids: DataFrame, keys: Sequence[str], size: int = BATCH_SIZE) -> DataFrame:
-    """Group rows of `keys`, `pos` (from 0, without gaps) and `video_id` into runs of `size`.
+def batch_ids(pages: DataFrame, keys: Sequence[str], size: int = BATCH_SIZE) -> DataFrame:
+    """Regroup the list of each of `keys` into runs of `size` ids, of which only the last can be short.
 
-    Gives `batch_no`, `id_count` and the comma-joined `requested_ids`. Only a list's last batch can be short.
+    A row of `pages` holds any number of consecutive `video_ids`, from position `first_pos` (counted from 0) on.
+    The result has `batch_no`, `id_count` and the comma-joined `requested_ids`. Pages are cut at the borders
+    of batches and shuffled in pieces, so neither single ids nor whole lists are ever moved.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "video_id")))["video_id"]
-    return ids.groupBy(*keys, F.floor(F.col("pos") / size).cast("int").alias("batch_no")).agg(
-        F.count("*").cast("int").alias("id_count"), F.array_join(in_order, ",").alias("requested_ids")
+    first, length = F.col("first_pos"), F.size("video_ids")
+    batches_touched = F.sequence(F.floor(first / size), F.floor((first + length - 1) / size))
+    batch_start = F.col("batch_no") * size - first
+    piece_start = F.greatest(batch_start, F.lit(0))
+    piece = F.slice("video_ids", piece_start + 1, batch_start + size - piece_start)
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct(first, piece.alias("ids"))))["ids"])
+    return (
+        pages.where(length > 0)
+        .withColumn("batch_no", F.explode(batches_touched))
+        .groupBy(*keys, "batch_no")
+        .agg(F.size(in_order).alias("id_count"), F.array_join(in_order, ",").alias("requested_ids"))
+        .withColumn("batch_no", F.col("batch_no").cast("int"))
     )

@@ -12,6 +12,7 @@ from videolake.operators.groups import measure_groups
 from videolake.operators.lookup import lookup
 from videolake.storage.scratch import materialize
 
+_ENDS = ("source", "target")
 _OUTPUT_BATCH_ROWS = 10_000
 
 
@@ -34,13 +35,13 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ("source", "target")]
-    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ends).alias("offer"))
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in _ENDS]
+    offers = edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
+    for end in _ENDS:
         edges = lookup(edges, leaders.toDF(end, "leader"), [end], "inner").drop(end).withColumnRenamed("leader", end)
     between = edges.where(F.col("source") != F.col("target"))
     ordered = between.select("scope", F.least("source", "target"), F.greatest("source", "target"))

@@ -42,14 +42,16 @@ def walk_pages(pages: DataFrame) -> DataFrame:
 
 def listed_ids(walked: DataFrame) -> DataFrame:
     """One row per item of the walked pages, with its `pos` in the scan. Repeated ids are kept."""
-    items = walked.select(*SCAN, "page_no", "first_pos", "ending", F.posexplode("video_ids").alias("item_no", "video_id"))
+    items = walked.select("*", F.posexplode("video_ids").alias("item_no", "video_id"))
     return items.select(*SCAN, (F.col("first_pos") + F.col("item_no")).alias("pos"), "page_no", "video_id", "ending")
 
 
 def scan_endings(walked: DataFrame) -> DataFrame:
     """One row per walked scan: its `ending`, its number of `pages` and the `stop_token` on the last one."""
     return walked.groupBy(*SCAN).agg(
-        F.first("ending").alias("ending"), F.count("*").alias("pages"), F.max_by("next_token", "page_no").alias("stop_token")
+        F.first("ending").alias("ending"),
+        F.count("*").alias("pages"),
+        F.max_by("next_token", "page_no").alias("stop_token"),
     )
 
 
@@ -59,6 +61,11 @@ def _ending(last_token: Column, is_readable: Column) -> Column:
 
 
 def _walk_in_row(pages: DataFrame) -> DataFrame:
+    """Gather a scan's pages in an array and fold over it, taking one step of the walk per page.
+
+    The walk's state is the `token` to read next, the array `slots` visited so far, and the `offsets` at which
+    their items start. A step changes nothing once the token is unknown or was visited before.
+    """
     scans = pages.groupBy(*SCAN).agg(F.collect_list(F.struct("page_token", "next_token", "video_ids")).alias("pages"))
     scans = scans.withColumn("tokens", F.col("pages.page_token"))
 
@@ -67,8 +74,8 @@ def _walk_in_row(pages: DataFrame) -> DataFrame:
 
     def visit(walk: Column, slot: Column) -> Column:
         page = F.element_at("pages", slot)
-        items_so_far = F.element_at(walk["offsets"], -1) + F.size(page["video_ids"])
-        onward = state(page["next_token"], F.array_append(walk["slots"], slot), F.array_append(walk["offsets"], items_so_far))
+        offsets = F.array_append(walk["offsets"], F.element_at(walk["offsets"], -1) + F.size(page["video_ids"]))
+        onward = state(page["next_token"], F.array_append(walk["slots"], slot), offsets)
         return F.when((slot > 0) & ~F.array_contains(walk["slots"], slot), onward).otherwise(walk)
 
     def step(walk: Column, _: Column) -> Column:
@@ -87,8 +94,11 @@ def _walk_in_row(pages: DataFrame) -> DataFrame:
 
 
 def _walk_by_doubling(pages: DataFrame) -> DataFrame:
-    """Each pass doubles `stride`: `reached` holds the tokens fewer than that many pages from the start,
-    and `jumps` leads from a page to the token that many pages on, with the items passed on the way."""
+    """Walk by joins, doubling the `stride` with every pass.
+
+    `reached` holds the tokens fewer than that many pages from the start, and `jumps` leads from a page to
+    the token that many pages on, with the number of items passed on the way.
+    """
     jumps = pages.where(F.col("next_token").isNotNull())
     jumps = materialize(jumps.select(*_PAGE, "next_token", F.size("video_ids").cast("bigint").alias("passed")))
     starts = pages.where(F.col("page_token") == FIRST_TOKEN)

@@ -4,6 +4,7 @@ Operators take a `Groups` measurement and use Spark's plain windows, aggregates
 is hot. The measurement chooses only how work is spread; it never changes a result.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ _SAMPLED_ROWS_PER_GROUP = 64
 
 BLOCKS = "_blocks"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -66,6 +69,7 @@ def measure_groups(rows: DataFrame, *keys: str, max_rows: int | None = None) ->
     limit = max(limit, (total or 0) * MIN_HOT_SHARE)
     if (largest or 0) <= limit:
         return Groups(keys)
+    _log.info("Splitting the hot groups of %s; the largest has about %.0f of %.0f rows.", keys, largest, total)
     hot = sizes.where(F.col("_rows") > limit).select(*keys, F.ceil(F.col("_rows") / limit).alias(BLOCKS))
     return Groups(keys, materialize(hot))
 

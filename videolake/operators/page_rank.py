@@ -33,11 +33,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
 
 def _flows(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """What each `node` receives over exactly `hops` edges when every node starts with 1."""
-    edges = edges.where(F.col("target").isNotNull()).select("source", "target", (F.col("share") * damping).alias("share"))
+    # Joins infer this filter for some hops only. Stating it for all lets them share one shuffle of the edges.
+    edges = edges.where(F.col("target").isNotNull())
+    received = F.sum(F.col("flow") * F.col("share") * damping)
     tables, pending = [], []
     arriving = edges.withColumn("flow", F.lit(1.0))
     for hops in range(1, steps + 1):
-        frontier = arriving.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("flow") * F.col("share")).alias("flow"))
+        frontier = arriving.groupBy(F.col("target").alias("node")).agg(received.alias("flow"))
         pending.append(frontier.withColumn("hops", F.lit(hops)))
         if len(pending) == _HOPS_PER_TABLE or hops == steps:
             tables.append(materialize(reduce(DataFrame.union, pending)))

@@ -22,14 +22,22 @@ from videolake.storage.versions import DATA, VersionedFolder
 # Why a run failed: a response is missing or damaged, or a document lacks a required field.
 UNFETCHED, INVALID = "unfetched", "invalid"
 
-_PROGRESS, _PROGRESS_SCHEMA = "runs", "run_id bigint, playlist_id string, stage string, request string, answered int"
-_INVALID_RUNS, _INVALID_SCHEMA = "invalid_runs", "run_id bigint, missing_fields string"
+# The reports that lie beside the archive and beside the staged files.
+_PROGRESS = "runs"
+_PROGRESS_SCHEMA = "run_id bigint, playlist_id string, stage string, request string, answered int"
+_INVALID_RUNS = "invalid_runs"
+_INVALID_SCHEMA = "run_id bigint, missing_fields string"
 
 
-def run_extract(runs: DataFrame, responses: Responses, archive_path: str, staging_path: str) -> DataFrame:
-    """Archive and then stage the runs. Returns the staged rows with their `run_id`; see also `failed_runs`."""
+def run_extract(
+    runs: DataFrame, responses: Responses, archive_path: str, staging_path: str, allow_gaps: bool = False
+) -> DataFrame:
+    """Archive and then stage the runs. Returns the staged rows with their `run_id`; see also `failed_runs`.
+
+    With `allow_gaps` a missing field, such as a hidden like count, is staged as null instead of failing its run.
+    """
     archive_runs(runs, responses, archive_path)
-    return stage_archive(runs.sparkSession, archive_path, staging_path)
+    return stage_archive(runs.sparkSession, archive_path, staging_path, allow_gaps=allow_gaps)
 
 
 def archive_runs(runs: DataFrame, responses: Responses, archive_path: str) -> None:
@@ -43,17 +51,18 @@ def archive_runs(runs: DataFrame, responses: Responses, archive_path: str) -> No
         write_archive(document_payloads(bodies), f"{path}/{DATA}")
 
 
-def stage_archive(spark: SparkSession, archive_path: str, staging_path: str, keep_run_id: bool = False) -> DataFrame:
+def stage_archive(
+    spark: SparkSession, archive_path: str, staging_path: str, keep_run_id: bool = False, allow_gaps: bool = False
+) -> DataFrame:
     """Stage the archived runs whose documents all have the required fields, and record the others.
 
     Deriving the CSV from the archive means that the two cannot disagree. The files get `run_id` as a leading
     column only on request; the returned rows always have it.
     """
     documents = read_archive(spark, archive_path)
-    gaps = documents.where(~is_complete()).select("run_id", F.explode(missing_fields()).alias("field"))
-    invalid = gaps.groupBy("run_id").agg(F.array_join(F.sort_array(F.collect_set("field")), ",").alias("missing_fields"))
+    checked = documents.limit(0) if allow_gaps else documents
     with VersionedFolder(spark, staging_path).new_version() as path:
-        invalid = write_and_read(invalid, f"{path}/{_INVALID_RUNS}")
+        invalid = write_and_read(_runs_with_gaps(checked), f"{path}/{_INVALID_RUNS}")
         flat = without_empty_text(documents.select("run_id", *staged_columns()))
         rows = lookup(flat, invalid.select("run_id"), ["run_id"], "left_anti")
         write_staged_csv(rows if keep_run_id else rows.drop("run_id"), f"{path}/{DATA}")
@@ -66,3 +75,8 @@ def failed_runs(spark: SparkSession, archive_path: str, staging_path: str) -> Da
     invalid = VersionedFolder(spark, staging_path).read(_INVALID_SCHEMA, _INVALID_RUNS)
     unfetched = progress.where(F.col("stage").isNotNull()).select("run_id", F.lit(UNFETCHED), "stage")
     return unfetched.union(invalid.select("run_id", F.lit(INVALID), "missing_fields")).toDF("run_id", "status", "cause")
+
+
+def _runs_with_gaps(documents: DataFrame) -> DataFrame:
+    gaps = documents.where(~is_complete()).select("run_id", F.explode(missing_fields()).alias("field"))
+    return gaps.groupBy("run_id").agg(F.array_join(F.sort_array(F.collect_set("field")), ",").alias("missing_fields"))

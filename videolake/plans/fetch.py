@@ -12,11 +12,11 @@ from videolake.operators.cursors import BROKEN, FIRST_TOKEN, SCAN, scan_endings
 from videolake.operators.lookup import lookup
 from videolake.plans.replay import detail_requests, match_answers, walk_listings
 from videolake.sources.calls import Client
-from videolake.sources.files import isolated_append
 from videolake.sources.lake import table_path
 from videolake.sources.responses import Responses, read_responses, resolve_uploads
 from videolake.sources.service import call_channels, call_pages, call_videos
 from videolake.storage import paths
+from videolake.storage.appends import append_parquet
 from videolake.storage.versions import read_parquet
 
 
@@ -33,17 +33,28 @@ def fetch_runs(runs: DataFrame, client: Client, landing_dir: str, tasks: int | N
         return lookup(_read_landed(spark, landing_dir, table), runs.select("run_id"), ["run_id"], "left_semi")
 
     unresolved = resolve_uploads(runs, landed("channel_responses")).where(F.col("playlist_id").isNull())
-    _land(call_channels(unresolved, client, tasks), landing_dir, "channel_responses")
+    land_calls(call_channels(unresolved, client, tasks), landing_dir, "channel_responses")
 
     playlists = resolve_uploads(runs, landed("channel_responses")).where(F.col("playlist_id").isNotNull())
-    _land(call_pages(_next_pages(playlists, landed("playlist_pages")), client, tasks), landing_dir, "playlist_pages")
+    unread = _next_pages(playlists, landed("playlist_pages"))
+    land_calls(call_pages(unread, client, tasks), landing_dir, "playlist_pages")
 
     batches = match_answers(detail_requests(walk_listings(landed("playlist_pages"))), landed("video_responses"))
     unanswered = batches.where(F.col("response_id").isNull()).select(*schemas.VIDEO_REQUEST).distinct()
-    _land(call_videos(unanswered, client, tasks), landing_dir, "video_responses")
+    land_calls(call_videos(unanswered, client, tasks), landing_dir, "video_responses")
     return read_responses(spark, landing_dir)
 
 
+def land_calls(calls: DataFrame, landing_dir: str, table: str, least_id: int = 1) -> DataFrame:
+    """Make the calls and append them to a response table, under ids above all earlier ones. Returns them as landed."""
+    spark = calls.sparkSession
+    last_id = _read_landed(spark, landing_dir, table).agg(F.max("response_id")).first()[0] or 0
+    first_id = max(last_id + 1, least_id)
+    numbered = calls.select((F.col("call_no") + first_id).alias("response_id"), "*").drop("call_no")
+    append_parquet(numbered, table_path(landing_dir, table))
+    return _read_landed(spark, landing_dir, table).where(F.col("response_id") >= first_id)
+
+
 def _next_pages(playlists: DataFrame, playlist_pages: DataFrame) -> DataFrame:
     """The first page that each new or broken scan lacks."""
     scans = playlists.join(scan_endings(walk_listings(playlist_pages)), list(SCAN), "left")
@@ -54,10 +65,3 @@ def _next_pages(playlists: DataFrame, playlist_pages: DataFrame) -> DataFrame:
 def _read_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     path = table_path(landing_dir, table)
     return read_parquet(spark, schemas.TABLES[table], [path] if paths.exists(spark, path) else [])
-
-
-def _land(calls: DataFrame, landing_dir: str, table: str) -> None:
-    """Append calls under new ids. A request's attempts are consecutive in one task, so later ones get higher ids."""
-    last_id = _read_landed(calls.sparkSession, landing_dir, table).agg(F.max("response_id")).first()[0] or 0
-    numbered = calls.select((F.monotonically_increasing_id() + last_id + 1).alias("response_id"), "*")
-    isolated_append(numbered).parquet(table_path(landing_dir, table))

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from videolake import schemas
+from videolake.functions.documents import staged_columns
 from videolake.operators.cursors import COMPLETE, SCAN, listed_ids, walk_pages
 from videolake.plans import extract, refresh, replay, staging, transform, workflow
 from videolake.sources import archive, files
 from videolake.sources.lake import export_table_csv, read_table, read_tables
 from videolake.sources.responses import page_answers, read_responses
+from videolake.sources.snapshots import flatten_snapshots
 from videolake.sources.warehouse import WarehouseTable
 from videolake.storage.scratch import scratch_path
 
@@ -19,6 +21,13 @@ def extract_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.run_extract(runs, read_responses(spark, data_dir), f"{work}/archive", f"{work}/staging")
 
 
+def extract_allowing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and stage every fully fetched run, with null for a field that a document lacks."""
+    runs, work = read_table(spark, data_dir, "extract_runs"), scratch_path(spark, "extract")
+    responses = read_responses(spark, data_dir)
+    return extract.run_extract(runs, responses, f"{work}/archive", f"{work}/staging", allow_gaps=True)
+
+
 def typed_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the staged videos and the category list, as CSV files, into the typed Parquet result."""
     staged, categories = (export_table_csv(spark, data_dir, name) for name in ("staged_videos", "video_categories"))
@@ -68,6 +77,14 @@ def archive_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("response_id", "item_no", "run_id", F.col("document.id").alias("video_id"), "payload")
 
 
+def export_json_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the archive over as files that each hold one JSON array; returns their documents, flattened."""
+    work = scratch_path(spark, "export")
+    staging.archive_responses(read_table(spark, data_dir, "video_responses"), f"{work}/archive")
+    archive.export_arrays(spark, f"{work}/archive", f"{work}/arrays")
+    return archive.read_arrays(spark, f"{work}/arrays").select(F.col("id").alias("video_id"), *staged_columns())
+
+
 def encode_documents_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the snapshots as JSON documents; returns them with a few fields as read back."""
     path = scratch_path(spark, "archive")
@@ -129,6 +146,12 @@ def plan_refresh_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_batches(read_table(spark, data_dir, "video_snapshots"))
 
 
+def snapshots_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the documents that extracts fetched into snapshots, for the reports on polls; returns them typed."""
+    snapshots = refresh.response_snapshots(read_table(spark, data_dir, "video_responses"))
+    return flatten_snapshots(snapshots).withColumn("tags", F.array_join("tags", ","))
+
+
 def _warehouse_copy(spark: SparkSession, data_dir: str) -> WarehouseTable:
     table = WarehouseTable.temporary(spark)
     table.append(read_table(spark, data_dir, "warehouse_videos"))

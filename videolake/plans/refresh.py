@@ -1,17 +1,29 @@
 """Saving calls to the service: reusing landed documents, and asking again only for stale ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from videolake import schemas
+from videolake.functions.json_text import response_items
 from videolake.operators.batching import batch_ids
 from videolake.operators.groups import measure_groups
 from videolake.operators.lookup import lookup
 from videolake.operators.ordered import with_position
-from videolake.operators.selection import newest
-from videolake.sources.responses import page_answers
+from videolake.operators.selection import drop_copies, newest
+from videolake.plans.fetch import land_calls
+from videolake.sources.calls import Client
+from videolake.sources.lake import read_table, table_path
+from videolake.sources.responses import page_answers, succeeded
+from videolake.sources.service import call_videos
 from videolake.sources.snapshots import POLL_ORDER, latest_videos
+from videolake.storage.appends import append_parquet
 from videolake.storage.scratch import materialize
 
+STALE_AFTER_HOURS = 168
+
+# The snapshot ids set apart for one response. The service sends at most 50 documents in each.
+SNAPSHOT_IDS_PER_RESPONSE = 10_000
+
 
 def listed_video_details(playlist_pages: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each listed item with its video's latest snapshot. As with the service, an unknown id gives no row."""
@@ -25,12 +37,62 @@ def listed_video_details(playlist_pages: DataFrame, snapshots: DataFrame) -> Dat
     )
 
 
-def refresh_batches(snapshots: DataFrame, max_age_hours: int = 168) -> DataFrame:
+def refresh_batches(snapshots: DataFrame, max_age_hours: int = STALE_AFTER_HOURS) -> DataFrame:
     """Detail requests for each channel's stale videos, stalest first.
 
     A video is stale if its last poll is more than `max_age_hours` older than the newest poll of any video.
     """
     cutoff = snapshots.agg(F.max("fetched_at")).scalar() - F.make_dt_interval(hours=F.lit(max_age_hours))
     due = latest_videos(snapshots).where(F.col("fetched_at") < cutoff).select("channel_id", "fetched_at", "video_id")
-    queued = with_position(due, measure_groups(snapshots, "channel_id"), ["fetched_at", "video_id"])
-    return batch_ids(queued, ["channel_id"]).withColumnRenamed("requested_ids", "video_ids")
+    queued = with_position(due, measure_groups(snapshots, "channel_id"), ["fetched_at", "video_id"], "first_pos")
+    batches = batch_ids(queued.withColumn("video_ids", F.array("video_id")), ["channel_id"])
+    return batches.withColumnRenamed("requested_ids", "video_ids")
+
+
+def response_snapshots(video_responses: DataFrame) -> DataFrame:
+    """The documents of successful detail calls as rows of `video_snapshots`, landed when they were fetched.
+
+    A snapshot's id follows from its response and its place in it, so converting a response twice gives
+    copies, which every reader of snapshots counts once. A document must name its video and its channel.
+    """
+    items = response_items(F.col("body"), schemas.SNAPSHOT_DOCUMENT).alias("items")
+    calls = drop_copies(video_responses.where(succeeded()).select("response_id", "fetched_at", items), "response_id")
+    item_no = F.col("item_no")
+    slot = F.when(item_no < SNAPSHOT_IDS_PER_RESPONSE, item_no).otherwise(F.raise_error("A response is too long."))
+    return (
+        calls.select("response_id", "fetched_at", F.posexplode("items").alias("item_no", "document"))
+        .select(
+            (F.col("response_id") * SNAPSHOT_IDS_PER_RESPONSE + slot).alias("snapshot_id"),
+            F.col("document.id").alias("video_id"),
+            F.col("document.snippet.channelId").alias("channel_id"),
+            "fetched_at",
+            F.col("fetched_at").alias("landed_at"),
+            F.col("document.snippet").dropFields("channelId").alias("snippet"),
+            "document.statistics",
+        )
+        .dropna(subset=["video_id", "channel_id"])
+    )
+
+
+def refresh_stale_videos(
+    spark: SparkSession,
+    data_dir: str,
+    client: Client,
+    run_id: int,
+    max_age_hours: int = STALE_AFTER_HOURS,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Poll a lake's stale videos, land the calls under `run_id`, and append and return the new snapshots.
+
+    Videos whose request fails stay stale, so the next refresh asks for them again.
+    """
+    snapshots = read_table(spark, data_dir, "video_snapshots")
+    last_snapshot = snapshots.agg(F.max("snapshot_id")).first()[0] or 0
+    requests = refresh_batches(snapshots, max_age_hours).select(
+        F.lit(run_id).cast("bigint").alias("run_id"), F.col("video_ids").alias("requested_ids")
+    )
+    calls = call_videos(requests, client, tasks or spark.sparkContext.defaultParallelism)
+    landed = land_calls(calls, data_dir, "video_responses", least_id=last_snapshot // SNAPSHOT_IDS_PER_RESPONSE + 1)
+    fresh = response_snapshots(landed)
+    append_parquet(fresh, table_path(data_dir, "video_snapshots"))
+    return fresh

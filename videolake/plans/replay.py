@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from videolake.operators.batching import batch_ids
-from videolake.operators.cursors import COMPLETE, FIRST_TOKEN, LOOP, SCAN, listed_ids, scan_endings, walk_pages
+from videolake.operators.cursors import COMPLETE, FIRST_TOKEN, LOOP, SCAN, scan_endings, walk_pages
 from videolake.schemas import VIDEO_REQUEST
 from videolake.sources.responses import Responses, answers, page_answers, resolve_uploads, returned_video_ids
 from videolake.storage.scratch import materialize
@@ -47,7 +47,7 @@ def walk_listings(playlist_pages: DataFrame) -> DataFrame:
 
 def detail_requests(walked: DataFrame) -> DataFrame:
     """The batches of ids that each complete scan leads to."""
-    return batch_ids(listed_ids(walked.where(F.col("ending") == COMPLETE)), SCAN)
+    return batch_ids(walked.where(F.col("ending") == COMPLETE), SCAN)
 
 
 def match_answers(batches: DataFrame, video_responses: DataFrame) -> DataFrame:

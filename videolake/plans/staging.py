@@ -28,7 +28,8 @@ def archive_responses(video_responses: DataFrame, archive_path: str) -> None:
 
 def archive_snapshots(snapshots: DataFrame, archive_path: str) -> None:
     """Turn each distinct snapshot back into a JSON document and archive it, replacing an earlier archive."""
-    documents = drop_copies(snapshots, "snapshot_id").select("snapshot_id", document_json(F.col("video_id")).alias("payload"))
+    payload = document_json(F.col("video_id")).alias("payload")
+    documents = drop_copies(snapshots, "snapshot_id").select("snapshot_id", payload)
     with VersionedFolder(snapshots.sparkSession, archive_path).new_version() as path:
         write_archive(documents, f"{path}/{DATA}")
 

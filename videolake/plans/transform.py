@@ -22,22 +22,34 @@ COUNT_COLUMNS = {"view_count": "view", "like_count": "like", "comment_count": "c
 
 
 def run_typed_job(
-    spark: SparkSession, staged_path: str, categories_path: str, output_path: str, single_file: bool = False
+    spark: SparkSession,
+    staged_path: str,
+    categories_path: str,
+    output_path: str,
+    single_file: bool = False,
+    splittable: bool = False,
 ) -> DataFrame:
     """Write the typed result of the staged CSV as Parquet, refusing an existing path. Returns its rows."""
-    result = type_videos(read_staged_csv(spark, staged_path), read_category_csv(spark, categories_path))
+    staged = read_staged_csv(spark, staged_path, splittable=splittable)
+    result = type_videos(staged, read_category_csv(spark, categories_path))
     write_result_parquet(result, output_path, single_file)
     return spark.read.schema(result.schema).parquet(output_path)
 
 
 def run_text_job(
-    spark: SparkSession, staged_path: str, categories_path: str, output_path: str, single_file: bool = False
+    spark: SparkSession,
+    staged_path: str,
+    categories_path: str,
+    output_path: str,
+    single_file: bool = False,
+    splittable: bool = False,
 ) -> DataFrame:
     """Write the text result of the staged CSV as CSV, refusing an existing path.
 
     Returns the rows as they are before the write, which trims padding.
     """
-    result = text_videos(read_staged_csv(spark, staged_path), read_category_csv(spark, categories_path))
+    staged = read_staged_csv(spark, staged_path, splittable=splittable)
+    result = text_videos(staged, read_category_csv(spark, categories_path))
     write_result_csv(result, output_path, single_file)
     return result
 

@@ -1,5 +1,7 @@
 """The whole workflow as one application: archive, stage, type and load, each after the one before."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ LOADED = "loaded"
 
 _STAGED_WITH_RUN = f"run_id bigint, {schemas.STAGED}"
 
+_log = logging.getLogger(__name__)
+
 
 def run_workflow(
     runs: DataFrame,
@@ -65,11 +69,12 @@ class ResumableWorkflow:
         actions = {ARCHIVE: self._archive, STAGING: self._stage, TYPED: self._type, LOAD: self._load}
         due = [stage for stage in STAGES[: STAGES.index(stop_after) + 1] if not self.folders[stage].versions()]
         for stage in due:
+            _log.info("Starting the %s stage.", stage)
             actions[stage]()
         return due
 
     def report(self) -> DataFrame:
-        """For a finished workflow, each run's `status` and the rows of it that were `archived`, `staged` and `loaded`."""
+        """Once finished: each run's `status`, and how many of its rows were `archived`, `staged` and `loaded`."""
         stored = {
             "archived": read_archive(self.spark, self.folders[ARCHIVE].path),
             "staged": self._staged_rows(),
@@ -89,17 +94,17 @@ class ResumableWorkflow:
         stage_archive(self.spark, self.folders[ARCHIVE].path, self.folders[STAGING].path, keep_run_id=True)
 
     def _type(self) -> None:
+        typed = type_videos(self._staged_rows(), self.categories, keep=["run_id"])
         with self.folders[TYPED].new_version() as path:
-            write_result_parquet(type_videos(self._staged_rows(), self.categories, keep=["run_id"]), f"{path}/{DATA}")
+            write_result_parquet(typed, f"{path}/{DATA}")
 
     def _load(self) -> None:
         """A catalog table cannot commit together with the marker, so only the rows that it lacks are appended."""
         missing = read_result_parquet(self.spark, self.folders[TYPED].path)
-        if self.table.exists():
-            self.spark.catalog.refreshTable(self.table.name)
-            present = lookup(self.table.read(), self.runs.select("run_id"), ["run_id"], "left_semi")
-            if not present.isEmpty():
-                missing = missing.exceptAll(present.select(missing.columns))
+        self.table.create_if_absent(missing.schema)
+        present = lookup(self.table.read(), self.runs.select("run_id"), ["run_id"], "left_semi")
+        if not present.isEmpty():
+            missing = missing.exceptAll(present.select(missing.columns))
         with self.folders[LOAD].new_version():
             self.table.append(missing)
 

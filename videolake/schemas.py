@@ -14,10 +14,15 @@ VIDEO_ITEM = f"""struct<
     statistics: {STATISTICS}>"""
 VIDEO_ID_ITEM = "struct<id: string>"
 
-SNAPSHOT_SNIPPET = """struct<
+# A snapshot keeps more of a document's snippet than the extract does, and its channel in a column of its own.
+_POLLED_FIELDS = """
     publishedAt: string, title: string, description: string, tags: array<string>,
-    categoryId: string, defaultLanguage: string>"""
-SNAPSHOT_DOCUMENT = f"struct<id: string, snippet: {SNAPSHOT_SNIPPET}, statistics: {STATISTICS}>"
+    categoryId: string, defaultLanguage: string"""
+SNAPSHOT_SNIPPET = f"struct<{_POLLED_FIELDS}>"
+SNAPSHOT_DOCUMENT = f"""struct<
+    id: string,
+    snippet: struct<channelId: string, {_POLLED_FIELDS}>,
+    statistics: {STATISTICS}>"""
 
 # The staged CSV's columns in file order, and the document field that each one holds.
 STAGED_FIELDS = {

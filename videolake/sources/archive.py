@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from videolake import schemas
+from videolake.functions.json_text import array_elements
 from videolake.storage.versions import current_data
 
 # What a line says about the origin of a fetched and of a polled document.
 RESPONSE_ORIGIN = "response_id bigint, item_no int, run_id bigint"
 SNAPSHOT_ORIGIN = "snapshot_id bigint"
 
+DOCUMENTS_PER_ARRAY = 5_000
+
 _DOCUMENT_KEY = ',"document":'
 
 
@@ -39,3 +42,22 @@ def read_archive_payloads(spark: SparkSession, path: str, origin: str, document_
         F.substring(line, start, F.length(line) - start).alias("payload"),
     )
     return lines.select("line.*", "payload")
+
+
+def export_arrays(spark: SparkSession, archive_path: str, path: str, per_file: int = DOCUMENTS_PER_ARRAY) -> None:
+    """Copy an archive's documents to a new folder in which each file is one JSON array of at most `per_file`.
+
+    This is for readers that load a whole file with one call and know nothing of JSON Lines.
+    """
+    documents = read_archive_payloads(spark, archive_path, RESPONSE_ORIGIN, schemas.VIDEO_ID_ITEM)
+    # A scan numbers its lines alike when it is redone, so a lost task moves no document to another file.
+    numbered = documents.withColumn("file_no", F.floor(F.monotonically_increasing_id() / per_file))
+    arrays = numbered.groupBy("file_no").agg(F.array_join(F.collect_list("payload"), ",").alias("elements"))
+    texts = arrays.select(F.concat(F.lit("["), "elements", F.lit("]")))
+    texts.write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)
+
+
+def read_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """The `id`, `snippet` and `statistics` of the documents in files that each hold one JSON array."""
+    documents = F.explode(array_elements(F.col("value"), schemas.VIDEO_ITEM)).alias("document")
+    return spark.read.text(path, wholetext=True).select(documents).select("document.*")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from videolake import schemas
@@ -10,6 +10,7 @@ from videolake.functions.binding import computed_once
 from videolake.functions.csv_text import csv_fields, csv_records, without_byte_order_mark
 from videolake.functions.json_text import array_elements
 from videolake.functions.text import empty_to_null
+from videolake.functions.times import wall_clock
 
 STAGED_FILE, ARCHIVE_FILE, CATEGORY_FILE = "videos.csv", "videos.json", "categories.csv"
 
@@ -19,6 +20,22 @@ UPLOAD_ORDER = ("uploaded_at", "file_id")
 ACCEPTED, WRONG_HEADER, DAMAGED = "accepted", "wrong_header", "damaged"
 
 
+def read_bucket(spark: SparkSession, path: str) -> DataFrame:
+    """The files that now lie in the folders under `path`, in the shape of the table `bucket_files`.
+
+    A file that is uploaded again gets another `file_id`.
+    """
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select("_metadata.*", "value")
+    uploaded = F.unix_micros("file_modification_time")
+    return files.select(
+        F.xxhash64("file_path", uploaded).alias("file_id"),
+        F.element_at(F.split("file_path", "/"), -2).alias("folder"),
+        "file_name",
+        F.timestamp_add("microsecond", uploaded, wall_clock("1970-01-01")).alias("uploaded_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def files_named(bucket: DataFrame, file_name: str) -> DataFrame:
     """All versions of one kind of file, in any folder."""
     return bucket.where(F.col("file_name") == file_name)
@@ -60,8 +77,8 @@ def rejected_files(opened: DataFrame) -> DataFrame:
 def csv_rows(opened: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per record of the opened CSV files. Empty and missing fields are null; extra ones are dropped."""
     records = opened.select(*FILE, F.posexplode("records").alias("record_no", "record"))
-    fields = records.withColumn("fields", csv_fields(F.col("record")))
-    return fields.select(*FILE, "record_no", *(empty_to_null(F.get("fields", at)).alias(name) for at, name in enumerate(columns)))
+    values = [empty_to_null(F.get("fields", at)).alias(name) for at, name in enumerate(columns)]
+    return records.withColumn("fields", csv_fields(F.col("record"))).select(*FILE, "record_no", *values)
 
 
 def archive_rows(opened: DataFrame) -> DataFrame:

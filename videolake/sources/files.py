@@ -1,7 +1,5 @@
 """The CSV and Parquet files that the workflow's stages hand to each other."""
 
-import secrets
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from videolake import schemas
@@ -20,9 +18,14 @@ def write_staged_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**STAGED_WRITE_OPTIONS).mode("errorifexists").csv(path)
 
 
-def read_staged_csv(spark: SparkSession, path: str, schema: str = schemas.STAGED, line_end: str = "\n") -> DataFrame:
-    """Read a staged file, folder or staging area. Empty fields are null, and another header is an error."""
-    options = {**STAGED_READ_OPTIONS, "lineSep": line_end}
+def read_staged_csv(
+    spark: SparkSession, path: str, schema: str = schemas.STAGED, splittable: bool = False
+) -> DataFrame:
+    """Read a staged file, folder or staging area. Empty fields are null, and another header is an error.
+
+    `splittable` promises that no field holds a line break, which lets many tasks share one large file.
+    """
+    options = {**STAGED_READ_OPTIONS, "multiLine": not splittable}
     return spark.read.schema(schema).options(**options).csv(current_data(spark, path))
 
 
@@ -47,15 +50,6 @@ def read_result_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("pathGlobFilter", "*.parquet").parquet(current_data(spark, path))
 
 
-def isolated_append(rows: DataFrame) -> DataFrameWriter:
-    """A writer that appends to a folder and publishes only its own files.
-
-    All writes share Hadoop's default attempt id, so a plain append would also publish the finished tasks
-    of an application that crashed while writing to the same folder.
-    """
-    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-
-
 def _result_writer(rows: DataFrame, single_file: bool) -> DataFrameWriter:
     # One file takes one writer. A shuffle, unlike `coalesce`, leaves all work before the write parallel.
     writer = rows.repartition(1).write.option("maxRecordsPerFile", 0) if single_file else rows.write

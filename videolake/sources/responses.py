@@ -33,11 +33,6 @@ def read_responses(spark: SparkSession, data_dir: str) -> Responses:
     return Responses(*(read_table(spark, data_dir, name) for name in RESPONSE_TABLES))
 
 
-def union_responses(*landings: Responses) -> Responses:
-    """Concatenate separately landed calls, keeping repeats."""
-    return Responses(*(reduce(DataFrame.unionByName, tables) for tables in zip(*landings)))
-
-
 def succeeded() -> Column:
     """Whether a call returned status 200. A timeout, which has no status, did not."""
     return F.col("http_status").eqNullSafe(200)
@@ -76,14 +71,15 @@ def resolve_uploads(runs: DataFrame, channel_responses: DataFrame) -> DataFrame:
 
 def page_answers(playlist_pages: DataFrame) -> DataFrame:
     """Each page request's answer, with `next_token` and `video_ids`."""
-    next_token = F.from_json("body", "nextPageToken string")["nextPageToken"]
-    return answers(playlist_pages, schemas.PAGE_REQUEST, next_token.alias("next_token"), page_video_ids().alias("video_ids"))
+    next_token = F.from_json("body", "nextPageToken string")["nextPageToken"].alias("next_token")
+    return answers(playlist_pages, schemas.PAGE_REQUEST, next_token, page_video_ids().alias("video_ids"))
 
 
 def answered_documents(video_responses: DataFrame) -> DataFrame:
     """One row per document in the answers to detail requests: its origin, `id`, `snippet` and `statistics`."""
-    items = answers(video_responses, schemas.VIDEO_REQUEST, response_items(F.col("body"), schemas.VIDEO_ITEM).alias("items"))
-    documents = items.select("response_id", "run_id", F.posexplode("items").alias("item_no", "document"))
+    items = response_items(F.col("body"), schemas.VIDEO_ITEM).alias("items")
+    answered = answers(video_responses, schemas.VIDEO_REQUEST, items)
+    documents = answered.select("response_id", "run_id", F.posexplode("items").alias("item_no", "document"))
     return documents.select("response_id", "item_no", "run_id", "document.*")
 
 

@@ -1,14 +1,15 @@
 """Calling the service from many tasks at once.
 
 The frames here call the service again whenever they are computed, so write each one before using it.
-`tasks` is the most requests that are in flight at a time.
+`tasks` is the most requests that are in flight at a time. Every attempt gets a `call_no` of its own, which
+is higher than that of earlier attempts at the same request.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import batched
+from itertools import batched, count
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -42,13 +43,14 @@ def call_videos(requests: DataFrame, client: Client, tasks: int) -> DataFrame:
 
 
 def _call_each(requests: DataFrame, call: Callable[..., Iterator[tuple]], tasks: int) -> DataFrame:
-    schema = StructType([*requests.schema, *StructType.fromDDL(schemas.CALL_RESULT)])
+    schema = StructType([*requests.schema, *StructType.fromDDL(f"{schemas.CALL_RESULT}, call_no bigint")])
     names = schema.names
 
     def call_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers = count(TaskContext.get().partitionId(), step=tasks)
         for frame in frames:
             rows = frame.itertuples(index=False, name=None)
-            attempts = ((run_id, *attempt) for run_id, *request in rows for attempt in call(*request))
+            attempts = ((run_id, *attempt, next(numbers)) for run_id, *request in rows for attempt in call(*request))
             for batch in batched(attempts, _CALLS_PER_BATCH):
                 yield pd.DataFrame(batch, columns=names).astype({"http_status": "Int32"})
 

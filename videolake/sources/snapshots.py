@@ -23,7 +23,7 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
         service_time(F.col("snippet.publishedAt")).alias("published_at"),
         F.col("snippet.title").alias("title"),
         F.col("snippet.description").alias("description"),
-        clean_tags(F.col("snippet.tags")).alias("tags"),
+        F.col("snippet.tags").alias("tags"),
         F.col("snippet.categoryId").alias("category_id"),
         F.col("snippet.defaultLanguage").alias("language"),
         *metric_columns(),
@@ -31,8 +31,8 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_videos(snapshots: DataFrame) -> DataFrame:
-    """Each video's latest snapshot, flattened."""
-    return newest(flatten_snapshots(snapshots), ["video_id"], POLL_ORDER)
+    """Each video's latest snapshot, flattened and with its tags cleaned."""
+    return newest(flatten_snapshots(snapshots), ["video_id"], POLL_ORDER).withColumn("tags", clean_tags(F.col("tags")))
 
 
 def counted_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from videolake.operators.selection import newest
-from videolake.sources.files import isolated_append, read_result_parquet
+from videolake.sources.files import read_result_parquet
+from videolake.storage.appends import isolated_commit
 from videolake.storage.scratch import scratch_path
 
 # The table has no key. Rows that agree on these columns are taken for one video...
@@ -27,18 +30,22 @@ class WarehouseTable:
         """A new table whose files lie in scratch space."""
         return cls(spark, f"videos_{uuid4().hex}", scratch_path(spark, "warehouse"))
 
-    def exists(self) -> bool:
-        """Whether anything was ever appended."""
-        return self.spark.catalog.tableExists(self.name)
+    def create_if_absent(self, schema: StructType) -> None:
+        """Enter the table in the catalog. Files that already lie at its location become its rows."""
+        if not self.spark.catalog.tableExists(self.name):
+            self.spark.catalog.createTable(self.name, self.location, "parquet", schema)
 
     def read(self) -> DataFrame:
-        """The table's rows."""
+        """The table's rows, including those that another application has added."""
+        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent. Nothing is matched or removed."""
-        options = {"path": self.location} if self.location else {}
-        isolated_append(rows).format("parquet").options(**options).saveAsTable(self.name)
+        # Left to create the table itself, `saveAsTable` would clear its location, even in append mode.
+        self.create_if_absent(rows.schema)
+        with isolated_commit(self.spark):
+            rows.write.saveAsTable(self.name, "parquet", mode="append")
 
     def load(self, result_path: str) -> None:
         """Append the Parquet files of a typed result. Loading it again adds its rows again."""
@@ -47,4 +54,6 @@ class WarehouseTable:
 
 def distinct_videos(rows: DataFrame) -> DataFrame:
     """One whole row per video of a table that repeated loads have inflated."""
-    return newest(rows, VIDEO_IDENTITY, FRESHNESS)
+    # Titles often begin alike, so rows sort faster with a hash in front.
+    hashed = rows.withColumn("_hash", F.xxhash64(*VIDEO_IDENTITY))
+    return newest(hashed, ["_hash", *VIDEO_IDENTITY], FRESHNESS).drop("_hash")

@@ -1,8 +1,9 @@
 """Parquet tables in versioned folders, one class for each way in which the jobs change a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from videolake.operators.selection import newest
 from videolake.storage import paths
+from videolake.storage.appends import append_parquet
 from videolake.storage.scratch import write_and_read
 from videolake.storage.versions import DATA, VersionedFolder, read_parquet
 
@@ -81,36 +83,46 @@ class KeyedTable(_StoredTable):
 
 
 class DailyTable(_StoredTable):
-    """A table partitioned by a date column, where a load replaces whole days and leaves the others alone."""
+    """A table partitioned by a date column, where a load replaces whole days and leaves the others alone.
+
+    Files lie under `DAY=2024-01-31/load=ID`. A day is read from the last committed load that wrote to it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str):
         super().__init__(spark, path, schema)
         self.day_column = day_column
 
     def partitions(self) -> dict[date, str]:
-        """For each stored day, the folder of the newest load that wrote it."""
-        prefix = f"{self.day_column}="
-        return {
-            date.fromisoformat(name.removeprefix(prefix)): f"{version.path}/{DATA}"
-            for version in self.folder.live()
-            for name in paths.list_names(self.spark, f"{version.path}/{DATA}")
-            if name.startswith(prefix)
-        }
+        """The folder that holds the present rows of each stored day."""
+        return {day: folder for _, day, folder in sorted(self._committed_folders())}
+
+    def superseded(self) -> list[str]:
+        """The folders of days that a later load has replaced."""
+        return sorted({folder for _, _, folder in self._committed_folders()}.difference(self.partitions().values()))
 
     def read(self, days: set[date] | None = None) -> DataFrame:
         """The present rows of all days, or of the given ones."""
-        days_by_load: dict[str, list[date]] = {}
-        for day, load in self.partitions().items():
-            if days is None or day in days:
-                days_by_load.setdefault(load, []).append(day)
-        loads = (
-            read_parquet(self.spark, self.schema, [load]).where(F.col(self.day_column).isin(its_days))
-            for load, its_days in days_by_load.items()
-        )
-        return reduce(DataFrame.unionByName, loads, read_parquet(self.spark, self.schema, []))
+        folders = [folder for day, folder in self.partitions().items() if days is None or day in days]
+        if not folders:
+            return read_parquet(self.spark, self.schema, [])
+        return self.spark.read.schema(self.schema).option("basePath", self._root).parquet(*folders).select(self.columns)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the days that occur in them."""
-        with self.folder.new_version(full=False) as path:
+        load = str(uuid4())
+        with self.folder.new_version(full=False, label=load):
             # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-            rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column).parquet(f"{path}/{DATA}")
+            by_day = rows.hint("rebalance", self.day_column).withColumn("load", F.lit(load))
+            append_parquet(by_day, self._root, self.day_column, "load")
+
+    @property
+    def _root(self) -> str:
+        return f"{self.folder.path}/{DATA}"
+
+    def _committed_folders(self) -> Iterator[tuple[int, date, str]]:
+        """Each folder that a committed load wrote, after the load's number and the folder's day."""
+        numbers = {version.label: number for number, version in enumerate(self.folder.versions())}
+        for folder in paths.matching(self.spark, f"{self._root}/{self.day_column}=*/load=*"):
+            day, load = (name.partition("=")[2] for name in folder.split("/")[-2:])
+            if load in numbers:
+                yield numbers[load], date.fromisoformat(day), folder

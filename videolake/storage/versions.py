@@ -11,6 +11,7 @@ Spark writes each change into a new numbered subfolder, and an empty marker file
 A folder has one writer at a time. Readers may run alongside it.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -24,6 +25,8 @@ DATA = "data"
 # Tables are rewritten in full once they consist of this many versions, which bounds the cost of reading.
 MAX_LIVE_VERSIONS = 16
 
+_log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     """One finished write. A full version replaces all earlier ones; any other adds to them."""
@@ -44,10 +47,11 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, full: bool = True, label: str = "") -> Iterator[str]:
         """Yield a fresh path to write under, and commit it if the block ends without an error."""
-        taken = [int(name) for name in paths.list_names(self.spark, self.path) if name.isdigit()]
-        name = f"{max(taken, default=0) + 1:08d}"
+        committed = [version.path.rpartition("/")[2] for version in self.versions()]
+        name = f"{max(map(int, committed + self._started()), default=0) + 1:08d}"
         yield f"{self.path}/{name}"
         paths.create_marker(self.spark, f"{self._markers}/{name}.{'full' if full else 'delta'}.{label}")
+        _log.info("Committed %s/%s.", self.path, name)
 
     def versions(self) -> list[Version]:
         """All committed versions, oldest first."""
@@ -59,10 +63,11 @@ class VersionedFolder:
         versions = self.versions()
         return versions[max((at for at, version in enumerate(versions) if version.full), default=0) :]
 
-    def superseded(self) -> list[Version]:
-        """The versions that no new reader needs, for a retention policy to expire."""
-        live = self.live()
-        return [version for version in self.versions() if live and version.path < live[0].path]
+    def superseded(self) -> list[str]:
+        """The replaced and abandoned subfolders. No new reader needs them, so a retention policy may expire them."""
+        live = [version.path for version in self.live()]
+        started = (f"{self.path}/{name}" for name in self._started())
+        return sorted({path for path in started if live and path < live[-1]}.difference(live))
 
     def has(self, label: str) -> bool:
         """Whether a version with this label was committed, so that a repeated write can be skipped."""
@@ -83,6 +88,9 @@ class VersionedFolder:
         """One Parquet part of all live versions together; empty before the first write."""
         return read_parquet(self.spark, schema, [f"{version.path}/{part}" for version in self.live()])
 
+    def _started(self) -> list[str]:
+        return [name for name in paths.list_names(self.spark, self.path) if name.isdigit()]
+
 
 def current_data(spark: SparkSession, path: str) -> str:
     """Where the files at `path` are: in its newest version, or at `path` itself if it has no versions."""
