@@ -18,13 +18,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [path.rpartition("/")[2] for path in _sorted_paths(spark, file_system.listStatus(location))]
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a pattern with wildcards."""
     file_system, location = _locate(spark, pattern)
-    return _sorted_paths(spark, file_system.globStatus(location))
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -43,13 +43,6 @@ def own_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
-def _sorted_paths(spark: SparkSession, entries) -> list[str]:
-    # Joining in the JVM takes one call, where looping over the entries would take two for each.
-    hadoop = spark._jvm.org.apache.hadoop
-    locations = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(entries))
-    return sorted(hadoop.util.StringUtils.join("\n", locations).splitlines())
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
