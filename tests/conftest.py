@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.builders import write_lake, write_rows
 from tests.odd_lake import odd_tables
-from videolake.operators.groups import MAX_GROUP_ROWS_SETTING
-from videolake.operators.lookup import MAX_BROADCAST_BYTES_SETTING
+from videolake.operators.sizes import MAX_BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING
 from videolake.schemas import TABLES
 from videolake.session import build_session, session_settings
 

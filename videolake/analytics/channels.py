@@ -19,7 +19,7 @@ def scorecard(snapshots: DataFrame) -> DataFrame:
     """Each channel's size, summed counts, exact median views, best video and main category. Ties go to the least id."""
     views = F.col("views")
     return aggregate_with_median(
-        latest_videos(snapshots),
+        latest_videos(snapshots).select("channel_id", "video_id", "category_id", *METRICS),
         measure_groups(snapshots, "channel_id"),
         views,
         "median_views",

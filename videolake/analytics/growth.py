@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from videolake.functions.times import days_between, wall_clock, week_start, without_fraction
 from videolake.operators.aggregates import with_group_aggregates
-from videolake.operators.groups import measure_groups
+from videolake.operators.groups import Groups, measure_groups
 from videolake.operators.ordered import with_neighbours
 from videolake.operators.selection import top_per_group
 from videolake.sources.snapshots import POLL_ORDER, counted_snapshots, one_per_instant
@@ -20,7 +20,7 @@ from videolake.sources.snapshots import POLL_ORDER, counted_snapshots, one_per_i
 def daily_channel_gains(snapshots: DataFrame) -> DataFrame:
     """Views gained per channel and day, with a seven-day total. A gain falls on the day of the later reading."""
     by_video = measure_groups(snapshots, "video_id")
-    readings = one_per_instant(counted_snapshots(snapshots).select("video_id", *POLL_ORDER, "channel_id", "views"), by_video)
+    readings = _readings(snapshots, by_video, "channel_id")
     gains = with_neighbours(
         readings, by_video, ["fetched_at"], lambda timeline: {"gain": F.col("views") - F.lag("views").over(timeline)}
     )
@@ -52,7 +52,8 @@ def weekly_trending(snapshots: DataFrame, places: int = 10) -> DataFrame:
     chart = ["week_start", "category_id"]
     charted = top_per_group(gains.where(F.col("view_gain") > 0), chart, [F.desc("view_gain"), "video_id"], places)
     before = F.col("before")
-    in_last_chart = (F.date_add(before["week_start"], 7) == F.col("week_start")) & before["category_id"].eqNullSafe(F.col("category_id"))
+    was_last_week = F.date_add(before["week_start"], 7) == F.col("week_start")
+    in_last_chart = was_last_week & before["category_id"].eqNullSafe(F.col("category_id"))
     return charted.withColumn("before", F.lag(F.struct(*chart, "place")).over(calendar)).select(
         *chart, "place", "video_id", "view_gain", F.when(in_last_chart, before["place"]).alias("previous_place")
     )
@@ -60,35 +61,34 @@ def weekly_trending(snapshots: DataFrame, places: int = 10) -> DataFrame:
 
 def views_at_age(snapshots: DataFrame, ages_in_days: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """Each video's views at fixed ages, on the straight line between the nearest readings. Nothing is extrapolated."""
-    readings = counted_snapshots(snapshots).select("video_id", *POLL_ORDER, "channel_id", "published_at", "views")
-    final = {"video": F.max_by(F.struct("channel_id", "published_at"), F.struct(*POLL_ORDER))}
-    fetched, target, reading = F.col("fetched_at"), F.col("target"), F.struct("fetched_at", "views")
-    brackets = (
-        with_group_aggregates(readings, measure_groups(snapshots, "video_id"), final)
-        .withColumn("published_at", without_fraction(F.col("video.published_at")))
-        .withColumn("age_days", F.explode(F.lit(list(ages_in_days))))
-        .withColumn("target", F.col("published_at") + F.make_dt_interval(F.col("age_days")))
-        .groupBy("video_id", "age_days", F.col("video.channel_id").alias("channel_id"), "target")
-        .agg(
-            F.max_by(reading, F.when(fetched <= target, F.struct(*POLL_ORDER))).alias("before"),
-            F.max_by(reading, F.when(fetched >= target, _earliest_first())).alias("after"),
-        )
+    by_video = measure_groups(snapshots, "video_id")
+    this, following = F.struct("fetched_at", "views"), F.col("following")
+    spans = with_neighbours(
+        _readings(snapshots, by_video, "channel_id", "published_at"),
+        by_video,
+        ["fetched_at"],
+        lambda timeline: {"following": F.lead(this).over(timeline)},
     )
-    before, after = F.col("before"), F.col("after")
-    growth = F.zeroifnull(_daily_rate(before, after)) * days_between(before["fetched_at"], target)
-    return brackets.dropna(subset=["before", "after"]).select(
-        "video_id", "age_days", "channel_id", (before["views"] + growth).alias("views")
+    final = {"final": F.max_by(F.struct("channel_id", "published_at"), "fetched_at")}
+    fetched, target = F.col("fetched_at"), F.col("target")
+    growth = F.zeroifnull(_daily_rate(this, following)) * days_between(fetched, target)
+    return (
+        with_group_aggregates(spans, by_video, final)
+        .where(fetched <= F.col("final.published_at") + F.make_dt_interval(F.lit(max(ages_in_days))))
+        .withColumn("age_days", F.explode(F.lit(list(ages_in_days))))
+        .withColumn("target", without_fraction(F.col("final.published_at")) + F.make_dt_interval("age_days"))
+        .where((fetched == target) | ((fetched < target) & (target < following["fetched_at"])))
+        .select("video_id", "age_days", "final.channel_id", (F.col("views") + growth).alias("views"))
     )
 
 
 def title_change_effect(snapshots: DataFrame) -> DataFrame:
     """Each change of title, with the views per day just before it under the old title and just after under the new."""
     by_video = measure_groups(snapshots, "video_id")
-    readings = one_per_instant(counted_snapshots(snapshots).select("video_id", *POLL_ORDER, "title", "views"), by_video)
     this = F.struct("fetched_at", "title", "views")
     offsets = {"second_last": 2, "last": 1, "following": -1}
     compared = with_neighbours(
-        readings.dropna(subset="title"),
+        _readings(snapshots, by_video, "title").dropna(subset="title"),
         by_video,
         ["fetched_at"],
         lambda timeline: {name: F.lag(this, offset).over(timeline) for name, offset in offsets.items()},
@@ -108,6 +108,10 @@ def title_change_effect(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _readings(snapshots: DataFrame, by_video: Groups, *columns: str) -> DataFrame:
+    return one_per_instant(counted_snapshots(snapshots).select("video_id", *POLL_ORDER, "views", *columns), by_video)
+
+
 def _daily_rate(earlier: Column, later: Column) -> Column:
     """Views per day between two readings; null if they are the same one."""
     return F.try_divide(later["views"] - earlier["views"], days_between(earlier["fetched_at"], later["fetched_at"]))

@@ -13,8 +13,8 @@ from videolake.functions.binding import bind
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-# What the quick way of copying objects gets wrong: text that starts like an object, and overlong decimals.
-_NEEDS_CARE = r'"\{|"\\u007[bB]|[0-9.]{17}'
+# A decimal that a double cannot hold has at least eight digits on one side of its point.
+_LONG_DECIMAL = r"\.(?:[0-9]{8}|(?<=[0-9]{8}\.))"
 
 # Parses an array with the given element type, or gives null.
 _ArrayParser = Callable[[str], Column]
@@ -39,7 +39,9 @@ def response_items(body: Column, item_type: str) -> Column:
 def response_item_texts(body: Column) -> Column:
     """A response's `items`, each as JSON text with all its fields; null as for `response_items`."""
     parse = _items_of(body)
-    return F.coalesce(F.when(~body.rlike(_NEEDS_CARE), _object_texts(parse)), _element_texts(parse))
+    # The quick way would take text that starts like an object for one, and would round long decimals.
+    needs_care = body.contains('"{') | body.contains('"\\u007') | body.rlike(_LONG_DECIMAL)
+    return F.coalesce(F.when(~needs_care, _object_texts(parse)), _element_texts(parse))
 
 
 def array_elements(text: Column, element_type: str) -> Column:

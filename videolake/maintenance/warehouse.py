@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from videolake.operators.groups import join_null_safe
-from videolake.operators.lookup import lookup
+from videolake.operators.aggregates import with_group_aggregates
+from videolake.operators.groups import measure_groups
 from videolake.schemas import WAREHOUSE_COLUMNS
 from videolake.sources.warehouse import FRESHNESS, VIDEO_IDENTITY, distinct_videos
-from videolake.storage.scratch import materialize
 from videolake.storage.tables import Table
 
 
@@ -16,11 +15,13 @@ def merge_extract(table: Table, typed: DataFrame) -> DataFrame:
 
     Returns the merged table with each row's `action`: `updated`, `inserted` or `kept`.
     """
-    stored, incoming = table.read(), materialize(distinct_videos(typed))
-    known = stored.select(*VIDEO_IDENTITY, F.lit("updated").alias("action")).distinct()
-    loaded = join_null_safe(incoming, known, VIDEO_IDENTITY, "left").fillna({"action": "inserted"})
-    kept = lookup(stored, incoming.select(*VIDEO_IDENTITY), VIDEO_IDENTITY, "left_anti")
-    return table.replace(kept.withColumn("action", F.lit("kept")).unionByName(loaded))
+    stored, is_new = table.read(), F.col("is_new")
+    rows = stored.withColumn("is_new", F.lit(False)).unionByName(distinct_videos(typed).withColumn("is_new", F.lit(True)))
+    sides = {"is_stored": F.bool_or(~is_new), "is_reloaded": F.bool_or(is_new)}
+    matched = with_group_aggregates(rows, measure_groups(stored, *VIDEO_IDENTITY), sides)
+    action = F.when(~is_new, "kept").when(F.col("is_stored"), "updated").otherwise("inserted")
+    merged = matched.where(is_new | ~F.col("is_reloaded"))
+    return table.replace(merged.select(*WAREHOUSE_COLUMNS, action.alias("action")))
 
 
 def compact(table: Table) -> DataFrame:

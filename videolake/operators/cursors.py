@@ -1,14 +1,14 @@
 """Following page cursors through landed playlist pages.
 
 A scan is one run's reading of one playlist. It starts at the empty token and follows each page's
-`next_token`. Scans of ordinary length are walked inside one row. Longer ones are walked by pointer
-doubling, which takes about log2(pages) joins and never gathers a scan in one task.
+`next_token`. Instead of taking a step per page, the walk doubles its stride with every pass, so n pages
+take log2(n) passes. For a scan of ordinary length the passes run over arrays inside one row. For a longer
+one they are joins, and the scan is never gathered in one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from videolake.functions.binding import bind
 from videolake.operators.groups import measure_groups
 from videolake.operators.lookup import lookup
 from videolake.storage.scratch import materialize
@@ -19,7 +19,8 @@ FIRST_TOKEN = ""
 # How a scan ends: at a page without a next token, at a token already visited, or at a page that cannot be read.
 COMPLETE, LOOP, BROKEN = "complete", "loop", "broken"
 
-MAX_PAGES_IN_ROW = 1_000
+# At 50 ids a page, a scan of this length makes a row of about 12 MB.
+MAX_PAGES_IN_ROW = 10_000
 
 _PAGE = [*SCAN, "page_token"]
 _WALKED = [*_PAGE, "next_token", "video_ids", "page_no", "first_pos", "ending"]
@@ -37,7 +38,7 @@ def walk_pages(pages: DataFrame) -> DataFrame:
     if scans.hot is None:
         return _walk_in_row(readable)
     ordinary, long = scans.separate(readable)
-    return _walk_in_row(ordinary).unionByName(_walk_by_doubling(long))
+    return _walk_in_row(ordinary).unionByName(_walk_by_joins(long))
 
 
 def listed_ids(walked: DataFrame) -> DataFrame:
@@ -61,70 +62,86 @@ def _ending(last_token: Column, is_readable: Column) -> Column:
 
 
 def _walk_in_row(pages: DataFrame) -> DataFrame:
-    """Gather a scan's pages in an array and fold over it, taking one step of the walk per page.
-
-    The walk's state is the `token` to read next, the array `slots` visited so far, and the `offsets` at which
-    their items start. A step changes nothing once the token is unknown or was visited before.
-    """
-    scans = pages.groupBy(*SCAN).agg(F.collect_list(F.struct("page_token", "next_token", "video_ids")).alias("pages"))
-    scans = scans.withColumn("tokens", F.col("pages.page_token"))
-
-    def state(token: Column, slots: Column, offsets: Column) -> Column:
-        return F.struct(token, slots, offsets).cast("struct<token: string, slots: array<int>, offsets: array<bigint>>")
-
-    def visit(walk: Column, slot: Column) -> Column:
-        page = F.element_at("pages", slot)
-        offsets = F.array_append(walk["offsets"], F.element_at(walk["offsets"], -1) + F.size(page["video_ids"]))
-        onward = state(page["next_token"], F.array_append(walk["slots"], slot), offsets)
-        return F.when((slot > 0) & ~F.array_contains(walk["slots"], slot), onward).otherwise(walk)
-
-    def step(walk: Column, _: Column) -> Column:
-        return bind(F.array_position("tokens", walk["token"]).cast("int"), lambda slot: visit(walk, slot))
-
-    start = state(F.lit(FIRST_TOKEN), F.array(), F.array(F.lit(0)))
-    walks = scans.withColumn("walk", F.aggregate("tokens", start, step))
-    ending = _ending(F.col("walk.token"), F.array_contains("tokens", F.col("walk.token")))
-    visited = F.transform(
-        "walk.slots",
-        lambda slot, page_no: F.element_at("pages", slot)
-        .withField("page_no", page_no)
-        .withField("first_pos", F.col("walk.offsets")[page_no]),
+    """Sort a scan's pages into an array by token, which puts the first page in slot 0, and walk the slots."""
+    by_token = F.sort_array(F.collect_list(F.struct("page_token", "next_token", "video_ids")))
+    last_slot = F.element_at("path", -1)
+    visits = (
+        pages.groupBy(*SCAN)
+        .agg(by_token.alias("pages"))
+        .where(F.get("pages", 0)["page_token"] == FIRST_TOKEN)
+        .withColumn("strides", _powers_of_two_down_from(F.size("pages")))
+        .withColumn("next_slots", F.transform("pages.next_token", _slot_of))
+        .withColumn("path", _path_from_start())
+        .withColumn("ending", _ending(F.get("pages", last_slot)["next_token"], F.get("next_slots", last_slot) >= 0))
+        .select(*SCAN, "ending", F.posexplode(F.transform("path", _page_in)).alias("page_no", "page"))
+        .select("*", "page.*")
     )
-    return walks.withColumn("ending", ending).select(*SCAN, "ending", F.inline(visited)).select(_WALKED)
+    earlier = Window.partitionBy(*SCAN).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    return visits.withColumn("first_pos", F.zeroifnull(F.sum(F.size("video_ids")).over(earlier))).select(_WALKED)
+
+
+def _powers_of_two_down_from(size: Column) -> Column:
+    exponents = F.sequence(F.length(F.bin(size)) - 1, F.lit(0))
+    return F.transform(exponents, lambda exponent: F.pow(2, exponent).cast("int"))
+
+
+def _page_in(slot: Column) -> Column:
+    return F.get("pages", slot)
+
+
+def _slot_of(token: Column) -> Column:
+    """Binary search: the slot of the page with this token, null if there is none."""
+
+    def advance(slot: Column, stride: Column) -> Column:
+        return F.when(_page_in(slot + stride)["page_token"] <= token, slot + stride).otherwise(slot)
+
+    return F.aggregate("strides", F.lit(0), advance, lambda slot: F.when(_page_in(slot)["page_token"] == token, slot))
+
+
+def _path_from_start() -> Column:
+    """The slots visited, in order. In each pass `jumps` leads on by as many pages as `path` is long."""
+
+    def state(path: Column, jumps: Column) -> Column:
+        return F.struct(path, jumps).cast("struct<path: array<int>, jumps: array<int>>")
+
+    def double(walk: Column, _: Column) -> Column:
+        def onward(slots: Column) -> Column:
+            return F.transform(slots, lambda slot: F.get(walk["jumps"], slot))
+
+        return state(F.concat(walk["path"], onward(walk["path"])), onward(walk["jumps"]))
+
+    walk = F.aggregate("strides", state(F.array(F.lit(0)), F.col("next_slots")), double)
+    # Past its end a path holds nulls, and past a loop only slots that it has visited before.
+    return F.array_distinct(F.array_compact(walk["path"]))
 
 
-def _walk_by_doubling(pages: DataFrame) -> DataFrame:
-    """Walk by joins, doubling the `stride` with every pass.
+def _walk_by_joins(pages: DataFrame) -> DataFrame:
+    """Walk stored pages through a table of routes.
 
-    `reached` holds the tokens fewer than that many pages from the start, and `jumps` leads from a page to
-    the token that many pages on, with the number of items passed on the way.
+    A route leads from the page `origin` to `page_token`, past `page_no` pages with `first_pos` items.
+    Routes from the start of the scan have no origin, and in the end there is one to every token reached.
     """
-    jumps = pages.where(F.col("next_token").isNotNull())
-    jumps = materialize(jumps.select(*_PAGE, "next_token", F.size("video_ids").cast("bigint").alias("passed")))
-    starts = pages.where(F.col("page_token") == FIRST_TOKEN)
-    reached = starts.select(*_PAGE, F.lit(0).alias("page_no"), F.lit(0).cast("bigint").alias("first_pos"))
-    stride = 1
-    while True:
-        further = reached.join(jumps, _PAGE).select(
-            *SCAN, "next_token", F.col("page_no") + stride, F.col("first_pos") + F.col("passed")
-        )
-        first_visits = (F.min(name).alias(name) for name in ("page_no", "first_pos"))
-        reached = materialize(reached.union(further).groupBy(_PAGE).agg(*first_visits))
-        stride *= 2
-        if reached.where(F.col("page_no") == stride - 1).isEmpty():
-            break
-        jumps = materialize(_double(jumps))
-
-    visited = pages.join(reached, _PAGE)
+    starts = pages.where(F.col("page_token") == FIRST_TOKEN).select(*_PAGE, F.lit(None), F.lit(0), F.lit(0))
+    steps = pages.select(*SCAN, "next_token", "page_token", F.lit(1), F.size("video_ids").cast("bigint"))
+    routes = materialize(steps.union(starts).toDF(*_PAGE, "origin", "page_no", "first_pos"))
+    longest = pages.groupBy(*SCAN).count().agg(F.max("count")).first()[0] or 1
+    for _ in range((longest - 1).bit_length()):
+        routes = materialize(_extend(routes))
+
+    visited = pages.join(routes.where(F.col("origin").isNull()), _PAGE)
     stops = visited.groupBy(*SCAN).agg(F.max_by("next_token", "page_no").alias("page_token"))
     stops = stops.join(pages.select(*_PAGE, F.lit(True).alias("readable")), _PAGE, "left")
     endings = stops.select(*SCAN, _ending(F.col("page_token"), F.col("readable")).alias("ending"))
     return lookup(visited, materialize(endings), SCAN).select(_WALKED)
 
 
-def _double(jumps: DataFrame) -> DataFrame:
+def _extend(routes: DataFrame) -> DataFrame:
+    """Continue each route by the one that begins where it ends. Those from the start also stay as they are."""
+    from_start = F.col("origin").isNull()
+    onward = routes.where(~from_start).toDF(*SCAN, "target", "page_token", "pages", "items")
     # Both sides are plain scans, so adaptive execution splits a token that very many pages lead to.
-    onward = jumps.toDF(*SCAN, "next_token", "then_token", "then_passed")
-    return jumps.join(onward, [*SCAN, "next_token"]).select(
-        *_PAGE, F.col("then_token").alias("next_token"), (F.col("passed") + F.col("then_passed")).alias("passed")
+    longer = routes.join(onward, _PAGE).select(
+        *SCAN, "target", "origin", F.col("page_no") + F.col("pages"), F.col("first_pos") + F.col("items")
     )
+    first_visits = (F.min(name).alias(name) for name in ("page_no", "first_pos"))
+    return routes.where(from_start).union(longer).groupBy(*_PAGE, "origin").agg(*first_visits)

@@ -8,16 +8,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from videolake.operators.sizes import fits_one_task, max_group_rows
 from videolake.storage.scratch import materialize
 
-MAX_GROUP_ROWS_SETTING = "spark.videolake.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
-
-# A hot group also holds more than this share of all rows, so there are fewer than 50,000 of them and
-# fewer than 100,000 blocks. That bounds every table of hot keys or blocks that is broadcast.
+# In a very large table every task has many rows, so a hot group must also hold more than this share of
+# them. That leaves fewer than 50,000 hot groups and 100,000 blocks.
 MIN_HOT_SHARE = 1 / 50_000
 
 # Expected sample size of a group that is just hot: a group twice as large is practically never missed.
@@ -41,10 +39,10 @@ class Groups:
 
     def with_blocks(self, rows: DataFrame) -> DataFrame:
         """Add the number of blocks of each row's group, null where the group is not hot."""
-        return join_null_safe(rows, F.broadcast(self.hot), self.keys, "left")
+        return join_null_safe(rows, self.hot, self.keys, "left")
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary groups and the rows of hot groups."""
+        """The rows of ordinary groups and the rows of hot groups. Both are stored, so pass only needed columns."""
         marked = materialize(self.with_blocks(rows))
         is_hot = F.col(BLOCKS).isNotNull()
         return marked.where(~is_hot).drop(BLOCKS), marked.where(is_hot).drop(BLOCKS)
@@ -58,25 +56,25 @@ def measure_groups(rows: DataFrame, *keys: str, max_rows: int | None = None) ->
     """Estimate group sizes from a sample of the key columns.
 
     The result also holds for any frame that has no more rows per key, so measure a raw table, where this
-    is a scan of one column, rather than something derived from it. `max_rows` tightens the session's limit.
+    is a scan of one column, rather than something derived from it. `max_rows` is a hard limit, which holds
+    however large the table is.
     """
+    if fits_one_task(rows):
+        return Groups(keys)
     limit = max_group_rows(rows.sparkSession)
     limit = min(limit, max_rows or limit)
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / limit)
     sample = rows.select(*keys).sample(fraction, seed=0)
     sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
     largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
-    limit = max(limit, (total or 0) * MIN_HOT_SHARE)
+    if max_rows is None:
+        limit = max(limit, (total or 0) * MIN_HOT_SHARE)
     if (largest or 0) <= limit:
         return Groups(keys)
     _log.info("Splitting the hot groups of %s; the largest has about %.0f of %.0f rows.", keys, largest, total)
     hot = sizes.where(F.col("_rows") > limit).select(*keys, F.ceil(F.col("_rows") / limit).alias(BLOCKS))
-    return Groups(keys, materialize(hot))
-
-
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task may take."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    hot = materialize(hot)
+    return Groups(keys, F.broadcast(hot) if fits_broadcast(hot) else hot)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -2,16 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from videolake.operators.groups import BLOCKS, Groups, join_null_safe, measure_groups
-
-MAX_BROADCAST_BYTES_SETTING = "spark.videolake.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-
-_FIELD_BYTES = 16
+from videolake.operators.sizes import fits_broadcast
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,19 +24,6 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return _salted_join(facts, dimension, groups, how)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' uncompressed size is within the session's limit for broadcasts."""
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
-        return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) + _FIELD_BYTES
-    return F.lit(_FIELD_BYTES)
-
-
 def _salted_join(facts: DataFrame, dimension: DataFrame, groups: Groups, how: str) -> DataFrame:
     salts = F.coalesce(F.col(BLOCKS), F.lit(1))
     # Unlike a random salt, this one is the same when a lost task is redone. The partition spreads copies.

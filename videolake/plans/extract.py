@@ -16,7 +16,7 @@ from videolake.plans.transform import without_empty_text
 from videolake.sources.archive import read_archive, write_archive
 from videolake.sources.files import write_staged_csv
 from videolake.sources.responses import Responses, document_payloads, succeeded
-from videolake.storage.scratch import write_and_read
+from videolake.storage.scratch import materialize, write_and_read
 from videolake.storage.versions import DATA, VersionedFolder
 
 # Why a run failed: a response is missing or damaged, or a document lacks a required field.
@@ -59,7 +59,8 @@ def stage_archive(
     Deriving the CSV from the archive means that the two cannot disagree. The files get `run_id` as a leading
     column only on request; the returned rows always have it.
     """
-    documents = read_archive(spark, archive_path)
+    # The few staged fields are parsed out once, and both the check and the CSV read those.
+    documents = materialize(read_archive(spark, archive_path).select("run_id", "snippet", "statistics"))
     checked = documents.limit(0) if allow_gaps else documents
     with VersionedFolder(spark, staging_path).new_version() as path:
         invalid = write_and_read(_runs_with_gaps(checked), f"{path}/{_INVALID_RUNS}")

@@ -6,14 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # No result depends on these settings, and a value given at submission takes precedence.
-SQL_DEFAULTS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams drop nothing as late, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 # Recording where in Python each column was made takes longer than building the column.
 _START_UP_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
@@ -22,12 +15,16 @@ _START_UP_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 def build_session(app_name: str = "videolake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session with `settings`, filling in the library's defaults where nothing is set."""
     spark = SparkSession.builder.appName(app_name).config(map={**_START_UP_DEFAULTS, **(settings or {})}).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in where_unset(spark, SQL_DEFAULTS).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """The `defaults` for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` to the session for the length of a block."""

@@ -8,14 +8,16 @@ from videolake.storage.versions import current_data
 # The staged dialect: a header, doubled quotes, padding kept, and null as an empty field.
 _STAGED_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 STAGED_WRITE_OPTIONS = {**_STAGED_DIALECT, "emptyValue": "", "lineSep": "\n"}
-# Titles hold line breaks, so a file cannot be split: reading is as parallel as there are part files.
 # Naming the line end stops the parser from rewriting carriage returns inside titles.
 STAGED_READ_OPTIONS = {**_STAGED_DIALECT, "multiLine": True, "enforceSchema": False, "lineSep": "\n"}
 
+# Titles hold line breaks, so a staged file cannot be split between tasks. This keeps each to about 10 MB.
+ROWS_PER_STAGED_FILE = 100_000
 
-def write_staged_csv(rows: DataFrame, path: str) -> None:
+
+def write_staged_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_STAGED_FILE) -> None:
     """Write part files in the staged dialect to a new folder."""
-    rows.write.options(**STAGED_WRITE_OPTIONS).mode("errorifexists").csv(path)
+    rows.write.options(**STAGED_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).mode("errorifexists").csv(path)
 
 
 def read_staged_csv(

@@ -32,7 +32,7 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def latest_videos(snapshots: DataFrame) -> DataFrame:
     """Each video's latest snapshot, flattened and with its tags cleaned."""
-    return newest(flatten_snapshots(snapshots), ["video_id"], POLL_ORDER).withColumn("tags", clean_tags(F.col("tags")))
+    return flatten_snapshots(newest(snapshots, ["video_id"], POLL_ORDER)).withColumn("tags", clean_tags(F.col("tags")))
 
 
 def counted_snapshots(snapshots: DataFrame) -> DataFrame:

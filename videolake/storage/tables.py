@@ -13,7 +13,7 @@ from videolake.operators.selection import newest
 from videolake.storage import paths
 from videolake.storage.appends import append_parquet
 from videolake.storage.scratch import write_and_read
-from videolake.storage.versions import DATA, VersionedFolder, read_parquet
+from videolake.storage.versions import DATA, Version, VersionedFolder, read_parquet
 
 
 class _StoredTable:
@@ -25,7 +25,7 @@ class _StoredTable:
 
 
 class Table(_StoredTable):
-    """A table that is replaced or added to. A write that stops leaves it as it was."""
+    """A table that is replaced as a whole. A write that stops leaves it as it was."""
 
     def read(self) -> DataFrame:
         """The present rows. The frame keeps showing them after later writes."""
@@ -36,12 +36,6 @@ class Table(_StoredTable):
         with self.folder.new_version() as path:
             return write_and_read(rows, f"{path}/{DATA}")
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add `rows`, unless a write with this label was already committed."""
-        if not self.folder.has(label):
-            with self.folder.new_version(full=False, label=label) as path:
-                rows.write.parquet(f"{path}/{DATA}")
-
 
 class KeyedTable(_StoredTable):
     """A table with one row per non-null key, where a load writes only the keys that it touches."""
@@ -55,10 +49,7 @@ class KeyedTable(_StoredTable):
         live = self.folder.live()
         if not live:
             return read_parquet(self.spark, self.schema, [])
-        layers = (
-            read_parquet(self.spark, self.schema, [f"{version.path}/{DATA}"]).withColumn("_layer", F.lit(layer))
-            for layer, version in enumerate(live)
-        )
+        layers = (self._rows_of(version).withColumn("_layer", F.lit(layer)) for layer, version in enumerate(live))
         rows = reduce(DataFrame.union, layers)
         if matching is not None:
             rows = rows.join(matching.select(self.keys).distinct(), self.keys, "left_semi").select(rows.columns)
@@ -66,20 +57,30 @@ class KeyedTable(_StoredTable):
             rows = newest(rows, self.keys, ["_layer"])
         return rows.drop("_layer")
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert or replace `rows`, one per key, unless a write with this label was already committed."""
-        if self.folder.has(label):
-            return
-        full = self.folder.needs_compaction()
-        if full:
-            both = self.read().withColumn("_layer", F.lit(0)).unionByName(rows.withColumn("_layer", F.lit(1)))
-            rows = newest(both, self.keys, ["_layer"]).drop("_layer")
-        with self.folder.new_version(full, label) as path:
-            rows.write.parquet(f"{path}/{DATA}")
+    def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Insert or replace `rows`, one per key, and return them as stored.
+
+        If a write with this label was already committed, nothing changes and that write's rows are returned.
+        """
+        if done := self.folder.find(label):
+            return self._rows_of(done)
+        if self.folder.needs_compaction():
+            self.compact()
+        with self.folder.new_version(full=False, label=label) as path:
+            return write_and_read(rows, f"{path}/{DATA}")
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert the one row per key that `combine` makes of `rows` and the stored rows with their keys."""
-        self.upsert(combine(self.read(matching=rows).unionByName(rows)), label)
+        self.upsert(combine(self.read(matching=rows).unionByName(rows)))
+
+    def compact(self) -> None:
+        """Rewrite the present rows as a single version, which can be read without a shuffle."""
+        rows = self.read()
+        with self.folder.new_version() as path:
+            rows.write.parquet(f"{path}/{DATA}")
+
+    def _rows_of(self, version: Version) -> DataFrame:
+        return read_parquet(self.spark, self.schema, [f"{version.path}/{DATA}"])
 
 
 class DailyTable(_StoredTable):

@@ -69,12 +69,12 @@ class VersionedFolder:
         started = (f"{self.path}/{name}" for name in self._started())
         return sorted({path for path in started if live and path < live[-1]}.difference(live))
 
-    def has(self, label: str) -> bool:
-        """Whether a version with this label was committed, so that a repeated write can be skipped."""
-        return bool(label) and any(version.label == label for version in self.versions())
+    def find(self, label: str) -> Version | None:
+        """The version committed under this label, if any, so that a repeated write can be skipped."""
+        return next((version for version in self.versions() if version.label == label), None) if label else None
 
     def needs_compaction(self) -> bool:
-        """Whether the next write should be a full one."""
+        """Whether it is time for a full version."""
         return len(self.live()) >= MAX_LIVE_VERSIONS
 
     def latest(self, part: str = DATA) -> str:

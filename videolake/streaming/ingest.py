@@ -1,7 +1,5 @@
 """Streaming forms of the workflow's own steps: flattening responses and typing staged rows."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,33 +9,32 @@ from videolake.functions.documents import staged_columns
 from videolake.functions.json_text import response_items
 from videolake.plans.transform import type_videos
 from videolake.sources.files import STAGED_READ_OPTIONS
-from videolake.sources.responses import succeeded
-from videolake.storage.tables import Table
-from videolake.streaming.job import DEFAULT_FILES_PER_BATCH, StreamJob, for_each_batch
+from videolake.sources.responses import returned_video_ids, succeeded
+from videolake.streaming.job import DEFAULT_FILES_PER_BATCH, StreamJob, appending
 
 FLAT_DOCUMENT_SCHEMA = f"response_id bigint, item_no int, run_id bigint, video_id string, {schemas.STAGED}"
 
 
 class TypedAppend(StreamJob):
-    """Types the staged CSV files that arrive directly in the inbox and appends their rows to a Parquet table.
-
-    It keeps no state. Spark's file sink logs the files of each batch, so no row appears twice.
-    """
+    """Types the staged CSV files that arrive directly in the inbox and appends their rows to a Parquet table."""
 
     def __init__(
-        self, spark: SparkSession, inbox: str, output: str, categories: DataFrame, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+        self,
+        spark: SparkSession,
+        inbox: str,
+        output: str,
+        categories: DataFrame,
+        files_per_batch: int = DEFAULT_FILES_PER_BATCH,
     ):
         super().__init__(spark, inbox, output, files_per_batch)
         self.categories = categories
-        self.table_path = f"{output}/videos"
 
-    def writer(self) -> DataStreamWriter:
-        reader = self.spark.readStream.schema(schemas.STAGED).option("maxFilesPerTrigger", self.files_per_batch)
-        staged = reader.options(**STAGED_READ_OPTIONS).csv(self.inbox)
-        return type_videos(staged, self.categories).writeStream.format("parquet").option("path", self.table_path)
+    def writers(self) -> dict[str, DataStreamWriter]:
+        staged = self.reader(schemas.STAGED).options(**STAGED_READ_OPTIONS).csv(self.inbox)
+        return {"videos": appending(type_videos(staged, self.categories), f"{self.output}/videos")}
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(schemas.WAREHOUSE).parquet(self.table_path)
+        return self.spark.read.schema(schemas.WAREHOUSE).parquet(f"{self.output}/videos")
 
 
 class ResponseFlatten(StreamJob):
@@ -46,30 +43,24 @@ class ResponseFlatten(StreamJob):
     A redelivery can come at any time, so the state is one id for every response ever seen.
     """
 
-    sources = ("video_responses",)
-
-    @cached_property
-    def documents(self) -> Table:
-        """The flat rows."""
-        return Table(self.spark, f"{self.output}/documents", FLAT_DOCUMENT_SCHEMA)
-
-    @cached_property
-    def bad_responses(self) -> Table:
-        """The failed and damaged responses, whole."""
-        return Table(self.spark, f"{self.output}/bad_responses", schemas.TABLES["video_responses"])
-
-    def writer(self) -> DataStreamWriter:
-        (calls,) = self.streams()
-        items = F.when(succeeded(), response_items(F.col("body"), schemas.VIDEO_ITEM))
-        parsed = calls.dropDuplicates(["response_id"]).withColumn("items", items)
-        return for_each_batch(parsed.withColumn("body", F.when(F.isnull("items"), F.col("body"))), self._store)
+    def writers(self) -> dict[str, DataStreamWriter]:
+        calls = self.stream("video_responses")
+        items = response_items(F.col("body"), schemas.VIDEO_ITEM)
+        documents = (
+            calls.where(succeeded())
+            .select("response_id", "run_id", "body")
+            .dropDuplicates(["response_id"])
+            .select("response_id", "run_id", F.posexplode(items).alias("item_no", "document"))
+            .select("*", "document.*")
+            .select("response_id", "item_no", "run_id", F.col("id").alias("video_id"), *staged_columns())
+        )
+        bad = calls.where(~succeeded() | returned_video_ids().isNull()).dropDuplicates(["response_id"])
+        outputs = {"documents": documents, "bad_responses": bad}
+        return {name: appending(rows, f"{self.output}/{name}") for name, rows in outputs.items()}
 
     def read(self) -> DataFrame:
-        return self.documents.read()
+        return self.spark.read.schema(FLAT_DOCUMENT_SCHEMA).parquet(f"{self.output}/documents")
 
-    def _store(self, batch: DataFrame, label: str) -> None:
-        self.bad_responses.append(batch.where(F.isnull("items")).drop("items"), label)
-        documents = batch.select("response_id", "run_id", F.posexplode("items").alias("item_no", "document"))
-        documents = documents.select("*", "document.*")
-        rows = documents.select("response_id", "item_no", "run_id", F.col("id").alias("video_id"), *staged_columns())
-        self.documents.append(rows, label)
+    def bad_responses(self) -> DataFrame:
+        """The failed and damaged responses, whole."""
+        return self.spark.read.schema(schemas.TABLES["video_responses"]).parquet(f"{self.output}/bad_responses")

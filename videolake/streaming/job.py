@@ -1,26 +1,37 @@
-"""What all streaming jobs share: their sources, checkpoint and handling of repeated batches."""
+"""What all streaming jobs share: their sources, sinks and checkpoints."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from videolake.schemas import TABLES
+from videolake.session import session_settings, where_unset
 from videolake.sources.lake import table_path
+from videolake.storage.tables import KeyedTable
 
 # Bounds a batch, and with it the rows of any one key that a task receives. Later batches take the rest.
 DEFAULT_FILES_PER_BATCH = 1_000
 
+# The jobs drop nothing as late, so their state belongs on disk rather than on the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# By default Spark skips a file that arrives with a modification time over a week behind the others.
+_ANY_FILE_AGE = "36500d"
+
 
 class StreamJob(ABC):
-    """A job that follows the files arriving under `inbox` and keeps its tables and checkpoint under `output`.
+    """A job that follows the files arriving under `inbox` and keeps its tables and checkpoints under `output`.
 
-    Unless a job says otherwise, the inbox is laid out like a lake, with a folder for each of its `sources`.
+    Unless a job says otherwise, the inbox is a lake folder.
     """
 
-    sources: tuple[str, ...] = ()
-
     def __init__(self, spark: SparkSession, inbox: str, output: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH):
         self.spark = spark
         self.inbox = inbox
@@ -28,46 +39,49 @@ class StreamJob(ABC):
         self.files_per_batch = files_per_batch
 
     @abstractmethod
-    def writer(self) -> DataStreamWriter:
-        """The job's plan and sink."""
+    def writers(self) -> dict[str, DataStreamWriter]:
+        """The plan and sink of each of the job's outputs, by name."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Go on from the checkpoint: with a batch every `interval`, or else until the present files are done."""
+    def start(self, interval: str | None = None) -> list[StreamingQuery]:
+        """Go on from the checkpoints: with a batch every `interval`, or else until the present files are done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.writer().option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
-
-    def drain(self) -> None:
-        """Process the files that have arrived, and stop."""
-        self.start().awaitTermination()
+        with session_settings(self.spark, where_unset(self.spark, STATE_DEFAULTS)):
+            return [
+                writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}").trigger(**trigger).start()
+                for name, writer in self.writers().items()
+            ]
+
+    def run(self, interval: str | None = None) -> None:
+        """Like `start`, but wait for the end. If one output fails, the others are stopped too."""
+        running = self.start(interval)
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+        finally:
+            for query in running:
+                query.stop()
 
-    def streams(self) -> list[DataFrame]:
-        """The job's sources as streams with their declared schemas."""
-        return [
-            self.spark.readStream.schema(TABLES[name])
-            .option("maxFilesPerTrigger", self.files_per_batch)
-            .parquet(table_path(self.inbox, name))
-            for name in self.sources
-        ]
+    def reader(self, schema: str) -> DataStreamReader:
+        """A reader of arriving files with a declared schema."""
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+        return self.spark.readStream.schema(schema).options(**options)
 
+    def stream(self, table: str) -> DataFrame:
+        """One of the lake's tables as a stream."""
+        # As a pattern, the path may name a folder, a single file or nothing yet.
+        return self.reader(TABLES[table]).parquet(table_path(self.inbox, f"{{{table}}}"))
 
-def for_each_batch(updates: DataFrame, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Pass each batch's new or changed rows to `store`, with a label that names the batch.
 
-    After a stop, Spark repeats the unfinished batch under the same label. Tables skip a label that they
-    have committed, which makes the output exactly-once.
-    """
+def appending(rows: DataFrame, path: str) -> DataStreamWriter:
+    """Append to a Parquet table. Spark's file sink logs each batch's files, so no row appears twice."""
+    return rows.writeStream.format("parquet").option("path", path)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Counting runs the whole batch, which must advance the stream's state even if every write is skipped.
-            if batch.count():
-                store(batch, f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
 
-    return updates.writeStream.outputMode("update").foreachBatch(handle)
+def upserting(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Keep `table` equal to a streaming aggregate. A batch that is repeated after a stop sets the same values."""
+    updates = aggregates.select(table.columns).writeStream.outputMode("update")
+    return updates.foreachBatch(lambda changed, _: table.upsert(changed))

@@ -1,6 +1,6 @@
 """Monitoring the poller from its arriving snapshots: intake per hour, and sweeps per channel.
 
-A snapshot can be redelivered at any time, so both jobs keep one id in state for every snapshot ever seen.
+A snapshot can be redelivered at any time, so both jobs keep sets of snapshot ids rather than counts.
 """
 
 from functools import cached_property
@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from videolake.functions.id_sets import id_count, id_set, id_word
 from videolake.functions.times import SECONDS_PER_DAY, epoch_seconds, hour_start, seconds_between
 from videolake.schemas import TABLES
-from videolake.storage.tables import KeyedTable, Table
-from videolake.streaming.job import StreamJob, for_each_batch
+from videolake.storage.tables import KeyedTable
+from videolake.streaming.job import StreamJob, appending, upserting
 
 MAX_DELAY_SECONDS = SECONDS_PER_DAY
 SESSION_GAP_SECONDS = 30 * 60
@@ -21,77 +22,72 @@ SESSION_GAP_SECONDS = 30 * 60
 class HourlyIntake(StreamJob):
     """Counts snapshots per hour of fetching, and copies aside those that landed more than a day after it."""
 
-    sources = ("video_snapshots",)
-
     @cached_property
     def hours(self) -> KeyedTable:
-        """The counts."""
-        schema = "hour_start timestamp_ntz, on_time bigint, late bigint, max_delay_seconds bigint"
-        return KeyedTable(self.spark, f"{self.output}/hours", schema, ["hour_start"])
-
-    @cached_property
-    def late_snapshots(self) -> Table:
-        """The late snapshots, whole."""
-        return Table(self.spark, f"{self.output}/late_snapshots", TABLES["video_snapshots"])
+        """The ids of each hour's punctual and late snapshots."""
+        schema = "hour_start timestamp_ntz, word bigint, on_time bigint, late bigint, max_delay_seconds bigint"
+        return KeyedTable(self.spark, f"{self.output}/hours", schema, ["hour_start", "word"])
 
-    def writer(self) -> DataStreamWriter:
-        (snapshots,) = self.streams()
+    def writers(self) -> dict[str, DataStreamWriter]:
+        snapshots = self.stream("video_snapshots")
         delay = seconds_between(F.col("fetched_at"), F.col("landed_at"))
-        timed = snapshots.withColumns({"delay": delay, "is_late": delay > MAX_DELAY_SECONDS})
-        # Only late snapshots take their documents through the shuffle.
-        slim = timed.withColumns({name: F.when(F.col("is_late"), F.col(name)) for name in ("snippet", "statistics")})
-        return for_each_batch(slim.dropDuplicates(["snapshot_id"]), self._store)
+        is_late = delay > MAX_DELAY_SECONDS
+        hours = snapshots.groupBy(hour_start(F.col("fetched_at")).alias("hour_start"), id_word("snapshot_id")).agg(
+            id_set("snapshot_id", ~is_late).alias("on_time"),
+            id_set("snapshot_id", is_late).alias("late"),
+            F.max(F.floor(delay).cast("bigint")).alias("max_delay_seconds"),
+        )
+        late = snapshots.where(is_late).dropDuplicates(["snapshot_id"])
+        return {"hours": upserting(hours, self.hours), "late": appending(late, f"{self.output}/late")}
 
     def read(self) -> DataFrame:
-        return self.hours.read()
-
-    def _store(self, batch: DataFrame, label: str) -> None:
-        self.late_snapshots.append(batch.where("is_late").select(self.late_snapshots.columns), label)
-        singles = batch.select(
-            hour_start(F.col("fetched_at")).alias("hour_start"),
-            (~F.col("is_late")).cast("bigint").alias("on_time"),
-            F.col("is_late").cast("bigint").alias("late"),
-            F.floor("delay").cast("bigint").alias("max_delay_seconds"),
-        )
-        sums = (F.sum("on_time"), F.sum("late"), F.max("max_delay_seconds"))
-        self.hours.merge(singles, lambda both: both.groupBy("hour_start").agg(*sums).toDF(*self.hours.columns), label)
+        counts = (id_count(name).alias(name) for name in ("on_time", "late"))
+        longest = F.max("max_delay_seconds").alias("max_delay_seconds")
+        return self.hours.read().groupBy("hour_start").agg(*counts, longest)
+
+    def late_snapshots(self) -> DataFrame:
+        """The late snapshots, whole."""
+        return self.spark.read.schema(TABLES["video_snapshots"]).parquet(f"{self.output}/late")
 
 
 class PollSessions(StreamJob):
     """Groups each channel's polls into sweeps that pauses of more than 30 minutes separate.
 
-    The stream keeps a summary per channel and half hour, whose polls always belong to one sweep. A late
+    Spark's session windows need a watermark, which would drop late polls and hold back the last sweeps.
+    Instead the stream summarises each channel's half hours, whose polls always belong to one sweep. A late
     poll changes only its own summary, and reading joins adjacent summaries, so sweeps can merge at any time.
     """
 
-    sources = ("video_snapshots",)
-
     @cached_property
     def slots(self) -> KeyedTable:
-        """The half-hour summaries."""
-        schema = "channel_id string, slot bigint, first_fetch timestamp_ntz, last_fetch timestamp_ntz, snapshots bigint"
-        return KeyedTable(self.spark, f"{self.output}/slots", schema, ["channel_id", "slot"])
-
-    def writer(self) -> DataStreamWriter:
-        (snapshots,) = self.streams()
-        polls = snapshots.select("snapshot_id", "channel_id", "fetched_at").dropDuplicates(["snapshot_id"])
-        slot = F.floor(epoch_seconds(F.col("fetched_at")) / SESSION_GAP_SECONDS)
-        slots = polls.groupBy("channel_id", slot).agg(F.min("fetched_at"), F.max("fetched_at"), F.count("*"))
-        return for_each_batch(slots.toDF(*self.slots.columns), self.slots.upsert)
+        """The ids and the first and last time of each half hour's polls."""
+        schema = """
+            channel_id string, slot bigint, word bigint,
+            first_fetch timestamp_ntz, last_fetch timestamp_ntz, ids bigint"""
+        return KeyedTable(self.spark, f"{self.output}/slots", schema, ["channel_id", "slot", "word"])
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        slot = F.floor(epoch_seconds(F.col("fetched_at")) / SESSION_GAP_SECONDS).alias("slot")
+        polls = self.stream("video_snapshots").groupBy("channel_id", slot, id_word("snapshot_id"))
+        slots = polls.agg(
+            F.min("fetched_at").alias("first_fetch"),
+            F.max("fetched_at").alias("last_fetch"),
+            id_set("snapshot_id").alias("ids"),
+        )
+        return {"slots": upserting(slots, self.slots)}
 
     def read(self) -> DataFrame:
+        span = (F.min("first_fetch").alias("first_fetch"), F.max("last_fetch").alias("last_fetch"))
         # This window holds one row per half hour of a channel, however many polls it has.
         timeline = Window.partitionBy("channel_id").orderBy("slot")
         pause = seconds_between(F.lag("last_fetch").over(timeline), F.col("first_fetch"))
         return (
             self.slots.read()
+            .groupBy("channel_id", "slot")
+            .agg(*span, id_count("ids").alias("snapshots"))
             .withColumn("after_pause", pause > SESSION_GAP_SECONDS)
             .withColumn("session", F.count_if("after_pause").over(timeline))
             .groupBy("channel_id", "session")
-            .agg(
-                F.min("first_fetch").alias("first_fetch"),
-                F.max("last_fetch").alias("last_fetch"),
-                F.sum("snapshots").alias("snapshots"),
-            )
+            .agg(*span, F.sum("snapshots").alias("snapshots"))
             .drop("session")
         )

@@ -1,10 +1,9 @@
-"""The streaming jobs, backfilled from a lake folder into scratch space."""
+"""The streaming jobs, run over a lake folder until they have caught up, with their output in scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from videolake.operators.arrivals import split_by_time
-from videolake.sources.files import write_staged_csv
-from videolake.sources.lake import read_table, read_tables, table_path
+from videolake.sources.files import ROWS_PER_STAGED_FILE, write_staged_csv
+from videolake.sources.lake import read_tables
 from videolake.storage.scratch import scratch_path
 from videolake.streaming.ingest import ResponseFlatten, TypedAppend
 from videolake.streaming.job import StreamJob
@@ -12,7 +11,6 @@ from videolake.streaming.polling import HourlyIntake, PollSessions
 from videolake.streaming.service import CallErrorWindows, ListingDetailJoin
 from videolake.streaming.views import ChannelTotals, ViewMilestones
 
-_DELIVERIES = 2
 _STAGED_BATCHES = 3
 
 
@@ -21,53 +19,48 @@ def stream_typed_append(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, categories = read_tables(spark, data_dir, "staged_videos", "video_categories")
     files_per_batch = spark.sparkContext.defaultParallelism
     job = TypedAppend(spark, scratch_path(spark, "inbox"), scratch_path(spark, "stream"), categories, files_per_batch)
-    write_staged_csv(staged.repartition(_STAGED_BATCHES * files_per_batch), job.inbox)
-    job.drain()
+    rows_per_file = staged.count() // (_STAGED_BATCHES * files_per_batch) + 1
+    write_staged_csv(staged, job.inbox, min(rows_per_file, ROWS_PER_STAGED_FILE))
+    job.run()
     return job.read()
 
 
 def stream_response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten detail responses as they land, dropping redeliveries and setting bad responses aside."""
-    return _backfill(ResponseFlatten, spark, data_dir)
+    return _caught_up(ResponseFlatten, spark, data_dir)
 
 
 def stream_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live view totals per channel, where each poll replaces the video's earlier count."""
-    return _backfill(ChannelTotals, spark, data_dir)
+    return _caught_up(ChannelTotals, spark, data_dir)
 
 
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report when a video passes a thousand views and each further power of ten."""
-    return _backfill(ViewMilestones, spark, data_dir)
+    return _caught_up(ViewMilestones, spark, data_dir)
 
 
 def stream_call_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the service's failure rate in sliding windows."""
-    return _backfill(CallErrorWindows, spark, data_dir)
+    return _caught_up(CallErrorWindows, spark, data_dir)
 
 
 def stream_listing_detail_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match listed ids with their documents as both arrive, exposing those unanswered after ten minutes."""
-    return _backfill(ListingDetailJoin, spark, data_dir)
+    return _caught_up(ListingDetailJoin, spark, data_dir)
 
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count snapshots per hour of fetching, diverting those that land more than a day late."""
-    return _backfill(HourlyIntake, spark, data_dir)
+    return _caught_up(HourlyIntake, spark, data_dir)
 
 
 def stream_poll_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each channel's polls into sweeps."""
-    return _backfill(PollSessions, spark, data_dir)
-
-
-def _backfill(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the job's tables in the order in which their rows arrived, with a stop after each delivery."""
-    job = job_type(spark, scratch_path(spark, "inbox"), scratch_path(spark, "stream"))
-    tables = [read_table(spark, data_dir, name) for name in job.sources]
-    loads = [split_by_time(rows, "landed_at" if "landed_at" in rows.columns else "fetched_at", _DELIVERIES) for rows in tables]
-    for delivery in zip(*loads):
-        for name, rows in zip(job.sources, delivery):
-            rows.write.mode("append").parquet(table_path(job.inbox, name))
-        job.drain()
+    return _caught_up(PollSessions, spark, data_dir)
+
+
+def _caught_up(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = job_type(spark, data_dir, scratch_path(spark, "stream"))
+    job.run()
     return job.read()

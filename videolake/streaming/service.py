@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from videolake.functions.id_sets import id_count, id_set, id_word
 from videolake.functions.times import epoch_seconds, seconds_between
-from videolake.sources.responses import RESPONSE_TABLES, Responses, all_calls, page_video_ids, returned_video_ids, succeeded
+from videolake.sources import responses
 from videolake.storage.tables import KeyedTable
-from videolake.streaming.job import StreamJob, for_each_batch
+from videolake.streaming.job import StreamJob, upserting
 
 # The statuses with which the service refuses a caller that has used up its allowance.
 REFUSED_STATUSES = (403, 429)
@@ -22,36 +23,30 @@ ANSWER_WAIT_SECONDS = 10 * 60
 class CallErrorWindows(StreamJob):
     """Calls and failures of all resources, in hour-long windows that start every quarter hour.
 
-    No call is ever too late, so the state is one id per call and one row of counts per window.
+    No call is ever too late and any may be redelivered, so the windows keep sets of call ids rather than counts.
     """
 
-    sources = RESPONSE_TABLES
-
     @cached_property
     def windows(self) -> KeyedTable:
-        """The windows' counts, and whether each deserves an alert."""
-        schema = "window_start timestamp_ntz, calls bigint, failed bigint, refused bigint, alert boolean"
-        return KeyedTable(self.spark, f"{self.output}/windows", schema, ["window_start"])
-
-    def writer(self) -> DataStreamWriter:
-        windows = (
-            all_calls(Responses(*self.streams()))
-            .select("resource", "response_id", "fetched_at", "http_status")
-            .dropDuplicates(["resource", "response_id"])
-            .groupBy(F.window("fetched_at", "60 minutes", "15 minutes"))
-            .agg(
-                F.count("*").alias("calls"),
-                F.count_if(~succeeded()).alias("failed"),
-                F.count_if(F.col("http_status").isin(*REFUSED_STATUSES)).alias("refused"),
-            )
+        """The ids of each window's calls, of the failed ones and of the refused ones."""
+        schema = "window_start timestamp_ntz, resource string, word bigint, calls bigint, failed bigint, refused bigint"
+        return KeyedTable(self.spark, f"{self.output}/windows", schema, ["window_start", "resource", "word"])
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        calls = responses.all_calls(responses.Responses(*map(self.stream, responses.RESPONSE_TABLES)))
+        window = F.window("fetched_at", "60 minutes", "15 minutes")
+        windows = calls.groupBy(window, "resource", id_word("response_id")).agg(
+            id_set("response_id").alias("calls"),
+            id_set("response_id", ~responses.succeeded()).alias("failed"),
+            id_set("response_id", F.col("http_status").isin(*REFUSED_STATUSES)).alias("refused"),
         )
-        failed = F.col("failed")
-        alert = (failed >= ALERT_MIN_FAILURES) & (failed * ALERT_CALLS_PER_FAILURE >= F.col("calls"))
-        windows = windows.withColumns({"window_start": F.col("window.start"), "alert": alert})
-        return for_each_batch(windows.select(self.windows.columns), self.windows.upsert)
+        return {"windows": upserting(windows.withColumn("window_start", F.col("window.start")), self.windows)}
 
     def read(self) -> DataFrame:
-        return self.windows.read()
+        counts = (id_count(name).alias(name) for name in ("calls", "failed", "refused"))
+        failed = F.col("failed")
+        alert = (failed >= ALERT_MIN_FAILURES) & (failed * ALERT_CALLS_PER_FAILURE >= F.col("calls"))
+        return self.windows.read().groupBy("window_start").agg(*counts).withColumn("alert", alert)
 
 
 class ListingDetailJoin(StreamJob):
@@ -63,35 +58,40 @@ class ListingDetailJoin(StreamJob):
     and updated when its answer arrives.
     """
 
-    sources = ("playlist_pages", "video_responses")
-
     @cached_property
     def listings(self) -> KeyedTable:
         """Every listed id, with the time of its answer or null."""
-        schema = "response_id bigint, video_id string, run_id bigint, listed_at timestamp_ntz, answered_at timestamp_ntz"
+        schema = """
+            response_id bigint, video_id string, run_id bigint, listed_at timestamp_ntz, answered_at timestamp_ntz"""
         return KeyedTable(self.spark, f"{self.output}/listings", schema, ["response_id", "video_id"])
 
-    def writer(self) -> DataStreamWriter:
-        pages, details = self.streams()
-        slot = F.floor(epoch_seconds(F.col("fetched_at")) / ANSWER_WAIT_SECONDS)
-        listing = F.struct("response_id", F.col("fetched_at").alias("listed_at"))
-        listed = _mentions(pages, page_video_ids()).select("run_id", "video_id", slot.alias("slot"), listing.alias("listing"))
+    def writers(self) -> dict[str, DataStreamWriter]:
+        fetched = F.col("fetched_at")
+        slot = F.floor(epoch_seconds(fetched) / ANSWER_WAIT_SECONDS)
+        listed = _mentions(self.stream("playlist_pages"), responses.page_video_ids()).withColumns(
+            {"slot": slot, "listing": F.struct("response_id", fetched.alias("listed_at"))}
+        )
         # An answer can serve the listings of its own slot and of the one before.
-        answered = _mentions(details, returned_video_ids()).select(
-            "run_id", "video_id", F.explode(F.array(slot - 1, slot)).alias("slot"), F.col("fetched_at").alias("answer")
+        answered = _mentions(self.stream("video_responses"), responses.returned_video_ids()).withColumns(
+            {"slot": F.explode(F.array(slot - 1, slot)), "answer": fetched}
         )
-        slots = (
+
+        def is_in_time(answer: Column) -> Column:
+            return seconds_between(F.col("listed_at"), answer).between(0, ANSWER_WAIT_SECONDS)
+
+        matched = (
             listed.unionByName(answered, allowMissingColumns=True)
             .groupBy("run_id", "video_id", "slot")
             .agg(F.collect_set("listing").alias("listings"), F.collect_set("answer").alias("answers"))
+            .select("run_id", "video_id", "answers", F.inline("listings"))
+            .withColumn("answered_at", F.array_min(F.filter("answers", is_in_time)))
         )
-        in_time = F.filter("answers", lambda at: seconds_between(F.col("listed_at"), at).between(0, ANSWER_WAIT_SECONDS))
-        matched = slots.select("run_id", "video_id", "answers", F.inline("listings")).withColumn("answered_at", F.array_min(in_time))
-        return for_each_batch(matched.select(self.listings.columns), self.listings.upsert)
+        return {"listings": upserting(matched, self.listings)}
 
     def read(self) -> DataFrame:
         return self.listings.read()
 
 
 def _mentions(calls: DataFrame, video_ids: Column) -> DataFrame:
-    return calls.where(succeeded()).withColumn("video_id", F.explode(F.array_compact(video_ids)))
+    mentioned = F.explode(F.array_compact(video_ids)).alias("video_id")
+    return calls.where(responses.succeeded()).select("response_id", "run_id", "fetched_at", mentioned)

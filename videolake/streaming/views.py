@@ -9,9 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from videolake.operators.lookup import lookup
 from videolake.operators.selection import newest
 from videolake.sources.snapshots import POLL_ORDER, counted_snapshots
-from videolake.storage.scratch import materialize
 from videolake.storage.tables import KeyedTable
-from videolake.streaming.job import StreamJob, for_each_batch
+from videolake.streaming.job import StreamJob, upserting
 
 MILESTONES = tuple(10**power for power in range(3, 10))
 
@@ -22,12 +21,12 @@ class ChannelTotals(StreamJob):
     A batch moves the totals by the difference that its polls make, so a large channel is not summed again.
     """
 
-    sources = ("video_snapshots",)
-
     @cached_property
     def videos(self) -> KeyedTable:
-        """The poll by which each video counts."""
-        schema = "video_id string, channel_id string, fetched_at timestamp_ntz, snapshot_id bigint, views bigint"
+        """The poll by which each video counts, and what that poll `replaced`."""
+        schema = """
+            video_id string, channel_id string, fetched_at timestamp_ntz, snapshot_id bigint, views bigint,
+            replaced struct<channel_id: string, views: bigint>"""
         return KeyedTable(self.spark, f"{self.output}/videos", schema, ["video_id"])
 
     @cached_property
@@ -36,32 +35,40 @@ class ChannelTotals(StreamJob):
         schema = "channel_id string, videos bigint, views bigint, as_of timestamp_ntz"
         return KeyedTable(self.spark, f"{self.output}/totals", schema, ["channel_id"])
 
-    def writer(self) -> DataStreamWriter:
-        return for_each_batch(counted_snapshots(*self.streams()).select(self.videos.columns), self._store)
+    def writers(self) -> dict[str, DataStreamWriter]:
+        polls = counted_snapshots(self.stream("video_snapshots")).select("video_id", "channel_id", *POLL_ORDER, "views")
+        return {"totals": polls.writeStream.foreachBatch(self._store)}
 
     def read(self) -> DataFrame:
         return self.totals.read().where(F.col("videos") > 0)
 
-    def _store(self, batch: DataFrame, label: str) -> None:
-        stored = self.videos.read(matching=batch).select("video_id", F.struct(*POLL_ORDER, "channel_id", "views").alias("old"))
-        is_newer = F.isnull("old") | (F.struct(*POLL_ORDER) > F.struct("old.fetched_at", "old.snapshot_id"))
-        changes = materialize(newest(batch, ["video_id"], POLL_ORDER).join(stored, "video_id", "left").where(is_newer))
-        # The totals go first: if the batch is repeated, the videos must still show the same changes.
+    def _store(self, polls: DataFrame, batch_id: int) -> None:
+        """After a stop Spark repeats the batch under its id, and a table that already has it is left alone."""
+        label = f"batch-{batch_id}"
+        changes = self.videos.upsert(self._newer_polls(polls), label)
         self.totals.upsert(self._moved_totals(changes), label)
-        self.videos.upsert(changes.drop("old"), label)
+
+    def _newer_polls(self, polls: DataFrame) -> DataFrame:
+        order = F.struct(*POLL_ORDER)
+        stored = self.videos.read(matching=polls)
+        stored = stored.select("video_id", order.alias("stored"), F.struct("channel_id", "views").alias("replaced"))
+        compared = newest(polls, ["video_id"], POLL_ORDER).join(stored, "video_id", "left")
+        return compared.where(F.isnull("stored") | (order > F.col("stored"))).drop("stored")
 
     def _moved_totals(self, changes: DataFrame) -> DataFrame:
-        replaced = changes.where(F.isnotnull("old")).select("old.*", (F.col("old.channel_id") != F.col("channel_id")).alias("left"))
+        replacing = changes.where(F.isnotnull("replaced"))
         arrivals = changes.select("channel_id", F.lit(1), "views", "fetched_at").toDF(*self.totals.columns)
-        moves = arrivals.union(replaced.select("channel_id", F.lit(-1), -F.col("views"), F.lit(None)))
+        departures = replacing.select("replaced.channel_id", F.lit(-1), -F.col("replaced.views"), F.lit(None))
+        moves = arrivals.union(departures)
         before = self.totals.read(matching=moves)
 
-        deserted = replaced.where("left").select("channel_id", "left").distinct()
-        if not deserted.isEmpty():
-            # The video that left may have been the channel's latest, so `as_of` is found anew from the others.
+        moved_away = replacing.where(F.col("replaced.channel_id") != F.col("channel_id"))
+        if not moved_away.isEmpty():
+            # A video that left its channel may have been the latest there, so `as_of` is found anew from the others.
+            deserted = moved_away.select("replaced.channel_id", F.lit(True).alias("deserted")).distinct()
             before = before.join(deserted, "channel_id", "left")
-            before = before.withColumn("as_of", F.when(F.isnull("left"), F.col("as_of"))).drop("left")
-            others = lookup(self.videos.read(), deserted, ["channel_id"], "left_semi").join(changes, "video_id", "left_anti")
+            before = before.withColumn("as_of", F.when(F.isnull("deserted"), F.col("as_of"))).drop("deserted")
+            others = lookup(self.videos.read(), deserted, ["channel_id"], "left_semi")
             moves = moves.union(others.select("channel_id", F.lit(0), F.lit(0), "fetched_at"))
         sums = (F.sum("videos").alias("videos"), F.sum("views").alias("views"), F.max("as_of").alias("as_of"))
         return before.union(moves).groupBy("channel_id").agg(*sums)
@@ -74,15 +81,13 @@ class ViewMilestones(StreamJob):
     so repeats change nothing, and a late poll corrects or withdraws the video's earlier reports.
     """
 
-    sources = ("video_snapshots",)
-
     @cached_property
     def videos(self) -> KeyedTable:
         """Each video's reported milestones."""
         schema = "video_id string, passed array<struct<milestone: bigint, reached_at: timestamp_ntz>>"
         return KeyedTable(self.spark, f"{self.output}/videos", schema, ["video_id"])
 
-    def writer(self) -> DataStreamWriter:
+    def writers(self) -> dict[str, DataStreamWriter]:
         reached = (
             F.struct(
                 F.lit(milestone).cast("bigint").alias("milestone"),
@@ -90,10 +95,10 @@ class ViewMilestones(StreamJob):
             )
             for milestone in MILESTONES
         )
-        videos = counted_snapshots(*self.streams()).groupBy("video_id")
+        videos = counted_snapshots(self.stream("video_snapshots")).groupBy("video_id")
         firsts = videos.agg(F.min("fetched_at").alias("first_poll"), F.array(*reached).alias("reached"))
         passed = F.filter("reached", lambda milestone: milestone["reached_at"] > F.col("first_poll"))
-        return for_each_batch(firsts.select("video_id", passed.alias("passed")), self.videos.upsert)
+        return {"videos": upserting(firsts.withColumn("passed", passed), self.videos)}
 
     def read(self) -> DataFrame:
         return self.videos.read().select("video_id", F.inline("passed"))
