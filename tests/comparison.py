@@ -26,7 +26,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual = result.toArrow()
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
@@ -44,7 +44,8 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 def _sorted(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
-        return [repr(value) for value in row if not isinstance(value, float)], [value for value in row if isinstance(value, float)]
+        floats = [value for value in row if isinstance(value, float)]
+        return [repr(value) for value in row if not isinstance(value, float)], floats
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=exact_values_first)
 

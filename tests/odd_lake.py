@@ -9,8 +9,8 @@ from tests.builders import ABSENT, Landing, at, channel_body, csv_text, document
 
 # "～" sorts before "🎻" by code point, but after it in UTF-16.
 TITLES = [
-    None, "", " padded ", "plain tune", "Plain Tune", 'say "hi", ok', '"', "back\\slash\\", "two\nlines", "two\r\nlines",
-    "音楽 tune", "～ tune", "🎻 tune", "None", "null", "café tune 2", "#1 tune",
+    None, "", " padded ", "plain tune", "Plain Tune", 'say "hi", ok', '"', "back\\slash\\", "two\nlines",
+    "two\r\nlines", "音楽 tune", "～ tune", "🎻 tune", "None", "null", "café tune 2", "#1 tune",
 ]
 LANGUAGES = [None, "", "en", "en", "EN", " en", "en-US", "en_GB", "ja"]
 CATEGORY_IDS = [None, "", "10", "10", "10", "23", "34", "010", " 10", "99"]
@@ -28,7 +28,9 @@ DAMAGED_BODIES = [
     None, "", "<html>Bad gateway</html>", '{"items": [{"id": "cut', "{}", "[]", "null", '{"items": null}',
     '{"items": {}}', '{"items": []} junk', "{'items': []}", '[{"items": []}]',
 ]
-CATEGORIES = [("10", "Music"), ("23", "Comedy"), ("34", "Comedy"), ("23", "Humour"), ("44", "Trailers"), ("10", "Music")]
+CATEGORIES = [
+    ("10", "Music"), ("23", "Comedy"), ("34", "Comedy"), ("23", "Humour"), ("44", "Trailers"), ("10", "Music"),
+]
 
 
 def odd_tables(seed: int = 1) -> dict[str, list]:
@@ -172,7 +174,9 @@ def _bucket(random: Random) -> list[tuple]:
         records = [random.choice([row, row, row[:2], (*row, "extra"), (*row[:4], "1", "1", "1"), ()]) for row in rows]
         uploads.append((folder, "videos.json", json.dumps(documents, ensure_ascii=False)))
         uploads.append((folder, "videos.csv", csv_text(records, line_end=random.choice(["\n", "\r\n"]))))
-    edits = [("10", "Songs"), ("010", 'Say "when", now'), ("", "No id"), ("50",), ("44", "Trailers", "x"), ("10", " Pop")]
+    edits = [
+        ("10", "Songs"), ("010", 'Say "when", now'), ("", "No id"), ("50",), ("44", "Trailers", "x"), ("10", " Pop"),
+    ]
     uploads += [
         ("b", "videos.json", '[{"id": "cut'),
         ("c", "videos.json", '{"id": "v1"}'),

@@ -88,16 +88,16 @@ def control_totals(warehouse: DataFrame) -> DataFrame:
     `total_level` adds 4, 2 and 1 for the year, category and language where they are summed over.
     """
     dimensions = ["publish_year", "yt_category", "language"]
-    totals = (
-        warehouse.withColumn("publish_year", F.year("publish_date"))
-        .groupBy(dimensions)
-        .agg(F.count("*").alias("row_count"), F.count_if(F.isnull("view_count")).alias("rows_without_views"), *_summed_counts())
-    )
+    sizes = [F.count("*").alias("row_count"), F.count_if(F.isnull("view_count")).alias("rows_without_views")]
+    dated = warehouse.withColumn("publish_year", F.year("publish_date"))
+    totals = dated.groupBy(dimensions).agg(*sizes, *_summed_counts())
     # The cube multiplies its input by eight, so it is given the finest totals rather than the rows.
     measures = totals.drop(*dimensions).columns
-    cube = totals.cube(dimensions).agg(F.grouping_id().cast("int").alias("total_level"), *(F.sum(name).alias(name) for name in measures))
+    level = F.grouping_id().cast("int").alias("total_level")
+    cube = totals.cube(dimensions).agg(level, *(F.sum(name).alias(name) for name in measures))
     return cube.select("total_level", *dimensions, *measures)
 
 
 def _summed_counts() -> list[Column]:
-    return [total("view_count").alias("views"), total("like_count").alias("likes"), total("comment_count").alias("comments")]
+    columns = {"views": "view_count", "likes": "like_count", "comments": "comment_count"}
+    return [total(column).alias(name) for name, column in columns.items()]

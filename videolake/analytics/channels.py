@@ -39,7 +39,10 @@ def upload_cadence(snapshots: DataFrame) -> DataFrame:
         "channel_id", "video_id", epoch_seconds(published).alias("second"), week_start(published).alias("week")
     )
     gaps = with_neighbours(
-        uploads, by_channel, ["second", "video_id"], lambda timeline: {"gap": F.col("second") - F.lag("second").over(timeline)}
+        uploads,
+        by_channel,
+        ["second", "video_id"],
+        lambda timeline: {"gap": F.col("second") - F.lag("second").over(timeline)},
     )
     channels = aggregate_with_median(
         gaps,
@@ -61,7 +64,9 @@ def upload_cadence(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def breakout_videos(snapshots: DataFrame, lookback: int = 10, min_earlier: int = 5, min_multiple: float = 5) -> DataFrame:
+def breakout_videos(
+    snapshots: DataFrame, lookback: int = 10, min_earlier: int = 5, min_multiple: float = 5
+) -> DataFrame:
     """The videos with at least `min_multiple` times the median views of their channel's preceding uploads."""
     videos = latest_videos(snapshots).select("video_id", "channel_id", "published_at", "views").dropna()
     compared = with_neighbours(
@@ -82,11 +87,14 @@ def breakout_videos(snapshots: DataFrame, lookback: int = 10, min_earlier: int =
 
 def view_concentration(snapshots: DataFrame) -> DataFrame:
     """How unevenly each channel's views are spread: its best video's share, the videos behind 80%, and Gini's index."""
-    videos = latest_videos(snapshots).select("channel_id", "video_id", "views", (-F.col("views")).alias("most_first")).dropna()
+    videos = latest_videos(snapshots).select("channel_id", "video_id", "views").dropna()
     # Decimals keep the sums and products exact beyond 64 bits.
     views = F.col("views").cast("decimal(20,0)")
     ranked = running_totals(
-        videos, measure_groups(snapshots, "channel_id"), ["most_first", "video_id"], {"videos": F.lit(1), "views": views}
+        videos.withColumn("most_first", -F.col("views")),
+        measure_groups(snapshots, "channel_id"),
+        ["most_first", "video_id"],
+        {"videos": F.lit(1), "views": views},
     )
     rank, all_views = F.col("running_videos"), F.sum(views).cast("double")
     # In the sum of all pairwise differences, a video counts once for each below it and against each above it.
@@ -107,10 +115,10 @@ def views_per_subscriber(snapshots: DataFrame, channel_responses: DataFrame) ->
     """Every snapshot's views over its channel's last subscriber count fetched at or before it."""
     subscribers = computed_once(service_count(first_channel()["statistics"]["subscriberCount"]))
     counted = channel_responses.where(succeeded()).withColumn("subscribers", subscribers).dropna(subset="subscribers")
-    readings = newest(counted, ["channel_id", "fetched_at"], ["response_id"]).select("channel_id", "fetched_at", "subscribers")
-
-    by_channel = measure_groups(snapshots.select("channel_id").union(channel_responses.select("channel_id")), "channel_id")
-    polls = flatten_snapshots(snapshots).select("snapshot_id", "video_id", "channel_id", "fetched_at", "views").distinct()
+    instant = ["channel_id", "fetched_at"]
+    readings = newest(counted, instant, ["response_id"]).select(*instant, "subscribers")
+    polls = flatten_snapshots(snapshots).select(*instant, "snapshot_id", "video_id", "views")
+    by_channel = measure_groups(polls.select("channel_id").union(channel_responses.select("channel_id")), "channel_id")
     return join_as_of(polls, readings, by_channel, "fetched_at", "snapshot_id", "known").select(
         "snapshot_id",
         "video_id",

@@ -20,7 +20,11 @@ def series_groups(snapshots: DataFrame, watch_url: str = WATCH_URL) -> DataFrame
     within_channel = _links(videos, "channel_id").toDF("scope", "source", "target")
     components = connected_components(materialize(within_channel)).withColumnRenamed("node", "video_id")
     members = materialize(videos.drop("links").join(components, "video_id"))
-    series = {"series_id": F.min("video_id"), "series_videos": F.count("*"), "series_views": F.sum(F.zeroifnull("views"))}
+    series = {
+        "series_id": F.min("video_id"),
+        "series_videos": F.count("*"),
+        "series_views": F.sum(F.zeroifnull("views")),
+    }
     totalled = with_group_aggregates(members, measure_groups(members, "component"), series)
     return totalled.select("video_id", "channel_id", *series)
 
@@ -30,7 +34,8 @@ def link_rank(snapshots: DataFrame, steps: int = 20, damping: float = 0.85, watc
     videos = _linking_videos(snapshots, watch_url)
     # A source's targets all come from one description, which bounds the list.
     sources = _links(videos).groupBy("source").agg(F.collect_list("target").alias("targets"))
-    edges = materialize(sources.select("source", F.explode("targets").alias("target"), (1 / F.size("targets")).alias("share")))
+    share = (1 / F.size("targets")).alias("share")
+    edges = materialize(sources.select("source", F.explode("targets").alias("target"), share))
     scores = page_rank(videos.select(F.col("video_id").alias("node")), edges, steps, damping)
     in_links = edges.groupBy(F.col("target").alias("node")).count()
     return scores.join(in_links, "node", "left").select(

@@ -34,7 +34,8 @@ def similar_channels(snapshots: DataFrame, peers: int = 5, min_tags: int = 5) ->
     shortlist = materialize(_best(_neighbouring_pairs(channels), 2 * peers).drop("place"))
     is_estimate = F.greatest("tags", "peer_tags") >= 2**LOG_SKETCH_TAGS
     if not shortlist.where(is_estimate).isEmpty():
-        shortlist = shortlist.where(~is_estimate).unionByName(_recounted(shortlist.where(is_estimate), materialize(uses)))
+        recounted = _recounted(shortlist.where(is_estimate), materialize(uses))
+        shortlist = shortlist.where(~is_estimate).unionByName(recounted)
     return _best(shortlist, peers).select(*_PAIR, "place", _similarity().alias("similarity"))
 
 
@@ -60,8 +61,12 @@ def _neighbouring_pairs(channels: DataFrame) -> DataFrame:
     ).withColumn("other", F.explode("others"))
 
     def direction(one: Column, peer: Column) -> Column:
-        fields = {"channel_id": one["channel_id"], "tags": one["tags"], "peer_id": peer["channel_id"], "peer_tags": peer["tags"]}
-        return F.struct(*(field.alias(name) for name, field in fields.items()))
+        return F.struct(
+            one["channel_id"].alias("channel_id"),
+            one["tags"].alias("tags"),
+            peer["channel_id"].alias("peer_id"),
+            peer["tags"].alias("peer_tags"),
+        )
 
     return (
         neighbours.withColumn("shared", F.theta_sketch_estimate(F.theta_intersection("sketch", "other.sketch")))

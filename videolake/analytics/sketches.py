@@ -25,9 +25,12 @@ class PollingCoverage(KeyedTable):
 
     def load(self, snapshots: DataFrame) -> None:
         """Add snapshots to their days' sketches. Adding one twice changes nothing."""
-        sketches = (F.hll_sketch_agg(F.xxhash64(ids), HLL_LOG_REGISTERS).alias(name) for name, ids in _COUNTED_IDS.items())
+        sketches = [
+            F.hll_sketch_agg(F.xxhash64(ids), HLL_LOG_REGISTERS).alias(name) for name, ids in _COUNTED_IDS.items()
+        ]
+        unions = [F.hll_union_agg(name).alias(name) for name in _COUNTED_IDS]
         days = snapshots.groupBy(F.to_date("fetched_at").alias("day")).agg(*sketches)
-        self.merge(days, lambda both: both.groupBy("day").agg(*(F.hll_union_agg(name).alias(name) for name in _COUNTED_IDS)))
+        self.merge(days, lambda both: both.groupBy("day").agg(*unions))
 
     def estimates(self) -> DataFrame:
         """The different videos and channels of each day, week and month, from the stored sketches alone."""

@@ -1,7 +1,8 @@
 WITH gains AS (
     SELECT *, views - lag(views) OVER (PARTITION BY video_id ORDER BY fetched_at) AS gain FROM {{view_readings}}
 ), days AS (
-    SELECT channel_id, fetched_at::DATE AS fetch_date, count(DISTINCT video_id) AS videos, sum(gain)::BIGINT AS view_gain
+    SELECT channel_id, fetched_at::DATE AS fetch_date, count(DISTINCT video_id) AS videos,
+           sum(gain)::BIGINT AS view_gain
     FROM gains
     WHERE gain IS NOT NULL
     GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH used AS (
-    SELECT list_distinct(regexp_extract_all(lower(title), '[\p{L}\p{M}\p{Nd}]+')) AS terms, ln(1 + view_count::DOUBLE) AS y
+    SELECT list_distinct(regexp_extract_all(lower(title), '[\p{L}\p{M}\p{Nd}]+')) AS terms,
+           ln(1 + view_count::DOUBLE) AS y
     FROM {{distinct_videos}}
     WHERE title IS NOT NULL AND view_count >= 0
 )

@@ -11,6 +11,8 @@ from videolake.storage.scratch import materialize
 
 # A frequent-items sketch with m slots errs by at most 3.5 / m of all items: here, 0.035% of all tag uses.
 SKETCH_SLOTS = 10_000
+# The tasks' sketches are first merged in this many groups, so that no task has to merge them all.
+_MERGE_GROUPS = 256
 
 
 def tag_pairs(snapshots: DataFrame, min_videos: int = 5) -> DataFrame:
@@ -47,6 +49,15 @@ def frequent_tags(snapshots: DataFrame, min_share: float = 0.0045) -> DataFrame:
     Each task keeps one sketch of fixed size, so the long tail of tags is neither counted nor shuffled.
     """
     uses = latest_videos(snapshots).select(F.explode("tags").alias("tag"))
-    top = F.call_function("approx_top_k", F.col("tag"), F.lit(math.ceil(1 / min_share)), F.lit(SKETCH_SLOTS))
-    estimates = uses.agg(top.alias("top"), F.count("*").alias("uses")).select("uses", F.inline("top"))
-    return estimates.where(F.col("count") >= min_share * F.col("uses")).select("item", "count").toDF("tag", "videos")
+    sketch = F.call_function("approx_top_k_accumulate", F.col("tag"), F.lit(SKETCH_SLOTS))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(SKETCH_SLOTS))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(1 / min_share)))
+    return (
+        uses.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("uses"))
+        .agg(merged.alias("sketch"), F.sum("uses").alias("uses"))
+        .select("uses", F.inline(top))
+        .where(F.col("count") >= min_share * F.col("uses"))
+        .select(F.col("item").alias("tag"), F.col("count").alias("videos"))
+    )

@@ -15,7 +15,7 @@ HOURS = 24
 
 def slot_performance(warehouse: DataFrame) -> DataFrame:
     """Videos, mean and exact median views of each weekday (Monday is 1) and hour, ranked by the median."""
-    slotted = warehouse.dropna(subset=["publish_date", "publish_hour"]).withColumn("weekday", F.weekday("publish_date") + 1)
+    slotted = warehouse.withColumn("weekday", F.weekday("publish_date") + 1).dropna(subset=["weekday", "publish_hour"])
     slots = aggregate_with_median(
         distinct_videos(slotted).dropna(subset="view_count"),
         measure_groups(slotted, "weekday", "publish_hour"),
@@ -42,12 +42,16 @@ def hour_effects(snapshots: DataFrame, iterations: int = 10) -> DataFrame:
     effects = np.zeros(HOURS)
     for _ in range(iterations):
         effects = within + overlap @ effects
-    return hours.select("publish_hour", "videos", F.exp(F.lit(effects.tolist())[F.col("publish_hour")]).alias("view_factor"))
+    effect = F.lit(effects.tolist())[F.col("publish_hour")]
+    return hours.select("publish_hour", "videos", F.exp(effect).alias("view_factor"))
 
 
 def _hour_equations(videos: DataFrame) -> DataFrame:
-    """Over each hour's videos: the mean excess of log views over their channel's mean (`within`), and the
-    mean share that every hour has of their channel's uploads (`overlap`)."""
+    """One equation per hour, from means over that hour's videos.
+
+    `within` is the excess of their log views over their channel's mean, and `overlap` the share that every
+    hour has of their channel's uploads.
+    """
     cells = videos.groupBy("channel_id", F.hour("published_at").alias("publish_hour")).agg(
         F.count("*").alias("videos"), F.sum(F.log1p("views")).alias("log_views")
     )

@@ -18,15 +18,19 @@ from videolake.maintenance.uploads import StagedFileTable
 from videolake.maintenance.videos import CurrentVideos, DailyStatistics
 from videolake.plans.extract import failed_runs, run_extract
 from videolake.plans.fetch import fetch_runs
+from videolake.plans.refresh import STALE_AFTER_HOURS, refresh_stale_videos
 from videolake.plans.replay import replay_runs, unfinished_runs
 from videolake.plans.transform import run_text_job, run_typed_job
 from videolake.plans.workflow import ResumableWorkflow, run_workflow
 from videolake.session import build_session
+from videolake.sources import archive as archives
+from videolake.sources.bucket import read_bucket
 from videolake.sources.calls import Client, HttpFetch
 from videolake.sources.files import read_category_csv, read_result_parquet, write_result_parquet
 from videolake.sources.responses import read_responses
 from videolake.sources.warehouse import WarehouseTable
 from videolake.storage.tables import Table
+from videolake.storage.versions import VersionedFolder
 from videolake.streaming.ingest import ResponseFlatten, TypedAppend
 from videolake.streaming.polling import HourlyIntake, PollSessions
 from videolake.streaming.service import CallErrorWindows, ListingDetailJoin
@@ -56,24 +60,54 @@ STREAMS = {
 def fetch(spark: SparkSession, runs: str, service_url: str, responses: str, tasks: int = 0) -> None:
     """Call the service for the runs in a Parquet table and land every response. Repeat it to finish failed runs."""
     wanted = _read(spark, runs, "extract_runs")
-    landed = fetch_runs(wanted, Client(HttpFetch(service_url, os.environ.get(API_KEY_VARIABLE))), responses, tasks)
+    landed = fetch_runs(wanted, _client(service_url), responses, tasks)
     _show_counts(unfinished_runs(replay_runs(wanted, landed).progress), "stage")
 
 
-def extract(spark: SparkSession, runs: str, responses: str, archive: str, staging: str) -> None:
+def refresh(
+    spark: SparkSession,
+    lake: str,
+    service_url: str,
+    run_id: int,
+    max_age_hours: int = STALE_AFTER_HOURS,
+    tasks: int = 0,
+) -> None:
+    """Poll the service again for a lake's stale videos, and append the calls and the new snapshots to the lake."""
+    fresh = refresh_stale_videos(spark, lake, _client(service_url), run_id, max_age_hours, tasks)
+    print("New snapshots:", fresh.count())
+
+
+def extract(
+    spark: SparkSession, runs: str, responses: str, archive: str, staging: str, allow_gaps: bool = False
+) -> None:
     """Archive the runs' landed documents as JSON and stage them as CSV, replacing earlier output."""
-    run_extract(_read(spark, runs, "extract_runs"), read_responses(spark, responses), archive, staging)
+    run_extract(_read(spark, runs, "extract_runs"), read_responses(spark, responses), archive, staging, allow_gaps)
     _show_counts(failed_runs(spark, archive, staging), "status", "cause")
 
 
-def typed(spark: SparkSession, staged: str, categories: str, output: str, single_file: bool = False) -> None:
+def export_arrays(spark: SparkSession, archive: str, output: str, per_file: int = archives.DOCUMENTS_PER_ARRAY) -> None:
+    """Copy an archive to files that each hold one JSON array."""
+    archives.export_arrays(spark, archive, output, per_file)
+
+
+def typed(
+    spark: SparkSession,
+    staged: str,
+    categories: str,
+    output: str,
+    single_file: bool = False,
+    splittable: bool = False,
+    wide_counts: bool = False,
+) -> None:
     """Turn staged CSV and the category CSV into the typed Parquet result."""
-    run_typed_job(spark, staged, categories, output, single_file)
+    run_typed_job(spark, staged, categories, output, single_file, splittable, "bigint" if wide_counts else "int")
 
 
-def text(spark: SparkSession, staged: str, categories: str, output: str, single_file: bool = False) -> None:
+def text(
+    spark: SparkSession, staged: str, categories: str, output: str, single_file: bool = False, splittable: bool = False
+) -> None:
     """Turn staged CSV and the category CSV into the text CSV result."""
-    run_text_job(spark, staged, categories, output, single_file)
+    run_text_job(spark, staged, categories, output, single_file, splittable)
 
 
 def load(spark: SparkSession, result: str, table: str, location: str = "") -> None:
@@ -125,14 +159,31 @@ def update(spark: SparkSession, kind: Literal[*UPDATED_TABLES], new_rows: str, t
     table_type(spark, table_path).load(_read(spark, new_rows, source))
 
 
+def load_bucket(spark: SparkSession, bucket: str, table_path: str) -> None:
+    """Load the staged CSV files that are new in a bucket's folders into the table of staged files."""
+    print("Files handled:", StagedFileTable(spark, table_path).load(read_bucket(spark, bucket)))
+
+
+def export_table(spark: SparkSession, kind: Literal[*UPDATED_TABLES], table_path: str, output: str) -> None:
+    """Write the present rows of one of the maintained tables as plain Parquet."""
+    table_type, _ = UPDATED_TABLES[kind]
+    write_result_parquet(table_type(spark, table_path).read(), output)
+
+
+def superseded(spark: SparkSession, path: str) -> None:
+    """List the folders of a versioned output that later writes have replaced, for a retention policy to expire."""
+    for folder in VersionedFolder(spark, path).superseded() + DailyStatistics(spark, path).superseded():
+        print(folder)
+
+
 def stream(spark: SparkSession, job: Literal[*STREAMS], inbox: str, output: str, interval: str = "") -> None:
     """Follow arriving Parquet files: until the present ones are done, or for good with an interval."""
-    STREAMS[job](spark, inbox, output).start(interval).awaitTermination()
+    STREAMS[job](spark, inbox, output).run(interval)
 
 
 def stream_typed(spark: SparkSession, inbox: str, categories: str, output: str, interval: str = "") -> None:
     """Type arriving staged CSV files and append them to a Parquet table exactly once."""
-    TypedAppend(spark, inbox, output, read_category_csv(spark, categories)).start(interval).awaitTermination()
+    TypedAppend(spark, inbox, output, read_category_csv(spark, categories)).run(interval)
 
 
 def query(spark: SparkSession, name: Literal[*catalog.queries()], lake: str, output: str = "") -> None:
@@ -145,9 +196,56 @@ def query(spark: SparkSession, name: Literal[*catalog.queries()], lake: str, out
 
 
 COMMANDS = (
-    fetch, extract, typed, text, load, workflow, resumable_workflow, merge, compact, update, stream, stream_typed, query
+    fetch,
+    refresh,
+    extract,
+    export_arrays,
+    typed,
+    text,
+    load,
+    workflow,
+    resumable_workflow,
+    merge,
+    compact,
+    update,
+    load_bucket,
+    export_table,
+    superseded,
+    stream,
+    stream_typed,
+    query,
 )
 
+OPTION_HELP = {
+    "allow_gaps": "stage a missing field as null instead of failing its run",
+    "archive": "versioned folder of the JSON archive",
+    "bucket": "folder with one subfolder of uploads per channel",
+    "categories": "CSV file with the header id,title",
+    "inbox": "folder in which the files arrive",
+    "interval": "keep running, with a batch this often, such as '1 minute'",
+    "lake": "folder with one NAME.parquet per table",
+    "location": "where a new catalog table keeps its files",
+    "max_age_hours": "how much older than the newest poll a video's last poll may be",
+    "new_rows": "Parquet file or folder with the newly landed rows",
+    "output": "folder to write to",
+    "path": "a versioned folder",
+    "per_file": "the most documents in one file",
+    "responses": "lake folder that holds the three response tables",
+    "result": "folder of the typed Parquet result",
+    "run_id": "the run under which the calls are landed",
+    "runs": "Parquet file or folder with run_id, channel_id and triggered_at",
+    "service_url": f"the service's base address; an API key is read from ${API_KEY_VARIABLE}",
+    "single_file": "write one data file instead of one per task",
+    "splittable": "let many tasks share one staged file; no field may hold a line break",
+    "staged": "staged CSV file, folder or versioned folder",
+    "staging": "versioned folder of the staged CSV",
+    "table": "name of the catalog table",
+    "table_path": "versioned folder of the table",
+    "tasks": "the most requests in flight; by default the cluster's cores",
+    "wide_counts": "type counts as 64-bit numbers",
+    "work_dir": "folder for the stages' output and the record of those finished",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command."""
@@ -165,7 +263,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
     for command in COMMANDS:
-        subparser = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        name = command.__name__.replace("_", "-")
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             _add_option(subparser, parameter)
@@ -173,13 +272,20 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
+    name, kind, default = parameter.name, parameter.annotation, parameter.default
+    flag = f"--{name.replace('_', '-')}"
     if choices := typing.get_args(kind):
-        parser.add_argument(parameter.name, choices=choices, metavar=parameter.name.upper(), help="one of: %(choices)s")
+        parser.add_argument(name, choices=choices, metavar=name.upper(), help="one of: %(choices)s")
     elif kind is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action="store_true", help=OPTION_HELP[name])
     else:
-        parser.add_argument(flag, type=kind, required=parameter.default is parameter.empty, default=parameter.default)
+        parser.add_argument(
+            flag, type=kind, required=default is parameter.empty, default=default, help=OPTION_HELP[name]
+        )
+
+
+def _client(service_url: str) -> Client:
+    return Client(HttpFetch(service_url, os.environ.get(API_KEY_VARIABLE)))
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:

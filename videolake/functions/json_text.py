@@ -31,6 +31,13 @@ def parse_strictly(text: Column, data_type: str) -> Column:
     )
 
 
+def parse_response(body: Column, item_type: str) -> Column:
+    """A paged response as a struct of its `items`, as by `response_items`, and its `nextPageToken`."""
+    next_token = F.get_json_object(body, "$.nextPageToken")
+    in_parts = F.struct(_one_by_one(_items_of(body), item_type).alias("items"), next_token.alias("nextPageToken"))
+    return F.coalesce(parse_strictly(body, f"struct<items: array<{item_type}>, nextPageToken: string>"), in_parts)
+
+
 def response_items(body: Column, item_type: str) -> Column:
     """A response's `items` as an array of `item_type`; null unless the body is valid and has that array."""
     return _typed_elements(_items_of(body), item_type)
@@ -54,9 +61,12 @@ def _items_of(body: Column) -> _ArrayParser:
 
 
 def _typed_elements(parse: _ArrayParser, element_type: str) -> Column:
-    # The slower element-by-element parse runs only for text that the single pass refuses.
-    one_by_one = F.transform(_element_texts(parse), lambda element: F.from_json(element, element_type))
-    return F.coalesce(parse(element_type), one_by_one)
+    return F.coalesce(parse(element_type), _one_by_one(parse, element_type))
+
+
+def _one_by_one(parse: _ArrayParser, element_type: str) -> Column:
+    """The slower parse, which runs only for text that the single pass refuses."""
+    return F.transform(_element_texts(parse), lambda element: F.from_json(element, element_type))
 
 
 def _object_texts(parse: _ArrayParser) -> Column:

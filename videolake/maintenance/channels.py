@@ -84,4 +84,5 @@ def playlist_changes(playlist_pages: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _comparison(earlier: str, later: str, change: str) -> Column:
-    return F.struct(F.col(earlier).alias("previous_run_id"), F.col(later).alias("run_id"), F.lit(change).alias("change"))
+    runs = (F.col(earlier).alias("previous_run_id"), F.col(later).alias("run_id"))
+    return F.struct(*runs, F.lit(change).alias("change"))

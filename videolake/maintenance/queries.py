@@ -40,7 +40,8 @@ def daily_statistics_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of each video's title, category and language as validity periods."""
-    return videos.rebuild_metadata_history(read_table(spark, data_dir, "video_snapshots"), scratch_path(spark, "history"))
+    snapshots = read_table(spark, data_dir, "video_snapshots")
+    return videos.rebuild_metadata_history(snapshots, scratch_path(spark, "history"))
 
 
 def channel_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def read_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a keyed, typed video table from the bucket's JSON archives alone."""
-    rows, _ = uploads.backfill_from_archives(read_table(spark, data_dir, "bucket_files"), scratch_path(spark, "backfill"))
+    files = read_table(spark, data_dir, "bucket_files")
+    rows, _ = uploads.backfill_from_archives(files, scratch_path(spark, "backfill"))
     return rows
 
 

@@ -8,6 +8,7 @@ WITH records AS (
     GROUP BY ALL
 )
 SELECT id, coalesce(new_title, old_title) AS title,
-       CASE WHEN old_title IS NULL THEN 'inserted' WHEN new_title <> old_title THEN 'updated' ELSE 'unchanged' END AS action
+       CASE WHEN old_title IS NULL THEN 'inserted' WHEN new_title <> old_title THEN 'updated'
+            ELSE 'unchanged' END AS action
 FROM (SELECT id, min(title) AS old_title FROM video_categories GROUP BY id)
 FULL JOIN edits USING (id)

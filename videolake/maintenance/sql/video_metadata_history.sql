@@ -8,7 +8,8 @@ WITH polls AS (
     SELECT video_id, title, category_id, language, min(fetched_at) AS valid_from, count(*) AS snapshots
     FROM (
         SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY fetched_at)
-                  - row_number() OVER (PARTITION BY video_id, title, category_id, language ORDER BY fetched_at) AS island
+                  - row_number() OVER (PARTITION BY video_id, title, category_id, language ORDER BY fetched_at)
+                  AS island
         FROM polls
     )
     GROUP BY video_id, title, category_id, language, island

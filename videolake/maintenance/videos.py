@@ -60,7 +60,8 @@ class DailyStatistics(DailyTable):
 def metadata_history(snapshots: DataFrame) -> DataFrame:
     """Each video's periods of unchanged title, category and language; `valid_to` is null for the current one."""
     by_video, order = measure_groups(snapshots, "video_id"), ["fetched_at"]
-    polls = flatten_snapshots(snapshots.where(F.col("snippet").isNotNull())).select("video_id", *POLL_ORDER, *TRACKED_METADATA)
+    described = snapshots.where(F.col("snippet").isNotNull())
+    polls = flatten_snapshots(described).select("video_id", *POLL_ORDER, *TRACKED_METADATA)
     state = F.struct(*TRACKED_METADATA)
     compared = with_neighbours(
         one_per_instant(polls, by_video),

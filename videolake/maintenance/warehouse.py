@@ -15,8 +15,8 @@ def merge_extract(table: Table, typed: DataFrame) -> DataFrame:
 
     Returns the merged table with each row's `action`: `updated`, `inserted` or `kept`.
     """
-    stored, is_new = table.read(), F.col("is_new")
-    rows = stored.withColumn("is_new", F.lit(False)).unionByName(distinct_videos(typed).withColumn("is_new", F.lit(True)))
+    stored, incoming, is_new = table.read(), distinct_videos(typed), F.col("is_new")
+    rows = stored.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
     sides = {"is_stored": F.bool_or(~is_new), "is_reloaded": F.bool_or(is_new)}
     matched = with_group_aggregates(rows, measure_groups(stored, *VIDEO_IDENTITY), sides)
     action = F.when(~is_new, "kept").when(F.col("is_stored"), "updated").otherwise("inserted")
@@ -34,6 +34,10 @@ def compact(table: Table) -> DataFrame:
         .groupBy(*WAREHOUSE_COLUMNS)
         .count()
         .groupBy(*VIDEO_IDENTITY)
-        .agg(F.max(F.struct(*FRESHNESS)).alias("freshest"), F.sum("count").alias("copies"), F.count("*").alias("versions"))
+        .agg(
+            F.max(F.struct(*FRESHNESS)).alias("freshest"),
+            F.sum("count").alias("copies"),
+            F.count("*").alias("versions"),
+        )
     )
     return table.replace(videos.select("*", "freshest.*").select(*WAREHOUSE_COLUMNS, "copies", "versions"))

@@ -22,9 +22,9 @@ _EVERY_VIDEO = ""
 
 def predict_category(snapshots: DataFrame, train_before: str = "2024-01-01") -> DataFrame:
     """Learn from the videos published before `train_before`, and predict a category for each later one."""
-    is_older = F.col("published_at") < wall_clock(train_before)
-    terms = F.array_append(video_terms(F.col("title"), F.col("tags")), _EVERY_VIDEO)
-    videos = materialize(latest_videos(snapshots).select("video_id", "category_id", terms.alias("terms"), is_older.alias("is_older")))
+    is_older = (F.col("published_at") < wall_clock(train_before)).alias("is_older")
+    terms = F.array_append(video_terms(F.col("title"), F.col("tags")), _EVERY_VIDEO).alias("terms")
+    videos = materialize(latest_videos(snapshots).select("video_id", "category_id", terms, is_older))
     weights = materialize(_weights(videos.where("is_older").dropna(subset="category_id")))
 
     newer = videos.where(~F.col("is_older"))
@@ -40,10 +40,11 @@ def predict_category(snapshots: DataFrame, train_before: str = "2024-01-01") ->
 
 def _weights(training: DataFrame) -> DataFrame:
     """Each word's log likelihood in a category, relative to a category in which it was never seen."""
-    uses = materialize(training.select("category_id", F.explode("terms").alias("term")).groupBy("category_id", "term").count())
+    uses = materialize(training.withColumn("term", F.explode("terms")).groupBy("category_id", "term").count())
     shares = uses.groupBy("category_id").agg(F.sum("count").alias("share"))
     shares = shares.withColumn("share", F.col("share") / uses.agg(F.sum("count")).scalar())
     evidence = F.log1p(F.col("count") / (SMOOTHING_USES * F.col("share")))
     weight = F.when(F.col("term") == _EVERY_VIDEO, F.log("count")).otherwise(evidence)
     # Decimal weights add up to the same score in any order, so ties break the same way on every run.
-    return lookup(uses, shares, ["category_id"]).select("term", "category_id", weight.cast("decimal(8,6)").alias("weight"))
+    rounded = weight.cast("decimal(8,6)").alias("weight")
+    return lookup(uses, shares, ["category_id"]).select("term", "category_id", rounded)

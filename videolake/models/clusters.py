@@ -80,15 +80,17 @@ def title_topics(snapshots: DataFrame, topics: int = 48) -> DataFrame:
 def _assign_topics(videos: DataFrame, topics: int) -> tuple[DataFrame, list[str]]:
     """The videos with their `topic`, and each topic's leading terms."""
     unassigned = videos.withColumn("topic", F.lit(NO_TOPIC))
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=MIN_VIDEOS_PER_TERM, vocabSize=MAX_VOCABULARY).fit(videos)
+    counter = CountVectorizer(
+        inputCol="terms", outputCol="counts", minDF=MIN_VIDEOS_PER_TERM, vocabSize=MAX_VOCABULARY
+    ).fit(videos)
     vocabulary = counter.vocabulary
     if not vocabulary:
         return unassigned, []
     counted = counter.transform(videos)
     weigher = IDF(inputCol="counts", outputCol="features").fit(counted)
+    weighted = materialize(weigher.transform(counted).drop("terms", "counts"))
     # Cosine distance needs a direction, which a video has only if one of its words carries weight.
     has_weight = F.exists(F.unwrap_udt(F.col("features"))["values"], lambda weight: weight > 0)
-    weighted = weigher.transform(counted)
     points = weighted.where(has_weight)
     if points.isEmpty():
         return unassigned, []

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from videolake.functions.binding import computed_once
 from videolake.functions.times import SECONDS_PER_HOUR, days_between, seconds_between, wall_clock
 from videolake.models.regression import as_count, fit_linear, with_group_effect
 from videolake.sources.snapshots import POLL_ORDER, counted_snapshots, flatten_snapshots, latest_videos
@@ -31,7 +32,8 @@ def estimate_likes(snapshots: DataFrame, train_before: str = "2024-01-01") -> Da
     videos, effects = _with_channel_and_category(videos, F.col("label") - log_views)
     comment_rate = F.zeroifnull(F.log1p("comments") - log_views)
     log_likes = fit_linear(videos, [log_views, comment_rate, F.isnull("comments").cast("double"), *effects])
-    return videos.where(F.isnull("label")).select("video_id", "views", "likes", as_count(log_likes).alias("estimated_likes"))
+    estimate = as_count(log_likes).alias("estimated_likes")
+    return videos.where(F.isnull("label")).select("video_id", "views", "likes", estimate)
 
 
 def predict_upload_views(snapshots: DataFrame, train_before: str = "2024-02-01") -> DataFrame:
@@ -42,7 +44,8 @@ def predict_upload_views(snapshots: DataFrame, train_before: str = "2024-02-01")
     views with that effect taken out.
     """
     poll = F.struct(*POLL_ORDER)
-    latest = F.struct("channel_id", "category_id", F.length("title").alias("title_length"), "published_at", "fetched_at", "views")
+    title_length = F.length("title").alias("title_length")
+    latest = F.struct("channel_id", "category_id", title_length, "published_at", "fetched_at", "views")
     videos = materialize(
         flatten_snapshots(snapshots)
         .groupBy("video_id")
@@ -55,14 +58,16 @@ def predict_upload_views(snapshots: DataFrame, train_before: str = "2024-02-01")
     )
     is_training, youth = F.col("published_at") < wall_clock(train_before), _youth(F.col("fetched_at"))
     aged, grew = youth - _youth(F.col("first.fetched_at")), F.log1p("views") - F.log1p("first.views")
-    youth_effect = youth * (videos.where(is_training).agg(F.try_divide(F.sum(aged * grew), F.sum(aged * aged))).first()[0] or 0.0)
+    slope = videos.where(is_training).agg(F.try_divide(F.sum(aged * grew), F.sum(aged * aged))).first()[0]
+    youth_effect = youth * (slope or 0.0)
 
     videos = videos.withColumn("label", F.when(is_training, F.log1p("views") - youth_effect))
     videos, effects = _with_channel_and_category(videos, F.col("label"))
     clock = F.radians(F.hour("published_at") * 15)
     log_age = F.log1p(_age_in_days(F.col("fetched_at")))
     level = fit_linear(videos, [log_age, F.sin(clock), F.cos(clock), F.log1p(F.zeroifnull("title_length")), *effects])
-    return videos.where(~is_training).select("video_id", "views", as_count(level + youth_effect).alias("predicted_views"))
+    prediction = as_count(level + youth_effect).alias("predicted_views")
+    return videos.where(~is_training).select("video_id", "views", prediction)
 
 
 def forecast_four_week_views(snapshots: DataFrame, train_before: str = "2024-02-01") -> DataFrame:
@@ -71,10 +76,12 @@ def forecast_four_week_views(snapshots: DataFrame, train_before: str = "2024-02-
     Videos whose early poll was before `train_before` and whose later views are known are used for training.
     """
     age = seconds_between(F.col("published_at"), F.col("fetched_at"))
-    is_early, is_later = (age.between(low * SECONDS_PER_HOUR, high * SECONDS_PER_HOUR) for low, high in (EARLY_HOURS, LATER_HOURS))
-    early = F.struct(F.col("views").alias("early_views"), "fetched_at", (age.cast("double") / SECONDS_PER_HOUR).alias("hours"))
+    is_early, is_later = F.col("hours").between(*EARLY_HOURS), F.col("hours").between(*LATER_HOURS)
+    early = F.struct(F.col("views").alias("early_views"), "fetched_at", "hours")
+    log_views, is_training = F.log1p("early_views"), F.col("fetched_at") < wall_clock(train_before)
     videos = materialize(
         counted_snapshots(snapshots)
+        .withColumn("hours", computed_once(age.cast("double") / SECONDS_PER_HOUR))
         .where(is_early | is_later)
         .groupBy("video_id")
         .agg(
@@ -83,11 +90,10 @@ def forecast_four_week_views(snapshots: DataFrame, train_before: str = "2024-02-
         )
         .dropna(subset="early")
         .select("video_id", "early.*", "later_views")
-        .withColumn("label", F.when(F.col("fetched_at") < wall_clock(train_before), F.log1p("later_views") - F.log1p("early_views")))
+        .withColumn("label", F.when(is_training, F.log1p("later_views") - log_views))
     )
-    log_views = F.log1p("early_views")
-    forecast = as_count(log_views + fit_linear(videos, [F.log1p("hours"), log_views]))
-    return videos.where(F.isnull("label")).select("video_id", "early_views", "later_views", forecast.alias("forecast_views"))
+    forecast = as_count(log_views + fit_linear(videos, [F.log1p("hours"), log_views])).alias("forecast_views")
+    return videos.where(F.isnull("label")).select("video_id", "early_views", "later_views", forecast)
 
 
 def _with_channel_and_category(videos: DataFrame, target: Column) -> tuple[DataFrame, list[Column]]:

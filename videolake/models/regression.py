@@ -41,7 +41,8 @@ def fit_linear(rows: DataFrame, features: Sequence[Column]) -> Column:
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(training)
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(vectors)
-    return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(model.intercept))
 
 
 def as_count(log_count: Column) -> Column:

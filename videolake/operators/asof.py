@@ -11,10 +11,11 @@ def join_as_of(rows: DataFrame, readings: DataFrame, groups: Groups, time: str,
     """Add the group's last reading at or before each row's `time` as the struct `name`, null if there is none.
 
     Both sides are merged into one timeline, so rows are never paired with all of their group's readings.
-    `groups` must cover both sides, readings must be unique in time within a group, and `row_id` unique.
+    `groups` must cover both sides, and readings must be unique in time within a group. Rows that share a
+    `row_id` must be copies of each other, and give one row.
     """
     known = readings.select(*groups.keys, time, F.struct(*readings.drop(*groups.keys).columns).alias("_reading"))
     # A reading has a null `row_id`, which sorts it ahead of the rows at the same time.
-    timeline = rows.unionByName(known, allowMissingColumns=True)
+    timeline = groups.cluster(rows.unionByName(known, allowMissingColumns=True)).distinct()
     matched = last_before(timeline, groups, [time, row_id], {name: F.col("_reading")})
     return matched.where(F.col("_reading").isNull()).drop("_reading")

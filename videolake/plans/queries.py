@@ -28,6 +28,13 @@ def extract_allowing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.run_extract(runs, responses, f"{work}/archive", f"{work}/staging", allow_gaps=True)
 
 
+def extract_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and stage every run's videos; returns the runs that fail, with the stage or fields at fault."""
+    runs, work = read_table(spark, data_dir, "extract_runs"), scratch_path(spark, "extract")
+    extract.run_extract(runs, read_responses(spark, data_dir), f"{work}/archive", f"{work}/staging")
+    return extract.failed_runs(spark, f"{work}/archive", f"{work}/staging")
+
+
 def typed_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the staged videos and the category list, as CSV files, into the typed Parquet result."""
     staged, categories = (export_table_csv(spark, data_dir, name) for name in ("staged_videos", "video_categories"))

@@ -28,10 +28,11 @@ def run_typed_job(
     output_path: str,
     single_file: bool = False,
     splittable: bool = False,
+    count_type: str = "int",
 ) -> DataFrame:
     """Write the typed result of the staged CSV as Parquet, refusing an existing path. Returns its rows."""
     staged = read_staged_csv(spark, staged_path, splittable=splittable)
-    result = type_videos(staged, read_category_csv(spark, categories_path))
+    result = type_videos(staged, read_category_csv(spark, categories_path), count_type=count_type)
     write_result_parquet(result, output_path, single_file)
     return spark.read.schema(result.schema).parquet(output_path)
 

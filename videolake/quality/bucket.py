@@ -30,7 +30,8 @@ def archive_csv_drift(files: DataFrame) -> DataFrame:
         )
     )
     has_json, has_csv = F.col("has_json"), F.col("has_csv")
-    known = {"json_rows": has_json, "csv_rows": has_csv, "same_videos": has_json & has_csv, "same_rows": has_json & has_csv}
+    has_both = has_json & has_csv
+    known = {"json_rows": has_json, "csv_rows": has_csv, "same_videos": has_both, "same_rows": has_both}
     return folders.join(_pair_up(_side_by_side(json_rows, csv_rows)), "folder", "left").select(
         "folder", *(F.when(is_known, F.zeroifnull(name)).alias(name) for name, is_known in known.items())
     )

@@ -28,9 +28,8 @@ NESTED_OBJECTS = ("snippet", "statistics")
 
 def required_field_violations(video_responses: DataFrame) -> DataFrame:
     """One row per fetched document and required field that it lacks."""
-    return answered_documents(video_responses).select(
-        "response_id", "item_no", F.explode(missing_fields()).alias("missing_field"), "run_id", F.col("id").alias("video_id")
-    )
+    gaps = answered_documents(video_responses).withColumn("missing_field", F.explode(missing_fields()))
+    return gaps.select("response_id", "item_no", "missing_field", "run_id", F.col("id").alias("video_id"))
 
 
 def run_completeness(runs: DataFrame, responses: Responses) -> DataFrame:
@@ -54,8 +53,9 @@ def run_completeness(runs: DataFrame, responses: Responses) -> DataFrame:
         "returned": F.count_if("is_returned"),
         "unanswered": F.count_if(~F.col("is_returned")),
     }
+    per_run = videos.groupBy("run_id").agg(*(count.alias(name) for name, count in counts.items()))
     return (
-        runs.join(videos.groupBy("run_id").agg(*(count.alias(name) for name, count in counts.items())), "run_id", "left")
+        runs.join(per_run, "run_id", "left")
         .join(answers(responses.channels, CHANNEL_REQUEST, declared), list(CHANNEL_REQUEST), "left")
         .select("run_id", "channel_id", "declared", *(F.zeroifnull(name).alias(name) for name in counts))
     )
@@ -75,7 +75,9 @@ def field_census(video_responses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("documents"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     )
     paths = shapes.withColumn("path", F.explode("paths")).groupBy("path")
-    seen = paths.agg(F.sum("documents").alias("document_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+    seen = paths.agg(
+        F.sum("documents").alias("document_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
+    )
     share = F.col("document_count") / shapes.agg(F.sum("documents")).scalar()
     return seen.select("path", "document_count", share.alias("share"), "first_seen", "last_seen")
 

@@ -40,7 +40,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """Nulls, different values, lengths and the commonest value of each text column, exactly and in one scan."""
     counts = rows.unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value").count()
     # Counts of zero give every column its row even when the table is empty.
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(rows.columns)), F.lit(None), F.lit(0))
+    every_column = rows.sparkSession.tvf.explode(F.lit(rows.columns)).select("*", F.lit(None), F.lit(0))
     value, count = F.col("value"), F.col("count")
     return (
         counts.union(every_column)

@@ -23,13 +23,13 @@ ACCEPTED, WRONG_HEADER, DAMAGED = "accepted", "wrong_header", "damaged"
 def read_bucket(spark: SparkSession, path: str) -> DataFrame:
     """The files that now lie in the folders under `path`, in the shape of the table `bucket_files`.
 
-    A file that is uploaded again gets another `file_id`.
+    A `folder` is named by its full path. A file that is uploaded again gets another `file_id`.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select("_metadata.*", "value")
     uploaded = F.unix_micros("file_modification_time")
     return files.select(
         F.xxhash64("file_path", uploaded).alias("file_id"),
-        F.element_at(F.split("file_path", "/"), -2).alias("folder"),
+        F.regexp_replace("file_path", "/[^/]*$", "").alias("folder"),
         "file_name",
         F.timestamp_add("microsecond", uploaded, wall_clock("1970-01-01")).alias("uploaded_at"),
         F.col("value").alias("content"),

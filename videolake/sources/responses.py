@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from videolake import schemas
-from videolake.functions.json_text import response_item_texts, response_items
+from videolake.functions.json_text import parse_response, response_item_texts, response_items
 from videolake.operators.selection import newest
 from videolake.sources.lake import read_table
 
@@ -50,7 +50,7 @@ def uploads_playlist(channel: Column) -> Column:
 
 def page_video_ids() -> Column:
     """The video id of each item of a page, null where an item has none; null if the body is damaged."""
-    return response_items(F.col("body"), schemas.PLAYLIST_ITEM)["contentDetails"]["videoId"]
+    return _page()["items"]["contentDetails"]["videoId"]
 
 
 def returned_video_ids() -> Column:
@@ -71,8 +71,9 @@ def resolve_uploads(runs: DataFrame, channel_responses: DataFrame) -> DataFrame:
 
 def page_answers(playlist_pages: DataFrame) -> DataFrame:
     """Each page request's answer, with `next_token` and `video_ids`."""
-    next_token = F.from_json("body", "nextPageToken string")["nextPageToken"].alias("next_token")
-    return answers(playlist_pages, schemas.PAGE_REQUEST, next_token, page_video_ids().alias("video_ids"))
+    answered = answers(playlist_pages, schemas.PAGE_REQUEST, _page().alias("page"))
+    parts = {"next_token": F.col("page.nextPageToken"), "video_ids": F.col("page.items.contentDetails.videoId")}
+    return answered.withColumns(parts).drop("page")
 
 
 def answered_documents(video_responses: DataFrame) -> DataFrame:
@@ -103,3 +104,7 @@ def all_calls(responses: Responses) -> DataFrame:
         for (resource, calls), request in zip(responses._asdict().items(), REQUESTS)
     )
     return reduce(DataFrame.union, frames)
+
+
+def _page() -> Column:
+    return parse_response(F.col("body"), schemas.PLAYLIST_ITEM)

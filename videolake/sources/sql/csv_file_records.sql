@@ -17,7 +17,8 @@ WITH lines AS (
     FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY file_id ORDER BY n) AS record FROM line_starts)
     GROUP BY file_id, record
 ), cells AS (
-    SELECT file_id, record, unnest(string_split(text, ',')) AS cell, generate_subscripts(string_split(text, ','), 1) AS n
+    SELECT file_id, record, unnest(string_split(text, ',')) AS cell,
+           generate_subscripts(string_split(text, ','), 1) AS n
     FROM records
     WHERE text <> ''
 ), cell_starts AS (

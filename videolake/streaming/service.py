@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from videolake.functions.id_sets import id_count, id_set, id_word
-from videolake.functions.times import epoch_seconds, seconds_between
+from videolake.functions.times import SECONDS_PER_HOUR, epoch_seconds, seconds_between
 from videolake.sources import responses
 from videolake.storage.tables import KeyedTable
 from videolake.streaming.job import StreamJob, upserting
@@ -53,9 +53,9 @@ class ListingDetailJoin(StreamJob):
     """Matches each listed id with the first document that its run fetched for it in the next ten minutes.
 
     Spark's own outer join of two streams needs a watermark, which would drop late rows and hold back the
-    last unanswered ones. Instead both sides meet in state per run, video and ten-minute slot, which is
-    never larger than what one run fetched of one video in twenty minutes. A listing is stored at once,
-    and updated when its answer arrives.
+    last unanswered ones. Instead both sides meet in state per run, video and hour, which is never larger
+    than what one run fetched of one video in seventy minutes. A listing is stored at once, and updated
+    when its answer arrives.
     """
 
     @cached_property
@@ -67,13 +67,14 @@ class ListingDetailJoin(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         fetched = F.col("fetched_at")
-        slot = F.floor(epoch_seconds(fetched) / ANSWER_WAIT_SECONDS)
+        hour = F.floor(epoch_seconds(fetched) / SECONDS_PER_HOUR)
         listed = _mentions(self.stream("playlist_pages"), responses.page_video_ids()).withColumns(
-            {"slot": slot, "listing": F.struct("response_id", fetched.alias("listed_at"))}
+            {"hour": hour, "listing": F.struct("response_id", fetched.alias("listed_at"))}
         )
-        # An answer can serve the listings of its own slot and of the one before.
+        # An answer early in an hour can also serve listings of the hour before.
+        first_hour_served = F.floor((epoch_seconds(fetched) - ANSWER_WAIT_SECONDS) / SECONDS_PER_HOUR)
         answered = _mentions(self.stream("video_responses"), responses.returned_video_ids()).withColumns(
-            {"slot": F.explode(F.array(slot - 1, slot)), "answer": fetched}
+            {"hour": F.explode(F.sequence(first_hour_served, hour)), "answer": fetched}
         )
 
         def is_in_time(answer: Column) -> Column:
@@ -81,7 +82,7 @@ class ListingDetailJoin(StreamJob):
 
         matched = (
             listed.unionByName(answered, allowMissingColumns=True)
-            .groupBy("run_id", "video_id", "slot")
+            .groupBy("run_id", "video_id", "hour")
             .agg(F.collect_set("listing").alias("listings"), F.collect_set("answer").alias("answers"))
             .select("run_id", "video_id", "answers", F.inline("listings"))
             .withColumn("answered_at", F.array_min(F.filter("answers", is_in_time)))

@@ -8,7 +8,8 @@ SELECT window_start, count(*) AS calls,
        count(*) FILTER (http_status IN (403, 429)) AS refused,
        failed >= 2 AND failed * 5 >= calls AS alert
 FROM (
-    SELECT http_status, time_bucket(INTERVAL 15 MINUTES, fetched_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    SELECT http_status,
+           time_bucket(INTERVAL 15 MINUTES, fetched_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM all_calls
 )
 GROUP BY window_start

@@ -1,7 +1,7 @@
 WITH instants AS (
     SELECT channel_id, fetched_at, count(*) AS polls,
-           coalesce(fetched_at > lag(fetched_at) OVER (PARTITION BY channel_id ORDER BY fetched_at) + INTERVAL 30 MINUTES,
-                    true) AS starts
+           coalesce(fetched_at - lag(fetched_at) OVER (PARTITION BY channel_id ORDER BY fetched_at)
+                    > INTERVAL 30 MINUTES, true) AS starts
     FROM {{flat_snapshots}}
     GROUP BY channel_id, fetched_at
 )
