@@ -1,4 +1,4 @@
-"""Comparing results as bags of rows."""
+"""Comparing results as bags of rows, and reading their plans."""
 
 import math
 from collections.abc import Iterable
@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from videolake import catalog
 from videolake.schemas import TABLES
 from videolake.sources.lake import table_path
 
@@ -21,6 +22,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(name: str, data_dir: str) -> list[dict]:
+    """The rows of one of the library's SQL files, as DuckDB computes them."""
+    with connect(data_dir) as connection:
+        return connection.sql(catalog.sql_definitions()[name]).to_arrow_table().to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as `explain("formatted")` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the statement's column names, types and rows."""
     actual = result.toArrow()

@@ -4,18 +4,22 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from hypothesis import HealthCheck, settings
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tests.builders import write_lake, write_rows
+from tests.builders import TINY_LIMITS, write_lake, write_rows
 from tests.odd_lake import odd_tables
-from videolake.operators.sizes import MAX_BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING
 from videolake.schemas import TABLES
 from videolake.session import build_session, session_settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# With these limits a few rows take the paths meant for hot keys and for dimensions too large to broadcast.
-TINY_LIMITS = {MAX_GROUP_ROWS_SETTING: "6", MAX_BROADCAST_BYTES_SETTING: "0"}
+# Every example is a Spark job, so there are few of them and each holds many values.
+settings.register_profile(
+    "spark", max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -23,10 +27,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "videolake-tests",
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving exposes any result that depends on the session's zone.
@@ -74,6 +79,17 @@ def frame(spark, tmp_path_factory) -> Callable[[str, Iterable], DataFrame]:
     return stored
 
 
+@pytest.fixture(scope="session")
+def evaluate(frame) -> Callable[..., list]:
+    """Applies a column function to each of the given values."""
+
+    def results(function: Callable[[Column], Column], values: Iterable, data_type: str = "string") -> list:
+        rows = frame(f"value {data_type}", [(value,) for value in values])
+        return [row[0] for row in rows.select(function(F.col("value"))).collect()]
+
+    return results
+
+
 @pytest.fixture
 def hot_keys(spark) -> Iterator[None]:
     """Runs the test as if its keys were hot and its dimensions huge."""

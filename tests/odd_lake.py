@@ -87,6 +87,7 @@ def _document(random: Random, video_id: str) -> dict:
     required = {"publishedAt": publish, "title": title, "categoryId": category, "viewCount": view, "likeCount": like}
     fields = {name: value or "" for name, value in required.items()}
     unknown = random.choice([{}, {}, {"kind": None}, {"Status": {"nested": [1, 2.5, None]}}])
+    fields |= {"channelId": ["big", "c1", ABSENT][len(video_id + fields["title"]) % 3], "tags": TAGS[: len(video_id)]}
     return document(video_id, **fields, defaultLanguage=language, commentCount=comments or ABSENT) | unknown
 
 

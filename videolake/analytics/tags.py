@@ -56,6 +56,8 @@ def frequent_tags(snapshots: DataFrame, min_share: float = 0.0045) -> DataFrame:
         uses.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("uses"))
+        # Without a key, tasks that hold no sketch would have to merge too, which Spark fails to do.
+        .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("uses").alias("uses"))
         .select("uses", F.inline(top))
         .where(F.col("count") >= min_share * F.col("uses"))

@@ -6,7 +6,6 @@ A snapshot counts by when it was fetched, so late, repeated and differently cut
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from videolake.functions.counts import METRICS
 from videolake.operators.groups import measure_groups
 from videolake.operators.ordered import running_totals, with_neighbours
 from videolake.operators.selection import newest

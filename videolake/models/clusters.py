@@ -31,14 +31,14 @@ def channel_segments(snapshots: DataFrame, segments: int = 4) -> DataFrame:
         .groupBy("channel_id")
         .agg(F.count("*").alias("videos"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
     )
-    if channels.isEmpty():
-        return channels.withColumn("segment", F.lit(0))
     traits = {
         "size": F.log("videos"),
         "reach": F.log1p(F.col("views") / F.col("videos")),
         "engagement": F.log1p("likes") - F.log1p("views"),
     }
     points = channels.withColumns(traits)
+    if not _can_be_clustered(points, *traits):
+        return channels.withColumn("segment", F.lit(0))
     stages = [
         VectorAssembler(inputCols=list(traits), outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),
@@ -77,6 +77,12 @@ def title_topics(snapshots: DataFrame, topics: int = 48) -> DataFrame:
     )
 
 
+def _can_be_clustered(points: DataFrame, *coordinates: str) -> bool:
+    """Whether there are two different points, which k-means needs."""
+    fingerprint = F.xxhash64(*coordinates)
+    return bool(points.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0])
+
+
 def _assign_topics(videos: DataFrame, topics: int) -> tuple[DataFrame, list[str]]:
     """The videos with their `topic`, and each topic's leading terms."""
     unassigned = videos.withColumn("topic", F.lit(NO_TOPIC))
@@ -92,7 +98,7 @@ def _assign_topics(videos: DataFrame, topics: int) -> tuple[DataFrame, list[str]
     # Cosine distance needs a direction, which a video has only if one of its words carries weight.
     has_weight = F.exists(F.unwrap_udt(F.col("features"))["values"], lambda weight: weight > 0)
     points = weighted.where(has_weight)
-    if points.isEmpty():
+    if not _can_be_clustered(points, "features"):
         return unassigned, []
     model = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic", maxIter=15, seed=SEED).fit(points)
     names = [

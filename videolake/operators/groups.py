@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from videolake.operators.sizes import fits_one_task, max_group_rows
+from videolake.operators.sizes import fits_broadcast, fits_one_task, max_group_rows
 from videolake.storage.scratch import materialize
 
 # In a very large table every task has many rows, so a hot group must also hold more than this share of

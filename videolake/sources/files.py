@@ -6,10 +6,17 @@ from videolake import schemas
 from videolake.storage.versions import current_data
 
 # The staged dialect: a header, doubled quotes, padding kept, and null as an empty field.
-_STAGED_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-STAGED_WRITE_OPTIONS = {**_STAGED_DIALECT, "emptyValue": "", "lineSep": "\n"}
-# Naming the line end stops the parser from rewriting carriage returns inside titles.
-STAGED_READ_OPTIONS = {**_STAGED_DIALECT, "multiLine": True, "enforceSchema": False, "lineSep": "\n"}
+_STAGED_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    # Left to detect the line end, the parser would rewrite carriage returns inside titles.
+    "lineSep": "\n",
+}
+STAGED_WRITE_OPTIONS = {**_STAGED_DIALECT, "emptyValue": ""}
+# Without the last option the parser takes a NUL character beside a quote for an escape, and drops it.
+STAGED_READ_OPTIONS = {**_STAGED_DIALECT, "multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
 
 # Titles hold line breaks, so a staged file cannot be split between tasks. This keeps each to about 10 MB.
 ROWS_PER_STAGED_FILE = 100_000

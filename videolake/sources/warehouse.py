@@ -23,7 +23,7 @@ class WarehouseTable:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = name
-        self.location = location
+        self.location = location or None
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "WarehouseTable":
