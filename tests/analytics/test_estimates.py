@@ -15,7 +15,7 @@ from videolake.schemas import TABLES
 from videolake.sources.lake import read_table
 
 
-@pytest.fixture(params=["odd_lake", "medium_lake", "empty"])
+@pytest.fixture(params=["odd_lake", "sample_lake", "medium_lake", "empty"])
 def lake(request, make_lake) -> str:
     return make_lake() if request.param == "empty" else request.getfixturevalue(request.param)
 

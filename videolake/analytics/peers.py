@@ -1,9 +1,9 @@
 """Each channel's closest peers by the Jaccard similarity of their tag sets.
 
-Comparing all channels that share a tag would be quadratic in a popular tag's users. Instead the channels
-are sorted many times over by rotations of a MinHash signature, which brings similar sets together, and
-each is compared with its few neighbours in every order (Bawa, Condie and Ganesan, "LSH Forest", 2005).
-The work is linear in channels. Which peers are found is approximate; their similarities are exact.
+Comparing all channels that share a tag would be quadratic in a popular tag's users. Instead each tag's users
+are sorted by a slice of their MinHash signatures, which brings similar sets together, and each is compared
+with its few neighbours in that order (after Bawa, Condie and Ganesan, "LSH Forest", 2005). The work is
+linear in channels. Which peers are found is approximate; their similarities are exact, over all tags.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,12 @@ from videolake.operators.selection import top_per_group
 from videolake.sources.snapshots import latest_videos
 from videolake.storage.scratch import materialize
 
-ORDERINGS = 32
-NEIGHBOURS = 6
+NEIGHBOURS = 4
+# A channel with many tags joins the orders of those with the least hashes, as its peers will. One with few
+# joins several differently sorted orders per tag.
+MIN_ORDERS, MAX_ORDERS = 24, 128
+
+_SIGNATURE_HASHES = 32
 _SORT_HASHES = 4
 
 # A theta sketch holds a set of fewer than 2^12 tags exactly, and a sample of that size of any larger one.
@@ -28,37 +32,47 @@ _PAIR = ["channel_id", "peer_id"]
 
 def similar_channels(snapshots: DataFrame, peers: int = 5, min_tags: int = 5) -> DataFrame:
     """Up to `peers` peers, best first, for every channel that has at least `min_tags` different tags."""
-    uses = latest_videos(snapshots).select("channel_id", F.explode("tags").alias("tag")).distinct()
+    uses = materialize(latest_videos(snapshots).select("channel_id", F.explode("tags").alias("tag")).distinct())
     channels = materialize(_summaries(uses).where(F.col("tags") >= min_tags))
     # The shortlist is longer than the result, because recounting may change its order.
     shortlist = materialize(_best(_neighbouring_pairs(channels), 2 * peers).drop("place"))
     is_estimate = F.greatest("tags", "peer_tags") >= 2**LOG_SKETCH_TAGS
     if not shortlist.where(is_estimate).isEmpty():
-        recounted = _recounted(shortlist.where(is_estimate), materialize(uses))
+        recounted = _recounted(shortlist.where(is_estimate), uses)
         shortlist = shortlist.where(~is_estimate).unionByName(recounted)
     return _best(shortlist, peers).select(*_PAIR, "place", _similarity().alias("similarity"))
 
 
 def _summaries(uses: DataFrame) -> DataFrame:
-    return uses.groupBy("channel_id").agg(
+    """A row of bounded size per channel, however many tags it has."""
+    hashed = uses.withColumn("tag_hash", F.xxhash64("tag"))
+    minima = (F.min(F.xxhash64(F.lit(seed), "tag_hash")) for seed in range(_SIGNATURE_HASHES))
+    whole = hashed.groupBy("channel_id").agg(
         F.count("*").alias("tags"),
-        F.array(*(F.min(F.xxhash64(F.lit(seed), "tag")) for seed in range(ORDERINGS))).alias("signature"),
+        F.array(*minima).alias("signature"),
         F.theta_sketch_agg("tag", LOG_SKETCH_TAGS).alias("sketch"),
     )
+    leading = top_per_group(hashed, ["channel_id"], ["tag_hash"], MAX_ORDERS).groupBy("channel_id")
+    return whole.join(leading.agg(F.collect_list("tag_hash").alias("least_hashes")), "channel_id")
 
 
 def _neighbouring_pairs(channels: DataFrame) -> DataFrame:
-    """Both directions of the pairs that are neighbours in some order. Their equal first hash is a shared tag."""
-    orders = channels.select("*", F.posexplode("signature").alias("ordering", "first_hash"))
-    rotation = F.slice(F.concat("signature", "signature"), F.col("ordering") + 2, _SORT_HASHES)
-    other = F.struct("channel_id", "tags", "sketch")
+    """Both directions of the pairs that are neighbours in some order, with the number of tags that they share."""
+    start = F.pmod(F.hash("tag_hash", "turn"), F.lit(_SIGNATURE_HASHES)) + 1
+    orders = (
+        channels.withColumn("turn", F.explode(F.sequence(F.lit(1), F.ceil(MIN_ORDERS / F.col("tags")))))
+        .withColumn("tag_hash", F.explode("least_hashes"))
+        .withColumn("signature", F.slice(F.concat("signature", "signature"), start, _SORT_HASHES))
+        .drop("least_hashes")
+    )
+    other, steps_back = F.struct("channel_id", "tags", "sketch"), range(1, NEIGHBOURS + 1)
     neighbours = with_neighbours(
-        orders.withColumn("signature", rotation),
-        measure_groups(orders, "first_hash"),
+        orders,
+        measure_groups(orders, "tag_hash", "turn"),
         ["signature", "channel_id"],
-        lambda order: {"others": F.collect_list(other).over(order.rowsBetween(-NEIGHBOURS, -1))},
+        lambda order: {"others": F.array(*(F.lag(other, back).over(order) for back in steps_back))},
         reach=NEIGHBOURS,
-    ).withColumn("other", F.explode("others"))
+    )
 
     def direction(one: Column, peer: Column) -> Column:
         return F.struct(
@@ -69,7 +83,9 @@ def _neighbouring_pairs(channels: DataFrame) -> DataFrame:
         )
 
     return (
-        neighbours.withColumn("shared", F.theta_sketch_estimate(F.theta_intersection("sketch", "other.sketch")))
+        neighbours.withColumn("other", F.explode("others"))
+        .dropna(subset="other")
+        .withColumn("shared", F.theta_sketch_estimate(F.theta_intersection("sketch", "other.sketch")))
         .select("shared", F.inline(F.array(direction(other, F.col("other")), direction(F.col("other"), other))))
         .groupBy(*_PAIR, "tags", "peer_tags")
         .agg(F.max("shared").alias("shared"))

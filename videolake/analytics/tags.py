@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from videolake.operators.lookup import lookup
+from videolake.operators.sizes import max_group_rows
 from videolake.sources.snapshots import latest_videos
 from videolake.storage.scratch import materialize
 
@@ -19,19 +20,25 @@ def tag_pairs(snapshots: DataFrame, min_videos: int = 5) -> DataFrame:
     """The pairs of tags that share at least `min_videos` videos, and how much more often than by chance (`lift`).
 
     Pairs are formed only inside one document's own tag list, and only of tags that are frequent enough
-    by themselves to be in the result. Videos are never paired with each other.
+    by themselves to be in the result. Videos are never paired with each other. A list with more pairs than
+    one task should make goes to several tasks, each of which makes one `part` of them.
     """
-    videos = materialize(latest_videos(snapshots).where(F.size("tags") > 0).select("video_id", "channel_id", "tags"))
-    uses = videos.select("video_id", "channel_id", F.explode("tags").alias("tag"))
+    tagged = latest_videos(snapshots).where(F.size("tags") > 0)
+    videos = materialize(tagged.select("video_id", "channel_id", "tags"))
+    parts = F.ceil(F.pow(F.size("tags"), 2) / (2 * max_group_rows(snapshots.sparkSession))).cast("int")
+    uses = videos.select("video_id", "channel_id", parts.alias("parts"), F.explode("tags").alias("tag"))
     frequent = uses.groupBy("tag").agg(F.count("*").alias("uses")).where(F.col("uses") >= min_videos)
     lists = (
         lookup(uses, materialize(frequent), ["tag"], "inner")
-        .groupBy("video_id", "channel_id")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .groupBy("video_id", "channel_id", "parts", "part")
         .agg(F.sort_array(F.collect_list(F.struct("tag", "uses"))).alias("tags"))
     )
     pairs = (
-        lists.select("channel_id", "tags", F.posexplode("tags").alias("at", "a"))
-        .select("channel_id", "a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("b"))
+        lists.where(F.col("part") < F.size("tags"))
+        .withColumn("at", F.explode(F.sequence("part", F.size("tags") - 1, "parts")))
+        .withColumn("a", F.get("tags", "at"))
+        .withColumn("b", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))))
         .groupBy(F.col("a.tag").alias("tag_a"), F.col("b.tag").alias("tag_b"))
         .agg(
             F.count("*").alias("videos"),

@@ -10,6 +10,9 @@ from videolake.operators.lookup import lookup
 from videolake.operators.ordered import running_totals
 from videolake.storage.scratch import materialize
 
+# Spark's approximate percentiles are within 0.01% of their rank, so the middle values lie between these two.
+_AROUND_MEDIAN = [0.49, 0.51]
+
 
 def with_group_aggregates(rows: DataFrame, groups: Groups, aggregates: Mapping[str, Column]) -> DataFrame:
     """Add aggregates of each row's whole group: by a window, or by a join where a group is hot."""
@@ -41,7 +44,11 @@ def aggregate_with_median(rows: DataFrame, groups: Groups, value: Column, name:
 
 
 def _counted_median(rows: DataFrame, groups: Groups, value: Column, name: str) -> DataFrame:
-    counts = rows.where(value.isNotNull()).groupBy(*groups.keys, value.alias("_value")).count()
+    values = rows.select(*groups.keys, value.alias("_value")).dropna(subset="_value")
+    bounds = values.groupBy(*groups.keys).agg(F.percentile_approx("_value", _AROUND_MEDIAN).alias("_bounds"))
+    # Moving outer values in to the bounds leaves the median as it is, and only 2% of the values to be sorted.
+    clamped = F.least(F.greatest("_value", F.get("_bounds", 0)), F.get("_bounds", 1)).alias("_value")
+    counts = lookup(values, materialize(bounds), groups.keys).groupBy(*groups.keys, clamped).count()
     ranked = running_totals(counts, groups, ["_value"], {"count": F.col("count")})
     at_or_below, size = F.col("running_count"), F.col("total_count")
     in_middle = (2 * at_or_below >= size) & (2 * (at_or_below - F.col("count")) <= size)

@@ -64,7 +64,7 @@ def measure_groups(rows: DataFrame, *keys: str, max_rows: int | None = None) ->
     limit = max_group_rows(rows.sparkSession)
     limit = min(limit, max_rows or limit)
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / limit)
-    sample = rows.select(*keys).sample(fraction, seed=0)
+    sample = rows.select(*keys).sample(fraction=fraction, seed=1)
     sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
     largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
     if max_rows is None:

@@ -20,6 +20,11 @@ def build_session(app_name: str = "videolake", settings: Mapping[str, str] | Non
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """The `defaults` for which the session has no value of its own."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -1,5 +1,6 @@
 """The few file-system calls that the DataFrame API lacks, on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,13 +19,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return [path.rpartition("/")[2] for path in _sorted_paths(spark, file_system.listStatus(location))]
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a pattern with wildcards."""
     file_system, location = _locate(spark, pattern)
-    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
+    return _sorted_paths(spark, file_system.globStatus(location))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -43,6 +44,13 @@ def own_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def _sorted_paths(spark: SparkSession, entries) -> list[str]:
+    # One text such as `{hdfs:/a,hdfs:/b}` crosses from the JVM, where a loop would make several calls per entry.
+    apache = spark._jvm.org.apache
+    listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(entries))[1:-1]
+    return sorted(re.split(r",(?=[\w+.-]+:/)", listing)) if listing else []
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

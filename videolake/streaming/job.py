@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from videolake.schemas import TABLES
-from videolake.session import session_settings, where_unset
+from videolake.session import is_local, session_settings, where_unset
 from videolake.sources.lake import table_path
 from videolake.storage.tables import KeyedTable
 
@@ -49,7 +49,11 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Go on from the checkpoints: with a batch every `interval`, or else until the present files are done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with session_settings(self.spark, where_unset(self.spark, STATE_DEFAULTS)):
+        defaults = dict(STATE_DEFAULTS)
+        if is_local(self.spark):
+            # Every partition has a state store of its own, and Spark's default of 200 is far too many for one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, where_unset(self.spark, defaults)):
             return [
                 writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}").trigger(**trigger).start()
                 for name, writer in self.writers().items()
