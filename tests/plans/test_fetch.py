@@ -9,6 +9,7 @@ from videolake.plans.extract import run_extract
 from videolake.plans.fetch import fetch_runs
 from videolake.plans.refresh import refresh_stale_videos
 from videolake.plans.replay import replay_runs, unfinished_runs
+from videolake.plans.runs import trigger_runs
 from videolake.sources.lake import read_table, table_path
 from videolake.sources.responses import all_calls
 from videolake.sources.snapshots import latest_videos
@@ -26,6 +27,13 @@ def landed_calls(responses) -> Counter:
     return Counter((call.resource, call.http_status) for call in calls)
 
 
+def test_triggered_runs_are_numbered_on_from_the_earlier_ones(spark, frame, tmp_path, any_skew):
+    trigger_runs(frame("channel_id string", zip("abcdefghijkla")), str(tmp_path), at())
+    later = trigger_runs(frame("channel_id string", zip("za")), str(tmp_path), at(days=1))
+    assert_same_rows(later, [(13, "a", at(days=1)), (14, "z", at(days=1))])
+    assert_same_rows(read_table(spark, str(tmp_path), "extract_runs").select("run_id"), zip(range(1, 15)))
+
+
 def test_what_is_fetched_can_be_extracted(frame, tmp_path):
     runs = runs_of(frame, [*VIDEOS, "unknown"])
     service = FakeService(VIDEOS, flaky=frozenset({"one", "80", "over-50"}), private=frozenset({"many-7"}))

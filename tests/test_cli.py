@@ -4,7 +4,7 @@ import shlex
 
 import pytest
 
-from tests.builders import at, csv_text, write_rows
+from tests.builders import csv_text
 from tests.fake_service import FakeService
 from videolake import catalog, cli, schemas
 
@@ -25,8 +25,9 @@ def run(spark, tmp_path, capsys):
 def fetched(run, tmp_path, monkeypatch) -> str:
     """Fetches one good channel and one unknown one, and returns the options that name the outcome."""
     monkeypatch.setattr(cli, "HttpFetch", lambda url, key: FakeService({"good": 60}))
-    write_rows(tmp_path / "runs", schemas.TABLES["extract_runs"], [(1, "good", at()), (2, "unknown", at())])
-    inputs = "--runs ~/runs --responses ~/lake"
+    (tmp_path / "channels.txt").write_text("good \n\nunknown\n")
+    run("trigger --channels ~/channels.txt --lake ~/lake --output ~/runs")
+    inputs = "--runs ~/runs --lake ~/lake"
     assert "channel" in run(f"fetch {inputs} --service-url https://service.example")
     return inputs
 
@@ -42,7 +43,7 @@ def test_the_workflow_stage_by_stage(spark, run, fetched, tmp_path):
     assert spark.read.json(str(tmp_path / "arrays")).count() == 60
     assert spark.table("by_stages").where("yt_category = 'Music'").count() == 60
 
-    assert "inserted" in run("merge --result ~/typed --table-path ~/merged")
+    assert "updated" in run("merge --result ~/typed --table-path ~/merged --initial ~/typed")
     assert "60" in run("compact --table-path ~/merged")
     assert run("superseded --path ~/merged").split() == [f"{tmp_path}/merged/00000001"]
 
@@ -56,6 +57,13 @@ def test_the_workflow_in_one_go(spark, run, fetched):
     assert spark.table("at_once").count() == spark.table("resumed").count() == 60
 
 
+def test_fetched_videos_become_snapshots_that_are_kept_fresh(run, fetched):
+    run(f"add-snapshots {fetched}")
+    refresh = "refresh --lake ~/lake --service-url https://service.example --run-id 0"
+    assert run(refresh) == "New snapshots: 0\n"
+    assert run(f"{refresh} --max-age-hours -1") == "New snapshots: 60\n"
+
+
 def test_tables_streams_and_queries(spark, run, odd_lake, tmp_path):
     run(f"update current-videos --new-rows {odd_lake}/video_snapshots.parquet --table-path ~/current")
     run("export-table current-videos --table-path ~/current --output ~/exported")

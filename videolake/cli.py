@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import logging
 import os
 import typing
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +20,9 @@ from videolake.maintenance.uploads import StagedFileTable
 from videolake.maintenance.videos import CurrentVideos, DailyStatistics
 from videolake.plans.extract import failed_runs, run_extract
 from videolake.plans.fetch import fetch_runs
-from videolake.plans.refresh import STALE_AFTER_HOURS, refresh_stale_videos
+from videolake.plans.refresh import STALE_AFTER_HOURS, append_snapshots, refresh_stale_videos
 from videolake.plans.replay import replay_runs, unfinished_runs
+from videolake.plans.runs import trigger_runs
 from videolake.plans.transform import run_text_job, run_typed_job
 from videolake.plans.workflow import ResumableWorkflow, run_workflow
 from videolake.session import build_session
@@ -27,7 +30,7 @@ from videolake.sources import archive as archives
 from videolake.sources.bucket import read_bucket
 from videolake.sources.calls import Client, HttpFetch
 from videolake.sources.files import read_category_csv, read_result_parquet, write_result_parquet
-from videolake.sources.responses import read_responses
+from videolake.sources.responses import Responses, only_of_runs, read_responses
 from videolake.sources.warehouse import WarehouseTable
 from videolake.storage.tables import Table
 from videolake.storage.versions import VersionedFolder
@@ -57,13 +60,25 @@ STREAMS = {
 }
 
 
-def fetch(spark: SparkSession, runs: str, service_url: str, responses: str, tasks: int = 0) -> None:
-    """Call the service for the runs in a Parquet table and land every response. Repeat it to finish failed runs."""
+def trigger(spark: SparkSession, channels: str, lake: str, output: str) -> None:
+    """Add a run for each listed channel to the lake, and write just these runs out for the other commands."""
+    listed = spark.read.text(channels).select(F.trim("value").alias("channel_id")).where(F.col("channel_id") != "")
+    write_result_parquet(trigger_runs(listed, lake, datetime.now(UTC).replace(tzinfo=None)), output)
+
+
+def fetch(spark: SparkSession, runs: str, lake: str, service_url: str, tasks: int = 0) -> None:
+    """Call the service for the runs and land every response in the lake. Repeat it to finish failed runs."""
     wanted = _read(spark, runs, "extract_runs")
-    landed = fetch_runs(wanted, _client(service_url), responses, tasks)
+    landed = fetch_runs(wanted, _client(service_url), lake, tasks)
     _show_counts(unfinished_runs(replay_runs(wanted, landed).progress), "stage")
 
 
+def add_snapshots(spark: SparkSession, runs: str, lake: str) -> None:
+    """Add the documents that the runs fetched to the lake's snapshots, where refreshes and reports find them."""
+    _, responses = _runs_and_responses(spark, runs, lake)
+    append_snapshots(responses.videos, lake)
+
+
 def refresh(
     spark: SparkSession,
     lake: str,
@@ -77,11 +92,9 @@ def refresh(
     print("New snapshots:", fresh.count())
 
 
-def extract(
-    spark: SparkSession, runs: str, responses: str, archive: str, staging: str, allow_gaps: bool = False
-) -> None:
+def extract(spark: SparkSession, runs: str, lake: str, archive: str, staging: str, allow_gaps: bool = False) -> None:
     """Archive the runs' landed documents as JSON and stage them as CSV, replacing earlier output."""
-    run_extract(_read(spark, runs, "extract_runs"), read_responses(spark, responses), archive, staging, allow_gaps)
+    run_extract(*_runs_and_responses(spark, runs, lake), archive, staging, allow_gaps)
     _show_counts(failed_runs(spark, archive, staging), "status", "cause")
 
 
@@ -118,7 +131,7 @@ def load(spark: SparkSession, result: str, table: str, location: str = "") -> No
 def workflow(
     spark: SparkSession,
     runs: str,
-    responses: str,
+    lake: str,
     categories: str,
     archive: str,
     staging: str,
@@ -127,30 +140,30 @@ def workflow(
     location: str = "",
 ) -> None:
     """Extract, stage, type and load in one go."""
-    inputs = _workflow_inputs(spark, runs, responses, categories)
+    inputs = (*_runs_and_responses(spark, runs, lake), read_category_csv(spark, categories))
     run_workflow(*inputs, archive, staging, result, WarehouseTable(spark, table, location))
     _show_counts(failed_runs(spark, archive, staging), "status", "cause")
 
 
 def resumable_workflow(
-    spark: SparkSession, runs: str, responses: str, categories: str, work_dir: str, table: str, location: str = ""
+    spark: SparkSession, runs: str, lake: str, categories: str, work_dir: str, table: str, location: str = ""
 ) -> None:
     """Run the workflow so that it can be started again after any stop, loading each run exactly once."""
-    inputs = _workflow_inputs(spark, runs, responses, categories)
+    inputs = (*_runs_and_responses(spark, runs, lake), read_category_csv(spark, categories))
     started = ResumableWorkflow(*inputs, work_dir, WarehouseTable(spark, table, location))
     print("Stages run:", ", ".join(started.run()) or "none")
     _show_counts(started.report(), "status")
 
 
-def merge(spark: SparkSession, result: str, table_path: str) -> None:
+def merge(spark: SparkSession, result: str, table_path: str, initial: str = "") -> None:
     """Upsert a typed result into a versioned warehouse table, replacing reloaded videos."""
-    merged = warehouse.merge_extract(Table(spark, table_path, schemas.WAREHOUSE), read_result_parquet(spark, result))
-    _show_counts(merged, "action")
+    table = _versioned_warehouse(spark, table_path, initial)
+    _show_counts(warehouse.merge_extract(table, read_result_parquet(spark, result)), "action")
 
 
-def compact(spark: SparkSession, table_path: str) -> None:
+def compact(spark: SparkSession, table_path: str, initial: str = "") -> None:
     """Reduce a versioned warehouse table to one row per video."""
-    _show_counts(warehouse.compact(Table(spark, table_path, schemas.WAREHOUSE)), "copies")
+    _show_counts(warehouse.compact(_versioned_warehouse(spark, table_path, initial)), "copies")
 
 
 def update(spark: SparkSession, kind: Literal[*UPDATED_TABLES], new_rows: str, table_path: str) -> None:
@@ -196,7 +209,9 @@ def query(spark: SparkSession, name: Literal[*catalog.queries()], lake: str, out
 
 
 COMMANDS = (
+    trigger,
     fetch,
+    add_snapshots,
     refresh,
     extract,
     export_arrays,
@@ -221,7 +236,9 @@ OPTION_HELP = {
     "archive": "versioned folder of the JSON archive",
     "bucket": "folder with one subfolder of uploads per channel",
     "categories": "CSV file with the header id,title",
+    "channels": "text file with one channel id per line",
     "inbox": "folder in which the files arrive",
+    "initial": "Parquet folder with the rows that the table starts from, such as the location that loads append to",
     "interval": "keep running, with a batch this often, such as '1 minute'",
     "lake": "folder with one NAME.parquet per table",
     "location": "where a new catalog table keeps its files",
@@ -230,10 +247,9 @@ OPTION_HELP = {
     "output": "folder to write to",
     "path": "a versioned folder",
     "per_file": "the most documents in one file",
-    "responses": "lake folder that holds the three response tables",
     "result": "folder of the typed Parquet result",
     "run_id": "the run under which the calls are landed",
-    "runs": "Parquet file or folder with run_id, channel_id and triggered_at",
+    "runs": "Parquet file or folder with the runs, as trigger writes them",
     "service_url": f"the service's base address; an API key is read from ${API_KEY_VARIABLE}",
     "single_file": "write one data file instead of one per task",
     "splittable": "let many tasks share one staged file; no field may hold a line break",
@@ -252,6 +268,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     command = options.pop("command")
     if command:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("videolake").setLevel(logging.INFO)
         command(build_session(f"videolake {command.__name__}"), **options)
     else:
         for name, named_query in catalog.queries().items():
@@ -292,8 +310,13 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[table]).parquet(path)
 
 
-def _workflow_inputs(spark: SparkSession, runs: str, responses: str, categories: str) -> tuple:
-    return _read(spark, runs, "extract_runs"), read_responses(spark, responses), read_category_csv(spark, categories)
+def _versioned_warehouse(spark: SparkSession, path: str, initial: str) -> Table:
+    return Table(spark, path, schemas.WAREHOUSE, _read(spark, initial, "warehouse_videos") if initial else None)
+
+
+def _runs_and_responses(spark: SparkSession, runs: str, lake: str) -> tuple[DataFrame, Responses]:
+    wanted = _read(spark, runs, "extract_runs")
+    return wanted, Responses(*map(only_of_runs(wanted), read_responses(spark, lake)))
 
 
 def _show_counts(rows: DataFrame, *by: str) -> None:

@@ -6,20 +6,21 @@ from videolake import schemas
 from videolake.maintenance import channels, uploads, videos, warehouse
 from videolake.operators.arrivals import split_by_time
 from videolake.plans.transform import type_videos
+from videolake.sources.files import write_result_parquet
 from videolake.sources.lake import read_table, read_tables
 from videolake.storage.scratch import scratch_path
 from videolake.storage.tables import Table
 
 
 def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the staged videos into a copy of the warehouse, so that reloaded videos are replaced."""
+    """Upsert the staged videos into a new version of the warehouse, so that reloaded videos are replaced."""
     typed = type_videos(*read_tables(spark, data_dir, "staged_videos", "video_categories"))
-    return warehouse.merge_extract(_warehouse_copy(spark, data_dir), typed)
+    return warehouse.merge_extract(_warehouse(spark, data_dir), typed)
 
 
 def warehouse_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce a copy of the warehouse to one row per video."""
-    return warehouse.compact(_warehouse_copy(spark, data_dir))
+    """Write a new version of the warehouse that has one row per video."""
+    return warehouse.compact(_warehouse(spark, data_dir))
 
 
 def video_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +46,11 @@ def video_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of channels from two loads of channel responses."""
+    """Build the table of channels from two loads of channel responses, reporting those that stay unresolved."""
     table = channels.ChannelDimension(spark, scratch_path(spark, "channels"))
     for load in split_by_time(read_table(spark, data_dir, "channel_responses"), "fetched_at", 2):
         table.load(load)
+    write_result_parquet(table.unresolved(), scratch_path(spark, "unresolved"))
     return table.channels()
 
 
@@ -87,7 +89,6 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _warehouse_copy(spark: SparkSession, data_dir: str) -> Table:
-    table = Table(spark, scratch_path(spark, "warehouse"), schemas.WAREHOUSE)
-    table.replace(read_table(spark, data_dir, "warehouse_videos"))
-    return table
+def _warehouse(spark: SparkSession, data_dir: str) -> Table:
+    loaded = read_table(spark, data_dir, "warehouse_videos")
+    return Table(spark, scratch_path(spark, "warehouse"), schemas.WAREHOUSE, initial=loaded)

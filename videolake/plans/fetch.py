@@ -4,33 +4,31 @@ Each stage asks only for what the landed responses do not answer yet. Fetching t
 therefore costs no calls for the finished ones and carries the others on from where they stopped.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from videolake import schemas
 from videolake.operators.cursors import BROKEN, FIRST_TOKEN, SCAN, scan_endings
-from videolake.operators.lookup import lookup
 from videolake.plans.replay import detail_requests, match_answers, walk_listings
 from videolake.sources.calls import Client
-from videolake.sources.lake import table_path
-from videolake.sources.responses import Responses, read_responses, resolve_uploads
+from videolake.sources.lake import read_table_if_any, table_path
+from videolake.sources.responses import RESPONSE_TABLES, Responses, all_calls, only_of_runs, resolve_uploads
 from videolake.sources.service import call_channels, call_pages, call_videos
-from videolake.storage import paths
 from videolake.storage.appends import append_parquet
-from videolake.storage.versions import read_parquet
 
 
 def fetch_runs(runs: DataFrame, client: Client, landing_dir: str, tasks: int | None = None) -> Responses:
-    """Fetch the runs into the three response tables under `landing_dir`, and return those tables.
+    """Fetch the runs into the three response tables under `landing_dir`, and return their calls.
 
     `tasks` limits the requests in flight, by default to the cluster's cores. Only a task that finishes
     lands its calls, so one that is lost and redone repeats requests but never rows.
     """
     spark = runs.sparkSession
     tasks = tasks or spark.sparkContext.defaultParallelism
+    of_these_runs = only_of_runs(runs)
 
     def landed(table: str) -> DataFrame:
-        return lookup(_read_landed(spark, landing_dir, table), runs.select("run_id"), ["run_id"], "left_semi")
+        return read_table_if_any(spark, landing_dir, table).transform(of_these_runs)
 
     unresolved = resolve_uploads(runs, landed("channel_responses")).where(F.col("playlist_id").isNull())
     land_calls(call_channels(unresolved, client, tasks), landing_dir, "channel_responses")
@@ -42,17 +40,23 @@ def fetch_runs(runs: DataFrame, client: Client, landing_dir: str, tasks: int | N
     batches = match_answers(detail_requests(walk_listings(landed("playlist_pages"))), landed("video_responses"))
     unanswered = batches.where(F.col("response_id").isNull()).select(*schemas.VIDEO_REQUEST).distinct()
     land_calls(call_videos(unanswered, client, tasks), landing_dir, "video_responses")
-    return read_responses(spark, landing_dir)
+    return Responses(*map(landed, RESPONSE_TABLES))
 
 
 def land_calls(calls: DataFrame, landing_dir: str, table: str, least_id: int = 1) -> DataFrame:
     """Make the calls and append them to a response table, under ids above all earlier ones. Returns them as landed."""
     spark = calls.sparkSession
-    last_id = _read_landed(spark, landing_dir, table).agg(F.max("response_id")).first()[0] or 0
+    last_id = read_table_if_any(spark, landing_dir, table).agg(F.max("response_id")).first()[0] or 0
     first_id = max(last_id + 1, least_id)
     numbered = calls.select((F.col("call_no") + first_id).alias("response_id"), "*").drop("call_no")
     append_parquet(numbered, table_path(landing_dir, table))
-    return _read_landed(spark, landing_dir, table).where(F.col("response_id") >= first_id)
+    return read_table_if_any(spark, landing_dir, table).where(F.col("response_id") >= first_id)
+
+
+def landed_requests(responses: Responses) -> DataFrame:
+    """Every request that was made, with its number of `attempts` and the `http_status` of the last one."""
+    requests = all_calls(responses).groupBy("resource", "run_id", F.array_join("request", " ").alias("request"))
+    return requests.agg(F.count("*").alias("attempts"), F.max_by("http_status", "response_id").alias("http_status"))
 
 
 def _next_pages(playlists: DataFrame, playlist_pages: DataFrame) -> DataFrame:
@@ -60,8 +64,3 @@ def _next_pages(playlists: DataFrame, playlist_pages: DataFrame) -> DataFrame:
     scans = playlists.join(scan_endings(walk_listings(playlist_pages)), list(SCAN), "left")
     unfinished = scans.where(F.coalesce("ending", F.lit(BROKEN)) == BROKEN)
     return unfinished.withColumn("page_token", F.coalesce("stop_token", F.lit(FIRST_TOKEN)))
-
-
-def _read_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    path = table_path(landing_dir, table)
-    return read_parquet(spark, schemas.TABLES[table], [path] if paths.exists(spark, path) else [])

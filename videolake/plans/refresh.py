@@ -74,6 +74,13 @@ def response_snapshots(video_responses: DataFrame) -> DataFrame:
     )
 
 
+def append_snapshots(video_responses: DataFrame, data_dir: str) -> DataFrame:
+    """Add the documents of detail calls to the lake's snapshots, and return the added rows."""
+    fresh = response_snapshots(video_responses)
+    append_parquet(fresh, table_path(data_dir, "video_snapshots"))
+    return fresh
+
+
 def refresh_stale_videos(
     spark: SparkSession,
     data_dir: str,
@@ -93,6 +100,4 @@ def refresh_stale_videos(
     )
     calls = call_videos(requests, client, tasks or spark.sparkContext.defaultParallelism)
     landed = land_calls(calls, data_dir, "video_responses", least_id=last_snapshot // SNAPSHOT_IDS_PER_RESPONSE + 1)
-    fresh = response_snapshots(landed)
-    append_parquet(fresh, table_path(data_dir, "video_snapshots"))
-    return fresh
+    return append_snapshots(landed, data_dir)

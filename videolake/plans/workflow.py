@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from videolake import schemas
-from videolake.operators.lookup import lookup
 from videolake.plans.extract import archive_runs, failed_runs, run_extract, stage_archive
 from videolake.plans.transform import type_videos
 from videolake.sources.archive import read_archive
 from videolake.sources.files import read_result_parquet, read_staged_csv, write_result_parquet
-from videolake.sources.responses import Responses
+from videolake.sources.responses import Responses, only_of_runs
 from videolake.sources.warehouse import WarehouseTable
 from videolake.storage import paths
 from videolake.storage.versions import DATA, VersionedFolder
@@ -102,7 +101,7 @@ class ResumableWorkflow:
         """A catalog table cannot commit together with the marker, so only the rows that it lacks are appended."""
         missing = read_result_parquet(self.spark, self.folders[TYPED].path)
         self.table.create_if_absent(missing.schema)
-        present = lookup(self.table.read(), self.runs.select("run_id"), ["run_id"], "left_semi")
+        present = self.table.read().transform(only_of_runs(self.runs))
         if not present.isEmpty():
             missing = missing.exceptAll(present.select(missing.columns))
         with self.folders[LOAD].new_version():

@@ -6,7 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # No result depends on these settings, and a value given at submission takes precedence.
-SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+SQL_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A response body or an uploaded file can take megabytes, and Spark's default reads 4,096 of them at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 # Recording where in Python each column was made takes longer than building the column.
 _START_UP_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}

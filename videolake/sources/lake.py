@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from videolake.schemas import TABLES
 from videolake.sources.files import write_staged_csv
+from videolake.storage import paths
 from videolake.storage.scratch import scratch_path
+from videolake.storage.versions import read_parquet
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,6 +19,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_table_if_any(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that jobs append to. It is empty before the first of them has run."""
+    path = table_path(data_dir, name)
+    return read_parquet(spark, TABLES[name], [path] if paths.exists(spark, path) else [])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several of the lake's tables."""
     return [read_table(spark, data_dir, name) for name in names]

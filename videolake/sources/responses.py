@@ -4,7 +4,7 @@ A request may have been attempted many times. Its answer is the successful call
 `response_id`, even if that call's body turns out to be damaged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from videolake import schemas
 from videolake.functions.json_text import parse_response, response_item_texts, response_items
+from videolake.operators.lookup import lookup
 from videolake.operators.selection import newest
+from videolake.operators.sizes import fits_one_task
 from videolake.sources.lake import read_table
 
 RESPONSE_TABLES = ("channel_responses", "playlist_pages", "video_responses")
@@ -33,6 +35,16 @@ def read_responses(spark: SparkSession, data_dir: str) -> Responses:
     return Responses(*(read_table(spark, data_dir, name) for name in RESPONSE_TABLES))
 
 
+def only_of_runs(runs: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows of these runs.
+
+    Run ids rise over time, so their range lets a scan skip the files of a long history unread.
+    """
+    first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
+    in_range = F.col("run_id").between(F.lit(first), F.lit(last))
+    return lambda rows: lookup(rows.where(in_range), runs.select("run_id"), ["run_id"], "left_semi")
+
+
 def succeeded() -> Column:
     """Whether a call returned status 200. A timeout, which has no status, did not."""
     return F.col("http_status").eqNullSafe(200)
@@ -59,7 +71,10 @@ def returned_video_ids() -> Column:
 
 
 def answers(calls: DataFrame, request: Sequence[str], *parsed: Column) -> DataFrame:
-    """Each request's answer: `response_id` and the `parsed` columns, which are all that is shuffled."""
+    """Each request's answer: `response_id` and the `parsed` columns, which are shuffled in place of the bodies."""
+    if fits_one_task(calls):
+        # One task reads a small file. Shuffling now instead of later lets all cores share the parsing.
+        calls = calls.repartition(calls.sparkSession.sparkContext.defaultParallelism, *request)
     return newest(calls.where(succeeded()).select(*request, "response_id", *parsed), request, ["response_id"])
 
 
