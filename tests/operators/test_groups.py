@@ -1,5 +1,7 @@
 """Measuring groups and dimensions, and the joins and selections that rely on it."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,10 +51,9 @@ def test_lookup_equals_a_nested_loop(frame, any_skew, how):
 
 
 def test_lookup_spreads_a_hot_key_when_the_dimension_is_too_large_to_broadcast(spark, frame, hot_keys):
-    no_shortcuts = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with session_settings(spark, no_shortcuts):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = lookup(frame("key string, n int", FACTS), frame("key string, name string", DIMENSION), ["key"])
-        assert "Broadcast" not in plan_of(joined)
+        assert re.search(r"SortMergeJoin.*\nLeft keys .*_salt", plan_of(joined))
         placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in placed if row.key == "hot"}) > 1
 

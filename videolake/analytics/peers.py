@@ -13,7 +13,7 @@ from videolake.operators.groups import measure_groups
 from videolake.operators.lookup import lookup
 from videolake.operators.ordered import with_neighbours
 from videolake.operators.selection import top_per_group
-from videolake.sources.snapshots import latest_videos
+from videolake.sources.snapshots import latest_tags
 from videolake.storage.scratch import materialize
 
 NEIGHBOURS = 4
@@ -32,7 +32,7 @@ _PAIR = ["channel_id", "peer_id"]
 
 def similar_channels(snapshots: DataFrame, peers: int = 5, min_tags: int = 5) -> DataFrame:
     """Up to `peers` peers, best first, for every channel that has at least `min_tags` different tags."""
-    uses = materialize(latest_videos(snapshots).select("channel_id", F.explode("tags").alias("tag")).distinct())
+    uses = materialize(latest_tags(snapshots).select("channel_id", F.explode("tags").alias("tag")).distinct())
     channels = materialize(_summaries(uses).where(F.col("tags") >= min_tags))
     # The shortlist is longer than the result, because recounting may change its order.
     shortlist = materialize(_best(_neighbouring_pairs(channels), 2 * peers).drop("place"))

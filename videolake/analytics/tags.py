@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from videolake.operators.lookup import lookup
 from videolake.operators.sizes import max_group_rows
-from videolake.sources.snapshots import latest_videos
+from videolake.sources.snapshots import latest_tags
 from videolake.storage.scratch import materialize
 
 # A frequent-items sketch with m slots errs by at most 3.5 / m of all items: here, 0.035% of all tag uses.
@@ -23,8 +23,7 @@ def tag_pairs(snapshots: DataFrame, min_videos: int = 5) -> DataFrame:
     by themselves to be in the result. Videos are never paired with each other. A list with more pairs than
     one task should make goes to several tasks, each of which makes one `part` of them.
     """
-    tagged = latest_videos(snapshots).where(F.size("tags") > 0)
-    videos = materialize(tagged.select("video_id", "channel_id", "tags"))
+    videos = materialize(latest_tags(snapshots).where(F.size("tags") > 0))
     parts = F.ceil(F.pow(F.size("tags"), 2) / (2 * max_group_rows(snapshots.sparkSession))).cast("int")
     uses = videos.select("video_id", "channel_id", parts.alias("parts"), F.explode("tags").alias("tag"))
     frequent = uses.groupBy("tag").agg(F.count("*").alias("uses")).where(F.col("uses") >= min_videos)
@@ -55,7 +54,7 @@ def frequent_tags(snapshots: DataFrame, min_share: float = 0.0045) -> DataFrame:
 
     Each task keeps one sketch of fixed size, so the long tail of tags is neither counted nor shuffled.
     """
-    uses = latest_videos(snapshots).select(F.explode("tags").alias("tag"))
+    uses = latest_tags(snapshots).select(F.explode("tags").alias("tag"))
     sketch = F.call_function("approx_top_k_accumulate", F.col("tag"), F.lit(SKETCH_SLOTS))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(SKETCH_SLOTS))
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(1 / min_share)))

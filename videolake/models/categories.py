@@ -4,19 +4,24 @@ The model is naive Bayes, kept as a table of weights per word and category. Unli
 has no collisions and never has to fit on one machine, whatever the size of the vocabulary.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from videolake.functions.text import video_terms
 from videolake.functions.times import wall_clock
 from videolake.operators.lookup import lookup
+from videolake.operators.selection import top_per_group
 from videolake.sources.snapshots import latest_videos
 from videolake.storage.scratch import materialize
 
 # Every word is treated as if it had this many more uses, spread over the categories like all text.
 SMOOTHING_USES = 20
 
-# A stand-in word that every video has. Its weights are the categories' prior probabilities.
+# A word tells apart only the categories that it suggests most. Otherwise a common word would give every
+# video a row for every category.
+CATEGORIES_PER_TERM = 6
+
+# A stand-in word that every video has, and that suggests the commonest categories.
 _EVERY_VIDEO = ""
 
 
@@ -25,26 +30,42 @@ def predict_category(snapshots: DataFrame, train_before: str = "2024-01-01") ->
     is_older = (F.col("published_at") < wall_clock(train_before)).alias("is_older")
     terms = F.array_append(video_terms(F.col("title"), F.col("tags")), _EVERY_VIDEO).alias("terms")
     videos = materialize(latest_videos(snapshots).select("video_id", "category_id", terms, is_older))
-    weights = materialize(_weights(videos.where("is_older").dropna(subset="category_id")))
+    training = videos.where("is_older").dropna(subset="category_id")
+    uses = materialize(training.withColumn("term", F.explode("terms")).groupBy("category_id", "term").count())
+    sizes = materialize(_category_sizes(uses))
 
     newer = videos.where(~F.col("is_older"))
+    words = newer.select("video_id", F.explode("terms").alias("term"))
     predictions = (
-        lookup(newer.select("video_id", F.explode("terms").alias("term")), weights, ["term"], "inner")
+        lookup(words, materialize(_weights(uses, sizes)), ["term"], "inner")
         .groupBy("video_id", "category_id")
-        .agg(F.sum("weight").alias("score"))
+        .agg((F.sum("weight") + F.max("prior")).alias("score"))
         .groupBy("video_id")
         .agg(F.min_by("category_id", F.struct(-F.col("score"), "category_id")).alias("predicted_category"))
     )
     return newer.select("video_id", "category_id").join(predictions, "video_id", "left")
 
 
-def _weights(training: DataFrame) -> DataFrame:
-    """Each word's log likelihood in a category, relative to a category in which it was never seen."""
-    uses = materialize(training.withColumn("term", F.explode("terms")).groupBy("category_id", "term").count())
-    shares = uses.groupBy("category_id").agg(F.sum("count").alias("share"))
-    shares = shares.withColumn("share", F.col("share") / uses.agg(F.sum("count")).scalar())
-    evidence = F.log1p(F.col("count") / (SMOOTHING_USES * F.col("share")))
-    weight = F.when(F.col("term") == _EVERY_VIDEO, F.log("count")).otherwise(evidence)
-    # Decimal weights add up to the same score in any order, so ties break the same way on every run.
-    rounded = weight.cast("decimal(8,6)").alias("weight")
-    return lookup(uses, shares, ["category_id"]).select("term", "category_id", rounded)
+def _category_sizes(uses: DataFrame) -> DataFrame:
+    """Each category's `share` of all words, and the log of its number of videos as its `prior`."""
+    videos = F.sum(F.when(F.col("term") == _EVERY_VIDEO, F.col("count")))
+    sizes = uses.groupBy("category_id").agg(F.sum("count").alias("share"), _fixed_point(F.log(videos)).alias("prior"))
+    return sizes.withColumn("share", F.col("share") / uses.agg(F.sum("count")).scalar())
+
+
+def _weights(uses: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each word's log likelihood in the categories that it suggests, relative to the best of the others."""
+    is_word = F.col("term") != _EVERY_VIDEO
+    evidence = F.when(is_word, F.log1p(F.col("count") / (SMOOTHING_USES * F.col("share")))).otherwise(0.0)
+    weighted = lookup(uses, sizes, ["category_id"]).withColumn("weight", _fixed_point(evidence))
+    strongest_first = [F.desc("weight"), F.desc("prior"), "category_id"]
+    best = top_per_group(weighted, ["term"], strongest_first, CATEGORIES_PER_TERM + 1)
+    is_suggested = F.col("place") <= CATEGORIES_PER_TERM
+    others = F.max(F.when(is_suggested, 0).otherwise(F.col("weight"))).over(Window.partitionBy("term"))
+    relative = best.withColumn("weight", F.col("weight") - others)
+    return relative.where(is_suggested).select("term", "category_id", "weight", "prior")
+
+
+def _fixed_point(weight: Column) -> Column:
+    """Whole numbers add up to the same score in any order, so ties break the same way on every run."""
+    return F.floor(weight * 1_000_000)

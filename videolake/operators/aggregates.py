@@ -16,12 +16,12 @@ _AROUND_MEDIAN = [0.49, 0.51]
 
 def with_group_aggregates(rows: DataFrame, groups: Groups, aggregates: Mapping[str, Column]) -> DataFrame:
     """Add aggregates of each row's whole group: by a window, or by a join where a group is hot."""
+    windowed = {name: aggregate.over(Window.partitionBy(*groups.keys)) for name, aggregate in aggregates.items()}
     if groups.hot is None:
-        whole_group = Window.partitionBy(*groups.keys)
-        return rows.withColumns({name: aggregate.over(whole_group) for name, aggregate in aggregates.items()})
-    rows = materialize(rows)
-    per_group = rows.groupBy(*groups.keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return lookup(rows, materialize(per_group), groups.keys)
+        return rows.withColumns(windowed)
+    ordinary, hot = groups.separate(rows)
+    per_group = hot.groupBy(*groups.keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return ordinary.withColumns(windowed).unionByName(lookup(hot, materialize(per_group), groups.keys))
 
 
 def aggregate_with_median(rows: DataFrame, groups: Groups, value: Column, name: str, *aggregates: Column) -> DataFrame:

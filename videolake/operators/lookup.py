@@ -13,10 +13,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     """Join on `keys`, where null matches null; `how` is `inner`, `left`, `left_semi` or `left_anti`.
 
     The dimension is measured and broadcast if it is small. Otherwise both sides are shuffled, with the
-    facts' hot keys salted. Measuring reads the dimension, so pass a stored or materialized one.
+    facts' hot keys salted. Measuring reads the dimension and the facts' keys, so store what is costly to compute.
     """
     if fits_broadcast(dimension):
         return join_null_safe(facts, F.broadcast(dimension), keys, how)
+    # The planner underestimates exploded rows, and would broadcast them unchecked.
+    dimension = dimension.hint("merge")
     # A stream cannot be measured ahead, but its batch size bounds what a task receives.
     groups = Groups(tuple(keys)) if facts.isStreaming else measure_groups(facts, *keys)
     if groups.hot is None:

@@ -27,9 +27,8 @@ SNAPSHOT_IDS_PER_RESPONSE = 10_000
 
 def listed_video_details(playlist_pages: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each listed item with its video's latest snapshot. As with the service, an unknown id gives no row."""
-    listed = page_answers(playlist_pages).select(
-        "response_id", "run_id", F.posexplode("video_ids").alias("item_no", "video_id")
-    )
+    pages = materialize(page_answers(playlist_pages).select("response_id", "run_id", "video_ids"))
+    listed = pages.select("response_id", "run_id", F.posexplode("video_ids").alias("item_no", "video_id"))
     polls = snapshots.select("video_id", *POLL_ORDER, "snippet.title", F.col("statistics.viewCount").alias("view"))
     details = materialize(newest(polls, ["video_id"], POLL_ORDER).drop("fetched_at"))
     return lookup(listed, details, ["video_id"], "inner").select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from videolake.functions.binding import computed_once
 from videolake.functions.documents import metric_columns
 from videolake.functions.text import clean_tags
 from videolake.functions.times import service_time
@@ -31,8 +32,14 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_videos(snapshots: DataFrame) -> DataFrame:
-    """Each video's latest snapshot, flattened and with its tags cleaned."""
-    return flatten_snapshots(newest(snapshots, ["video_id"], POLL_ORDER)).withColumn("tags", clean_tags(F.col("tags")))
+    """Each video's latest snapshot, flattened."""
+    return flatten_snapshots(newest(snapshots, ["video_id"], POLL_ORDER))
+
+
+def latest_tags(snapshots: DataFrame) -> DataFrame:
+    """Each video's channel and cleaned `tags` at its latest snapshot."""
+    tags = computed_once(clean_tags(F.col("tags"))).alias("tags")
+    return latest_videos(snapshots).select("video_id", "channel_id", tags)
 
 
 def counted_snapshots(snapshots: DataFrame) -> DataFrame:
