@@ -39,7 +39,8 @@ class Groups:
 
     def with_blocks(self, rows: DataFrame) -> DataFrame:
         """Add the number of blocks of each row's group, null where the group is not hot."""
-        return join_null_safe(rows, self.hot, self.keys, "left")
+        hot = F.broadcast(self.hot) if fits_broadcast(self.hot) else self.hot
+        return join_null_safe(rows, hot, self.keys, "left")
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups and the rows of hot groups. Both are stored, so pass only needed columns."""
@@ -73,8 +74,7 @@ def measure_groups(rows: DataFrame, *keys: str, max_rows: int | None = None) ->
         return Groups(keys)
     _log.info("Splitting the hot groups of %s; the largest has about %.0f of %.0f rows.", keys, largest, total)
     hot = sizes.where(F.col("_rows") > limit).select(*keys, F.ceil(F.col("_rows") / limit).alias(BLOCKS))
-    hot = materialize(hot)
-    return Groups(keys, F.broadcast(hot) if fits_broadcast(hot) else hot)
+    return Groups(keys, materialize(hot))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

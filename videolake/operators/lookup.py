@@ -17,19 +17,22 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     """
     if fits_broadcast(dimension):
         return join_null_safe(facts, F.broadcast(dimension), keys, how)
-    # The planner underestimates exploded rows, and would broadcast them unchecked.
-    dimension = dimension.hint("merge")
     # A stream cannot be measured ahead, but its batch size bounds what a task receives.
     groups = Groups(tuple(keys)) if facts.isStreaming else measure_groups(facts, *keys)
     if groups.hot is None:
-        return join_null_safe(facts, dimension, keys, how)
+        return _shuffled_join(facts, dimension, keys, how)
     return _salted_join(facts, dimension, groups, how)
 
 
+def _shuffled_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    # The planner underestimates compressed and exploded rows, and without the hint might broadcast either side.
+    return join_null_safe(facts, dimension.hint("merge"), keys, how)
+
+
 def _salted_join(facts: DataFrame, dimension: DataFrame, groups: Groups, how: str) -> DataFrame:
     salts = F.coalesce(F.col(BLOCKS), F.lit(1))
     # Unlike a random salt, this one is the same when a lost task is redone. The partition spreads copies.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts)
     salted = groups.with_blocks(facts).withColumn("_salt", salt).drop(BLOCKS)
     copies = groups.with_blocks(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(salted, copies.drop(BLOCKS), [*groups.keys, "_salt"], how).drop("_salt")
+    return _shuffled_join(salted, copies.drop(BLOCKS), [*groups.keys, "_salt"], how).drop("_salt")
