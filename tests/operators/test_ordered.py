@@ -80,6 +80,14 @@ def test_exact_median_of_even_and_odd_groups(rows, groups):
     assert_same_rows(medians, [(key, (size - 1) / 2) for key, size in GROUP_SIZES.items()])
 
 
+def test_exact_median_of_a_group_far_larger_than_its_sketch(spark):
+    size = 1_500_000
+    values = spark.range(size).select(F.lit("hot").alias("key"), (F.col("id") * 7_919 % size).alias("value"))
+    by_key = measure_groups(values, "key")
+    assert by_key.hot is not None
+    assert_same_rows(aggregate_with_median(values, by_key, F.col("value"), "median"), [("hot", (size - 1) / 2)])
+
+
 def test_group_aggregates(rows, groups):
     result = with_group_aggregates(rows, groups, {"size": F.count("*")})
     assert_same_rows(result, [(*row, GROUP_SIZES[row.key]) for row in rows.collect()])

@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tests.builders import at, snapshot
 from tests.comparison import assert_same_rows
 from tests.fake_service import FakeService
@@ -28,10 +31,13 @@ def landed_calls(responses) -> Counter:
 
 
 def test_triggered_runs_are_numbered_on_from_the_earlier_ones(spark, frame, tmp_path, any_skew):
-    trigger_runs(frame("channel_id string", zip("abcdefghijkla")), str(tmp_path), at())
-    later = trigger_runs(frame("channel_id string", zip("za")), str(tmp_path), at(days=1))
+    lake, channels = str(tmp_path / "lake"), frame("channel_id string", zip("za"))
+    trigger_runs(frame("channel_id string", zip("abcdefghijkla")), lake, str(tmp_path / "first"), at())
+    later = trigger_runs(channels, lake, str(tmp_path / "second"), at(days=1))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        trigger_runs(channels, lake, str(tmp_path / "second"), at(days=1))
     assert_same_rows(later, [(13, "a", at(days=1)), (14, "z", at(days=1))])
-    assert_same_rows(read_table(spark, str(tmp_path), "extract_runs").select("run_id"), zip(range(1, 15)))
+    assert_same_rows(read_table(spark, lake, "extract_runs").select("run_id"), zip(range(1, 15)))
 
 
 def test_what_is_fetched_can_be_extracted(frame, tmp_path):
@@ -68,7 +74,8 @@ def test_a_refresh_polls_only_stale_videos(spark, frame, tmp_path):
     ]
     lake = str(tmp_path)
     frame("video_snapshots", polls).write.parquet(table_path(lake, "video_snapshots"))
-    (fresh,) = refresh_stale_videos(spark, lake, FakeService(down=frozenset({"d-refused"})).client(), 9).collect()
+    client = FakeService(down=frozenset({"d-refused"})).client()
+    (fresh,) = refresh_stale_videos(spark, lake, client, run_id=9, now=at(days=8)).collect()
 
     assert (fresh.video_id, fresh.channel_id) == ("c-stale", "c") and fresh.snapshot_id > 10**12
     titles = latest_videos(read_table(spark, lake, "video_snapshots")).select("title")

@@ -61,7 +61,7 @@ def test_fetched_videos_become_snapshots_that_are_kept_fresh(run, fetched):
     run(f"add-snapshots {fetched}")
     refresh = "refresh --lake ~/lake --service-url https://service.example --run-id 0"
     assert run(refresh) == "New snapshots: 0\n"
-    assert run(f"{refresh} --max-age-hours -1") == "New snapshots: 60\n"
+    assert run(f"{refresh} --max-age-hours 0") == "New snapshots: 60\n"
 
 
 def test_tables_streams_and_queries(spark, run, odd_lake, tmp_path):
@@ -75,6 +75,14 @@ def test_tables_streams_and_queries(spark, run, odd_lake, tmp_path):
     assert documents and len(exported) == sum(channel.videos for channel in scorecard)
 
 
+def test_arriving_staged_files(spark, run, tmp_path):
+    (tmp_path / "bucket" / "channel").mkdir(parents=True)
+    (tmp_path / "bucket" / "channel" / "videos.csv").write_text(csv_text([("2022-07-04", "a title", "en", "10")]))
+    assert run("load-bucket --bucket ~/bucket --table-path ~/files") == "Files handled: 1\n"
+    run("stream-typed --inbox ~/bucket/channel --categories ~/categories.csv --output ~/typed")
+    assert [row.yt_category for row in spark.read.parquet(str(tmp_path / "typed" / "videos")).collect()] == ["Music"]
+
+
 def test_every_query_is_listed_with_its_purpose(run):
     lines = run("list").splitlines()
     assert [line.partition(": ")[0] for line in lines] == list(catalog.queries())

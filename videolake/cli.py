@@ -6,7 +6,6 @@ import logging
 import os
 import typing
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from videolake.plans.workflow import ResumableWorkflow, run_workflow
 from videolake.session import build_session
 from videolake.sources import archive as archives
 from videolake.sources.bucket import read_bucket
-from videolake.sources.calls import Client, HttpFetch
+from videolake.sources.calls import Client, HttpFetch, utc_now
 from videolake.sources.files import read_category_csv, read_result_parquet, write_result_parquet
 from videolake.sources.responses import Responses, only_of_runs, read_responses
 from videolake.sources.warehouse import WarehouseTable
@@ -63,7 +62,7 @@ STREAMS = {
 def trigger(spark: SparkSession, channels: str, lake: str, output: str) -> None:
     """Add a run for each listed channel to the lake, and write just these runs out for the other commands."""
     listed = spark.read.text(channels).select(F.trim("value").alias("channel_id")).where(F.col("channel_id") != "")
-    write_result_parquet(trigger_runs(listed, lake, datetime.now(UTC).replace(tzinfo=None)), output)
+    trigger_runs(listed, lake, output, utc_now())
 
 
 def fetch(spark: SparkSession, runs: str, lake: str, service_url: str, tasks: int = 0) -> None:
@@ -88,7 +87,7 @@ def refresh(
     tasks: int = 0,
 ) -> None:
     """Poll the service again for a lake's stale videos, and append the calls and the new snapshots to the lake."""
-    fresh = refresh_stale_videos(spark, lake, _client(service_url), run_id, max_age_hours, tasks)
+    fresh = refresh_stale_videos(spark, lake, _client(service_url), run_id, utc_now(), max_age_hours, tasks)
     print("New snapshots:", fresh.count())
 
 
@@ -242,7 +241,7 @@ OPTION_HELP = {
     "interval": "keep running, with a batch this often, such as '1 minute'",
     "lake": "folder with one NAME.parquet per table",
     "location": "where a new catalog table keeps its files",
-    "max_age_hours": "how much older than the newest poll a video's last poll may be",
+    "max_age_hours": "how old a video's last poll may be",
     "new_rows": "Parquet file or folder with the newly landed rows",
     "output": "folder to write to",
     "path": "a versioned folder",

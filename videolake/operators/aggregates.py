@@ -48,8 +48,8 @@ def _counted_median(rows: DataFrame, groups: Groups, value: Column, name: str) -
     bounds = values.groupBy(*groups.keys).agg(F.percentile_approx("_value", _AROUND_MEDIAN).alias("_bounds"))
     # Moving outer values in to the bounds leaves the median as it is, and only 2% of the values to be sorted.
     clamped = F.least(F.greatest("_value", F.get("_bounds", 0)), F.get("_bounds", 1)).alias("_value")
-    counts = lookup(values, materialize(bounds), groups.keys).groupBy(*groups.keys, clamped).count()
-    ranked = running_totals(counts, groups, ["_value"], {"count": F.col("count")})
+    counts = materialize(lookup(values, materialize(bounds), groups.keys).groupBy(*groups.keys, clamped).count())
+    ranked = running_totals(counts, measure_groups(counts, *groups.keys), ["_value"], {"count": F.col("count")})
     at_or_below, size = F.col("running_count"), F.col("total_count")
     in_middle = (2 * at_or_below >= size) & (2 * (at_or_below - F.col("count")) <= size)
     return ranked.where(in_middle).groupBy(*groups.keys).agg(F.avg(F.col("_value").cast("double")).alias(name))

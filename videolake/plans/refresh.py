@@ -1,10 +1,13 @@
 """Saving calls to the service: reusing landed documents, and asking again only for stale ones."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from videolake import schemas
 from videolake.functions.json_text import response_items
+from videolake.functions.times import wall_clock
 from videolake.operators.batching import batch_ids
 from videolake.operators.groups import measure_groups
 from videolake.operators.lookup import lookup
@@ -36,12 +39,15 @@ def listed_video_details(playlist_pages: DataFrame, snapshots: DataFrame) -> Dat
     )
 
 
-def refresh_batches(snapshots: DataFrame, max_age_hours: int = STALE_AFTER_HOURS) -> DataFrame:
+def refresh_batches(
+    snapshots: DataFrame, max_age_hours: int = STALE_AFTER_HOURS, now: datetime | None = None
+) -> DataFrame:
     """Detail requests for each channel's stale videos, stalest first.
 
-    A video is stale if its last poll is more than `max_age_hours` older than the newest poll of any video.
+    A video is stale if its last poll was more than `max_age_hours` before `now`, by default the newest poll of all.
     """
-    cutoff = snapshots.agg(F.max("fetched_at")).scalar() - F.make_dt_interval(hours=F.lit(max_age_hours))
+    present = wall_clock(now.isoformat()) if now else snapshots.agg(F.max("fetched_at")).scalar()
+    cutoff = present - F.make_dt_interval(hours=F.lit(max_age_hours))
     due = latest_videos(snapshots).where(F.col("fetched_at") < cutoff).select("channel_id", "fetched_at", "video_id")
     queued = with_position(due, measure_groups(snapshots, "channel_id"), ["fetched_at", "video_id"], "first_pos")
     batches = batch_ids(queued.withColumn("video_ids", F.array("video_id")), ["channel_id"])
@@ -85,6 +91,7 @@ def refresh_stale_videos(
     data_dir: str,
     client: Client,
     run_id: int,
+    now: datetime,
     max_age_hours: int = STALE_AFTER_HOURS,
     tasks: int | None = None,
 ) -> DataFrame:
@@ -94,7 +101,7 @@ def refresh_stale_videos(
     """
     snapshots = read_table(spark, data_dir, "video_snapshots")
     last_snapshot = snapshots.agg(F.max("snapshot_id")).first()[0] or 0
-    requests = refresh_batches(snapshots, max_age_hours).select(
+    requests = refresh_batches(snapshots, max_age_hours, now).select(
         F.lit(run_id).cast("bigint").alias("run_id"), F.col("video_ids").alias("requested_ids")
     )
     calls = call_videos(requests, client, tasks or spark.sparkContext.defaultParallelism)

@@ -10,15 +10,18 @@ from videolake.operators.groups import measure_groups
 from videolake.operators.ordered import with_position
 from videolake.sources.lake import read_table_if_any, table_path
 from videolake.storage.appends import append_parquet
-from videolake.storage.scratch import materialize
+from videolake.storage.scratch import write_and_read
 
 
-def trigger_runs(channels: DataFrame, data_dir: str, triggered_at: datetime) -> DataFrame:
-    """Add one run per different `channel_id` to the lake, under ids above all earlier ones. Returns the new runs."""
+def trigger_runs(channels: DataFrame, data_dir: str, runs_path: str, triggered_at: datetime) -> DataFrame:
+    """Add one run per different `channel_id` to the lake, under ids above all earlier ones. Returns the new runs.
+
+    They are first written to `runs_path`, which must not exist, so that triggering twice by mistake adds nothing.
+    """
     earlier = read_table_if_any(channels.sparkSession, data_dir, "extract_runs")
     first_id = (earlier.agg(F.max("run_id")).first()[0] or 0) + 1
     wanted = channels.select("channel_id", wall_clock(triggered_at.isoformat()).alias("triggered_at")).distinct()
     numbered = with_position(wanted, measure_groups(wanted, "triggered_at"), ["channel_id"])
-    runs = materialize(numbered.withColumn("run_id", F.col("pos") + first_id).select(earlier.columns))
+    runs = write_and_read(numbered.withColumn("run_id", F.col("pos") + first_id).select(earlier.columns), runs_path)
     append_parquet(runs, table_path(data_dir, "extract_runs"))
     return runs

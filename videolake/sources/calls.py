@@ -23,6 +23,11 @@ FIXED_PARAMETERS = {
 }
 
 
+def utc_now() -> datetime:
+    """The present time as the lake stores times: in UTC and without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 class Call(NamedTuple):
     """One attempt at a request."""
 
@@ -76,7 +81,7 @@ class Client:
             if attempt:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
             status, body = self.fetch(resource, {**FIXED_PARAMETERS[resource], **parameters})
-            calls.append(Call(datetime.now(UTC).replace(tzinfo=None), status, body))
+            calls.append(Call(utc_now(), status, body))
             if not calls[-1].is_worth_repeating():
                 break
         return calls
