@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from videolake.operators.groups import Groups, join_null_safe
+from videolake.operators.groups import Groups, join_null_safe, measure_groups
 from videolake.operators.lookup import lookup
 from videolake.operators.ordered import running_totals
 from videolake.storage.scratch import materialize
