@@ -15,7 +15,6 @@ from videolake import schemas
 from videolake.functions.json_text import parse_response, response_item_texts, response_items
 from videolake.operators.lookup import lookup
 from videolake.operators.selection import newest
-from videolake.operators.sizes import fits_one_task
 from videolake.sources.lake import read_table
 
 RESPONSE_TABLES = ("channel_responses", "playlist_pages", "video_responses")
@@ -72,9 +71,6 @@ def returned_video_ids() -> Column:
 
 def answers(calls: DataFrame, request: Sequence[str], *parsed: Column) -> DataFrame:
     """Each request's answer: `response_id` and the `parsed` columns, which are shuffled in place of the bodies."""
-    if fits_one_task(calls):
-        # One task reads a small file. Shuffling now instead of later lets all cores share the parsing.
-        calls = calls.repartition(calls.sparkSession.sparkContext.defaultParallelism, *request)
     return newest(calls.where(succeeded()).select(*request, "response_id", *parsed), request, ["response_id"])
 
 
