@@ -20,18 +20,25 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Label the nodes of stored `edges` (text columns `scope`, `source`, `target`; direction is ignored).
 
     Gives `node` and `component`, which is some node of the same component. Scopes that fit a task are
-    finished there. Larger ones are first contracted by joins: every node merges into the neighbour with
-    the least hash, which removes a constant share of the nodes per pass, also along a chain
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    finished there, and larger ones are contracted first.
     """
     scopes = measure_groups(edges, "scope")
     if scopes.hot is None:
         return _label_in_tasks(edges)
     ordinary, hot = scopes.separate(edges)
-    leaders = materialize(_leaders(hot, seed))
-    contracted = connected_components(materialize(_contract(hot, leaders)), seed + 1)
+    return _label_in_tasks(ordinary).union(components_by_contraction(hot, seed))
+
+
+def components_by_contraction(edges: DataFrame, seed: int = 0) -> DataFrame:
+    """`connected_components` for large scopes, which joins contract until what is left of each fits a task.
+
+    Every node merges into the neighbour with the least hash, which removes a constant share of the nodes per
+    pass, also along a chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    leaders = materialize(_leaders(edges, seed))
+    contracted = connected_components(materialize(_contract(edges, leaders)), seed + 1)
     labelled = lookup(leaders, materialize(contracted.withColumnRenamed("node", "leader")), ["leader"])
-    return _label_in_tasks(ordinary).union(labelled.select("node", F.coalesce("component", "leader")))
+    return labelled.select("node", F.coalesce("component", "leader").alias("component"))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

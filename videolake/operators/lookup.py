@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from videolake.operators.groups import BLOCKS, Groups, join_null_safe, measure_groups
 from videolake.operators.sizes import fits_broadcast
@@ -32,7 +33,8 @@ def _shuffled_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str],
 def _salted_join(facts: DataFrame, dimension: DataFrame, groups: Groups, how: str) -> DataFrame:
     salts = F.coalesce(F.col(BLOCKS), F.lit(1))
     # Unlike a random salt, this one is the same when a lost task is redone. The partition spreads copies.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts)
+    plain = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts)
     salted = groups.with_blocks(facts).withColumn("_salt", salt).drop(BLOCKS)
     copies = groups.with_blocks(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _shuffled_join(salted, copies.drop(BLOCKS), [*groups.keys, "_salt"], how).drop("_salt")

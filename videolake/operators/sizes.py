@@ -11,8 +11,10 @@ MAX_BROADCAST_BYTES_SETTING = "spark.videolake.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _FIELD_BYTES = 16
-# Files this many times smaller than the limit are broadcast unread: 512 KiB, where Spark itself accepts 10 MiB.
-_COMPRESSION_MARGIN = 64
+
+# One task measures what comes from files this small, which saves a shuffle. Their size proves nothing by itself:
+# millions of equal rows compress to a few kilobytes.
+_SMALL_FILES_BYTES = 8 * 1024 * 1024
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -21,17 +23,16 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all files behind `rows` together are so small, 8 MB by default, that no group can be too large."""
-    return _input_bytes(rows) <= max_group_rows(rows.sparkSession) * _FIELD_BYTES
+    """Whether `rows` come from small files and are, by count, too few for any group of them to be too large."""
+    return _input_bytes(rows) <= _SMALL_FILES_BYTES and rows.coalesce(1).count() <= max_group_rows(rows.sparkSession)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' uncompressed size is within the session's limit for broadcasts."""
+    """Whether the rows' measured, uncompressed size is within the session's limit for broadcasts."""
     limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    if _input_bytes(rows) * _COMPRESSION_MARGIN <= limit:
-        return True
     row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    measured = rows.coalesce(1) if _input_bytes(rows) <= _SMALL_FILES_BYTES else rows
+    return (measured.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def _input_bytes(rows: DataFrame) -> int:
