@@ -12,7 +12,7 @@ from videolake.operators.cursors import BROKEN, FIRST_TOKEN, SCAN, scan_endings
 from videolake.plans.replay import detail_requests, match_answers, walk_listings
 from videolake.sources.calls import Client
 from videolake.sources.lake import read_table_if_any, table_path
-from videolake.sources.responses import RESPONSE_TABLES, Responses, all_calls, only_of_runs, resolve_uploads
+from videolake.sources.responses import RESPONSE_TABLES, Responses, only_of_runs, resolve_uploads
 from videolake.sources.service import call_channels, call_pages, call_videos
 from videolake.storage.appends import append_parquet
 
@@ -53,12 +53,6 @@ def land_calls(calls: DataFrame, landing_dir: str, table: str, least_id: int = 1
     return read_table_if_any(spark, landing_dir, table).where(F.col("response_id") >= first_id)
 
 
-def landed_requests(responses: Responses) -> DataFrame:
-    """Every request that was made, with its number of `attempts` and the `http_status` of the last one."""
-    requests = all_calls(responses).groupBy("resource", "run_id", F.array_join("request", " ").alias("request"))
-    return requests.agg(F.count("*").alias("attempts"), F.max_by("http_status", "response_id").alias("http_status"))
-
-
 def _next_pages(playlists: DataFrame, playlist_pages: DataFrame) -> DataFrame:
     """The first page that each new or broken scan lacks."""
     scans = playlists.join(scan_endings(walk_listings(playlist_pages)), list(SCAN), "left")
