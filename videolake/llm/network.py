@@ -11,7 +11,8 @@ _HIDDEN_UNITS = 32
 _STEPS = 400
 _LEARNING_RATE = 0.02
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.999
-_PRIOR_PRECISION = 1.0
+_PRIOR_PRECISION = 0.1
+_VECTOR_LENGTH = 2.0
 _CALIBRATION_FOLDS = 5
 _TEMPERATURES = np.geomspace(0.25, 8, 101)
 
@@ -33,13 +34,17 @@ class Network(NamedTuple):
         return _sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
-    """Fit to four fifths of each label's examples and set the temperature on the rest. No examples give 0.5."""
+def fit_network(features: np.ndarray, labels: np.ndarray, vector_size: int = 0) -> Network:
+    """Fit to four fifths of each label's examples and set the temperature on the rest. No examples give 0.5.
+
+    The first `vector_size` features are scaled together, as one vector, lest their number drown out the others.
+    """
     spare = np.zeros(len(labels), bool)
     for members in (labels < 0.5, labels >= 0.5):
         spare[np.flatnonzero(members)[_CALIBRATION_FOLDS - 1 :: _CALIBRATION_FOLDS]] = True
     known = features if len(labels) else np.zeros((1, features.shape[1]))
     centre, scale = known.mean(axis=0), known.std(axis=0) + 1e-3
+    scale[:vector_size] = np.linalg.norm(scale[:vector_size]) / _VECTOR_LENGTH
     network = Network(centre, scale, _descend((features[~spare] - centre) / scale, labels[~spare]))
     return network._replace(temperature=fit_temperature(network.logits(features[spare]), labels[spare]))
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from videolake.llm.network import fit_network
-from videolake.llm.random_indexing import BUCKETS, POOLED_SIZE, learn_word_vectors, pool
+from videolake.llm.random_indexing import BUCKETS, DIMENSIONS, POOLED_SIZE, learn_word_vectors, pool
 from videolake.llm.rows import wrap
 from videolake.llm.tasks import per_text
 
@@ -32,7 +32,7 @@ def score_quality(
     draw, features = F.xxhash64("doc_id", "text").alias("draw"), per_text(pooled, "array<float>").alias("features")
     examples = chosen.select(draw, "quality", features).distinct().orderBy("draw").limit(max_examples).toArrow()
     matrix = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, POOLED_SIZE)
-    network = fit_network(matrix.astype(float), examples["quality"].to_numpy())
+    network = fit_network(matrix.astype(float), examples["quality"].to_numpy(), DIMENSIONS)
     return docs.withColumn("score", per_text(lambda text: float(network.probabilities(pooled(text))), "double"))
 
 
