@@ -14,6 +14,8 @@ class Feistel:
     """Maps each value to another of its range. With `backwards` it undoes the mapping of the same key."""
 
     def __init__(self, key: bytes, backwards: bool = False) -> None:
+        if not key:
+            raise ValueError("The key must not be empty.")
         self._key, self._step = hashlib.sha256(key).digest(), -1 if backwards else 1
 
     def number(self, value: int, size: int, domain: str) -> int:

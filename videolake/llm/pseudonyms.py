@@ -21,20 +21,20 @@ _CLUE = re.compile(r"[0-9@=:_-]|AKIA|ASIA")
 _RESULT = "struct<text: binary, spans: array<struct<start: int, end: int, kind: string>>>"
 
 
-def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace the personal data in each `text`, and add `pii_spans` in place of any column so named.
+def pseudonymize(docs: DataFrame, key: bytes, with_spans: bool = True) -> DataFrame:
+    """Replace the personal data in each `text`, and if asked add `pii_spans`, in place of any column so named.
 
     Card numbers, IBANs, social security numbers, IPv4 addresses, dates from 1900 to 2099 and phone numbers are
     replaced if they are valid, by others that are. So are e-mail addresses and access keys. A span has `start` and
     `end`, in characters, and `kind`; a text keeps its length. Texts of any length are searched whole, null stays
     null with no spans, and all rows and other columns stay as they are.
     """
-    return _rewrite(docs, key, backwards=False)
+    return _rewrite(docs, Feistel(key), with_spans)
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
     """Undo `pseudonymize`, given its key."""
-    return _rewrite(docs, key, backwards=True)
+    return _rewrite(docs, Feistel(key, backwards=True), with_spans=False)
 
 
 def replace_values(text: str, cipher: Feistel) -> tuple[str, list[tuple[int, int, str]]]:
@@ -70,15 +70,12 @@ def _replacements(line: str, cipher: Feistel) -> Iterator[tuple[int, str, str]]:
                 yield start, kind.name, value
 
 
-def _rewrite(docs: DataFrame, key: bytes, backwards: bool) -> DataFrame:
-    if not key:
-        raise ValueError("The key must not be empty.")
-    cipher = Feistel(key, backwards)
-
+def _rewrite(docs: DataFrame, cipher: Feistel, with_spans: bool) -> DataFrame:
     def changes(data: bytes) -> tuple[bytes | None, list]:
         text, spans = replace_values(data.decode(errors="surrogateescape"), cipher)
         return text.encode(errors="surrogateescape") if spans else None, spans
 
-    changed = wrap(docs, {"changes": per_text(changes, _RESULT)}, ("pii_spans",))
+    added = ("pii_spans",) if with_spans else ()
+    changed = wrap(docs, {"changes": per_text(changes, _RESULT)}, added)
     row = F.col("row").withField("text", F.coalesce(F.col("changes.text").cast("string"), "row.text"))
-    return changed.withColumn("row", row).select("row.*", F.col("changes.spans").alias("pii_spans"))
+    return changed.withColumn("row", row).select("row.*", *map(F.col("changes.spans").alias, added))
