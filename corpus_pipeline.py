@@ -34,7 +34,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms. Texts keep their length, so `n_chars` stays right."""
-    return pseudonymize(docs, pseudonym_key(spark)).drop("pii_spans")
+    return pseudonymize(docs, pseudonym_key(spark), with_spans=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
