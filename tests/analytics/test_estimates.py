@@ -62,13 +62,20 @@ def test_similar_channels(spark, lake, videos):
     assert_good_peers(queries.approx_similar_channels(spark, lake).collect(), eligible)
 
 
-def test_similarity_stays_exact_for_more_tags_than_a_sketch_holds(frame, any_skew):
+def test_similarity_stays_exact_for_more_tags_than_an_array_holds(frame, any_skew):
     spans = {"a": range(9_000), "b": range(3_000, 11_000), "c": range(8_000, 12_000), "d": range(-9, 0)}
     tag_sets = {channel_id: set(map(str, span)) for channel_id, span in spans.items()}
     polls = [snapshot(number, name, name, tags=list(used)) for number, (name, used) in enumerate(tag_sets.items())]
     assert_good_peers(peers.similar_channels(frame("video_snapshots", polls)).collect(), tag_sets)
 
 
+def test_every_tag_of_a_large_channel_can_find_a_peer(frame):
+    small = [snapshot(at, f"v{at}", f"c{at}", tags=[f"t{5 * at + tag}" for tag in range(5)]) for at in range(200)]
+    large = snapshot(-1, "v", "large", tags=[f"t{tag}" for tag in range(1000)])
+    found = peers.similar_channels(frame("video_snapshots", [large, *small])).where("channel_id != 'large'")
+    assert_same_rows(found, [(f"c{at}", "large", 1, 0.005) for at in range(200)])
+
+
 def test_frequent_tags(spark, lake, videos):
     uses = Counter(tag for video in videos for tag in video["tags"] or ())
     found = dict(queries.approx_frequent_tags(spark, lake).collect())

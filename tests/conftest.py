@@ -49,13 +49,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_lake() -> str:
     """The smallest sample lake."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_lake() -> str:
     """A sample lake with enough videos to measure accuracy on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -105,3 +105,9 @@ def any_skew(request) -> None:
     """Runs the test twice: as it is, and with `hot_keys`."""
     if request.param == "hot":
         request.getfixturevalue("hot_keys")
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample lake {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

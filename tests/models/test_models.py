@@ -14,6 +14,7 @@ from tests.builders import snapshot
 from tests.comparison import assert_same_rows, sql_rows
 from videolake.functions.times import service_time
 from videolake.models import categories, clusters, counts, queries
+from videolake.models.categories import predict_category
 from videolake.sources.lake import read_table
 
 JANUARY, FEBRUARY = datetime(2024, 1, 1), datetime(2024, 2, 1)
@@ -123,6 +124,20 @@ def test_topics_recover_planted_themes(frame):
     assert all(term.startswith(topic.main_category) for topic in topics for term in (topic.terms or "").split())
 
 
+def test_no_recurring_word_is_too_rare_for_a_topic(frame):
+    polls = [snapshot(number, f"v{number}", title=f"w{number // 3}") for number in range(150_000)]
+    topics = clusters.title_topics(frame("video_snapshots", polls), topics=2).collect()
+    assert sum(topic.videos for topic in topics if topic.topic != clusters.NO_TOPIC and topic.terms) == len(polls)
+
+
+def test_a_category_can_win_on_words_that_each_suggest_many_others_more(frame):
+    uses = [(f"{word}{number}", word) for word in "abcdef" for number in range(8) for _ in range(2)]
+    uses += [("broad", "a b c d e f")] * 2
+    polls = [snapshot(at, f"v{at}", title=title, categoryId=category) for at, (category, title) in enumerate(uses)]
+    polls.append(snapshot(-1, "new", title="a b c d e f", publishedAt="2024-02-01T00:00:00Z"))
+    assert predict_category(frame("video_snapshots", polls)).first().predicted_category == "broad"
+
+
 def test_every_due_video_gets_a_usable_prediction(spark, awkward_lake):
     latest = sql_rows("latest_videos", awkward_lake)
     counted = [video for video in latest if video["views"] is not None]

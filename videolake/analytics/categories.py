@@ -18,7 +18,7 @@ def performance(warehouse: DataFrame) -> DataFrame:
     views, likes = F.col("view_count"), F.col("like_count")
     has_both = views.isNotNull() & likes.isNotNull()
     return aggregate_with_median(
-        distinct_videos(warehouse),
+        distinct_videos(warehouse).select("yt_category", "view_count", "like_count", "comment_count"),
         measure_groups(warehouse, "yt_category"),
         views,
         "median_views",

@@ -3,7 +3,7 @@
 Comparing all channels that share a tag would be quadratic in a popular tag's users. Instead each tag's users
 are sorted by a slice of their MinHash signatures, which brings similar sets together, and each is compared
 with its few neighbours in that order (after Bawa, Condie and Ganesan, "LSH Forest", 2005). The work is
-linear in channels. Which peers are found is approximate; their similarities are exact, over all tags.
+linear in the uses of tags. Which peers are found is approximate; their similarities are exact, over all tags.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,97 +17,64 @@ from videolake.sources.snapshots import latest_tags
 from videolake.storage.scratch import materialize
 
 NEIGHBOURS = 4
-# A channel with many tags joins the orders of those with the least hashes, as its peers will. One with few
-# joins several differently sorted orders per tag.
-MIN_ORDERS, MAX_ORDERS = 24, 128
+# A channel joins an order for each of its tags. One with fewer tags than this joins several per tag.
+MIN_ORDERS = 24
 
 _SIGNATURE_HASHES = 32
 _SORT_HASHES = 4
 
-# A theta sketch holds a set of fewer than 2^12 tags exactly, and a sample of that size of any larger one.
-LOG_SKETCH_TAGS = 12
+# Sets up to this size are compared as arrays, and larger ones by a join. The counts are the same.
+MAX_ARRAY_TAGS = 1024
 
 _PAIR = ["channel_id", "peer_id"]
 
 
 def similar_channels(snapshots: DataFrame, peers: int = 5, min_tags: int = 5) -> DataFrame:
     """Up to `peers` peers, best first, for every channel that has at least `min_tags` different tags."""
-    uses = materialize(latest_tags(snapshots).select("channel_id", F.explode("tags").alias("tag")).distinct())
-    channels = materialize(_summaries(uses).where(F.col("tags") >= min_tags))
-    # The shortlist is longer than the result, because recounting may change its order.
-    shortlist = materialize(_best(_neighbouring_pairs(channels), 2 * peers).drop("place"))
-    is_estimate = F.greatest("tags", "peer_tags") >= 2**LOG_SKETCH_TAGS
-    if not shortlist.where(is_estimate).isEmpty():
-        recounted = _recounted(shortlist.where(is_estimate), uses)
-        shortlist = shortlist.where(~is_estimate).unionByName(recounted)
-    return _best(shortlist, peers).select(*_PAIR, "place", _similarity().alias("similarity"))
-
-
-def _summaries(uses: DataFrame) -> DataFrame:
-    """A row of bounded size per channel, however many tags it has."""
-    hashed = uses.withColumn("tag_hash", F.xxhash64("tag"))
-    minima = (F.min(F.xxhash64(F.lit(seed), "tag_hash")) for seed in range(_SIGNATURE_HASHES))
-    whole = hashed.groupBy("channel_id").agg(
-        F.count("*").alias("tags"),
-        F.array(*minima).alias("signature"),
-        F.theta_sketch_agg("tag", LOG_SKETCH_TAGS).alias("sketch"),
-    )
-    leading = top_per_group(hashed, ["channel_id"], ["tag_hash"], MAX_ORDERS).groupBy("channel_id")
-    return whole.join(leading.agg(F.collect_list("tag_hash").alias("least_hashes")), "channel_id")
-
-
-def _neighbouring_pairs(channels: DataFrame) -> DataFrame:
-    """Both directions of the pairs that are neighbours in some order, with the number of tags that they share."""
-    start = F.pmod(F.hash("tag_hash", "turn"), F.lit(_SIGNATURE_HASHES)) + 1
-    orders = (
-        channels.withColumn("turn", F.explode(F.sequence(F.lit(1), F.ceil(MIN_ORDERS / F.col("tags")))))
-        .withColumn("tag_hash", F.explode("least_hashes"))
-        .withColumn("signature", F.slice(F.concat("signature", "signature"), start, _SORT_HASHES))
-        .drop("least_hashes")
-    )
-    other, steps_back = F.struct("channel_id", "tags", "sketch"), range(1, NEIGHBOURS + 1)
+    tagged = latest_tags(snapshots).select("channel_id", F.explode("tags").alias("tag"))
+    uses = materialize(tagged.withColumn("tag", F.xxhash64("tag")).distinct())
+    minima = (F.min(F.xxhash64(F.lit(seed), "tag")) for seed in range(_SIGNATURE_HASHES))
+    summaries = uses.groupBy("channel_id").agg(F.count("*").alias("tags"), F.array(*minima).alias("signature"))
+    members = lookup(uses, materialize(summaries.where(F.col("tags") >= min_tags)), ["channel_id"], "inner")
+
+    pairs = materialize(_neighbouring_pairs(members))
+    is_small = F.col("peer_tags") <= MAX_ARRAY_TAGS
+    counted = _shared_by_arrays(pairs.where(is_small), members).union(_shared_by_join(pairs.where(~is_small), uses))
+    similarity = F.col("shared") / (F.col("tags") + F.col("peer_tags") - F.col("shared"))
+    reverse = F.struct(F.col("peer_id").alias("channel_id"), F.col("channel_id").alias("peer_id"))
+    directed = counted.select(F.inline(F.array(F.struct(*_PAIR), reverse)), similarity.alias("similarity"))
+    best = top_per_group(directed, ["channel_id"], [F.desc("similarity"), "peer_id"], peers)
+    return best.select(*_PAIR, "place", "similarity")
+
+
+def _neighbouring_pairs(members: DataFrame) -> DataFrame:
+    """The pairs that are neighbours in some order, each once, with the channel that has more tags as the peer."""
+    start = F.pmod(F.hash("tag", "turn"), F.lit(_SIGNATURE_HASHES)) + 1
+    orders = members.withColumn("turn", F.explode(F.sequence(F.lit(1), F.ceil(MIN_ORDERS / F.col("tags")))))
+    orders = orders.withColumn("signature", F.slice(F.concat("signature", "signature"), start, _SORT_HASHES))
+    own, steps_back = F.struct("tags", "channel_id"), range(1, NEIGHBOURS + 1)
     neighbours = with_neighbours(
         orders,
-        measure_groups(orders, "tag_hash", "turn"),
+        measure_groups(orders, "tag", "turn"),
         ["signature", "channel_id"],
-        lambda order: {"others": F.array(*(F.lag(other, back).over(order) for back in steps_back))},
+        lambda order: {"others": F.array(*(F.lag(own, back).over(order) for back in steps_back))},
         reach=NEIGHBOURS,
     )
-
-    def direction(one: Column, peer: Column) -> Column:
-        return F.struct(
-            one["channel_id"].alias("channel_id"),
-            one["tags"].alias("tags"),
-            peer["channel_id"].alias("peer_id"),
-            peer["tags"].alias("peer_tags"),
-        )
-
-    return (
-        neighbours.withColumn("other", F.explode("others"))
-        .dropna(subset="other")
-        .withColumn("shared", F.theta_sketch_estimate(F.theta_intersection("sketch", "other.sketch")))
-        .select("shared", F.inline(F.array(direction(other, F.col("other")), direction(F.col("other"), other))))
-        .groupBy(*_PAIR, "tags", "peer_tags")
-        .agg(F.max("shared").alias("shared"))
-    )
-
-
-def _recounted(pairs: DataFrame, uses: DataFrame) -> DataFrame:
-    """Count shared tags exactly, by looking the smaller channel's tags up among the larger one's."""
-    is_smaller = F.col("tags") <= F.col("peer_tags")
-    sides = {
-        "smaller": F.when(is_smaller, F.col("channel_id")).otherwise(F.col("peer_id")),
-        "larger": F.when(is_smaller, F.col("peer_id")).otherwise(F.col("channel_id")),
-    }
-    probes = lookup(uses.toDF("smaller", "tag"), pairs.withColumns(sides), ["smaller"], "inner")
-    shared = probes.join(uses.toDF("larger", "tag"), ["larger", "tag"], "left_semi")
-    return shared.groupBy(*_PAIR, "tags", "peer_tags").agg(F.count("*").alias("shared"))
+    met = neighbours.withColumn("other", F.explode(F.array_compact("others")))
+    sides = met.select(F.least(own, "other").alias("smaller"), F.greatest(own, "other").alias("larger"))
+    return sides.select("smaller.*", "larger.*").toDF("tags", "channel_id", "peer_tags", "peer_id").distinct()
 
 
-def _best(pairs: DataFrame, count: int) -> DataFrame:
-    return top_per_group(pairs, ["channel_id"], [_similarity().desc(), "peer_id"], count)
+def _shared_by_arrays(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    sets = materialize(members.where(F.col("tags") <= MAX_ARRAY_TAGS).groupBy("channel_id").agg(F.collect_list("tag")))
+    compared = pairs
+    for side in _PAIR:
+        compared = lookup(compared, sets.toDF(side, f"{side}_set"), [side], "inner")
+    return compared.select(*pairs.columns, F.size(F.array_intersect("channel_id_set", "peer_id_set")).alias("shared"))
 
 
-def _similarity() -> Column:
-    shared = F.least("shared", "tags", "peer_tags")
-    return shared / (F.col("tags") + F.col("peer_tags") - shared)
+def _shared_by_join(pairs: DataFrame, uses: DataFrame) -> DataFrame:
+    """Look the smaller channel's tags up among the larger one's."""
+    probes = lookup(uses, pairs, ["channel_id"], "inner")
+    shared = probes.join(uses.toDF("peer_id", "tag"), ["peer_id", "tag"], "left_semi")
+    return shared.groupBy(pairs.columns).agg(F.count("*").alias("shared"))

@@ -17,7 +17,7 @@ def slot_performance(warehouse: DataFrame) -> DataFrame:
     """Videos, mean and exact median views of each weekday (Monday is 1) and hour, ranked by the median."""
     slotted = warehouse.withColumn("weekday", F.weekday("publish_date") + 1).dropna(subset=["weekday", "publish_hour"])
     slots = aggregate_with_median(
-        distinct_videos(slotted).dropna(subset="view_count"),
+        distinct_videos(slotted).select("weekday", "publish_hour", "view_count").dropna(),
         measure_groups(slotted, "weekday", "publish_hour"),
         F.col("view_count"),
         "median_views",

@@ -4,23 +4,18 @@ The model is naive Bayes, kept as a table of weights per word and category. Unli
 has no collisions and never has to fit on one machine, whatever the size of the vocabulary.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from videolake.functions.text import video_terms
 from videolake.functions.times import wall_clock
 from videolake.operators.lookup import lookup
-from videolake.operators.selection import top_per_group
 from videolake.sources.snapshots import latest_videos
 from videolake.storage.scratch import materialize
 
 # Every word is treated as if it had this many more uses, spread over the categories like all text.
 SMOOTHING_USES = 20
 
-# A word tells apart only the categories that it suggests most. Otherwise a common word would give every
-# video a row for every category.
-CATEGORIES_PER_TERM = 6
-
 # A stand-in word that every video has, and that suggests the commonest categories.
 _EVERY_VIDEO = ""
 
@@ -36,13 +31,11 @@ def predict_category(snapshots: DataFrame, train_before: str = "2024-01-01") ->
 
     newer = videos.where(~F.col("is_older"))
     words = newer.select("video_id", F.explode("terms").alias("term"))
-    predictions = (
-        lookup(words, materialize(_weights(uses, sizes)), ["term"], "inner")
-        .groupBy("video_id", "category_id")
-        .agg((F.sum("weight") + F.max("prior")).alias("score"))
-        .groupBy("video_id")
-        .agg(F.min_by("category_id", F.struct(-F.col("score"), "category_id")).alias("predicted_category"))
-    )
+    # A video has one row per word, however many categories there are. The words' sparse vectors are then summed.
+    vectors = lookup(words, materialize(_weights(uses, sizes)), ["term"], "inner").groupBy("video_id")
+    scores = F.aggregate(F.collect_list("weights"), F.create_map().cast("map<string, bigint>"), _added)
+    ranks = F.transform(F.map_entries(scores), lambda score: F.struct(-score["value"], score["key"].alias("id")))
+    predictions = vectors.agg(F.array_min(ranks)["id"].alias("predicted_category"))
     return newer.select("video_id", "category_id").join(predictions, "video_id", "left")
 
 
@@ -54,16 +47,15 @@ def _category_sizes(uses: DataFrame) -> DataFrame:
 
 
 def _weights(uses: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each word's log likelihood in the categories that it suggests, relative to the best of the others."""
-    is_word = F.col("term") != _EVERY_VIDEO
-    evidence = F.when(is_word, F.log1p(F.col("count") / (SMOOTHING_USES * F.col("share")))).otherwise(0.0)
-    weighted = lookup(uses, sizes, ["category_id"]).withColumn("weight", _fixed_point(evidence))
-    strongest_first = [F.desc("weight"), F.desc("prior"), "category_id"]
-    best = top_per_group(weighted, ["term"], strongest_first, CATEGORIES_PER_TERM + 1)
-    is_suggested = F.col("place") <= CATEGORIES_PER_TERM
-    others = F.max(F.when(is_suggested, 0).otherwise(F.col("weight"))).over(Window.partitionBy("term"))
-    relative = best.withColumn("weight", F.col("weight") - others)
-    return relative.where(is_suggested).select("term", "category_id", "weight", "prior")
+    """Each word's `weights`: for every category that uses it, its log likelihood there over that of an unused word."""
+    evidence = _fixed_point(F.log1p(F.col("count") / (SMOOTHING_USES * F.col("share"))))
+    weight = F.when(F.col("term") == _EVERY_VIDEO, F.col("prior")).otherwise(evidence)
+    vector = F.map_from_entries(F.collect_list(F.struct("category_id", weight))).alias("weights")
+    return lookup(uses, sizes, ["category_id"]).groupBy("term").agg(vector)
+
+
+def _added(scores: Column, weights: Column) -> Column:
+    return F.map_zip_with(scores, weights, lambda _, score, weight: F.zeroifnull(score) + F.zeroifnull(weight))
 
 
 def _fixed_point(weight: Column) -> Column:

@@ -1,22 +1,23 @@
 """Groupings that need no labels: segments of channels and topics of videos."""
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from videolake.functions.text import video_terms
 from videolake.operators.aggregates import aggregate_with_median
 from videolake.operators.groups import measure_groups
+from videolake.operators.lookup import lookup
+from videolake.operators.selection import top_per_group
 from videolake.sources.snapshots import latest_videos
 from videolake.storage.scratch import materialize
 
 SEED = 7
 
-# Topic centres are dense, so the vocabulary is what bounds the model's size.
-MAX_VOCABULARY = 2**15
+# Topic centres are dense. Hashing the words into this many features bounds them without discarding any word.
+TOPIC_FEATURES = 2**15
 MIN_VIDEOS_PER_TERM = 3
 TERMS_PER_TOPIC = 8
 
@@ -51,15 +52,19 @@ def title_topics(snapshots: DataFrame, topics: int = 48) -> DataFrame:
     """Find themes by spherical k-means on the TF-IDF weights of title and tag words, and compare their views.
 
     One row per `topic`, with its leading `terms`, `videos`, `main_category`, `median_views` and `view_lift`:
-    its geometric mean views over that of all videos. Videos without a recurring word form topic -1.
+    its geometric mean views over that of all videos. A word recurs if at least three videos have it, but not all.
+    Videos without a recurring word form topic -1.
     """
     terms = video_terms(F.col("title"), F.col("tags")).alias("terms")
-    videos = materialize(latest_videos(snapshots).select("category_id", "views", terms))
-    assigned, names = _assign_topics(videos, topics)
-    assigned = materialize(assigned.select("topic", "category_id", "views"))
+    videos = materialize(latest_videos(snapshots).select("video_id", "category_id", "views", terms))
+    uses = videos.withColumn("term", F.explode_outer("terms")).drop("terms")
+    recurring = materialize(_recurring_terms(uses, videos.count()))
+    known = F.collect_list(F.when(F.col("rarity").isNotNull(), F.col("term"))).alias("terms")
+    worded = lookup(uses, recurring, ["term"]).groupBy("video_id", "category_id", "views").agg(known)
+    assigned = materialize(_assign_topics(materialize(worded), topics).select("topic", "category_id", "views", "terms"))
     mean_log_views = F.avg(F.log1p("views"))
     summary = aggregate_with_median(
-        assigned,
+        assigned.drop("terms"),
         measure_groups(assigned, "topic"),
         F.col("views"),
         "median_views",
@@ -67,9 +72,9 @@ def title_topics(snapshots: DataFrame, topics: int = 48) -> DataFrame:
         F.mode("category_id", deterministic=True).alias("main_category"),
         mean_log_views.alias("mean"),
     )
-    return summary.select(
+    return summary.join(_topic_names(assigned, recurring), "topic", "left").select(
         "topic",
-        F.get(F.lit(names).cast("array<string>"), F.col("topic")).alias("terms"),
+        "terms",
         "videos",
         "main_category",
         "median_views",
@@ -83,26 +88,31 @@ def _can_be_clustered(points: DataFrame, *coordinates: str) -> bool:
     return bool(points.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0])
 
 
-def _assign_topics(videos: DataFrame, topics: int) -> tuple[DataFrame, list[str]]:
-    """The videos with their `topic`, and each topic's leading terms."""
-    unassigned = videos.withColumn("topic", F.lit(NO_TOPIC))
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="counts", minDF=MIN_VIDEOS_PER_TERM, vocabSize=MAX_VOCABULARY
-    ).fit(videos)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return unassigned, []
-    counted = counter.transform(videos)
+def _recurring_terms(uses: DataFrame, videos: int) -> DataFrame:
+    counts = uses.dropna(subset="term").groupBy("term").count()
+    recurring = counts.where(F.col("count").between(MIN_VIDEOS_PER_TERM, videos - 1))
+    return recurring.select("term", F.log(videos / F.col("count")).alias("rarity"))
+
+
+def _assign_topics(videos: DataFrame, topics: int) -> DataFrame:
+    """The videos with their `topic`, given their recurring `terms`."""
+    has_terms = F.size("terms") > 0
+    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=TOPIC_FEATURES).transform(videos)
+    if not _can_be_clustered(counted.where(has_terms), "counts"):
+        return videos.withColumn("topic", F.when(has_terms, 0).otherwise(NO_TOPIC))
     weigher = IDF(inputCol="counts", outputCol="features").fit(counted)
-    weighted = materialize(weigher.transform(counted).drop("terms", "counts"))
+    weighted = materialize(weigher.transform(counted).drop("counts"))
     # Cosine distance needs a direction, which a video has only if one of its words carries weight.
     has_weight = F.exists(F.unwrap_udt(F.col("features"))["values"], lambda weight: weight > 0)
     points = weighted.where(has_weight)
-    if not _can_be_clustered(points, "features"):
-        return unassigned, []
     model = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic", maxIter=15, seed=SEED).fit(points)
-    names = [
-        " ".join(vocabulary[at] for at in np.argsort(-centre, kind="stable")[:TERMS_PER_TOPIC] if centre[at] > 0)
-        for centre in model.clusterCenters()
-    ]
-    return model.transform(points).unionByName(weighted.where(~has_weight).withColumn("topic", F.lit(NO_TOPIC))), names
+    return model.transform(points).unionByName(weighted.where(~has_weight).withColumn("topic", F.lit(NO_TOPIC)))
+
+
+def _topic_names(assigned: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Each topic's leading `terms`: those that many of its videos have, and few others."""
+    counts = assigned.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
+    telling_first = [(F.col("count") * F.col("rarity")).desc(), "term"]
+    leading = top_per_group(lookup(counts, recurring, ["term"]), ["topic"], telling_first, TERMS_PER_TOPIC)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("terms"))
