@@ -58,3 +58,9 @@ def test_http_answers_refusals_and_timeouts(monkeypatch):
     assert fetch("videos", {"id": "hidden"}) == (403, "refused")
     assert fetch("videos", {"id": "slow"}) == (None, None)
     assert "made-up" not in repr(fetch)
+
+
+def test_calls_keep_their_distance():
+    client = calls.Client(lambda resource, parameters: (200, "{}"), min_interval_seconds=0.05)
+    (_, first, *_), *_, (_, third, *_) = (call for name in "abc" for call in client.channel(name))
+    assert (third - first).total_seconds() >= 0.09

@@ -32,6 +32,13 @@ def test_the_staged_dialect_is_that_of_common_csv_writers(spark, frame, tmp_path
     assert part.read_bytes().decode() == csv_text(ROWS)
 
 
+@given(st.lists(st.tuples(*[FIELD] * 7), min_size=20), st.sampled_from(["\n", "\r\n"]))
+def test_lines_may_end_either_way(spark, tmp_path_factory, rows, line_end):
+    rows, file = [*rows, ("a\rb", "a\r\nb", "\r", "", "", "", "\r")], tmp_path_factory.mktemp("staged") / "videos.csv"
+    file.write_bytes(csv_text(rows, line_end=line_end).encode())
+    assert_same_rows(files.read_staged_csv(spark, str(file)), as_staged(rows))
+
+
 def test_staged_files_are_cut_so_that_many_tasks_can_read_them(spark, frame, tmp_path):
     files.write_staged_csv(frame("staged_videos", ROWS), str(tmp_path / "parts"), rows_per_file=5)
     staged = files.read_staged_csv(spark, str(tmp_path / "parts"))

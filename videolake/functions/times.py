@@ -50,6 +50,11 @@ def epoch_seconds(time: Column) -> Column:
     return F.floor(seconds_between(wall_clock("1970-01-01"), time)).cast("bigint")
 
 
+def epoch_micros(time: Column) -> Column:
+    """The microseconds since the start of 1970."""
+    return (seconds_between(wall_clock("1970-01-01"), time) * 1_000_000).cast("bigint")
+
+
 def wall_clock(text: str) -> Column:
     """A constant time without a zone."""
     return F.lit(text).cast("timestamp_ntz")

@@ -18,8 +18,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     """
     if fits_broadcast(dimension):
         return join_null_safe(facts, F.broadcast(dimension), keys, how)
-    # A stream cannot be measured ahead, but its batch size bounds what a task receives.
-    groups = Groups(tuple(keys)) if facts.isStreaming else measure_groups(facts, *keys)
+    groups = measure_groups(facts, *keys)
     if groups.hot is None:
         return _shuffled_join(facts, dimension, keys, how)
     return _salted_join(facts, dimension, groups, how)

@@ -1,6 +1,7 @@
 """The network side of fetching. It runs inside tasks and leaves the parsing of responses to Spark."""
 
 import json
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -22,6 +23,10 @@ FIXED_PARAMETERS = {
     VIDEOS: {"part": "snippet,statistics"},
 }
 
+# The statuses with which the service refuses a caller. The body names the quota if that is used up.
+REFUSED_STATUSES = (403, 429)
+QUOTA_WORD = "quota"
+
 
 def utc_now() -> datetime:
     """The present time as the lake stores times: in UTC and without a zone."""
@@ -43,20 +48,32 @@ class Call(NamedTuple):
             return None
         return parsed if isinstance(parsed, dict) else None
 
+    def is_over_quota(self) -> bool:
+        """Whether the service said that it will answer no more calls for now."""
+        return self.http_status in REFUSED_STATUSES and QUOTA_WORD in (self.body or "").lower()
+
     def is_worth_repeating(self) -> bool:
         """Timeouts, throttling, server errors and cut bodies may pass; other refusals will not."""
         if self.http_status == 200:
             return self.document() is None
-        return self.http_status is None or self.http_status == 429 or self.http_status >= 500
+        is_throttled = self.http_status == 429 and not self.is_over_quota()
+        return self.http_status is None or is_throttled or self.http_status >= 500
 
 
-@dataclass(frozen=True)
+@dataclass
 class Client:
-    """Makes requests through `fetch`, with exponential back-off, and reports every attempt."""
+    """Makes requests through `fetch`, with exponential back-off, and reports every attempt.
+
+    Each task works with its own copy. A copy starts a call at most every `min_interval_seconds`, and makes
+    no more once the service has said that the quota is used up.
+    """
 
     fetch: Fetch
     attempts: int = 4
     first_pause_seconds: float = 1.0
+    min_interval_seconds: float = 0.0
+    _next_call: float = field(default=-math.inf, init=False, repr=False)
+    _over_quota: bool = field(default=False, init=False, repr=False)
 
     def channel(self, channel_id: str) -> Iterator[tuple]:
         """The attempts to look a channel up."""
@@ -69,7 +86,7 @@ class Client:
     def pages(self, playlist_id: str, token: str | None) -> Iterator[tuple]:
         """The attempts at each page from `token` on, until the last page, a lasting failure or a loop."""
         visited = set()
-        while isinstance(token, str) and token not in visited:
+        while isinstance(token, str) and token not in visited and not self._over_quota:
             visited.add(token)
             calls = self._request(PLAYLIST_ITEMS, playlistId=playlist_id, pageToken=token)
             yield from ((playlist_id, token, *call) for call in calls)
@@ -77,11 +94,15 @@ class Client:
 
     def _request(self, resource: str, **parameters: str) -> list[Call]:
         calls: list[Call] = []
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+        while len(calls) < self.attempts and not self._over_quota:
+            if calls:
+                time.sleep(self.first_pause_seconds * 2 ** (len(calls) - 1))
+            if (early := self._next_call - time.monotonic()) > 0:
+                time.sleep(early)
+            self._next_call = time.monotonic() + self.min_interval_seconds
             status, body = self.fetch(resource, {**FIXED_PARAMETERS[resource], **parameters})
             calls.append(Call(utc_now(), status, body))
+            self._over_quota = calls[-1].is_over_quota()
             if not calls[-1].is_worth_repeating():
                 break
         return calls

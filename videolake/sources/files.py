@@ -1,22 +1,23 @@
 """The CSV and Parquet files that the workflow's stages hand to each other."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from videolake import schemas
+from videolake.storage import paths
 from videolake.storage.versions import current_data
 
 # The staged dialect: a header, doubled quotes, padding kept, and null as an empty field.
-_STAGED_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    # Left to detect the line end, the parser would rewrite carriage returns inside titles.
-    "lineSep": "\n",
-}
-STAGED_WRITE_OPTIONS = {**_STAGED_DIALECT, "emptyValue": ""}
+_STAGED_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+STAGED_WRITE_OPTIONS = {**_STAGED_DIALECT, "lineSep": "\n", "emptyValue": ""}
 # Without the last option the parser takes a NUL character beside a quote for an escape, and drops it.
-STAGED_READ_OPTIONS = {**_STAGED_DIALECT, "multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
+_READ_OPTIONS = {**_STAGED_DIALECT, "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
+
+_HEADER_BYTES = 1024
+_PARALLEL_PEEKS = 16
 
 # Titles hold line breaks, so a staged file cannot be split between tasks. This keeps each to about 10 MB.
 ROWS_PER_STAGED_FILE = 100_000
@@ -32,16 +33,34 @@ def read_staged_csv(
 ) -> DataFrame:
     """Read a staged file, folder or staging area. Empty fields are null, and another header is an error.
 
-    `splittable` promises that no field holds a line break, which lets many tasks share one large file.
+    Lines may end in LF or CRLF. `splittable` promises that no field holds a line break, which lets many tasks
+    share one large file.
+    """
+    path = current_data(spark, path)
+    by_lines = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    files = [] if splittable else [unquote(file) for file in by_lines.inputFiles()]
+    if not files:
+        return by_lines
+    if paths.exists(spark, f"{path}/_SUCCESS"):
+        # The files of one write all end their lines alike.
+        return _read_csv(spark, [path], schema, _line_end(spark, files[0]))
+    return read_staged_files(spark, files, schema)
+
+
+def read_staged_files(spark: SparkSession, files: list[str], schema: str = schemas.STAGED) -> DataFrame:
+    """Read one or more staged files, each with the line end that its header has.
+
+    Left to detect the line end itself, the parser would rewrite those inside titles.
     """
-    options = {**STAGED_READ_OPTIONS, "multiLine": not splittable}
-    return spark.read.schema(schema).options(**options).csv(current_data(spark, path))
+    with ThreadPoolExecutor(_PARALLEL_PEEKS) as pool:
+        ends = dict(zip(map(paths.without_wildcards, files), pool.map(partial(_line_end, spark), files)))
+    alike = {end: [file for file in ends if ends[file] == end] for end in sorted(set(ends.values()))}
+    return reduce(DataFrame.union, (_read_csv(spark, these, schema, end) for end, these in alike.items()))
 
 
 def read_category_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the hand-kept category list as text, with or without a byte-order mark and CRLF line ends."""
-    options = {name: value for name, value in STAGED_READ_OPTIONS.items() if name != "lineSep"}
-    return spark.read.schema(schemas.CATEGORIES).options(**options).csv(path)
+    return spark.read.schema(schemas.CATEGORIES).options(**_READ_OPTIONS, multiLine=True).csv(path)
 
 
 def write_result_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
@@ -59,6 +78,15 @@ def read_result_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("pathGlobFilter", "*.parquet").parquet(current_data(spark, path))
 
 
+def _line_end(spark: SparkSession, file: str) -> str:
+    header, _, _ = paths.first_bytes(spark, file, _HEADER_BYTES).partition(b"\n")
+    return "\r\n" if header.endswith(b"\r") else "\n"
+
+
+def _read_csv(spark: SparkSession, patterns: list[str], schema: str, line_end: str) -> DataFrame:
+    return spark.read.schema(schema).options(**_READ_OPTIONS, multiLine=True, lineSep=line_end).csv(patterns)
+
+
 def _result_writer(rows: DataFrame, single_file: bool) -> DataFrameWriter:
     # One file takes one writer. A shuffle, unlike `coalesce`, leaves all work before the write parallel.
     writer = rows.repartition(1).write.option("maxRecordsPerFile", 0) if single_file else rows.write

@@ -1,6 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, on any file system that Spark can reach."""
 
 import re
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def without_wildcards(path: str) -> str:
+    """The pattern that matches only `path`, since Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
@@ -28,12 +40,33 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return _sorted_paths(spark, file_system.globStatus(location))
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, unpacked if its name says that it is compressed."""
+    file_system, location = _locate(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    with closing(file_system.open(location)) as stream:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
 
 
+def publish(spark: SparkSession, written: str, target: str) -> None:
+    """Give a file or folder that this run has written its lasting name. A file takes an earlier version's place."""
+    (file_system, source), (_, destination) = _locate(spark, written), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(source, destination):
+        # Some file systems rename onto an existing file only when told so, which takes their other interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(source, destination, options)
+
+
 def own_temporary_folder(spark: SparkSession, parent: str) -> str:
     """This process's private folder under `parent`, made on first use and removed when the process ends."""
     folder = f"{parent.rstrip('/')}/{_OWN_FOLDER}"

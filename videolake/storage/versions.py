@@ -8,12 +8,16 @@ Spark writes each change into a new numbered subfolder, and an empty marker file
     archive/_committed/00000001.full.
     archive/_committed/00000002.full.
 
+From the thousandth version on, markers lie in a subfolder per thousand, so finding the present content lists a
+bounded number of them however long the history is.
+
 A folder has one writer at a time. Readers may run alongside it.
 """
 
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +29,8 @@ DATA = "data"
 # Tables are rewritten in full once they consist of this many versions, which bounds the cost of reading.
 MAX_LIVE_VERSIONS = 16
 
+_VERSIONS_PER_SHELF = 1000
+
 _log = logging.getLogger(__name__)
 
 
@@ -47,21 +53,26 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, full: bool = True, label: str = "") -> Iterator[str]:
         """Yield a fresh path to write under, and commit it if the block ends without an error."""
-        committed = [version.path.rpartition("/")[2] for version in self.versions()]
-        name = f"{max(map(int, committed + self._started()), default=0) + 1:08d}"
-        yield f"{self.path}/{name}"
-        paths.create_marker(self.spark, f"{self._markers}/{name}.{'full' if full else 'delta'}.{label}")
-        _log.info("Committed %s/%s.", self.path, name)
+        last = next(self._newest_first(), None)
+        numbers = count(int(last.path.rpartition("/")[2]) + 1 if last else 1)
+        number = next(number for number in numbers if not paths.exists(self.spark, f"{self.path}/{number:08d}"))
+        yield f"{self.path}/{number:08d}"
+        shelf = f"/{number - number % _VERSIONS_PER_SHELF:08d}" if number >= _VERSIONS_PER_SHELF else ""
+        paths.create_marker(self.spark, f"{self._markers}{shelf}/{number:08d}.{'full' if full else 'delta'}.{label}")
+        _log.info("Committed %s/%08d.", self.path, number)
 
     def versions(self) -> list[Version]:
         """All committed versions, oldest first."""
-        markers = (name.split(".", 2) for name in paths.list_names(self.spark, self._markers))
-        return [Version(f"{self.path}/{name}", kind == "full", label) for name, kind, label in markers]
+        return list(self._newest_first())[::-1]
 
     def live(self) -> list[Version]:
         """The versions that make up the present content: the last full one and those after it."""
-        versions = self.versions()
-        return versions[max((at for at, version in enumerate(versions) if version.full), default=0) :]
+        versions = []
+        for version in self._newest_first():
+            versions.append(version)
+            if version.full:
+                break
+        return versions[::-1]
 
     def superseded(self) -> list[str]:
         """The replaced and abandoned subfolders. No new reader needs them, so a retention policy may expire them."""
@@ -70,8 +81,9 @@ class VersionedFolder:
         return sorted({path for path in started if live and path < live[-1]}.difference(live))
 
     def find(self, label: str) -> Version | None:
-        """The version committed under this label, if any, so that a repeated write can be skipped."""
-        return next((version for version in self.versions() if version.label == label), None) if label else None
+        """The version with this label among the last thousand, if any, so that a repeated write can be skipped."""
+        recent = islice(self._newest_first(), _VERSIONS_PER_SHELF)
+        return next((version for version in recent if version.label == label), None) if label else None
 
     def needs_compaction(self) -> bool:
         """Whether it is time for a full version."""
@@ -79,7 +91,7 @@ class VersionedFolder:
 
     def latest(self, part: str = DATA) -> str:
         """The path of one part of the newest version."""
-        versions = self.versions()
+        versions = self.live()
         if not versions:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
         return f"{versions[-1].path}/{part}"
@@ -88,6 +100,14 @@ class VersionedFolder:
         """One Parquet part of all live versions together; empty before the first write."""
         return read_parquet(self.spark, schema, [f"{version.path}/{part}" for version in self.live()])
 
+    def _newest_first(self, shelf: str = "") -> Iterator[Version]:
+        for entry in reversed(paths.list_names(self.spark, self._markers + shelf)):
+            if entry.isdigit():
+                yield from self._newest_first(f"/{entry}")
+            else:
+                name, kind, label = entry.split(".", 2)
+                yield Version(f"{self.path}/{name}", kind == "full", label)
+
     def _started(self) -> list[str]:
         return [name for name in paths.list_names(self.spark, self.path) if name.isdigit()]
 
@@ -95,7 +115,7 @@ class VersionedFolder:
 def current_data(spark: SparkSession, path: str) -> str:
     """Where the files at `path` are: in its newest version, or at `path` itself if it has no versions."""
     folder = VersionedFolder(spark, path)
-    return folder.latest() if folder.versions() else path
+    return folder.latest() if folder.live() else path
 
 
 def read_parquet(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streaming forms of the workflow's own steps: flattening responses and typing staged rows."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,12 +10,17 @@ from videolake import schemas
 from videolake.functions.documents import staged_columns
 from videolake.functions.json_text import response_items
 from videolake.plans.transform import type_videos
-from videolake.sources.files import STAGED_READ_OPTIONS
+from videolake.sources.files import read_staged_files
 from videolake.sources.responses import returned_video_ids, succeeded
+from videolake.storage import paths
+from videolake.storage.versions import read_parquet
+from videolake.streaming.copies import drop_redeliveries
 from videolake.streaming.job import DEFAULT_FILES_PER_BATCH, StreamJob, appending
 
 FLAT_DOCUMENT_SCHEMA = f"response_id bigint, item_no int, run_id bigint, video_id string, {schemas.STAGED}"
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class TypedAppend(StreamJob):
     """Types the staged CSV files that arrive directly in the inbox and appends their rows to a Parquet table."""
@@ -30,11 +37,22 @@ class TypedAppend(StreamJob):
         self.categories = categories
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        staged = self.reader(schemas.STAGED).options(**STAGED_READ_OPTIONS).csv(self.inbox)
-        return {"videos": appending(type_videos(staged, self.categories), f"{self.output}/videos")}
+        # Each file is read by its own line end, so the stream carries the files' names rather than their rows.
+        arrived = self.reader(_FILE_SCHEMA).format("binaryFile").load(self.inbox).select("path")
+        return {"videos": arrived.writeStream.foreachBatch(self._append)}
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(schemas.WAREHOUSE).parquet(f"{self.output}/videos")
+        table = f"{self.output}/videos"
+        folders = [table] if paths.exists(self.spark, table) else []
+        return read_parquet(self.spark, schemas.WAREHOUSE, folders).drop("batch")
+
+    def _append(self, arrived: DataFrame, batch_id: int) -> None:
+        """A batch's folder gets its name only when complete, so one that Spark repeats after a stop is skipped."""
+        folder, files = f"{self.output}/videos/batch={batch_id}", [file.path for file in arrived.collect()]
+        if files and not paths.exists(self.spark, folder):
+            written = f"{self.output}/_incoming/{uuid4().hex}"
+            type_videos(read_staged_files(self.spark, files), self.categories).write.parquet(written)
+            paths.publish(self.spark, written, folder)
 
 
 class ResponseFlatten(StreamJob):
@@ -47,14 +65,12 @@ class ResponseFlatten(StreamJob):
         calls = self.stream("video_responses")
         items = response_items(F.col("body"), schemas.VIDEO_ITEM)
         documents = (
-            calls.where(succeeded())
-            .select("response_id", "run_id", "body")
-            .dropDuplicates(["response_id"])
+            drop_redeliveries(calls.where(succeeded()).select("response_id", "run_id", "body"), "response_id")
             .select("response_id", "run_id", F.posexplode(items).alias("item_no", "document"))
             .select("*", "document.*")
             .select("response_id", "item_no", "run_id", F.col("id").alias("video_id"), *staged_columns())
         )
-        bad = calls.where(~succeeded() | returned_video_ids().isNull()).dropDuplicates(["response_id"])
+        bad = drop_redeliveries(calls.where(~succeeded() | returned_video_ids().isNull()), "response_id")
         outputs = {"documents": documents, "bad_responses": bad}
         return {name: appending(rows, f"{self.output}/{name}") for name, rows in outputs.items()}
 

@@ -13,6 +13,7 @@ from videolake.functions.id_sets import id_count, id_set, id_word
 from videolake.functions.times import SECONDS_PER_DAY, epoch_seconds, hour_start, seconds_between
 from videolake.schemas import TABLES
 from videolake.storage.tables import KeyedTable
+from videolake.streaming.copies import drop_redeliveries
 from videolake.streaming.job import StreamJob, appending, upserting
 
 MAX_DELAY_SECONDS = SECONDS_PER_DAY
@@ -37,7 +38,7 @@ class HourlyIntake(StreamJob):
             id_set("snapshot_id", is_late).alias("late"),
             F.max(F.floor(delay).cast("bigint")).alias("max_delay_seconds"),
         )
-        late = snapshots.where(is_late).dropDuplicates(["snapshot_id"])
+        late = drop_redeliveries(snapshots.where(is_late), "snapshot_id")
         return {"hours": upserting(hours, self.hours), "late": appending(late, f"{self.output}/late")}
 
     def read(self) -> DataFrame:

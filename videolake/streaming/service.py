@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from videolake.functions.id_sets import id_count, id_set, id_word
-from videolake.functions.times import SECONDS_PER_HOUR, epoch_seconds, seconds_between
+from videolake.functions.times import epoch_micros, seconds_between
+from videolake.operators.asof import join_as_of
+from videolake.operators.groups import measure_groups
 from videolake.sources import responses
+from videolake.sources.calls import REFUSED_STATUSES
 from videolake.storage.tables import KeyedTable
-from videolake.streaming.job import StreamJob, upserting
+from videolake.streaming.job import StreamJob, appending, upserting
 
-# The statuses with which the service refuses a caller that has used up its allowance.
-REFUSED_STATUSES = (403, 429)
 ALERT_MIN_FAILURES = 2
 ALERT_CALLS_PER_FAILURE = 5
 
 ANSWER_WAIT_SECONDS = 10 * 60
 
+_MENTION_SCHEMA = "response_id bigint, run_id bigint, fetched_at timestamp_ntz, video_id string, is_listing boolean"
+
 
 class CallErrorWindows(StreamJob):
     """Calls and failures of all resources, in hour-long windows that start every quarter hour.
@@ -53,46 +56,30 @@ class ListingDetailJoin(StreamJob):
     """Matches each listed id with the first document that its run fetched for it in the next ten minutes.
 
     Spark's own outer join of two streams needs a watermark, which would drop late rows and hold back the
-    last unanswered ones. Instead both sides meet in state per run, video and hour, which is never larger
-    than what one run fetched of one video in seventy minutes. A listing is stored at once, and updated
-    when its answer arrives.
+    last unanswered ones, and it pairs every listing with every answer in range. Instead each side's ids are
+    appended as they arrive, and reading merges both into one timeline per run and video. That takes one sort,
+    which is split between tasks where a video is hot.
     """
 
-    @cached_property
-    def listings(self) -> KeyedTable:
-        """Every listed id, with the time of its answer or null."""
-        schema = """
-            response_id bigint, video_id string, run_id bigint, listed_at timestamp_ntz, answered_at timestamp_ntz"""
-        return KeyedTable(self.spark, f"{self.output}/listings", schema, ["response_id", "video_id"])
-
     def writers(self) -> dict[str, DataStreamWriter]:
-        fetched = F.col("fetched_at")
-        hour = F.floor(epoch_seconds(fetched) / SECONDS_PER_HOUR)
-        listed = _mentions(self.stream("playlist_pages"), responses.page_video_ids()).withColumns(
-            {"hour": hour, "listing": F.struct("response_id", fetched.alias("listed_at"))}
-        )
-        # An answer early in an hour can also serve listings of the hour before.
-        first_hour_served = F.floor((epoch_seconds(fetched) - ANSWER_WAIT_SECONDS) / SECONDS_PER_HOUR)
-        answered = _mentions(self.stream("video_responses"), responses.returned_video_ids()).withColumns(
-            {"hour": F.explode(F.sequence(first_hour_served, hour)), "answer": fetched}
-        )
-
-        def is_in_time(answer: Column) -> Column:
-            return seconds_between(F.col("listed_at"), answer).between(0, ANSWER_WAIT_SECONDS)
-
-        matched = (
-            listed.unionByName(answered, allowMissingColumns=True)
-            .groupBy("run_id", "video_id", "hour")
-            .agg(F.collect_set("listing").alias("listings"), F.collect_set("answer").alias("answers"))
-            .select("run_id", "video_id", "answers", F.inline("listings"))
-            .withColumn("answered_at", F.array_min(F.filter("answers", is_in_time)))
-        )
-        return {"listings": upserting(matched, self.listings)}
+        listed = _mentions(self.stream("playlist_pages"), responses.page_video_ids(), is_listing=True)
+        answered = _mentions(self.stream("video_responses"), responses.returned_video_ids(), is_listing=False)
+        return {"mentions": appending(listed.union(answered), f"{self.output}/mentions")}
 
     def read(self) -> DataFrame:
-        return self.listings.read()
-
-
-def _mentions(calls: DataFrame, video_ids: Column) -> DataFrame:
-    mentioned = F.explode(F.array_compact(video_ids)).alias("video_id")
-    return calls.where(responses.succeeded()).select("response_id", "run_id", "fetched_at", mentioned)
+        stored = self.spark.read.schema(_MENTION_SCHEMA).parquet(f"{self.output}/mentions")
+        # With time running backwards, the last answer as of a listing is the first one at or after it.
+        mentions = stored.withColumn("backwards", -epoch_micros(F.col("fetched_at")))
+        listings = mentions.where("is_listing").withColumnRenamed("fetched_at", "listed_at")
+        answers = mentions.where(~F.col("is_listing")).drop("response_id")
+        timelines = measure_groups(stored, "run_id", "video_id")
+        matched = join_as_of(listings, answers, timelines, "backwards", "response_id", "next")
+        answer = F.col("next.fetched_at")
+        in_time = F.when(seconds_between(F.col("listed_at"), answer) <= ANSWER_WAIT_SECONDS, answer)
+        return matched.select("response_id", "video_id", "run_id", "listed_at", in_time.alias("answered_at"))
+
+
+def _mentions(calls: DataFrame, video_ids: Column, is_listing: bool) -> DataFrame:
+    mentioned = F.explode(F.array_distinct(F.array_compact(video_ids))).alias("video_id")
+    mentions = calls.where(responses.succeeded()).select("response_id", "run_id", "fetched_at", mentioned)
+    return mentions.withColumn("is_listing", F.lit(is_listing))

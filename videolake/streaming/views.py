@@ -1,34 +1,38 @@
 """Live view figures from arriving snapshots: totals per channel and milestones per video."""
 
+from collections.abc import Iterator
 from functools import cached_property
+from uuid import uuid4
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
+from videolake.functions.times import epoch_micros, wall_clock
 from videolake.operators.lookup import lookup
 from videolake.operators.selection import newest
 from videolake.sources.snapshots import POLL_ORDER, counted_snapshots
+from videolake.storage.scratch import write_and_read
 from videolake.storage.tables import KeyedTable
+from videolake.streaming.copies import newest_in_tasks
 from videolake.streaming.job import StreamJob, upserting
 
 MILESTONES = tuple(10**power for power in range(3, 10))
 
+# A poll in the state store. Its fields compare in the order of polls.
+_POLL = "fetched_micros bigint, snapshot_id bigint, channel_id string, views bigint"
+
 
 class ChannelTotals(StreamJob):
     """Each channel's videos and summed views, where a video's newest poll replaces its earlier count.
 
-    A batch moves the totals by the difference that its polls make, so a large channel is not summed again.
+    Each video's newest poll is kept in the state store, so a batch touches only the videos that it polls. It
+    moves the totals by the difference that those make, and a large channel is not summed again.
     """
 
-    @cached_property
-    def videos(self) -> KeyedTable:
-        """The poll by which each video counts, and what that poll `replaced`."""
-        schema = """
-            video_id string, channel_id string, fetched_at timestamp_ntz, snapshot_id bigint, views bigint,
-            replaced struct<channel_id: string, views: bigint>"""
-        return KeyedTable(self.spark, f"{self.output}/videos", schema, ["video_id"])
-
     @cached_property
     def totals(self) -> KeyedTable:
         """The totals, including those of channels that all videos have left."""
@@ -36,42 +40,55 @@ class ChannelTotals(StreamJob):
         return KeyedTable(self.spark, f"{self.output}/totals", schema, ["channel_id"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        polls = counted_snapshots(self.stream("video_snapshots")).select("video_id", "channel_id", *POLL_ORDER, "views")
-        return {"totals": polls.writeStream.foreachBatch(self._store)}
+        micros = epoch_micros(F.col("fetched_at")).alias("fetched_micros")
+        polls = counted_snapshots(self.stream("video_snapshots"))
+        polls = polls.select("video_id", micros, "snapshot_id", "channel_id", "views")
+        moves = _moves(newest_in_tasks(polls, "video_id", ["fetched_micros", "snapshot_id"]))
+        return {"totals": moves.writeStream.foreachBatch(self._store)}
 
     def read(self) -> DataFrame:
         return self.totals.read().where(F.col("videos") > 0)
 
-    def _store(self, polls: DataFrame, batch_id: int) -> None:
-        """After a stop Spark repeats the batch under its id, and a table that already has it is left alone."""
-        label = f"batch-{batch_id}"
-        changes = self.videos.upsert(self._newer_polls(polls), label)
-        self.totals.upsert(self._moved_totals(changes), label)
-
-    def _newer_polls(self, polls: DataFrame) -> DataFrame:
-        order = F.struct(*POLL_ORDER)
-        stored = self.videos.read(matching=polls)
-        stored = stored.select("video_id", order.alias("stored"), F.struct("channel_id", "views").alias("replaced"))
-        compared = newest(polls, ["video_id"], POLL_ORDER).join(stored, "video_id", "left")
-        return compared.where(F.isnull("stored") | (order > F.col("stored"))).drop("stored")
-
-    def _moved_totals(self, changes: DataFrame) -> DataFrame:
-        replacing = changes.where(F.isnotnull("replaced"))
-        arrivals = changes.select("channel_id", F.lit(1), "views", "fetched_at").toDF(*self.totals.columns)
-        departures = replacing.select("replaced.channel_id", F.lit(-1), -F.col("replaced.views"), F.lit(None))
-        moves = arrivals.union(departures)
-        before = self.totals.read(matching=moves)
+    def _store(self, moves: DataFrame, batch_id: int) -> None:
+        """After a stop Spark repeats the batch under its id, and totals that already have it are left alone."""
+        logged = write_and_read(moves, f"{self.output}/moves/{batch_id:08d}-{uuid4().hex}")
+        self.totals.upsert(self._moved_totals(logged), f"batch-{batch_id}")
 
-        moved_away = replacing.where(F.col("replaced.channel_id") != F.col("channel_id"))
-        if not moved_away.isEmpty():
-            # A video that left its channel may have been the latest there, so `as_of` is found anew from the others.
-            deserted = moved_away.select("replaced.channel_id", F.lit(True).alias("deserted")).distinct()
+    def _moved_totals(self, moves: DataFrame) -> DataFrame:
+        sign = F.col("sign")
+        changes = moves.select("channel_id", sign, sign * F.col("views"), F.when(sign > 0, F.col("fetched_at")))
+        before = self.totals.read(matching=moves)
+        if not moves.where("leaves").isEmpty():
+            # A video that left its channel may have been the latest there, so `as_of` is found anew from the log.
+            deserted = moves.where("leaves").select("channel_id", "leaves").distinct()
             before = before.join(deserted, "channel_id", "left")
-            before = before.withColumn("as_of", F.when(F.isnull("deserted"), F.col("as_of"))).drop("deserted")
-            others = lookup(self.videos.read(), deserted, ["channel_id"], "left_semi")
-            moves = moves.union(others.select("channel_id", F.lit(0), F.lit(0), "fetched_at"))
+            before = before.withColumn("as_of", F.when(F.isnull("leaves"), F.col("as_of"))).drop("leaves")
+            log = self.spark.read.schema(moves.schema).parquet(f"{self.output}/moves/*")
+            history = lookup(log, deserted.drop("leaves"), ["channel_id"], "left_semi")
+            last = newest(history.withColumn("ends", sign < 0), ["channel_id", "video_id"], [*POLL_ORDER, "ends"])
+            changes = changes.union(last.where(sign > 0).select("channel_id", F.lit(0), F.lit(0), "fetched_at"))
         sums = (F.sum("videos").alias("videos"), F.sum("views").alias("views"), F.max("as_of").alias("as_of"))
-        return before.union(moves).groupBy("channel_id").agg(*sums)
+        return before.union(changes).groupBy("channel_id").agg(*sums)
+
+
+def _moves(polls: DataFrame) -> DataFrame:
+    """A poll that becomes its video's newest, with `sign` 1, and the poll that it replaces, with -1.
+
+    `leaves` tells that the replaced poll was of another channel.
+    """
+    schema = StructType.fromDDL(f"video_id string, {_POLL}, sign int, leaves boolean")
+
+    def replace_poll(video: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new, old = max(tuple(row[1:]) for frame in frames for row in frame.to_numpy().tolist()), state.getOption
+        if old is None or new > old:
+            state.update(new)
+            replaced = [(*video, *old, -1, old[2] != new[2])] if old else []
+            yield pd.DataFrame([(*video, *new, 1, False), *replaced], columns=schema.names, dtype=object)
+
+    by_video = polls.groupBy("video_id")
+    moves = by_video.applyInPandasWithState(replace_poll, schema, _POLL, "append", GroupStateTimeout.NoTimeout)
+    fetched_at = F.timestamp_add("microsecond", "fetched_micros", wall_clock("1970-01-01"))
+    return moves.withColumn("fetched_at", fetched_at).drop("fetched_micros")
 
 
 class ViewMilestones(StreamJob):
