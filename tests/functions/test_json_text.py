@@ -22,6 +22,7 @@ def item_ids(body):
 
 def test_a_damaged_body_has_no_items(evaluate):
     bodies = [*DAMAGED_BODIES, '{"items": []},{"items": []}', '{"items": [],}', '{"items": "[]"}', '{"items": ""}']
+    bodies += ['{"items":[{"id":"a"}]}],"x":[', '{"items":[]}],"values":[{"items":[]}']
     nothing = [None] * len(bodies)
     assert evaluate(item_ids, bodies) == nothing
     assert evaluate(json_text.response_item_texts, bodies) == nothing
@@ -50,6 +51,19 @@ def test_item_texts_keep_long_numbers_and_leave_other_scripts_unescaped(evaluate
     assert "é音🎻" in title
 
 
+def test_item_texts_keep_what_no_parser_type_holds(evaluate):
+    items = [r'{"cut":"\ud83d"}', '{"n":1e400}', f'{{"n":{10**42 + 1},"t":"🎻"}}', r'{"path":"\\u00e9"}']
+    repeated, deep = r'{"t":"\ud83c\udfbb","t":"\\\u00e9"}', "[" * 40 + "]" * 40
+    bodies = [f'{{"x":{{"items":[1]}},"items":[{item}],"y":"items"}}' for item in (",".join(items), repeated, deep)]
+    assert evaluate(json_text.response_item_texts, bodies) == [items, [r'{"t":"🎻","t":"\\é"}'], [deep]]
+
+
+def test_a_huge_item_is_sliced_whole(evaluate):
+    item = {"lines": "é\n" * 200_000, "tags": [{"a": ""}] * 200_000}
+    ((text,),) = evaluate(json_text.response_item_texts, [json.dumps({"items": [item]})])
+    assert json.loads(text) == item
+
+
 def test_only_a_whole_array_has_elements(evaluate):
     texts = ['[{"id": "a"}, null]', "[]", '{"id": "a"}', '[{"id": "a"}', "[] []", ""]
     elements = evaluate(lambda text: json_text.array_elements(text, VIDEO_ID_ITEM)["id"], texts)

@@ -5,16 +5,18 @@ element of the wrong type. Here damaged text always gives null, and an odd eleme
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from videolake.functions import json_slices
 from videolake.functions.binding import bind
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-# A decimal that a double cannot hold has at least eight digits on one side of its point.
-_LONG_DECIMAL = r"\.(?:[0-9]{8}|(?<=[0-9]{8}\.))"
+# A key that no text can know.
+_SEAL = uuid4().hex
 
 # Parses an array with the given element type, or gives null.
 _ArrayParser = Callable[[str], Column]
@@ -22,13 +24,14 @@ _ArrayParser = Callable[[str], Column]
 
 def parse_strictly(text: Column, data_type: str) -> Column:
     """The value of `text` if all of it is one JSON value of `data_type`, else null."""
-    # The parser reaches `closed` only if the text ends exactly where its value does.
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"values array<{data_type}>, closed boolean, damage string", _STRICT)
-    return bind(
-        parsed,
-        lambda row: F.when(row["closed"] & row["damage"].isNull() & (F.size(row["values"]) == 1), row["values"][0]),
-    )
+    # The seal directly follows the first key only if the text ends exactly where its value does.
+    wrapped = F.concat(F.lit('{"parts":{"values":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
+
+    def if_whole(row: Column) -> Column:
+        is_sealed, values = F.map_keys(row["parts"]) == F.lit(["values", _SEAL]), row["parts"]["values"]
+        return F.when(is_sealed & row["damage"].isNull() & (F.size(values) == 1), values[0])
+
+    return bind(F.from_json(wrapped, f"parts map<string, array<{data_type}>>, damage string", _STRICT), if_whole)
 
 
 def parse_response(body: Column, item_type: str) -> Column:
@@ -43,12 +46,21 @@ def response_items(body: Column, item_type: str) -> Column:
     return _typed_elements(_items_of(body), item_type)
 
 
-def response_item_texts(body: Column) -> Column:
-    """A response's `items`, each as JSON text with all its fields; null as for `response_items`."""
-    parse = _items_of(body)
-    # The quick way would take text that starts like an object for one, and would round long decimals.
-    needs_care = body.contains('"{') | body.contains('"\\u007') | body.rlike(_LONG_DECIMAL)
-    return F.coalesce(F.when(~needs_care, _object_texts(parse)), _element_texts(parse))
+def response_item_texts(body: Column, count: Column | None = None) -> Column:
+    """A response's `items`, each as one line of JSON with all its values as sent; null as for `response_items`.
+
+    Only characters beyond ASCII are unescaped. A caller that has parsed the items already passes their `count`.
+    """
+
+    def checked(size: Column, sliced: Column) -> Column:
+        # Slicing misses only absurdly deep items or an escaped key. Those are left to the parser.
+        return F.when(F.size(sliced) == size, sliced).otherwise(_element_texts(_items_of(body)))
+
+    def texts(size: Column) -> Column:
+        sliced = json_slices.elements(json_slices.member(json_slices.as_plain_line(body), "items"))
+        return F.when(size.isNotNull(), bind(sliced, lambda found: checked(size, found)))
+
+    return bind(F.array_size(response_items(body, "struct<id: string>")) if count is None else count, texts)
 
 
 def array_elements(text: Column, element_type: str) -> Column:
@@ -69,19 +81,6 @@ def _one_by_one(parse: _ArrayParser, element_type: str) -> Column:
     return F.transform(_element_texts(parse), lambda element: F.from_json(element, element_type))
 
 
-def _object_texts(parse: _ArrayParser) -> Column:
-    """Like `_element_texts` and several times as fast, but null unless every element is an object."""
-
-    def unescaped(text: Column) -> Column:
-        # The parser escapes only what lies beyond the Basic Multilingual Plane, such as emoji.
-        return F.coalesce(F.when(text.contains("\\uD"), F.to_json(F.try_parse_json(text))), text)
-
-    def if_all_objects(texts: Column) -> Column:
-        return F.when(F.forall(texts, lambda text: text.startswith("{")), F.transform(texts, unescaped))
-
-    return bind(parse("string"), if_all_objects)
-
-
 def _element_texts(parse: _ArrayParser) -> Column:
     # Variants keep decimals exact and emoji unescaped, but refuse an object that repeats a key.
     texts = F.coalesce(F.transform(parse("variant"), lambda element: F.to_json(element)), parse("string"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from videolake.functions.documents import staged_columns
+from videolake.operators.lookup import lookup
 from videolake.operators.selection import newest
 from videolake.plans.transform import without_empty_text
 from videolake.schemas import STAGED_COLUMNS
@@ -16,7 +17,8 @@ def archive_csv_drift(files: DataFrame) -> DataFrame:
 
     A count is null where a file that it needs is missing or unfit.
     """
-    latest = newest(files, ["folder", "file_name"], bucket.UPLOAD_ORDER)
+    chosen = materialize(newest(files, ["folder", "file_name"], bucket.UPLOAD_ORDER).select("file_id"))
+    latest = lookup(files, chosen, ["file_id"], "left_semi")
     archives, staged = materialize(bucket.open_archive_files(latest)), materialize(bucket.open_staged_files(latest))
     json_rows = without_empty_text(bucket.archive_rows(archives).select("folder", *staged_columns()))
     csv_rows = bucket.csv_rows(staged, STAGED_COLUMNS).select("folder", *STAGED_COLUMNS)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from videolake.functions.counts import service_count
 from videolake.functions.documents import missing_fields
-from videolake.functions.json_text import response_items
+from videolake.functions.json_slices import member
+from videolake.functions.json_text import response_item_texts
 from videolake.operators.aggregates import with_group_aggregates
 from videolake.operators.groups import measure_groups
 from videolake.operators.selection import drop_copies
@@ -63,7 +64,7 @@ def run_completeness(runs: DataFrame, responses: Responses) -> DataFrame:
 
 def field_census(video_responses: DataFrame) -> DataFrame:
     """Every field that documents were seen to have, with its share of documents and its first and last sighting."""
-    documents = F.array_compact(response_items(F.col("body"), "map<string, variant>"))
+    documents = F.filter(response_item_texts(F.col("body")), lambda item: item.startswith("{"))
     calls = video_responses.where(succeeded()).select(
         "response_id", "fetched_at", F.transform(documents, _field_paths).alias("shapes")
     )
@@ -104,8 +105,8 @@ def daily_call_usage(responses: Responses) -> DataFrame:
 
 def _field_paths(document: Column) -> Column:
     def inner_paths(name: str) -> Column:
-        keys = F.map_keys(F.try_variant_get(document[name], "$", "map<string, variant>"))
+        keys = F.json_object_keys(member(document, name))
         return F.transform(keys, lambda key: F.concat(F.lit(f"{name}."), key))
 
-    levels = F.array(F.map_keys(document), *(inner_paths(name) for name in NESTED_OBJECTS))
+    levels = F.array(F.json_object_keys(document), *(inner_paths(name) for name in NESTED_OBJECTS))
     return F.array_distinct(F.flatten(F.array_compact(levels)))
