@@ -3,7 +3,7 @@
 The walk descends two nodes together, counts the bits in which their paths differ, and drops a pair once that
 count exceeds the error budget. A single trie would have to allow all `k` errors from its root on, and so pair
 each node with thousands of others. Instead the bits are cut into `k + 1` blocks and there is one trie per block,
-which reads the bits round from there. Two fingerprints within `k` bits differ, in at least one of these orders,
+which reads all bits, starting there. Two fingerprints within `k` bits differ, in at least one of these orders,
 nowhere in the first block, at most once in the first two, and so on (the cycle lemma). The budget therefore
 starts at zero and grows by one per block, and no link is lost.
 

@@ -105,10 +105,10 @@ def letter_ngrams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     if not letters.any():
         return np.zeros(0, np.int32), np.zeros(0, np.float32)
     codes = np.where(letters, codes, np.uint32(ord(" ")))[letters | np.concatenate(([True], letters[:-1]))]
-    hashes = [codes * _MULTIPLIER]
-    for length in range(1, _LONGEST_NGRAM):
-        hashes.append((hashes[-1][:-1] + codes[length:]) * _MULTIPLIER)
-    counts = np.bincount(np.concatenate(hashes) >> (32 - _FEATURE_BITS))
+    hashes, counts = np.zeros(len(codes) + 1, np.uint32), np.zeros(_FEATURES, np.int64)
+    for last in range(_LONGEST_NGRAM):
+        hashes = (hashes[:-1] + codes[last:]) * _MULTIPLIER
+        np.add.at(counts, hashes >> (32 - _FEATURE_BITS), 1)
     features = np.flatnonzero(counts > 0)
     present = counts[features]
     return features.astype(np.int32), np.sqrt(present / present.sum()).astype(np.float32)

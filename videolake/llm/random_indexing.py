@@ -18,6 +18,8 @@ DIMENSIONS = 64
 POOLED_SIZE = DIMENSIONS + 4
 
 _SIGNS = np.array([1, -1, 1, -1])
+_GAPS = (1, 2)
+_WORDS_PER_STEP = 16_384
 
 # Runs of ASCII punctuation are words too, and case is kept: both say much about quality.
 _WORD = re.compile(rb"[\w\x80-\xff]+|[^\s\w\x80-\xff]+")
@@ -34,10 +36,7 @@ def learn_word_vectors(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
         places, sums = _index_places(buckets), np.zeros(buckets * DIMENSIONS, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                words = word_buckets(text.as_py() or b"", buckets)
-                focus, neighbours = np.concatenate([words[1:], words[:-1]]), np.concatenate([words[:-1], words[1:]])
-                cells = focus[:, None] * DIMENSIONS + places.take(neighbours, axis=0)
-                np.add.at(sums, cells.ravel(), np.tile(_SIGNS, len(focus)))
+                _add_neighbours(sums, word_buckets(text.as_py() or b"", buckets), places)
         table = sums.reshape(buckets, DIMENSIONS)
         seen = np.flatnonzero(table.any(axis=1))
         yield pa.record_batch([seen, *table[seen].T], names=["bucket", *names])
@@ -62,10 +61,13 @@ def pool(text: bytes, word_vectors: np.ndarray) -> np.ndarray:
     and the logarithm of their number. The likeness shows stuttering, which a mean cannot.
     """
     words = word_buckets(text, len(word_vectors))
-    vectors, count = word_vectors.take(words, axis=0), max(1, len(words))
-    mean = vectors.sum(axis=0) / count
-    likeness = [np.einsum("ij,ij->", vectors[gap:], vectors[:-gap]) / count for gap in (1, 2)]
-    return np.append(mean, [np.linalg.norm(mean), *likeness, np.log(count)]).astype(np.float32)
+    total, likeness, count = np.zeros(DIMENSIONS), np.zeros(len(_GAPS)), max(1, len(words))
+    for first in range(0, len(words), _WORDS_PER_STEP):
+        vectors = word_vectors.take(words[first : first + _WORDS_PER_STEP + max(_GAPS)], axis=0)
+        total += vectors[:_WORDS_PER_STEP].sum(axis=0)
+        later = (vectors[gap : gap + _WORDS_PER_STEP] for gap in _GAPS)
+        likeness += [np.einsum("ij,ij->", vectors[: len(others)], others) for others in later]
+    return np.append(np.r_[total, np.linalg.norm(total), likeness] / count, np.log(count)).astype(np.float32)
 
 
 def word_buckets(text: bytes, buckets: int) -> np.ndarray:
@@ -73,6 +75,14 @@ def word_buckets(text: bytes, buckets: int) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, _WORD.findall(text)), np.int64) % buckets
 
 
+def _add_neighbours(sums: np.ndarray, words: np.ndarray, places: np.ndarray) -> None:
+    for first in range(0, len(words), _WORDS_PER_STEP):
+        part = words[first : first + _WORDS_PER_STEP + 1]
+        focus, neighbours = np.concatenate([part[1:], part[:-1]]), np.concatenate([part[:-1], part[1:]])
+        cells = focus[:, None] * DIMENSIONS + places.take(neighbours, axis=0)
+        np.add.at(sums, cells.ravel(), np.tile(_SIGNS, len(focus)))
+
+
 def _index_places(buckets: int) -> np.ndarray:
     """For each bucket, the distinct dimensions in which its index vector has the `_SIGNS`."""
     random = np.random.RandomState(0)

@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash (Charikar, "Similarity estimation techniques", 2002)."""
 
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import xxhash
@@ -19,6 +19,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
 _SEED = 42
+_HASHES_PER_STEP = 16_384
 
 
 def near_duplicate_groups(
@@ -60,9 +61,12 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words end at ASCII white space, and only A to Z are lower-cased. Too few words make one shorter shingle.
     """
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[first:] for first in range(min(shingle_words, len(words))))))
+    shingles = map(b" ".join, zip(*(islice(words, first, None) for first in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    ones = np.zeros(64, np.int64)
+    for first in range(0, len(hashes), _HASHES_PER_STEP):
+        bits = np.unpackbits(hashes[first : first + _HASHES_PER_STEP].view(np.uint8))
+        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(ones > len(hashes) // 2).view(np.int64)[0])
 
 
