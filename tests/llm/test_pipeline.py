@@ -10,6 +10,7 @@ import corpus_pipeline
 from tests.builders import write_rows
 from tests.llm.conftest import keeps_extras
 from tests.llm.texts import junk, odd_documents, prose
+from videolake.llm.cli import main
 from videolake.llm.corpus import TABLES, read_corpus_table
 from videolake.llm.tokens import default_tokenizer_path
 from videolake.storage.scratch import materialize
@@ -50,3 +51,9 @@ def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, tmp_path, with_e
     assert result.isEmpty() == (not rows)
     if name != corpus_pipeline.STAGES[-1][0]:
         assert result.dtypes == docs.dtypes and keeps_extras(result.collect())
+
+
+def test_the_command_line_writes_the_packed_pieces(spark, sample_lake, tmp_path):
+    main({"run": corpus_pipeline.run}, ["run", "--lake", sample_lake, "--output", str(tmp_path / "packed")])
+    kept = spark.read.parquet(str(tmp_path / "packed")).where("piece = 0").count()
+    assert 0.7 < kept / read_corpus_table(spark, sample_lake, "documents").count() < 0.9
