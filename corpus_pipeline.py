@@ -7,6 +7,7 @@ written to the cluster's shared folder before the next stage reads it, so a lost
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from videolake.llm.cli import main
 from videolake.llm.corpus import read_corpus_table
 from videolake.llm.decontamination import drop_contaminated
 from videolake.llm.packing import cut_pieces, pack_pieces
@@ -58,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main({"run": run})
