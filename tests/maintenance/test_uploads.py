@@ -80,3 +80,18 @@ def test_a_file_uploaded_again_replaces_its_folders_rows(spark, tmp_path):
     upload("emptied", "\n", 2)
     assert table.load(read_bucket(spark, str(tmp_path / "bucket"))) == 2
     assert_same_rows(table.read().select("title"), [("two\nlines",), ("untouched",)])
+
+
+def test_the_bytes_read_follow_the_new_files_and_not_the_bucket(spark, tmp_path):
+    def bytes_read() -> int:
+        return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    table, spent = uploads.StagedFileTable(spark, str(tmp_path / "table")), []
+    for folder, content in (("large", "wrong header " * 300_000), ("small [1] 100%", staged("new"))):
+        (tmp_path / "bucket" / folder).mkdir(parents=True)
+        (tmp_path / "bucket" / folder / "videos.csv").write_text(content)
+        before = bytes_read()
+        assert table.load_bucket(str(tmp_path / "bucket")) == 1
+        spent.append(bytes_read() - before)
+    assert spent[1] < spent[0] / 20
+    assert_same_rows(table.read().select("title"), [("new",)])

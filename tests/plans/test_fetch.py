@@ -5,14 +5,16 @@ from collections import Counter
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.builders import at, snapshot
+from tests.builders import at, document, snapshot, videos_body
 from tests.comparison import assert_same_rows
 from tests.fake_service import FakeService
+from videolake.plans import fetch
 from videolake.plans.extract import run_extract
 from videolake.plans.fetch import fetch_runs
-from videolake.plans.refresh import refresh_stale_videos
+from videolake.plans.refresh import UNNAMED_DOCUMENTS, append_snapshots, refresh_stale_videos
 from videolake.plans.replay import replay_runs, unfinished_runs
 from videolake.plans.runs import trigger_runs
+from videolake.sources.calls import Client
 from videolake.sources.lake import read_table, table_path
 from videolake.sources.responses import all_calls
 from videolake.sources.snapshots import latest_videos
@@ -82,3 +84,29 @@ def test_a_refresh_polls_only_stale_videos(spark, frame, tmp_path):
     assert_same_rows(titles, zip(["c-stale", "old", "old", "old"]))
     calls = read_table(spark, lake, "video_responses").select("run_id", "requested_ids", "http_status")
     assert_same_rows(calls, [(9, "c-stale", 200), (9, "d-refused", 403)])
+
+
+def test_a_stopped_fetch_keeps_its_finished_waves(spark, frame, tmp_path, monkeypatch):
+    service = FakeService({f"c{number}": 0 for number in range(12)})
+    runs, call_channels, waves = runs_of(frame, service.videos), fetch.call_channels, iter(range(2))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(fetch, "REQUESTS_PER_TASK_AND_WAVE", 3)
+        patch.setattr(fetch, "call_channels", lambda *arguments: (next(waves), call_channels(*arguments))[1])
+        fetch_runs(runs, service.client(), str(tmp_path), tasks=1)
+    assert 0 < read_table(spark, str(tmp_path), "channel_responses").count() < 12
+    assert landed_calls(fetch_runs(runs, service.client(), str(tmp_path))) == {("channels", 200): 12, ("pages", 200): 12}
+
+
+def test_no_call_follows_a_refusal_over_the_quota(frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(fetch, "REQUESTS_PER_TASK_AND_WAVE", 3)
+    client = Client(lambda resource, parameters: (429, "Quota exceeded"), first_pause_seconds=0)
+    landed = fetch_runs(runs_of(frame, "abcdefghi"), client, str(tmp_path), tasks=1)
+    assert landed_calls(landed) == {("channels", 429): 1}
+
+
+def test_any_response_becomes_snapshots_once_and_unnamed_documents_are_reported(spark, frame, tmp_path):
+    documents = [*(document(f"v{number}", channelId="c") for number in range(10_001)), document("no channel")]
+    calls, lake = frame("video_responses", [(10**18, 1, "", at(), 200, videos_body(documents))]), str(tmp_path)
+    assert_same_rows(append_snapshots(calls, lake).select("snapshot_id"), zip(range(1, 10_002)))
+    assert_same_rows(spark.read.parquet(table_path(lake, UNNAMED_DOCUMENTS)), [(10**18, 10_001, "no channel", None)])
+    assert append_snapshots(calls, lake).isEmpty() and append_snapshots(calls.limit(0), lake).isEmpty()

@@ -42,10 +42,45 @@ def test_the_workflow_stage_by_stage(spark, run, fetched, tmp_path):
     assert len(text_file.read_text().splitlines()) == 61
     assert spark.read.json(str(tmp_path / "arrays")).count() == 60
     assert spark.table("by_stages").where("yt_category = 'Music'").count() == 60
-
-    assert "updated" in run("merge --result ~/typed --table-path ~/merged --initial ~/typed")
-    assert "60" in run("compact --table-path ~/merged")
-    assert run("superseded --path ~/merged").split() == [f"{tmp_path}/merged/00000001"]
+    assert {file.suffix for file in (tmp_path / "arrays").glob("part-*")} == {".json"}
+    assert run("current --path ~/staging").split() == [f"{tmp_path}/staging/00000001/data"]
+
+
+def test_loads_merges_and_compactions_act_on_one_table(spark, run, tmp_path):
+    def titles(name: str) -> list[str]:
+        return sorted(row.title for row in spark.table(name).collect())
+
+    for title in "abc":
+        (tmp_path / f"{title}.csv").write_text(csv_text([("2022-07-04", title, "en", "10")]))
+        run(f"typed --staged ~/{title}.csv --categories ~/categories.csv --output ~/{title}")
+    for step in ("load --result ~/a", "load --result ~/a", "compact", "load --result ~/b", "compact"):
+        run(f"{step} --table single --location ~/table")
+    assert titles("single") == ["a", "b"]
+    assert run("superseded --path ~/table").split() == [f"{tmp_path}/table/_rewrites/00000001"]
+
+    assert "inserted" in run("merge --result ~/c --table forgotten --location ~/table")
+    assert "true" in run("audit-load --result ~/a --table forgotten --held ~/held")
+    assert titles("forgotten") == ["a", "a", "b", "c"]
+    assert spark.read.parquet(run("current --path ~/table").strip()).count() == 4
+
+
+def test_one_start_takes_channels_to_the_warehouse(spark, run, fetched):
+    start = "run --channels ~/channels.txt --categories ~/categories.csv"
+    live = f"{start} --lake ~/live --work-dir ~/first --table started --service-url https://service.example"
+    for line in (live, live, f"{start} --lake ~/again --work-dir ~/second --table replayed --recorded ~/lake"):
+        assert {"loaded", "unfetched"} <= set(run(line).replace("|", " ").split())
+    for table in ("started", "replayed"):
+        assert spark.table(table).groupBy("channel_id").count().collect() == [("good", 60)]
+
+
+def test_publishing_scheduling_and_purging(spark, run, fetched, tmp_path):
+    assert run(f"publish {fetched} --bucket ~/raw --csv-name flat.csv").split()[1].endswith("/channel_id=*/flat.csv")
+    assert len((tmp_path / "raw" / "channel_id=good" / "flat.csv").read_text().splitlines()) == 61
+    run("schedule --lake ~/lake --output ~/plan --calls-per-day 3")
+    plan = spark.read.parquet(str(tmp_path / "plan")).select("channel_id", "first_day", "last_day")
+    assert sorted(plan.collect()) == [("good", 0, 1), ("unknown", 0, 0)]
+    run(f"add-snapshots {fetched}")
+    assert "60" in run("purge --lake ~/lake --table-path ~/purged")
 
 
 def test_the_workflow_in_one_go(spark, run, fetched):

@@ -10,29 +10,35 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from videolake import catalog, schemas
 from videolake.analytics.sketches import PollingCoverage
 from videolake.maintenance import warehouse
 from videolake.maintenance.channels import ChannelDimension
+from videolake.maintenance.purge import purge_removed
 from videolake.maintenance.uploads import StagedFileTable
 from videolake.maintenance.videos import CurrentVideos, DailyStatistics
 from videolake.plans.extract import failed_runs, run_extract
-from videolake.plans.fetch import fetch_runs
+from videolake.plans.fetch import fetch_runs, land_recorded_runs
+from videolake.plans.publish import FileNames, publish_runs
 from videolake.plans.refresh import STALE_AFTER_HOURS, append_snapshots, refresh_stale_videos
 from videolake.plans.replay import replay_runs, unfinished_runs
 from videolake.plans.runs import trigger_runs
+from videolake.plans.schedule import CALLS_PER_DAY, schedule_channels
 from videolake.plans.transform import run_text_job, run_typed_job
-from videolake.plans.workflow import ResumableWorkflow, run_workflow
+from videolake.plans.workflow import ResumableWorkflow, load_channels, run_workflow
+from videolake.quality.drift import MAX_DISTANCE, audited_load
 from videolake.session import build_session
 from videolake.sources import archive as archives
-from videolake.sources.bucket import read_bucket
+from videolake.sources.bucket import ARCHIVE_FILE, STAGED_FILE
 from videolake.sources.calls import Client, HttpFetch, utc_now
 from videolake.sources.files import read_category_csv, read_result_parquet, write_result_parquet
-from videolake.sources.responses import Responses, only_of_runs, read_responses
-from videolake.sources.warehouse import WarehouseTable
+from videolake.sources.lake import read_table, read_table_if_any, read_tables
+from videolake.sources.responses import RESPONSE_TABLES, Responses, only_of_runs, read_responses
+from videolake.sources.warehouse import WarehouseTable, present_folder, rewrites
 from videolake.storage.tables import Table
-from videolake.storage.versions import VersionedFolder
+from videolake.storage.versions import VersionedFolder, current_data
 from videolake.streaming.ingest import ResponseFlatten, TypedAppend
 from videolake.streaming.polling import HourlyIntake, PollSessions
 from videolake.streaming.service import CallErrorWindows, ListingDetailJoin
@@ -59,16 +65,50 @@ STREAMS = {
 }
 
 
+def run(
+    spark: SparkSession,
+    channels: str,
+    lake: str,
+    categories: str,
+    work_dir: str,
+    table: str,
+    location: str = "",
+    service_url: str = "",
+    recorded: str = "",
+    tasks: int = 0,
+    calls_per_second: float = 0.0,
+) -> None:
+    """Take a list of channels all the way to the warehouse. After a stop, repeat it to go on."""
+    if bool(service_url) == bool(recorded):
+        raise SystemExit("Give either --service-url or --recorded.")
+
+    def source(runs: DataFrame, landing_dir: str) -> Responses:
+        if service_url:
+            return fetch_runs(runs, _client(spark, service_url, tasks, calls_per_second), landing_dir, tasks)
+        earlier = read_table(spark, recorded, "extract_runs")
+        return land_recorded_runs(runs, earlier, read_responses(spark, recorded), landing_dir)
+
+    inputs = (_read_channels(spark, channels), source, read_category_csv(spark, categories))
+    _show_counts(load_channels(*inputs, lake, work_dir, WarehouseTable(spark, table, location), utc_now()), "status")
+
+
 def trigger(spark: SparkSession, channels: str, lake: str, output: str) -> None:
     """Add a run for each listed channel to the lake, and write just these runs out for the other commands."""
-    listed = spark.read.text(channels).select(F.trim("value").alias("channel_id")).where(F.col("channel_id") != "")
-    trigger_runs(listed, lake, output, utc_now())
+    trigger_runs(_read_channels(spark, channels), lake, output, utc_now())
+
+
+def schedule(spark: SparkSession, lake: str, output: str, calls_per_day: int = CALLS_PER_DAY) -> None:
+    """Plan on which days each of the lake's channels can next be extracted, within the daily allowance."""
+    runs = read_table(spark, lake, "extract_runs")
+    write_result_parquet(schedule_channels(runs, read_responses(spark, lake), calls_per_day), output)
 
 
-def fetch(spark: SparkSession, runs: str, lake: str, service_url: str, tasks: int = 0) -> None:
+def fetch(
+    spark: SparkSession, runs: str, lake: str, service_url: str, tasks: int = 0, calls_per_second: float = 0.0
+) -> None:
     """Call the service for the runs and land every response in the lake. Repeat it to finish failed runs."""
     wanted = _read(spark, runs, "extract_runs")
-    landed = fetch_runs(wanted, _client(service_url), lake, tasks)
+    landed = fetch_runs(wanted, _client(spark, service_url, tasks, calls_per_second), lake, tasks)
     _show_counts(unfinished_runs(replay_runs(wanted, landed).progress), "stage")
 
 
@@ -85,9 +125,11 @@ def refresh(
     run_id: int,
     max_age_hours: int = STALE_AFTER_HOURS,
     tasks: int = 0,
+    calls_per_second: float = 0.0,
 ) -> None:
     """Poll the service again for a lake's stale videos, and append the calls and the new snapshots to the lake."""
-    fresh = refresh_stale_videos(spark, lake, _client(service_url), run_id, utc_now(), max_age_hours, tasks)
+    client = _client(spark, service_url, tasks, calls_per_second)
+    fresh = refresh_stale_videos(spark, lake, client, run_id, utc_now(), max_age_hours, tasks)
     print("New snapshots:", fresh.count())
 
 
@@ -97,6 +139,14 @@ def extract(spark: SparkSession, runs: str, lake: str, archive: str, staging: st
     _show_counts(failed_runs(spark, archive, staging), "status", "cause")
 
 
+def publish(
+    spark: SparkSession, runs: str, lake: str, bucket: str, json_name: str = ARCHIVE_FILE, csv_name: str = STAGED_FILE
+) -> None:
+    """Write each channel's JSON archive and staged CSV under fixed names in its own folder, and print where."""
+    patterns = publish_runs(*_runs_and_responses(spark, runs, lake), bucket, FileNames(json_name, csv_name))
+    print(*patterns, sep="\n")
+
+
 def export_arrays(spark: SparkSession, archive: str, output: str, per_file: int = archives.DOCUMENTS_PER_ARRAY) -> None:
     """Copy an archive to files that each hold one JSON array."""
     archives.export_arrays(spark, archive, output, per_file)
@@ -127,6 +177,13 @@ def load(spark: SparkSession, result: str, table: str, location: str = "") -> No
     WarehouseTable(spark, table, location).load(result)
 
 
+def audit_load(
+    spark: SparkSession, result: str, table: str, held: str, location: str = "", max_distance: float = MAX_DISTANCE
+) -> None:
+    """Like load, but hold the result back if its values are distributed unlike the table's."""
+    audited_load(WarehouseTable(spark, table, location), read_result_parquet(spark, result), held, max_distance).show()
+
+
 def workflow(
     spark: SparkSession,
     runs: str,
@@ -154,15 +211,23 @@ def resumable_workflow(
     _show_counts(started.report(), "status")
 
 
-def merge(spark: SparkSession, result: str, table_path: str, initial: str = "") -> None:
-    """Upsert a typed result into a versioned warehouse table, replacing reloaded videos."""
-    table = _versioned_warehouse(spark, table_path, initial)
-    _show_counts(warehouse.merge_extract(table, read_result_parquet(spark, result)), "action")
+def merge(spark: SparkSession, result: str, table: str, location: str = "") -> None:
+    """Upsert a typed result into a catalog table, replacing reloaded videos."""
+    rows = read_result_parquet(spark, result)
+    _show_counts(warehouse.merge_extract(_open_warehouse(spark, table, location, rows.schema), rows), "action")
 
 
-def compact(spark: SparkSession, table_path: str, initial: str = "") -> None:
-    """Reduce a versioned warehouse table to one row per video."""
-    _show_counts(warehouse.compact(_versioned_warehouse(spark, table_path, initial)), "copies")
+def compact(spark: SparkSession, table: str, location: str = "") -> None:
+    """Reduce a catalog table to one row per video."""
+    opened = _open_warehouse(spark, table, location, StructType.fromDDL(schemas.WAREHOUSE))
+    _show_counts(warehouse.compact(opened), "copies")
+
+
+def purge(spark: SparkSession, lake: str, table_path: str) -> None:
+    """Store the lake's snapshots without the videos that their channels have taken down."""
+    snapshots, pages, runs = read_tables(spark, lake, "video_snapshots", "playlist_pages", "extract_runs")
+    report = purge_removed(snapshots, pages, runs, Table(spark, table_path, schemas.TABLES["video_snapshots"]))
+    _show_counts(report.withColumn("removed", F.col("removed_by").isNotNull()), "removed")
 
 
 def update(spark: SparkSession, kind: Literal[*UPDATED_TABLES], new_rows: str, table_path: str) -> None:
@@ -173,7 +238,7 @@ def update(spark: SparkSession, kind: Literal[*UPDATED_TABLES], new_rows: str, t
 
 def load_bucket(spark: SparkSession, bucket: str, table_path: str) -> None:
     """Load the staged CSV files that are new in a bucket's folders into the table of staged files."""
-    print("Files handled:", StagedFileTable(spark, table_path).load(read_bucket(spark, bucket)))
+    print("Files handled:", StagedFileTable(spark, table_path).load_bucket(bucket))
 
 
 def export_table(spark: SparkSession, kind: Literal[*UPDATED_TABLES], table_path: str, output: str) -> None:
@@ -182,10 +247,16 @@ def export_table(spark: SparkSession, kind: Literal[*UPDATED_TABLES], table_path
     write_result_parquet(table_type(spark, table_path).read(), output)
 
 
+def current(spark: SparkSession, path: str) -> None:
+    """Print the folder that holds the present files of a versioned output or of a catalog table's location."""
+    print(current_data(spark, present_folder(spark, path)))
+
+
 def superseded(spark: SparkSession, path: str) -> None:
     """List the folders of a versioned output that later writes have replaced, for a retention policy to expire."""
-    for folder in VersionedFolder(spark, path).superseded() + DailyStatistics(spark, path).superseded():
-        print(folder)
+    for output in (VersionedFolder(spark, path), rewrites(spark, path), DailyStatistics(spark, path)):
+        for folder in output.superseded():
+            print(folder)
 
 
 def stream(spark: SparkSession, job: Literal[*STREAMS], inbox: str, output: str, interval: str = "") -> None:
@@ -208,22 +279,28 @@ def query(spark: SparkSession, name: Literal[*catalog.queries()], lake: str, out
 
 
 COMMANDS = (
+    run,
     trigger,
+    schedule,
     fetch,
     add_snapshots,
     refresh,
     extract,
+    publish,
     export_arrays,
     typed,
     text,
     load,
+    audit_load,
     workflow,
     resumable_workflow,
     merge,
     compact,
+    purge,
     update,
     load_bucket,
     export_table,
+    current,
     superseded,
     stream,
     stream_typed,
@@ -234,18 +311,24 @@ OPTION_HELP = {
     "allow_gaps": "stage a missing field as null instead of failing its run",
     "archive": "versioned folder of the JSON archive",
     "bucket": "folder with one subfolder of uploads per channel",
+    "calls_per_day": "the service's daily allowance",
+    "calls_per_second": "the most calls that all tasks together start in a second; by default no limit",
     "categories": "CSV file with the header id,title",
     "channels": "text file with one channel id per line",
+    "csv_name": "name of each channel's staged file",
+    "held": "versioned folder for results that are held back",
     "inbox": "folder in which the files arrive",
-    "initial": "Parquet folder with the rows that the table starts from, such as the location that loads append to",
     "interval": "keep running, with a batch this often, such as '1 minute'",
+    "json_name": "name of each channel's archive file",
     "lake": "folder with one NAME.parquet per table",
-    "location": "where a new catalog table keeps its files",
+    "location": "the folder under which the catalog table keeps its files",
     "max_age_hours": "how old a video's last poll may be",
+    "max_distance": "the share of rows by which a column's distribution may differ",
     "new_rows": "Parquet file or folder with the newly landed rows",
     "output": "folder to write to",
     "path": "a versioned folder",
     "per_file": "the most documents in one file",
+    "recorded": "another lake, whose landed responses answer in place of the service",
     "result": "folder of the typed Parquet result",
     "run_id": "the run under which the calls are landed",
     "runs": "Parquet file or folder with the runs, as trigger writes them",
@@ -301,21 +384,29 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         )
 
 
-def _client(service_url: str) -> Client:
-    return Client(HttpFetch(service_url, os.environ.get(API_KEY_VARIABLE)))
+def _client(spark: SparkSession, service_url: str, tasks: int, calls_per_second: float) -> Client:
+    interval = (tasks or spark.sparkContext.defaultParallelism) / calls_per_second if calls_per_second else 0.0
+    return Client(HttpFetch(service_url, os.environ.get(API_KEY_VARIABLE)), min_interval_seconds=interval)
+
+
+def _read_channels(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).select(F.trim("value").alias("channel_id")).where(F.col("channel_id") != "")
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[table]).parquet(path)
 
 
-def _versioned_warehouse(spark: SparkSession, path: str, initial: str) -> Table:
-    return Table(spark, path, schemas.WAREHOUSE, _read(spark, initial, "warehouse_videos") if initial else None)
+def _open_warehouse(spark: SparkSession, name: str, location: str, schema: StructType) -> WarehouseTable:
+    table = WarehouseTable(spark, name, location)
+    table.create_if_absent(schema)
+    return table
 
 
 def _runs_and_responses(spark: SparkSession, runs: str, lake: str) -> tuple[DataFrame, Responses]:
     wanted = _read(spark, runs, "extract_runs")
-    return wanted, Responses(*map(only_of_runs(wanted), read_responses(spark, lake)))
+    landed = (read_table_if_any(spark, lake, name) for name in RESPONSE_TABLES)
+    return wanted, Responses(*map(only_of_runs(wanted), landed))
 
 
 def _show_counts(rows: DataFrame, *by: str) -> None:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from videolake import schemas
-from videolake.maintenance import channels, uploads, videos, warehouse
+from videolake.maintenance import channels, purge, uploads, videos, warehouse
 from videolake.operators.arrivals import split_by_time
 from videolake.plans.transform import type_videos
 from videolake.sources.files import write_result_parquet
 from videolake.sources.lake import read_table, read_tables
+from videolake.sources.warehouse import WarehouseTable
 from videolake.storage.scratch import scratch_path
 from videolake.storage.tables import Table
 
@@ -15,12 +16,13 @@ from videolake.storage.tables import Table
 def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the staged videos into a new version of the warehouse, so that reloaded videos are replaced."""
     typed = type_videos(*read_tables(spark, data_dir, "staged_videos", "video_categories"))
-    return warehouse.merge_extract(_warehouse(spark, data_dir), typed)
+    loaded = read_table(spark, data_dir, "warehouse_videos")
+    return warehouse.merge_extract(WarehouseTable.temporary(spark), typed, loaded)
 
 
 def warehouse_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a new version of the warehouse that has one row per video."""
-    return warehouse.compact(_warehouse(spark, data_dir))
+    return warehouse.compact(WarehouseTable.temporary(spark), read_table(spark, data_dir, "warehouse_videos"))
 
 
 def video_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +91,8 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _warehouse(spark: SparkSession, data_dir: str) -> Table:
-    loaded = read_table(spark, data_dir, "warehouse_videos")
-    return Table(spark, scratch_path(spark, "warehouse"), schemas.WAREHOUSE, initial=loaded)
+def purge_removed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the snapshots without the videos that their channels have taken down; returns each video's fate."""
+    snapshots, pages, runs = read_tables(spark, data_dir, "video_snapshots", "playlist_pages", "extract_runs")
+    table = Table(spark, scratch_path(spark, "snapshots"), schemas.TABLES["video_snapshots"])
+    return purge.purge_removed(snapshots, pages, runs, table)

@@ -1,5 +1,7 @@
 """Tables built from the raw bucket's uploads. Each is committed together with a report of what was refused."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,15 @@ from videolake.operators.lookup import lookup
 from videolake.operators.selection import newest
 from videolake.plans.transform import unique_categories
 from videolake.sources import bucket
+from videolake.storage.paths import without_wildcards
 from videolake.storage.scratch import materialize, write_and_read
 from videolake.storage.versions import DATA, VersionedFolder
 
 REJECTED, LEDGER = "rejected", "ledger"
 
+# Bounds the list of paths that one read is given.
+FILES_PER_SITTING = 100_000
+
 STAGED_ROW_SCHEMA = f"folder string, file_id bigint, {schemas.STAGED}"
 LEDGER_SCHEMA = "file_id bigint, folder string, uploaded_at timestamp_ntz, outcome string"
 
@@ -79,14 +85,25 @@ class StagedFileTable:
         """The present rows."""
         return self._current(self.folder.read(STAGED_ROW_SCHEMA), self.ledger())
 
+    def load_bucket(self, location: str) -> int:
+        """Handle the staged files under `location` that are not in the ledger, and return their number.
+
+        They are told from the listing, so no other file is opened.
+        """
+        spark = self.folder.spark
+        unseen = materialize(self._unseen(bucket.list_bucket(spark, location)).select("path"))
+        sittings = batched((without_wildcards(file.path) for file in unseen.toLocalIterator()), FILES_PER_SITTING)
+        return sum(self.load(bucket.read_bucket(spark, *sitting)) for sitting in sittings)
+
     def load(self, files: DataFrame) -> int:
-        """Handle the staged files that are not in the ledger, and return their number."""
-        unseen = bucket.files_named(files, bucket.STAGED_FILE).join(self.ledger(), "file_id", "left_anti")
-        count, first_id = unseen.agg(F.count("*"), F.min("file_id")).first()
+        """Handle the staged files in a table of uploads that are not in the ledger, and return their number."""
+        unseen = materialize(self._unseen(files).select("file_id"))
+        count, first_id, last_id = unseen.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
         if not count:
             return 0
-        # The bound reaches the scan, which then skips the content of older uploads.
-        opened = materialize(bucket.open_staged_files(unseen.where(F.col("file_id") >= first_id)))
+        # Such a table is numbered in order of arrival, so the bounds let its scan skip the other uploads' content.
+        new_files = lookup(files.where(F.col("file_id").between(first_id, last_id)), unseen, ["file_id"], "left_semi")
+        opened = materialize(bucket.open_staged_files(new_files))
         entries = bucket.file_outcomes(opened)
         rows = bucket.csv_rows(opened, schemas.STAGED_COLUMNS).select("folder", "file_id", *schemas.STAGED_COLUMNS)
         full = self.folder.needs_compaction()
@@ -98,6 +115,10 @@ class StagedFileTable:
             rows.write.parquet(f"{path}/{DATA}")
         return count
 
+    def _unseen(self, files: DataFrame) -> DataFrame:
+        handled = self.ledger().select("file_id")
+        return lookup(bucket.files_named(files, bucket.STAGED_FILE), handled, ["file_id"], "left_anti")
+
     @staticmethod
     def _current(rows: DataFrame, ledger: DataFrame) -> DataFrame:
         return lookup(rows, _newest_accepted(ledger), ["file_id"], "left_semi")

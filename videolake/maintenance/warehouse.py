@@ -3,41 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from videolake.operators.aggregates import with_group_aggregates
-from videolake.operators.groups import measure_groups
-from videolake.schemas import WAREHOUSE_COLUMNS
-from videolake.sources.warehouse import FRESHNESS, VIDEO_IDENTITY, distinct_videos
-from videolake.storage.tables import Table
+from videolake.operators.lookup import lookup
+from videolake.sources.warehouse import FRESHNESS, NOTES, VIDEO_IDENTITY, WarehouseTable, distinct_videos
+from videolake.storage.scratch import materialize
 
 
-def merge_extract(table: Table, typed: DataFrame) -> DataFrame:
+def merge_extract(table: WarehouseTable, typed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Let each video of a typed extract replace all of its rows in the table, or add it.
 
-    Returns the merged table with each row's `action`: `updated`, `inserted` or `kept`.
+    Returns the merged table with each row's `action`: `updated`, `inserted` or `kept`. The stored rows are not
+    shuffled if the extract is small enough to broadcast. A new table can be given the rows that it starts from.
     """
-    stored, incoming, is_new = table.read(), distinct_videos(typed), F.col("is_new")
-    rows = stored.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
-    sides = {"is_stored": F.bool_or(~is_new), "is_reloaded": F.bool_or(is_new)}
-    matched = with_group_aggregates(rows, measure_groups(stored, *VIDEO_IDENTITY), sides)
-    action = F.when(~is_new, "kept").when(F.col("is_stored"), "updated").otherwise("inserted")
-    merged = matched.where(is_new | ~F.col("is_reloaded"))
-    return table.replace(merged.select(*WAREHOUSE_COLUMNS, action.alias("action")))
+    stored = table.read() if stored is None else stored
+    incoming = materialize(distinct_videos(typed))
+    keys = incoming.select(*VIDEO_IDENTITY)
+    matched = lookup(stored.select(*VIDEO_IDENTITY), keys, VIDEO_IDENTITY, "left_semi").distinct()
+    arriving = lookup(incoming, materialize(matched.withColumn("action", F.lit("updated"))), VIDEO_IDENTITY)
+    kept = lookup(stored, keys, VIDEO_IDENTITY, "left_anti").withColumn("action", F.lit("kept"))
+    merged = kept.unionByName(arriving.fillna({"action": "inserted"}), allowMissingColumns=True)
+    return _rewrite(table, merged.select(*stored.columns, F.struct("action").alias(NOTES)))
 
 
-def compact(table: Table) -> DataFrame:
+def compact(table: WarehouseTable, stored: DataFrame | None = None) -> DataFrame:
     """Keep only each video's freshest row.
 
     Returns the compacted table with the `copies` that each row stands for and the `versions` among them.
+    A new table can be given the rows that it starts from.
     """
-    videos = (
-        table.read()
-        .groupBy(*WAREHOUSE_COLUMNS)
-        .count()
-        .groupBy(*VIDEO_IDENTITY)
-        .agg(
-            F.max(F.struct(*FRESHNESS)).alias("freshest"),
-            F.sum("count").alias("copies"),
-            F.count("*").alias("versions"),
-        )
-    )
-    return table.replace(videos.select("*", "freshest.*").select(*WAREHOUSE_COLUMNS, "copies", "versions"))
+    stored = table.read() if stored is None else stored
+    others = stored.drop(*VIDEO_IDENTITY, *FRESHNESS).columns
+    freshest = F.max(F.struct(*FRESHNESS, *others)).alias("freshest")
+    notes = F.struct(F.sum("count").alias("copies"), F.count("*").alias("versions")).alias(NOTES)
+    videos = stored.groupBy(stored.columns).count().groupBy(*VIDEO_IDENTITY).agg(freshest, notes)
+    return _rewrite(table, videos.select("*", "freshest.*").select(*stored.columns, NOTES))
+
+
+def _rewrite(table: WarehouseTable, rows: DataFrame) -> DataFrame:
+    return table.replace(rows).select("*", f"{NOTES}.*").drop(NOTES)

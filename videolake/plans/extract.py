@@ -7,22 +7,24 @@ outputs are versioned folders: a rerun replaces the earlier output, which stays
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from videolake import schemas
 from videolake.functions.documents import is_complete, missing_fields, staged_columns
 from videolake.operators.cursors import SCAN
 from videolake.operators.lookup import lookup
-from videolake.operators.selection import drop_copies
 from videolake.plans.replay import replay_runs
 from videolake.plans.transform import without_empty_text
-from videolake.sources.archive import read_archive, write_archive
+from videolake.sources.archive import write_archive
 from videolake.sources.files import write_staged_csv
-from videolake.sources.responses import Responses, document_payloads, succeeded
-from videolake.storage.scratch import materialize, write_and_read
+from videolake.sources.responses import ParsedDetails, Responses
+from videolake.storage.scratch import materialize, scratch_path, write_and_read
 from videolake.storage.versions import DATA, VersionedFolder
 
 # Why a run failed: a response is missing or damaged, or a document lacks a required field.
 UNFETCHED, INVALID = "unfetched", "invalid"
 
-# The reports that lie beside the archive and beside the staged files.
+# What lies beside the archive and beside the staged files.
+_FIELDS = "fields"
+_FIELDS_SCHEMA = f"run_id bigint, document {schemas.VIDEO_ITEM}"
 _PROGRESS = "runs"
 _PROGRESS_SCHEMA = "run_id bigint, playlist_id string, stage string, request string, answered int"
 _INVALID_RUNS = "invalid_runs"
@@ -40,15 +42,25 @@ def run_extract(
     return stage_archive(runs.sparkSession, archive_path, staging_path, allow_gaps=allow_gaps)
 
 
+def fetched_documents(runs: DataFrame, responses: Responses, progress_path: str = "") -> tuple[DataFrame, DataFrame]:
+    """How far each run got, and the documents of those that are fully fetched, with their `batch_no` and `item_no`."""
+    details = ParsedDetails(responses.videos)
+    replay = replay_runs(runs, responses, details.answers())
+    progress = write_and_read(replay.progress, progress_path or scratch_path(runs.sparkSession, _PROGRESS))
+    wanted = lookup(replay.batches, progress.where(F.col("stage").isNull()).select(*SCAN), SCAN, "left_semi")
+    return progress, details.documents(wanted.select("call_no", "batch_no"))
+
+
 def archive_runs(runs: DataFrame, responses: Responses, archive_path: str) -> None:
-    """Archive the documents of every fully fetched run, whole and unchecked, and record how far each run got."""
-    replay = replay_runs(runs, responses)
+    """Archive the documents of every fully fetched run, whole and unchecked, and record how far each run got.
+
+    The few fields that staging needs come from the same parse, and are kept beside the archive.
+    """
     with VersionedFolder(runs.sparkSession, archive_path).new_version() as path:
-        fetched = write_and_read(replay.progress, f"{path}/{_PROGRESS}").where(F.col("stage").isNull())
-        wanted = lookup(replay.batches, fetched.select(*SCAN), SCAN, "left_semi").select("response_id")
-        # A run that asks for the same batch twice gets its documents twice, hence the inner join.
-        bodies = drop_copies(responses.videos.where(succeeded()), "response_id").join(wanted, "response_id")
-        write_archive(document_payloads(bodies), f"{path}/{DATA}")
+        _, documents = fetched_documents(runs, responses, f"{path}/{_PROGRESS}")
+        write_archive(documents.select("response_id", "item_no", "run_id", "payload"), f"{path}/{DATA}")
+        fields = F.struct("id", "snippet", "statistics").alias("document")
+        documents.select("run_id", fields).write.parquet(f"{path}/{_FIELDS}")
 
 
 def stage_archive(
@@ -56,11 +68,10 @@ def stage_archive(
 ) -> DataFrame:
     """Stage the archived runs whose documents all have the required fields, and record the others.
 
-    Deriving the CSV from the archive means that the two cannot disagree. The files get `run_id` as a leading
-    column only on request; the returned rows always have it.
+    Deriving the CSV from the archive's version means that the two cannot disagree. The files get `run_id` as a
+    leading column only on request; the returned rows always have it.
     """
-    # The few staged fields are parsed out once, and both the check and the CSV read those.
-    documents = materialize(read_archive(spark, archive_path).select("run_id", "snippet", "statistics"))
+    documents = VersionedFolder(spark, archive_path).read(_FIELDS_SCHEMA, _FIELDS).select("run_id", "document.*")
     checked = documents.limit(0) if allow_gaps else documents
     with VersionedFolder(spark, staging_path).new_version() as path:
         invalid = write_and_read(_runs_with_gaps(checked), f"{path}/{_INVALID_RUNS}")

@@ -4,17 +4,29 @@ Each stage asks only for what the landed responses do not answer yet. Fetching t
 therefore costs no calls for the finished ones and carries the others on from where they stopped.
 """
 
-from pyspark.sql import DataFrame
+import logging
+import math
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from videolake import schemas
 from videolake.operators.cursors import BROKEN, FIRST_TOKEN, SCAN, scan_endings
+from videolake.operators.lookup import lookup
 from videolake.plans.replay import detail_requests, match_answers, walk_listings
-from videolake.sources.calls import Client
+from videolake.plans.runs import latest_runs
+from videolake.sources.calls import QUOTA_WORD, REFUSED_STATUSES, Client
 from videolake.sources.lake import read_table_if_any, table_path
-from videolake.sources.responses import RESPONSE_TABLES, Responses, only_of_runs, resolve_uploads
+from videolake.sources.responses import RESPONSE_TABLES, Responses, only_of_runs, readable_answers, resolve_uploads
 from videolake.sources.service import call_channels, call_pages, call_videos
 from videolake.storage.appends import append_parquet
+from videolake.storage.scratch import materialize, scratch_path
+
+# Calls are landed after each task has made about this many requests, so a stop loses no more than those.
+REQUESTS_PER_TASK_AND_WAVE = 200
+
+_log = logging.getLogger(__name__)
 
 
 def fetch_runs(runs: DataFrame, client: Client, landing_dir: str, tasks: int | None = None) -> Responses:
@@ -24,33 +36,81 @@ def fetch_runs(runs: DataFrame, client: Client, landing_dir: str, tasks: int | N
     lands its calls, so one that is lost and redone repeats requests but never rows.
     """
     spark = runs.sparkSession
-    tasks = tasks or spark.sparkContext.defaultParallelism
     of_these_runs = only_of_runs(runs)
 
     def landed(table: str) -> DataFrame:
         return read_table_if_any(spark, landing_dir, table).transform(of_these_runs)
 
     unresolved = resolve_uploads(runs, landed("channel_responses")).where(F.col("playlist_id").isNull())
-    land_calls(call_channels(unresolved, client, tasks), landing_dir, "channel_responses")
+    fetch_in_waves(unresolved, call_channels, client, landing_dir, "channel_responses", tasks)
 
     playlists = resolve_uploads(runs, landed("channel_responses")).where(F.col("playlist_id").isNotNull())
     unread = _next_pages(playlists, landed("playlist_pages"))
-    land_calls(call_pages(unread, client, tasks), landing_dir, "playlist_pages")
+    fetch_in_waves(unread, call_pages, client, landing_dir, "playlist_pages", tasks)
 
-    batches = match_answers(detail_requests(walk_listings(landed("playlist_pages"))), landed("video_responses"))
+    requests = detail_requests(walk_listings(landed("playlist_pages")))
+    batches = match_answers(requests, readable_answers(landed("video_responses")))
     unanswered = batches.where(F.col("response_id").isNull()).select(*schemas.VIDEO_REQUEST).distinct()
-    land_calls(call_videos(unanswered, client, tasks), landing_dir, "video_responses")
+    fetch_in_waves(unanswered, call_videos, client, landing_dir, "video_responses", tasks)
     return Responses(*map(landed, RESPONSE_TABLES))
 
 
-def land_calls(calls: DataFrame, landing_dir: str, table: str, least_id: int = 1) -> DataFrame:
+def land_recorded_runs(runs: DataFrame, recorded_runs: DataFrame, recorded: Responses, landing_dir: str) -> Responses:
+    """Like `fetch_runs`, but without a call: each run gets the responses of its channel's latest recorded run."""
+    sources = latest_runs(recorded_runs).join(runs.select("channel_id", F.col("run_id").alias("new_run")), "channel_id")
+    sources = materialize(sources.select("run_id", "new_run"))
+    of_these_runs = only_of_runs(runs)
+
+    def land(table: str, calls: DataFrame) -> DataFrame:
+        landed = read_table_if_any(runs.sparkSession, landing_dir, table).transform(of_these_runs)
+        if not landed.isEmpty():
+            return landed
+        reused = lookup(calls, sources, ["run_id"], "inner").withColumn("run_id", F.col("new_run"))
+        call_no = F.col("response_id") - (calls.agg(F.min("response_id")).first()[0] or 0)
+        return land_calls(reused.withColumn("call_no", call_no).drop("new_run", "response_id"), landing_dir, table)
+
+    return Responses(*map(land, RESPONSE_TABLES, recorded))
+
+
+def fetch_in_waves(
+    requests: DataFrame,
+    call: Callable[[DataFrame, Client, int], DataFrame],
+    client: Client,
+    landing_dir: str,
+    table: str,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Make the requests in waves of bounded size, landing each before the next begins. Returns the landed calls.
+
+    No further wave begins once the service has said that the quota is used up.
+    """
+    spark = requests.sparkSession
+    tasks = tasks or spark.sparkContext.defaultParallelism
+    first_id, requests = _next_response_id(spark, landing_dir, table), materialize(requests)
+    waves = math.ceil(requests.count() / (tasks * REQUESTS_PER_TASK_AND_WAVE))
+    queue, numbered = scratch_path(spark, "requests"), requests.withColumn("wave", F.pmod(F.hash("*"), max(1, waves)))
+    numbered.write.partitionBy("wave").parquet(queue)
+    queued = spark.read.schema(numbered.schema).parquet(queue)
+
+    over_quota = F.col("http_status").isin(*REFUSED_STATUSES) & F.lower("body").contains(QUOTA_WORD)
+    for wave in range(waves):
+        landed = land_calls(call(queued.where(F.col("wave") == wave), client, tasks), landing_dir, table)
+        if not landed.where(over_quota).isEmpty():
+            _log.warning("The quota is used up after %d of %d waves for %s. Fetch again later.", wave + 1, waves, table)
+            break
+    return read_table_if_any(spark, landing_dir, table).where(F.col("response_id") >= first_id)
+
+
+def land_calls(calls: DataFrame, landing_dir: str, table: str) -> DataFrame:
     """Make the calls and append them to a response table, under ids above all earlier ones. Returns them as landed."""
-    spark = calls.sparkSession
-    last_id = read_table_if_any(spark, landing_dir, table).agg(F.max("response_id")).first()[0] or 0
-    first_id = max(last_id + 1, least_id)
+    first_id = _next_response_id(calls.sparkSession, landing_dir, table)
     numbered = calls.select((F.col("call_no") + first_id).alias("response_id"), "*").drop("call_no")
     append_parquet(numbered, table_path(landing_dir, table))
-    return read_table_if_any(spark, landing_dir, table).where(F.col("response_id") >= first_id)
+    return read_table_if_any(calls.sparkSession, landing_dir, table).where(F.col("response_id") >= first_id)
+
+
+def _next_response_id(spark: SparkSession, landing_dir: str, table: str) -> int:
+    return (read_table_if_any(spark, landing_dir, table).agg(F.max("response_id")).first()[0] or 0) + 1
 
 
 def _next_pages(playlists: DataFrame, playlist_pages: DataFrame) -> DataFrame:

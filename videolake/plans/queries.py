@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from videolake import schemas
 from videolake.functions.documents import staged_columns
 from videolake.operators.cursors import COMPLETE, SCAN, listed_ids, walk_pages
-from videolake.plans import extract, refresh, replay, staging, transform, workflow
+from videolake.plans import extract, fetch, publish, refresh, replay, schedule, staging, transform, workflow
 from videolake.sources import archive, files
+from videolake.sources.calls import utc_now
 from videolake.sources.lake import export_table_csv, read_table, read_tables
-from videolake.sources.responses import page_answers, read_responses
+from videolake.sources.responses import Responses, page_answers, read_responses
 from videolake.sources.snapshots import flatten_snapshots
 from videolake.sources.warehouse import WarehouseTable
 from videolake.storage.scratch import scratch_path
@@ -76,6 +77,32 @@ def workflow_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return started.report()
 
 
+def channels_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every channel to a new warehouse table on its last recorded responses; returns its rows and outcomes."""
+    table, work = WarehouseTable.temporary(spark), scratch_path(spark, "workflow")
+    recorded_runs, categories = read_tables(spark, data_dir, "extract_runs", "video_categories")
+
+    def recorded(runs: DataFrame, landing_dir: str) -> Responses:
+        return fetch.land_recorded_runs(runs, recorded_runs, read_responses(spark, data_dir), landing_dir)
+
+    outcomes = workflow.load_channels(recorded_runs, recorded, categories, f"{work}/lake", work, table, utc_now())
+    loaded = table.read().select("channel_id", F.lit(workflow.LOADED).alias("status"), *schemas.WAREHOUSE_COLUMNS)
+    others = outcomes.where(F.col("status") != workflow.LOADED).drop("run_id")
+    return loaded.unionByName(others, allowMissingColumns=True)
+
+
+def publish_channel_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each channel's JSON archive and staged CSV under fixed names; returns the files as read back."""
+    root = scratch_path(spark, "published")
+    publish.publish_runs(read_table(spark, data_dir, "extract_runs"), read_responses(spark, data_dir), root)
+    return publish.read_published(spark, root)
+
+
+def schedule_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread every channel's next extract over days of 100 calls, longest-waiting channels first."""
+    return schedule.schedule_channels(read_table(spark, data_dir, "extract_runs"), read_responses(spark, data_dir))
+
+
 def archive_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the fetched documents with all their fields; returns the archive as read back."""
     path = scratch_path(spark, "archive")
@@ -155,7 +182,8 @@ def plan_refresh_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshots_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the documents that extracts fetched into snapshots, for the reports on polls; returns them typed."""
-    snapshots = refresh.response_snapshots(read_table(spark, data_dir, "video_responses"))
+    snapshots, unnamed = refresh.response_snapshots(read_table(spark, data_dir, "video_responses"))
+    files.write_result_parquet(unnamed, scratch_path(spark, refresh.UNNAMED_DOCUMENTS))
     return flatten_snapshots(snapshots).withColumn("tags", F.array_join("tags", ","))
 
 

@@ -11,11 +11,11 @@ from videolake.functions.times import wall_clock
 from videolake.operators.batching import batch_ids
 from videolake.operators.groups import measure_groups
 from videolake.operators.lookup import lookup
-from videolake.operators.ordered import with_position
+from videolake.operators.ordered import running_totals, with_position
 from videolake.operators.selection import drop_copies, newest
-from videolake.plans.fetch import land_calls
+from videolake.plans.fetch import fetch_in_waves
 from videolake.sources.calls import Client
-from videolake.sources.lake import read_table, table_path
+from videolake.sources.lake import read_table, read_table_if_any, table_path
 from videolake.sources.responses import page_answers, succeeded
 from videolake.sources.service import call_videos
 from videolake.sources.snapshots import POLL_ORDER, latest_videos
@@ -24,8 +24,8 @@ from videolake.storage.scratch import materialize
 
 STALE_AFTER_HOURS = 168
 
-# The snapshot ids set apart for one response. The service sends at most 50 documents in each.
-SNAPSHOT_IDS_PER_RESPONSE = 10_000
+# The table beside the snapshots that lists the documents which could not become one.
+UNNAMED_DOCUMENTS = "unnamed_documents"
 
 
 def listed_video_details(playlist_pages: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -54,34 +54,49 @@ def refresh_batches(
     return batches.withColumnRenamed("requested_ids", "video_ids")
 
 
-def response_snapshots(video_responses: DataFrame) -> DataFrame:
-    """The documents of successful detail calls as rows of `video_snapshots`, landed when they were fetched.
+def response_snapshots(video_responses: DataFrame, first_id: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The documents of successful detail calls as rows of `video_snapshots`, and a report of those that cannot be.
 
-    A snapshot's id follows from its response and its place in it, so converting a response twice gives
-    copies, which every reader of snapshots counts once. A document must name its video and its channel.
+    Documents are numbered from `first_id` in the order of their responses, and landed when they were fetched.
+    One that does not name both its video and its channel goes to the report.
     """
     items = response_items(F.col("body"), schemas.SNAPSHOT_DOCUMENT).alias("items")
     calls = drop_copies(video_responses.where(succeeded()).select("response_id", "fetched_at", items), "response_id")
-    item_no = F.col("item_no")
-    slot = F.when(item_no < SNAPSHOT_IDS_PER_RESPONSE, item_no).otherwise(F.raise_error("A response is too long."))
-    return (
-        calls.select("response_id", "fetched_at", F.posexplode("items").alias("item_no", "document"))
-        .select(
-            (F.col("response_id") * SNAPSHOT_IDS_PER_RESPONSE + slot).alias("snapshot_id"),
-            F.col("document.id").alias("video_id"),
-            F.col("document.snippet.channelId").alias("channel_id"),
-            "fetched_at",
-            F.col("fetched_at").alias("landed_at"),
-            F.col("document.snippet").dropFields("channelId").alias("snippet"),
-            "document.statistics",
-        )
-        .dropna(subset=["video_id", "channel_id"])
+    calls = materialize(calls.withColumn("documents", F.zeroifnull(F.array_size("items"))))
+    sizes = calls.select("response_id", "documents", F.lit(0).alias("all"))
+    counted = running_totals(sizes, measure_groups(sizes, "all"), ["response_id"], {"documents": F.col("documents")})
+    starts = counted.select("response_id", (F.col("running_documents") - F.col("documents") + first_id).alias("start"))
+
+    numbered = lookup(calls, materialize(starts), ["response_id"], "inner")
+    documents = numbered.select("*", F.posexplode("items").alias("item_no", "document")).select(
+        "response_id",
+        "item_no",
+        (F.col("start") + F.col("item_no")).alias("snapshot_id"),
+        F.col("document.id").alias("video_id"),
+        F.col("document.snippet.channelId").alias("channel_id"),
+        "fetched_at",
+        F.col("fetched_at").alias("landed_at"),
+        F.col("document.snippet").dropFields("channelId").alias("snippet"),
+        "document.statistics",
     )
+    is_named = F.col("video_id").isNotNull() & F.col("channel_id").isNotNull()
+    unnamed = documents.where(~is_named).select("response_id", "item_no", "video_id", "channel_id")
+    return documents.where(is_named).drop("response_id", "item_no"), unnamed
 
 
 def append_snapshots(video_responses: DataFrame, data_dir: str) -> DataFrame:
-    """Add the documents of detail calls to the lake's snapshots, and return the added rows."""
-    fresh = response_snapshots(video_responses)
+    """Add the documents of detail calls to the lake's snapshots, under ids above all earlier ones. Returns them.
+
+    A poll that the lake already has, by video and time, is not added again. The table `unnamed_documents` logs
+    those that each call had to leave out.
+    """
+    stored = read_table_if_any(video_responses.sparkSession, data_dir, "video_snapshots")
+    polls, unnamed = response_snapshots(video_responses, (stored.agg(F.max("snapshot_id")).first()[0] or 0) + 1)
+    first_fetch = polls.agg(F.min("fetched_at")).first()[0] or datetime.max
+    poll = ["video_id", "fetched_at"]
+    recent = stored.where(F.col("fetched_at") >= wall_clock(first_fetch.isoformat())).select(poll).distinct()
+    fresh = lookup(polls, materialize(recent), poll, "left_anti")
+    append_parquet(unnamed, table_path(data_dir, UNNAMED_DOCUMENTS))
     append_parquet(fresh, table_path(data_dir, "video_snapshots"))
     return fresh
 
@@ -100,10 +115,7 @@ def refresh_stale_videos(
     Videos whose request fails stay stale, so the next refresh asks for them again.
     """
     snapshots = read_table(spark, data_dir, "video_snapshots")
-    last_snapshot = snapshots.agg(F.max("snapshot_id")).first()[0] or 0
     requests = refresh_batches(snapshots, max_age_hours, now).select(
         F.lit(run_id).cast("bigint").alias("run_id"), F.col("video_ids").alias("requested_ids")
     )
-    calls = call_videos(requests, client, tasks or spark.sparkContext.defaultParallelism)
-    landed = land_calls(calls, data_dir, "video_responses", least_id=last_snapshot // SNAPSHOT_IDS_PER_RESPONSE + 1)
-    return append_snapshots(landed, data_dir)
+    return append_snapshots(fetch_in_waves(requests, call_videos, client, data_dir, "video_responses", tasks), data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from videolake.operators.batching import batch_ids
 from videolake.operators.cursors import COMPLETE, FIRST_TOKEN, LOOP, SCAN, scan_endings, walk_pages
 from videolake.schemas import VIDEO_REQUEST
-from videolake.sources.responses import Responses, answers, page_answers, resolve_uploads, returned_video_ids
+from videolake.sources.responses import Responses, page_answers, readable_answers, resolve_uploads
 from videolake.storage.scratch import materialize
 
 # The stages at which a run can be stuck.
@@ -27,10 +27,11 @@ class Replay(NamedTuple):
     batches: DataFrame
 
 
-def replay_runs(runs: DataFrame, responses: Responses) -> Replay:
-    """Follow every run through its own responses."""
+def replay_runs(runs: DataFrame, responses: Responses, answered: DataFrame | None = None) -> Replay:
+    """Follow every run through its own responses. A caller that has their `readable_answers` passes them."""
     pages = materialize(walk_listings(responses.pages))
-    batches = materialize(match_answers(detail_requests(pages), responses.videos))
+    answered = readable_answers(responses.videos) if answered is None else answered
+    batches = materialize(match_answers(detail_requests(pages), answered))
     return Replay(_progress(resolve_uploads(runs, responses.channels), pages, batches), batches)
 
 
@@ -50,10 +51,9 @@ def detail_requests(walked: DataFrame) -> DataFrame:
     return batch_ids(walked.where(F.col("ending") == COMPLETE), SCAN)
 
 
-def match_answers(batches: DataFrame, video_responses: DataFrame) -> DataFrame:
-    """Add the `response_id` of each batch's answer; null if there is none or it is damaged."""
-    answered = answers(video_responses, VIDEO_REQUEST, returned_video_ids().isNotNull().alias("readable"))
-    return batches.join(answered.where("readable").drop("readable"), list(VIDEO_REQUEST), "left")
+def match_answers(batches: DataFrame, answered: DataFrame) -> DataFrame:
+    """Add the `response_id` of each batch's readable answer, or null."""
+    return batches.join(answered, list(VIDEO_REQUEST), "left")
 
 
 def _progress(playlists: DataFrame, pages: DataFrame, batches: DataFrame) -> DataFrame:

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from videolake.functions.times import wall_clock
 from videolake.operators.groups import measure_groups
 from videolake.operators.ordered import with_position
+from videolake.operators.selection import newest
 from videolake.sources.lake import read_table_if_any, table_path
 from videolake.storage.appends import append_parquet
 from videolake.storage.scratch import write_and_read
 
+RUN_ORDER = ("triggered_at", "run_id")
+
+
+def latest_runs(runs: DataFrame) -> DataFrame:
+    """Each channel's last triggered run."""
+    return newest(runs, ["channel_id"], RUN_ORDER)
+
 
 def trigger_runs(channels: DataFrame, data_dir: str, runs_path: str, triggered_at: datetime) -> DataFrame:
     """Add one run per different `channel_id` to the lake, under ids above all earlier ones. Returns the new runs.

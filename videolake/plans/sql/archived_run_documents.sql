@@ -1,5 +1,5 @@
 -- The documents of the fully fetched runs, and whether all of a run's have the required fields.
-SELECT d.*,
+SELECT d.*, b.batch_no,
        bool_and(d.publish || d.title || d.category || d."view" || d."like" IS NOT NULL)
            OVER (PARTITION BY r.run_id) AS run_is_valid
 FROM extract_runs r

@@ -1,10 +1,11 @@
 WITH documents AS (
-    SELECT *, json_extract_string(document, '$.snippet.channelId') AS channel_id,
+    SELECT *, row_number() OVER (ORDER BY response_id, item_no) AS snapshot_id,
+           json_extract_string(document, '$.snippet.channelId') AS channel_id,
            [CASE WHEN n SIMILAR TO '[0-9]+' THEN try_cast(n AS BIGINT) END
             FOR n IN ["view", "like", comments]] AS counts
     FROM {{fetched_documents}}
 )
-SELECT response_id * 10000 + item_no AS snapshot_id, video_id, channel_id, fetched_at,
+SELECT snapshot_id, video_id, channel_id, fetched_at,
        CASE WHEN regexp_full_match(publish, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?Z')
             THEN try_cast(rtrim(publish, 'Z') AS TIMESTAMP) END AS published_at,
        title, json_extract_string(document, '$.snippet.description') AS description,

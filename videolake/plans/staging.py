@@ -8,7 +8,8 @@ from videolake.functions.documents import document_json, is_complete, missing_fi
 from videolake.operators.selection import drop_copies
 from videolake.sources.archive import write_archive
 from videolake.sources.files import write_staged_csv
-from videolake.sources.responses import answers, document_payloads
+from videolake.sources.responses import ParsedDetails
+from videolake.storage.scratch import materialize
 from videolake.storage.versions import DATA, VersionedFolder
 
 _SET_ASIDE = "set_aside"
@@ -21,9 +22,10 @@ class MissingFieldsError(ValueError):
 
 def archive_responses(video_responses: DataFrame, archive_path: str) -> None:
     """Archive the documents in the answers to all detail requests, replacing an earlier archive."""
-    bodies = answers(video_responses, schemas.VIDEO_REQUEST, F.col("body"))
+    details = ParsedDetails(video_responses)
+    documents = details.documents(materialize(details.answers().select("call_no")))
     with VersionedFolder(video_responses.sparkSession, archive_path).new_version() as path:
-        write_archive(document_payloads(bodies), f"{path}/{DATA}")
+        write_archive(documents.select("response_id", "item_no", "run_id", "payload"), f"{path}/{DATA}")
 
 
 def archive_snapshots(snapshots: DataFrame, archive_path: str) -> None:

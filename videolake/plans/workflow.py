@@ -1,22 +1,30 @@
 """The whole workflow as one application: archive, stage, type and load, each after the one before."""
 
 import logging
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from videolake import schemas
+from videolake.operators.lookup import lookup
 from videolake.plans.extract import archive_runs, failed_runs, run_extract, stage_archive
+from videolake.plans.runs import trigger_runs
 from videolake.plans.transform import type_videos
 from videolake.sources.archive import read_archive
 from videolake.sources.files import read_result_parquet, read_staged_csv, write_result_parquet
-from videolake.sources.responses import Responses, only_of_runs
+from videolake.sources.lake import read_table_if_any
+from videolake.sources.responses import RESPONSE_TABLES, Responses, only_of_runs
 from videolake.sources.warehouse import WarehouseTable
 from videolake.storage import paths
 from videolake.storage.versions import DATA, VersionedFolder
 
 ARCHIVE, STAGING, TYPED, LOAD = STAGES = ("archive", "staging", "typed", "load")
-LOADED = "loaded"
+LOADED, EMPTY = "loaded", "empty"
+
+# Lands the responses to some runs under a folder: from the live service, or from those recorded earlier.
+AnswerSource = Callable[[DataFrame, str], Responses]
 
 _STAGED_WITH_RUN = f"run_id bigint, {schemas.STAGED}"
 
@@ -50,7 +58,7 @@ class ResumableWorkflow:
 
     Each stage writes a version of its own folder under `work_dir`. The version's commit marker is the
     lasting record that the stage is finished; output without a marker is never read. Rows carry their
-    `run_id` all the way into the table.
+    `run_id` all the way into the table, which also gets their `channel_id` unless it exists without one.
     """
 
     def __init__(
@@ -86,6 +94,14 @@ class ResumableWorkflow:
         status = F.coalesce("status", F.lit(LOADED)).alias("status")
         return report.select("run_id", status, *(F.zeroifnull(name).alias(name) for name in stored))
 
+    def channel_outcomes(self) -> DataFrame:
+        """Once finished: each run's `channel_id` and `status`, which is `empty` if it had no document to load."""
+        failed = failed_runs(self.spark, self.folders[ARCHIVE].path, self.folders[STAGING].path)
+        loaded = self.table.read().transform(only_of_runs(self.runs)).groupBy("run_id").count()
+        status = F.coalesce("status", F.when(F.col("count") > 0, LOADED), F.lit(EMPTY)).alias("status")
+        outcomes = self.runs.join(failed, "run_id", "left").join(loaded, "run_id", "left")
+        return outcomes.select("run_id", "channel_id", status)
+
     def _archive(self) -> None:
         archive_runs(self.runs, self.responses, self.folders[ARCHIVE].path)
 
@@ -95,17 +111,48 @@ class ResumableWorkflow:
     def _type(self) -> None:
         typed = type_videos(self._staged_rows(), self.categories, keep=["run_id"])
         with self.folders[TYPED].new_version() as path:
-            write_result_parquet(typed, f"{path}/{DATA}")
+            write_result_parquet(lookup(typed, self.runs.select("run_id", "channel_id"), ["run_id"]), f"{path}/{DATA}")
 
     def _load(self) -> None:
         """A catalog table cannot commit together with the marker, so only the rows that it lacks are appended."""
         missing = read_result_parquet(self.spark, self.folders[TYPED].path)
         self.table.create_if_absent(missing.schema)
         present = self.table.read().transform(only_of_runs(self.runs))
+        missing = missing.select(present.columns)
         if not present.isEmpty():
-            missing = missing.exceptAll(present.select(missing.columns))
+            missing = missing.exceptAll(present)
         with self.folders[LOAD].new_version():
             self.table.append(missing)
 
     def _staged_rows(self) -> DataFrame:
         return read_staged_csv(self.spark, self.folders[STAGING].path, _STAGED_WITH_RUN)
+
+
+def load_channels(
+    channels: DataFrame,
+    source: AnswerSource,
+    categories: DataFrame,
+    data_dir: str,
+    work_dir: str,
+    table: WarehouseTable,
+    now: datetime,
+) -> DataFrame:
+    """Take a list of channels to the warehouse: trigger, fetch, archive, stage, type and load.
+
+    Runs and responses land in the lake at `data_dir`. Starting again with the same `work_dir` goes on with the
+    same runs from where they stopped, and loads nothing twice. Returns the `channel_outcomes`.
+    """
+    spark = channels.sparkSession
+    triggered, fetched = (VersionedFolder(spark, f"{work_dir}/{step}") for step in ("runs", "fetch"))
+    if not triggered.live():
+        with triggered.new_version() as path:
+            trigger_runs(channels, data_dir, f"{path}/{DATA}", now)
+    runs = triggered.read(schemas.TABLES["extract_runs"])
+    if not fetched.live():
+        with fetched.new_version():
+            source(runs, data_dir)
+    of_these_runs = only_of_runs(runs)
+    landed = Responses(*(of_these_runs(read_table_if_any(spark, data_dir, name)) for name in RESPONSE_TABLES))
+    workflow = ResumableWorkflow(runs, landed, categories, work_dir, table)
+    workflow.run()
+    return workflow.channel_outcomes()

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from videolake.quality import bucket, counts, responses, staged
+from videolake.plans.transform import type_videos
+from videolake.quality import bucket, counts, drift, responses, staged
 from videolake.sources.lake import read_table, read_tables
 from videolake.sources.responses import read_responses
-from videolake.storage.scratch import scratch_path
+from videolake.sources.warehouse import WarehouseTable
+from videolake.storage.scratch import materialize, scratch_path
 
 
 def staged_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +60,11 @@ def archive_csv_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the polls at which a running total went down."""
     return counts.count_regressions(read_table(spark, data_dir, "video_snapshots"))
+
+
+def audit_load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the typed staged videos into a copy of the warehouse unless a column has drifted; returns the audit."""
+    table = WarehouseTable.temporary(spark)
+    table.append(read_table(spark, data_dir, "warehouse_videos"))
+    typed = materialize(type_videos(*read_tables(spark, data_dir, "staged_videos", "video_categories")))
+    return drift.audited_load(table, typed, scratch_path(spark, "held"))

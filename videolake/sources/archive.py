@@ -45,7 +45,7 @@ def read_archive_payloads(spark: SparkSession, path: str, origin: str, document_
 
 
 def export_arrays(spark: SparkSession, archive_path: str, path: str, per_file: int = DOCUMENTS_PER_ARRAY) -> None:
-    """Copy an archive's documents to a new folder in which each file is one JSON array of at most `per_file`.
+    """Copy an archive's documents to a new folder of `.json` files, each one array of at most `per_file`.
 
     This is for readers that load a whole file with one call and know nothing of JSON Lines.
     """
@@ -54,7 +54,9 @@ def export_arrays(spark: SparkSession, archive_path: str, path: str, per_file: i
     numbered = documents.withColumn("file_no", F.floor(F.monotonically_increasing_id() / per_file))
     arrays = numbered.groupBy("file_no").agg(F.array_join(F.collect_list("payload"), ",").alias("elements"))
     texts = arrays.select(F.concat(F.lit("["), "elements", F.lit("]")))
-    texts.write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)
+    # Only Spark's CSV writer lets its files' extension be chosen. With nothing to quote it writes the text as it is.
+    verbatim = {"sep": "\x01", "quote": "\x02", "escape": "\x02", "extension": "json"}
+    texts.write.mode("errorifexists").options(**verbatim, maxRecordsPerFile=1).csv(path)
 
 
 def read_arrays(spark: SparkSession, path: str) -> DataFrame:

@@ -20,20 +20,19 @@ UPLOAD_ORDER = ("uploaded_at", "file_id")
 ACCEPTED, WRONG_HEADER, DAMAGED = "accepted", "wrong_header", "damaged"
 
 
-def read_bucket(spark: SparkSession, path: str) -> DataFrame:
-    """The files that now lie in the folders under `path`, in the shape of the table `bucket_files`.
+def read_bucket(spark: SparkSession, *locations: str) -> DataFrame:
+    """The files that now lie at or under the `locations`, in the shape of the table `bucket_files`.
 
     A `folder` is named by its full path. A file that is uploaded again gets another `file_id`.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select("_metadata.*", "value")
-    uploaded = F.unix_micros("file_modification_time")
-    return files.select(
-        F.xxhash64("file_path", uploaded).alias("file_id"),
-        F.regexp_replace("file_path", "/[^/]*$", "").alias("folder"),
-        "file_name",
-        F.timestamp_add("microsecond", uploaded, wall_clock("1970-01-01")).alias("uploaded_at"),
-        F.col("value").alias("content"),
-    )
+    files = spark.read.text(list(locations), wholetext=True, recursiveFileLookup=True)
+    return files.select(*_file_columns(), F.col("value").alias("content"))
+
+
+def list_bucket(spark: SparkSession, location: str) -> DataFrame:
+    """The same files with their `path` in place of their content. None is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    return files.select(*_file_columns(), "path")
 
 
 def files_named(bucket: DataFrame, file_name: str) -> DataFrame:
@@ -77,8 +76,13 @@ def rejected_files(opened: DataFrame) -> DataFrame:
 def csv_rows(opened: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per record of the opened CSV files. Empty and missing fields are null; extra ones are dropped."""
     records = opened.select(*FILE, F.posexplode("records").alias("record_no", "record"))
-    values = [empty_to_null(F.get("fields", at)).alias(name) for at, name in enumerate(columns)]
-    return records.withColumn("fields", csv_fields(F.col("record"))).select(*FILE, "record_no", *values)
+    return with_csv_fields(records, columns)
+
+
+def with_csv_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the text of each `record` by its fields."""
+    values = {name: empty_to_null(F.get("fields", at)) for at, name in enumerate(columns)}
+    return records.withColumn("fields", csv_fields(F.col("record"))).withColumns(values).drop("record", "fields")
 
 
 def archive_rows(opened: DataFrame) -> DataFrame:
@@ -87,6 +91,16 @@ def archive_rows(opened: DataFrame) -> DataFrame:
     return documents.select(*FILE, "item_no", "document.*")
 
 
+def _file_columns() -> list[Column]:
+    path, uploaded = F.col("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time")
+    return [
+        F.xxhash64(path, uploaded).alias("file_id"),
+        F.regexp_replace(path, "/[^/]*$", "").alias("folder"),
+        F.col("_metadata.file_name"),
+        F.timestamp_add("microsecond", uploaded, wall_clock("1970-01-01")).alias("uploaded_at"),
+    ]
+
+
 def _open_csv(files: DataFrame, content: Column, header: Sequence[str]) -> DataFrame:
     """A blank file is accepted and has no records; a file with another header is rejected whole."""
     opened = files.select(*FILE, computed_once(csv_records(content)).alias("lines"))

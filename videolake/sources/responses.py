@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from videolake import schemas
+from videolake.functions.binding import computed_once
 from videolake.functions.json_text import parse_response, response_item_texts, response_items
 from videolake.operators.lookup import lookup
 from videolake.operators.selection import newest
 from videolake.sources.lake import read_table
+from videolake.storage.scratch import materialize
 
 RESPONSE_TABLES = ("channel_responses", "playlist_pages", "video_responses")
 REQUESTS = (schemas.CHANNEL_REQUEST, schemas.PAGE_REQUEST, schemas.VIDEO_REQUEST)
@@ -29,6 +31,32 @@ class Responses(NamedTuple):
     videos: DataFrame
 
 
+class ParsedDetails:
+    """Successful detail calls, each parsed once and stored under a `call_no` that also tells its copies apart.
+
+    Answers are then chosen from the narrow columns, and only the chosen calls' documents are read again.
+    """
+
+    def __init__(self, video_responses: DataFrame):
+        body, count = F.col("body"), F.array_size("items")
+        items = computed_once(response_items(body, schemas.VIDEO_ITEM))
+        calls = video_responses.where(succeeded()).withColumn("items", items)
+        calls = calls.withColumns({"readable": count.isNotNull(), "payloads": response_item_texts(body, count)})
+        self.calls = materialize(calls.drop("body").withColumn("call_no", F.monotonically_increasing_id()))
+
+    def answers(self) -> DataFrame:
+        """Like `readable_answers`, and with each answer's `call_no`."""
+        narrow = self.calls.select(*schemas.VIDEO_REQUEST, "response_id", "call_no", "readable")
+        return newest(narrow, schemas.VIDEO_REQUEST, ["response_id", "call_no"]).where("readable").drop("readable")
+
+    def documents(self, wanted: DataFrame) -> DataFrame:
+        """For each stored row that names a `call_no`, that call's documents: parsed, and as text in `payload`."""
+        chosen = lookup(self.calls, wanted, ["call_no"], "inner")
+        both = F.posexplode(F.arrays_zip("items", "payloads")).alias("item_no", "document")
+        documents = chosen.select("response_id", "run_id", *wanted.drop("call_no").columns, both)
+        return documents.select("*", "document.items.*", F.col("document.payloads").alias("payload")).drop("document")
+
+
 def read_responses(spark: SparkSession, data_dir: str) -> Responses:
     """Read the three response tables of a lake."""
     return Responses(*(read_table(spark, data_dir, name) for name in RESPONSE_TABLES))
@@ -87,6 +115,12 @@ def page_answers(playlist_pages: DataFrame) -> DataFrame:
     return answered.withColumns(parts).drop("page")
 
 
+def readable_answers(video_responses: DataFrame) -> DataFrame:
+    """The `response_id` of the answer to each detail request, unless its body is damaged."""
+    answered = answers(video_responses, schemas.VIDEO_REQUEST, returned_video_ids().isNotNull().alias("readable"))
+    return answered.where("readable").drop("readable")
+
+
 def answered_documents(video_responses: DataFrame) -> DataFrame:
     """One row per document in the answers to detail requests: its origin, `id`, `snippet` and `statistics`."""
     items = response_items(F.col("body"), schemas.VIDEO_ITEM).alias("items")

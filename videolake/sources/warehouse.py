@@ -1,5 +1,7 @@
-"""The warehouse: a named table of typed videos that loads append to."""
+"""The warehouse: a named table of typed videos that loads append to, and that merges and compactions rewrite."""
 
+import json
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +10,29 @@ from pyspark.sql.types import StructType
 
 from videolake.operators.selection import newest
 from videolake.sources.files import read_result_parquet
+from videolake.storage import paths
 from videolake.storage.appends import isolated_commit
-from videolake.storage.scratch import scratch_path
+from videolake.storage.scratch import scratch_path, write_and_read
+from videolake.storage.versions import DATA, VersionedFolder
 
 # The table has no key. Rows that agree on these columns are taken for one video...
 VIDEO_IDENTITY = ("title", "publish_date", "publish_hour")
 # ...and, as counts mostly rise, the row that is greatest in these for its latest state.
 FRESHNESS = ("view_count", "like_count", "comment_count", "yt_category", "language")
 
+# A struct in which a rewrite may say what it did to each row. It is stored, but is no column of the table.
+NOTES = "_notes"
+
+# Readers of a folder skip the entries that begin with an underscore.
+_REWRITES = "/_rewrites"
+
 
 class WarehouseTable:
-    """A Parquet table in the session's catalog, kept at `location` or where the catalog chooses."""
+    """A Parquet table in the session's catalog, kept under `location` or where the catalog chooses.
+
+    A rewrite goes to a new subfolder, and the catalog is pointed there once it is complete. Later appends follow,
+    so all jobs act on the same rows, also if the catalog has forgotten the table in between.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
@@ -31,12 +45,17 @@ class WarehouseTable:
         return cls(spark, f"videos_{uuid4().hex}", scratch_path(spark, "warehouse"))
 
     def create_if_absent(self, schema: StructType) -> None:
-        """Enter the table in the catalog. Files that already lie at its location become its rows."""
+        """Enter the table in the catalog. Files that already lie at its location give it their rows and schema."""
         if not self.spark.catalog.tableExists(self.name):
-            self.spark.catalog.createTable(self.name, self.location, "parquet", schema)
+            folder = self.location and present_folder(self.spark, self.location)
+            if folder and any(name.endswith(".parquet") for name in paths.list_names(self.spark, folder)):
+                schema = self.spark.read.parquet(folder).drop(NOTES).schema
+            self.spark.catalog.createTable(self.name, folder, "parquet", schema)
+        self._follow_rewrites()
 
     def read(self) -> DataFrame:
         """The table's rows, including those that another application has added."""
+        self._follow_rewrites()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
@@ -47,10 +66,45 @@ class WarehouseTable:
         with isolated_commit(self.spark):
             rows.write.saveAsTable(self.name, "parquet", mode="append")
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows`, which may derive from this table and may have `NOTES`, its content. Returns them as stored.
+
+        They take the table's types. A value that does not fit, like any other stop, leaves the table as it was.
+        """
+        self.create_if_absent(rows.drop(NOTES).schema)
+        fields = [*self.read().schema, *(field for field in rows.schema if field.name == NOTES)]
+        with rewrites(self.spark, self._root()).new_version() as path:
+            stored = write_and_read(rows.to(StructType(fields)), f"{path}/{DATA}")
+        self._follow_rewrites()
+        return stored
+
     def load(self, result_path: str) -> None:
         """Append the Parquet files of a typed result. Loading it again adds its rows again."""
         self.append(read_result_parquet(self.spark, result_path))
 
+    def _root(self) -> str:
+        if not self.location:
+            details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name})
+            self.location = unquote(json.loads(details.first()[0])["location"]).partition(f"{_REWRITES}/")[0]
+        return self.location
+
+    def _follow_rewrites(self) -> None:
+        versions = rewrites(self.spark, self._root())
+        if versions.live():
+            moved = {"name": self.name, "folder": paths.qualified(self.spark, versions.latest())}
+            self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", moved)
+
+
+def rewrites(spark: SparkSession, location: str) -> VersionedFolder:
+    """The rewritten versions of the table at `location`."""
+    return VersionedFolder(spark, location.rstrip("/") + _REWRITES)
+
+
+def present_folder(spark: SparkSession, location: str) -> str:
+    """Where the table at `location` has its present files."""
+    versions = rewrites(spark, location)
+    return versions.latest() if versions.live() else location
+
 
 def distinct_videos(rows: DataFrame) -> DataFrame:
     """One whole row per video of a table that repeated loads have inflated."""

@@ -25,25 +25,19 @@ class _StoredTable:
 
 
 class Table(_StoredTable):
-    """A table that is replaced as a whole. A write that stops leaves it as it was.
-
-    Until its first write it consists of the `initial` rows, which stay where they are.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, initial: DataFrame | None = None):
-        super().__init__(spark, path, schema)
-        self.initial = initial
+    """A table that is replaced as a whole. A write that stops leaves it as it was."""
 
     def read(self) -> DataFrame:
         """The present rows. The frame keeps showing them after later writes."""
-        if self.initial is not None and not self.folder.versions():
-            return self.initial.select(self.columns)
         return self.folder.read(self.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows`, which may derive from this table, its whole content. Returns them as stored."""
+        """Make `rows`, which may derive from this table, its whole content. Returns them as stored.
+
+        They take the table's types, and a value that does not fit fails the write before it counts.
+        """
         with self.folder.new_version() as path:
-            return write_and_read(rows, f"{path}/{DATA}")
+            return write_and_read(rows.to(StructType.fromDDL(self.schema)), f"{path}/{DATA}")
 
 
 class KeyedTable(_StoredTable):
