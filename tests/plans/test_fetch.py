@@ -94,7 +94,8 @@ def test_a_stopped_fetch_keeps_its_finished_waves(spark, frame, tmp_path, monkey
         patch.setattr(fetch, "call_channels", lambda *arguments: (next(waves), call_channels(*arguments))[1])
         fetch_runs(runs, service.client(), str(tmp_path), tasks=1)
     assert 0 < read_table(spark, str(tmp_path), "channel_responses").count() < 12
-    assert landed_calls(fetch_runs(runs, service.client(), str(tmp_path))) == {("channels", 200): 12, ("pages", 200): 12}
+    landed = fetch_runs(runs, service.client(), str(tmp_path))
+    assert landed_calls(landed) == {("channels", 200): 12, ("pages", 200): 12}
 
 
 def test_no_call_follows_a_refusal_over_the_quota(frame, tmp_path, monkeypatch):
