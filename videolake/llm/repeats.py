@@ -31,7 +31,7 @@ _BLOCK_BYTES = 8192
 _RARE_USES = 64
 
 _NARROWING = 8
-_NO_SPANS = "cast(array() as array<struct<start: int, end: int>>)"
+_SPANS = "array<struct<start: int, end: int>>"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -47,16 +47,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
         raise ValueError("min_bytes must be positive.")
     data = F.col("text").cast("binary")
     texts = docs.where(F.length(data) >= min_bytes).select(content_key(), data, F.lit(1)).toDF("key", "data", "copies")
-    ranges = _repeated_ranges(texts, min_bytes, max(1, 2 * min_bytes // 3), shard_bytes)
-    spans = ranges.groupBy("key").agg(bind(F.collect_set(F.struct("start", "end")), _merged).alias("spans"))
+    spans = _repeated_spans(texts, min_bytes, max(1, 2 * min_bytes // 3), shard_bytes)
 
-    found = F.coalesce("spans", F.expr(_NO_SPANS))
+    found = F.coalesce("spans", F.array().cast(_SPANS))
     kept = bind(F.coalesce("row.text", F.lit("")).cast("binary"), lambda whole: _outside(whole, found))
     return attach(docs, {"key": content_key()}, materialize(spans), {"spans": found, "kept": kept})
 
 
-def _repeated_ranges(texts: DataFrame, window: int, choices: int, shard_bytes: int) -> DataFrame:
-    """Ranges (`key`, `start`, `end`), which may overlap, of the repeats among `texts` (`key`, `data`, `copies`)."""
+def _repeated_spans(texts: DataFrame, window: int, choices: int, shard_bytes: int) -> DataFrame:
+    """The maximal repeated `spans` of each `key` that has any, among `texts` (`key`, `data`, `copies`)."""
     pieces = materialize(_cut_pieces(texts, _route_windows(texts, window, choices), window))
     sizes = pieces.select("group", "piece", "size").distinct().groupBy("group").agg(F.sum("size").alias("size"))
     crowded = materialize(sizes.where((F.col("size") > shard_bytes) & F.lit(choices > 1)).select("group"))
@@ -68,9 +67,10 @@ def _repeated_ranges(texts: DataFrame, window: int, choices: int, shard_bytes: i
     matches = _match_in_shards(distinct_pieces("left_anti"), window, shard_bytes)
     if not crowded.isEmpty():
         rest = materialize(distinct_pieces("left_semi").select(F.col("piece").alias("key"), "data", "copies"))
-        matches = matches.union(_repeated_ranges(rest, window, max(1, choices // _NARROWING), shard_bytes))
+        matches = matches.union(_repeated_spans(rest, window, max(1, choices // _NARROWING), shard_bytes))
     located = lookup(pieces.select("key", "offset", "piece"), materialize(matches), ["piece"], "inner")
-    return located.select("key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    shifted = _spans(*(F.transform(f"spans.{edge}", lambda at: at + F.col("offset")) for edge in ("start", "end")))
+    return located.groupBy("key").agg(bind(F.flatten(F.collect_set(shifted)), _merged).alias("spans"))
 
 
 def _route_windows(texts: DataFrame, window: int, choices: int) -> DataFrame:
@@ -84,17 +84,21 @@ def _route_windows(texts: DataFrame, window: int, choices: int) -> DataFrame:
     runs = materialize(map_rows(texts, find_anchors, "key binary, anchor bigint, start int, end int, uses bigint"))
     place = F.xxhash64("key", F.floor(F.col("start") / _BLOCK_BYTES))
     anchors = runs.groupBy("anchor").agg(F.sum("uses").alias("uses"), F.min(place).alias("place"))
-    group = F.when(F.col("uses") <= _RARE_USES, F.col("place")).otherwise(F.col("anchor"))
-    shared = materialize(anchors.where(F.col("uses") > 1).select("anchor", group.alias("group")))
+    rare = F.col("uses") <= _RARE_USES
+    group = F.when(rare, F.col("place")).otherwise(F.col("anchor"))
+    shared = materialize(anchors.where(F.col("uses") > 1).select("anchor", group.alias("group"), rare.alias("rare")))
     routed = lookup(runs.drop("uses"), shared, ["anchor"], "inner").groupBy("key")
-    ordered = F.sort_array(F.collect_set(F.struct("start", "end", "group")))
+    ordered = F.sort_array(F.collect_set(F.struct("start", "end", "group", "rare")))
     return materialize(routed.agg(bind(ordered, _stretches).alias("stretches")))
 
 
 def _stretches(runs: Column) -> Column:
+    """Join the neighbouring runs of a place's group. Those of a frequent anchor stay short, so that many are equal."""
+
     def apart(run: Column, later: Column) -> Column:
         same_block = F.floor(run["start"] / _BLOCK_BYTES) == F.floor(later["start"] / _BLOCK_BYTES)
-        return ~((run["end"] == later["start"]) & (run["group"] == later["group"]) & same_block).eqNullSafe(True)
+        same_place = run["rare"] & (run["group"] == later["group"])
+        return ~((run["end"] == later["start"]) & same_place & same_block).eqNullSafe(True)
 
     firsts = F.filter(runs, lambda run, at: apart(F.get(runs, at - 1), run))
     lasts = F.filter(runs, lambda run, at: apart(run, F.get(runs, at + 1)))
@@ -115,13 +119,13 @@ def _match_in_shards(pieces: DataFrame, window: int, shard_bytes: int) -> DataFr
         groups = (list(group) for _, group in groupby(rows, itemgetter(0)))
         for shard in batched_by_size(groups, lambda group: sum(len(row[2]) for row in group), shard_bytes):
             _, names, texts, copies = zip(*chain.from_iterable(shard))
-            for number, start, end in long_matches(texts, copies, window):
-                yield names[number], start, end
+            for number, matches in groupby(long_matches(texts, copies, window), itemgetter(0)):
+                yield names[number], [match[1:] for match in matches]
 
     # Indexing costs far more than its bytes suggest, so a stated count keeps Spark from merging the partitions.
     partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grouped = pieces.repartition(partitions, "group").sortWithinPartitions("group")
-    return map_rows(grouped, index_shards, "piece binary, start int, end int")
+    return map_rows(grouped, index_shards, f"piece binary, spans {_SPANS}")
 
 
 def _merged(ranges: Column) -> Column:
