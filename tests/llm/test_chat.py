@@ -59,7 +59,8 @@ def test_every_problem_is_named_and_no_call_is_lost(frame, any_skew):
     orphans = [(3, "fine", "x"), (1, None, "x"), (1, None, "y")]
     results = [*((row[0], row[2], "ok") for row, _ in answered), (1, "disputed", "other"), *orphans]
     linked = link_tool_calls(frame(CALLS, [row for row, _ in cases]), frame(RESULTS, results), TOOLS)
-    expected = [(row[0], row[2], problems) for row, problems in cases] + [(*row[:2], ["orphan_result"]) for row in orphans]
+    expected = [(row[0], row[2], problems) for row, problems in cases]
+    expected += [(*row[:2], ["orphan_result"]) for row in orphans]
     assert "ShuffledHashJoin" in plan_of(linked)
     assert_same_rows(linked.select("conv_id", "call_id", "problems"), expected)
 

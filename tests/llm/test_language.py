@@ -45,7 +45,8 @@ def test_odd_rows(frame, with_extras):
     for row in result:
         has_letter = any(map(str.isalpha, row.text or ""))
         assert (row.lang_pred in SYLLABLES and 0 < row.score <= 1) if has_letter else row[-2:] == ("und", 0)
-    assert {(row.doc_id, row.lang_pred) for row in result if row.doc_id in (6, 7, 9)} == {(6, "en"), (7, "en"), (9, "de")}
+    long_texts = {(row.doc_id, row.lang_pred) for row in result if row.doc_id in (6, 7, 9)}
+    assert long_texts == {(6, "en"), (7, "en"), (9, "de")}
 
 
 def test_three_relatives_and_a_language_without_family(frame):

@@ -82,9 +82,10 @@ def test_no_documents(frame):
 
 def test_exchanges_empty_bins_that_best_fit_needs():
     lengths = [Random(seed).randint(200, 500) for seed in range(600)]
-    spare, spare_before = (len(way(lengths, 1000)) - sum(lengths) / 1000 for way in (bins.pack, bins.best_fit_decreasing))
+    ways = (bins.best_fit_decreasing, bins.pack)
+    spare_before, spare = (len(way(lengths, 1000)) - sum(lengths) / 1000 for way in ways)
     assert spare < spare_before / 2
-    assert [len(way([5, 4, 4, 3, 2, 2], 10)) for way in (bins.best_fit_decreasing, bins.pack)] == [3, 2]
+    assert [len(way([5, 4, 4, 3, 2, 2], 10)) for way in ways] == [3, 2]
 
 
 @settings(max_examples=200)

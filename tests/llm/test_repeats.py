@@ -120,6 +120,6 @@ def test_the_index_of_many_versions_is_hardly_larger_than_that_of_one():
 @given(FEW_LETTERS, st.integers(1, 12), st.integers(1, 12))
 def test_every_window_is_in_one_run_whose_anchor_depends_only_on_it(text, window, choices):
     choices = min(choices, window)
-    runs = anchor_runs(text, window, choices)
-    alone = [(at, next(anchor_runs(text[at : at + window], window, choices))[0]) for at in range(len(text) - window + 1)]
+    runs, starts = anchor_runs(text, window, choices), range(len(text) - window + 1)
+    alone = [(at, next(anchor_runs(text[at : at + window], window, choices))[0]) for at in starts]
     assert [(at, anchor) for anchor, start, end, _ in runs for at in range(start, end)] == alone

@@ -46,7 +46,7 @@ def test_of_equal_rules_the_one_that_blocks_wins(evaluate):
 
 
 def test_urls_without_a_rule_are_judged_by_their_likeness(frame, with_extras, any_skew):
-    taught = [make(host, seed) for make, host in ((article, "good.example"), (advert, "bad.example")) for seed in range(60)]
+    taught = [url for seed in range(60) for url in (article("good.example", seed), advert("bad.example", seed))]
     expected = {
         article("new.example", 100): "allow",
         advert("new.example", 100): "block",
@@ -82,7 +82,8 @@ def test_the_ratio_equals_that_of_plain_witten_bell_models(frame):
 
     urls = [article("good.example", 1), advert("bad.example", 1), article("new.example", 2)]
     for row in judge_urls(frame(PAGES, enumerate(urls)), RULES, max_order=2).collect():
-        assert row.log_ratio == pytest.approx(log_likelihood(row.url, urls[1]) - log_likelihood(row.url, urls[0]), abs=1e-4)
+        expected = log_likelihood(row.url, urls[1]) - log_likelihood(row.url, urls[0])
+        assert row.log_ratio == pytest.approx(expected, abs=1e-4)
 
 
 @pytest.mark.parametrize("rules", [[], RULES[1:]])
