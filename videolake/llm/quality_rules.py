@@ -5,6 +5,7 @@ corpus (Xie et al., "Data selection for language models via importance resamplin
 """
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +17,20 @@ from videolake.storage.scratch import materialize
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_LOG_RATIO = -0.2
-BUCKETS = 1 << 16
+BUCKET_BITS = 16
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 3
+_POSITION_BITS = 2**32 - 1
 _PSEUDO_COUNTS = 10
 
 # The model's tokens: runs of ASCII punctuation, and runs of what is neither that nor white space.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+_TOKEN = r"[^\s\p{Punct}]++|\p{Punct}++"
 
 
 def apply_quality_rules(
-    docs: DataFrame, trusted: DataFrame, min_log_ratio: float = MIN_LOG_RATIO, buckets: int = BUCKETS
+    docs: DataFrame, trusted: DataFrame, min_log_ratio: float = MIN_LOG_RATIO, bucket_bits: int = BUCKET_BITS
 ) -> DataFrame:
     """Judge every `text` of `docs` against the texts of `trusted`. Both are counted whole, repeated rows included.
 
@@ -39,7 +41,7 @@ def apply_quality_rules(
 
     Null counts as empty, and fails the base rules. Without trusted text every ratio is 0.
     """
-    log_ratio = _mean_weight(_hashed_ngrams(buckets), _log_ratios(docs, trusted, buckets))
+    log_ratio = _mean_weight(_log_ratios(docs, trusted, 2**bucket_bits))
     measured = with_fields(docs, text_statistics(F.col("text"))).withColumn("log_ratio", log_ratio)
     words = F.col("n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
@@ -71,35 +73,43 @@ def text_statistics(text: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together. Each carries its position as a last word, since text sorts fastest."""
+    """Sorting brings equal windows together. Numbers sort fastest, so only windows of equal hash are compared."""
 
-    def labelled(word: Column, at: Column) -> Column:
-        return F.concat_ws(" ", word, *(words[at + step] for step in range(1, _REPEAT_WINDOW)), at.cast("string"))
+    def window(at: Column) -> list[Column]:
+        return [words[at + step] for step in range(_REPEAT_WINDOW)]
 
-    def covered(ordered: Column) -> Column:
-        def with_predecessor(entry: Column, at: Column) -> Column:
-            earlier = F.get(ordered, at - 1)
-            window = F.concat(F.substring_index(entry, " ", _REPEAT_WINDOW), F.lit(" "))
-            return F.when(earlier.startswith(window), F.array(earlier, entry))
+    def hash_and_position(_: Column, at: Column) -> Column:
+        return F.xxhash64(*window(at)).bitwiseAND(~_POSITION_BITS).bitwiseOR(at)
 
-        repeated = F.flatten(F.array_compact(F.transform(ordered, with_predecessor)))
-        starts = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
-        positions = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1)))
-        return F.size(F.array_distinct(positions))
+    def words_and_position(suspect: Column) -> Column:
+        at = suspect.bitwiseAND(_POSITION_BITS)
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
 
     openers = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0)))
-    return bind(F.sort_array(F.transform(openers, labelled)), covered)
+    suspects = _recurring(F.transform(openers, hash_and_position), lambda entry: F.shiftright(entry, 32))
+    starts = _recurring(F.transform(suspects, words_and_position), lambda entry: entry["words"])["at"]
+    positions = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
+    return F.size(F.array_distinct(F.flatten(positions)))
 
 
-def _hashed_ngrams(buckets: int) -> Column:
-    """The buckets of each token of `text`, and of each token together with the one before it."""
+def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose `key` another has too. They must sort by it."""
 
-    def ngrams(tokens: Column) -> Column:
-        singles = F.transform(tokens, lambda token: F.pmod(F.hash(token), buckets))
-        pairs = F.transform(tokens, lambda token, at: F.pmod(F.hash(F.lit(2), F.get(tokens, at - 1), token), buckets))
-        return F.concat(singles, pairs)
+    def beside_equal(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, at: key(entry).isin([key(F.get(ordered, at + by)) for by in (-1, 1)]))
 
-    return bind(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0), ngrams)
+    return bind(F.sort_array(entries), beside_equal)
+
+
+def _hashed_tokens() -> Column:
+    tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0)
+    return F.transform(tokens, lambda token: F.xxhash64(token))
+
+
+def _ngram_buckets(tokens: Column, token: Column, at: Column, buckets: int) -> list[Column]:
+    """The bucket of a hashed token, and that of the token together with the one before it."""
+    pair = F.shiftright(token, 32).bitwiseXOR(F.zeroifnull(F.get(tokens, at - 1)))
+    return [token.bitwiseAND(buckets - 1), pair.bitwiseAND(buckets - 1)]
 
 
 def _log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int) -> list[float]:
@@ -109,7 +119,9 @@ def _log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int) -> list[float]
     pseudo-counts, so that a rare n-gram which the trusted text merely has not shown yet weighs next to nothing.
     """
     texts = raw.select("text", F.lit(False).alias("is_trusted")).union(trusted.select("text", F.lit(True)))
-    ngrams = texts.select("is_trusted", F.explode(_hashed_ngrams(buckets)).alias("bucket"))
+    tokens = texts.withColumn("tokens", _hashed_tokens()).select("*", F.posexplode_outer("tokens").alias("at", "token"))
+    both = F.array(*_ngram_buckets(F.col("tokens"), F.col("token"), F.col("at"), buckets))
+    ngrams = tokens.dropna(subset="token").select("is_trusted", F.explode(both).alias("bucket"))
     in_trusted, in_raw = F.count_if("is_trusted"), F.count_if(~F.col("is_trusted"))
     counts = materialize(ngrams.groupBy("bucket").agg(in_trusted.alias("trusted"), in_raw.alias("raw")))
     trusted_total, raw_total = counts.agg(F.zeroifnull(F.sum("trusted")), F.zeroifnull(F.sum("raw"))).first()
@@ -120,12 +132,16 @@ def _log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int) -> list[float]
     return [known.get(bucket, 0.0) for bucket in range(buckets)]
 
 
-def _mean_weight(buckets: Column, weights: list[float]) -> Column:
+def _mean_weight(weights: list[float]) -> Column:
     # As one JSON text the table reaches the JVM in a single call, and is folded into a constant there.
     table = F.from_json(F.lit(json.dumps(weights, separators=(",", ":"))), "array<double>")
 
-    def mean(ngrams: Column) -> Column:
-        total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-        return total / F.greatest(F.size(ngrams), F.lit(1))
+    def mean(tokens: Column) -> Column:
+        def weight(token: Column, at: Column) -> Column:
+            single, pair = _ngram_buckets(tokens, token, at, len(weights))
+            return table[single] + table[pair]
+
+        total = F.aggregate(F.transform(tokens, weight), F.lit(0.0), lambda so_far, more: so_far + more)
+        return total / F.greatest(2 * F.size(tokens), F.lit(1))
 
-    return bind(buckets, mean)
+    return bind(_hashed_tokens(), mean)
