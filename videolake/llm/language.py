@@ -42,6 +42,7 @@ MAX_MACHINES = 2000
 
 _FEATURE_BITS = 14
 _FEATURES = 1 << _FEATURE_BITS
+_PACKED_ENTRY = np.dtype([("feature", "<u2"), ("value", "<f2")])
 _LONGEST_NGRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _EXCERPT_WORDS = 3
@@ -103,7 +104,7 @@ def letter_ngrams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer(f" {text.decode(errors='replace').lower()} ".encode("utf-32-le"), "<u4")
     letters = np.strings.isalpha(codes.view("<U1"))
     if not letters.any():
-        return np.zeros(0, np.int32), np.zeros(0, np.float32)
+        return np.zeros(0, np.intp), np.zeros(0, np.float32)
     codes = np.where(letters, codes, np.uint32(ord(" ")))[letters | np.concatenate(([True], letters[:-1]))]
     hashes, counts = np.zeros(len(codes) + 1, np.uint32), np.zeros(_FEATURES, np.int64)
     for last in range(_LONGEST_NGRAM):
@@ -111,7 +112,7 @@ def letter_ngrams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         np.add.at(counts, hashes >> (32 - _FEATURE_BITS), 1)
     features = np.flatnonzero(counts > 0)
     present = counts[features]
-    return features.astype(np.int32), np.sqrt(present / present.sum()).astype(np.float32)
+    return features, np.sqrt(present / present.sum()).astype(np.float32)
 
 
 def _contests(languages: Sequence[str], families: Mapping[str, str]) -> list[_Contest]:
@@ -136,18 +137,17 @@ def _sample(labelled: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFr
     The excerpts teach the machines what very short texts look like.
     """
 
-    def vectors(text: bytes) -> list[tuple[bytes, bytes]]:
+    def vectors(text: bytes) -> list[bytes]:
         words = text.split()
         excerpt = b" ".join(words[len(words) // 2 :][: 1 + len(words) % _EXCERPT_WORDS])
-        return [(features.tobytes(), values.tobytes()) for features, values in map(letter_ngrams, (text, excerpt))]
+        return [np.rec.fromarrays(letter_ngrams(part), _PACKED_ENTRY).tobytes() for part in (text, excerpt)]
 
     # About twice the limit passes this filter, so the ranking sees a bounded number of distinct texts.
     shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([2.0 * limit / size for size in sizes.values()]))
     drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     drawn = drawn.where(F.col("draw") <= shares[F.col("lang")]).distinct()
     chosen = top_per_group(drawn, ["lang"], ["draw", "text"], limit, "place")
-    both = per_text(vectors, "array<struct<features: binary, values: binary>>")
-    return chosen.select("lang", "place", both.alias("vectors"))
+    return chosen.select("lang", "place", per_text(vectors, "array<binary>").alias("vectors"))
 
 
 def _train(sample: DataFrame, contests: Sequence[_Contest]) -> np.ndarray:
@@ -165,11 +165,7 @@ def _train(sample: DataFrame, contests: Sequence[_Contest]) -> np.ndarray:
 
     def fit_machines(rows: Iterator[tuple]) -> Iterator[tuple]:
         for machine, own in groupby(rows, itemgetter(0)):
-            examples = [
-                (np.frombuffer(vector["features"], np.int32), sign * np.frombuffer(vector["values"], np.float32))
-                for _, sign, vectors in own
-                for vector in vectors
-            ]
+            examples = [(sign, np.frombuffer(vector, _PACKED_ENTRY)) for _, sign, vectors in own for vector in vectors]
             yield machine, _fit_machine(examples).astype(np.float32).tobytes()
 
     roles = sample.sparkSession.createDataFrame(sides, "lang string, machine int, sign int")
@@ -180,8 +176,8 @@ def _train(sample: DataFrame, contests: Sequence[_Contest]) -> np.ndarray:
     return weights
 
 
-def _fit_machine(examples: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """A linear SVM with squared hinge loss, for unit vectors that are already multiplied by their sign.
+def _fit_machine(examples: Sequence[tuple[int, np.ndarray]]) -> np.ndarray:
+    """A linear SVM with squared hinge loss, for packed unit vectors that each come with their side's sign.
 
     See Hsieh et al., "A dual coordinate descent method for large-scale linear SVM", 2008.
     """
@@ -189,7 +185,8 @@ def _fit_machine(examples: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarra
     random = np.random.default_rng(0)
     for _ in range(_EPOCHS):
         for at in random.permutation(len(examples)):
-            features, values = examples[at]
+            sign, vector = examples[at]
+            features, values = vector["feature"].astype(np.intp), sign * vector["value"].astype(float)
             gradient = weights[features] @ values - 1 + ridge * duals[at]
             step = max(-duals[at], -gradient / (1 + ridge))
             duals[at] += step
