@@ -38,38 +38,35 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     checked = materialize(_check_arguments(calls, {name: read_schema(schema) for name, schema in schemas.items()}))
     named = checked.where(F.col("call_id").isNotNull()).groupBy(_CALL)
     ids = materialize(named.agg(F.min("turn").alias("first_turn"), F.count("*").alias("uses")))
-    distinct = results.select(*_CALL, "content").distinct()
-    separate = F.when(F.col("call_id").isNull(), F.col("content"))
-    answers = distinct.groupBy(*_CALL, separate).agg(F.min("content").alias("content"), F.count("*").alias("answers"))
-    answers = materialize(answers.select(*_CALL, "content", "answers"))
+    answers = materialize(_answers(results))
 
     ordered = lookup(checked.drop("depends_on"), _dependencies(checked, ids), [*TURN, "call_id"])
     counted = lookup(ordered, ids.where(F.col("uses") > 1).drop("first_turn"), _CALL)
     problems = _problems(
-        missing_result=F.col("answers").isNull(),
-        conflicting_results=F.col("answers") > 1,
+        missing_result=F.col("disputed").isNull(),
+        conflicting_results=F.col("disputed"),
         ambiguous_id=F.col("uses") > 1,
         unknown_dependency=F.col("unknown"),
         later_dependency=F.col("later"),
         cyclic_dependency=F.col("waits") & F.col("level").isNull(),
     )
-    linked = _hash_join(counted, answers, "left").select(
+    linked = _hash_join(counted, answers).select(
         *TURN,
         "call_id",
         "name",
         "arguments",
         F.when(F.col("waits"), F.col("level")).otherwise(0).alias("level"),
         F.lit(True).alias("called"),
-        F.col("answers").isNotNull().alias("answered"),
+        F.col("disputed").isNotNull().alias("answered"),
         "content",
         F.concat(problems, "problems").alias("problems"),
     )
-    orphans = _hash_join(answers, ids.select(_CALL), "left_anti").select(
+    orphans = lookup(answers, ids.select(_CALL), _CALL, "left_anti").select(
         *_CALL,
         "content",
         F.lit(False).alias("called"),
         F.lit(True).alias("answered"),
-        _problems(orphan_result=F.lit(True), conflicting_results=F.col("answers") > 1).alias("problems"),
+        _problems(orphan_result=F.lit(True), conflicting_results=F.col("disputed")).alias("problems"),
     )
     return linked.unionByName(orphans, allowMissingColumns=True)
 
@@ -89,7 +86,8 @@ def format_conversations(
     `link_tool_calls`) and `json`.
     """
     entries = materialize(_entries(messages, link_tool_calls(calls, results, schemas)))
-    placed = with_position(entries, measure_groups(entries, "conv_id"), ["rank", "json"])
+    conversations = measure_groups(entries, "conv_id")
+    placed = with_position(conversations.cluster(entries).distinct(), conversations, ["rank", "json"])
     parts = placed.groupBy("conv_id", F.floor(F.col("pos") / messages_per_part).alias("part"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", "json")))["json"]
     return parts.agg(
@@ -100,11 +98,18 @@ def format_conversations(
     )
 
 
-def _hash_join(rows: DataFrame, by_id: DataFrame, how: str) -> DataFrame:
-    """Join a side with one row per call id. Its hash tables are even, and Spark may split the other side."""
+def _answers(results: DataFrame) -> DataFrame:
+    """Each call id's least `content`, and whether it is `disputed`. Results without an id stay apart."""
+    digest = F.xxhash64("content")
+    by_id = results.groupBy(*_CALL, F.when(F.col("call_id").isNull(), digest).alias("apart"))
+    return by_id.agg(F.min("content").alias("content"), (F.min(digest) < F.max(digest)).alias("disputed")).drop("apart")
+
+
+def _hash_join(rows: DataFrame, by_id: DataFrame) -> DataFrame:
+    """Left-join a side with one row per call id. Its hash tables are even, and Spark may split the other side."""
     other = by_id.withColumnsRenamed({"conv_id": "other_conv", "call_id": "other_call"}).hint("shuffle_hash")
     same = F.col("conv_id").eqNullSafe(F.col("other_conv")) & (F.col("call_id") == F.col("other_call"))
-    return rows.join(other, same, how).drop("other_conv", "other_call")
+    return rows.join(other, same, "left").drop("other_conv", "other_call")
 
 
 def _problems(**conditions: Column) -> Column:
@@ -144,7 +149,7 @@ def _dependencies(calls: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _entries(messages: DataFrame, linked: DataFrame) -> DataFrame:
     """One row per message of the output, with its `json` and its `rank` in the conversation."""
-    spoken = messages.select(*TURN, "role", F.col("text").alias("content")).distinct().withColumn("spoken", F.lit(True))
+    spoken = messages.select(*TURN, "role", F.col("text").alias("content")).withColumn("spoken", F.lit(True))
     rows = linked.unionByName(spoken, allowMissingColumns=True)
     kinds = F.transform("problems", lambda problem: F.substring_index(problem, " ", 1))
     kept = ["conv_id", "turn", "level", "call_id", "spoken"]
