@@ -17,7 +17,8 @@ BUCKETS = 1 << 15
 DIMENSIONS = 64
 POOLED_SIZE = DIMENSIONS + 4
 
-_SIGNS = np.array([1, -1, 1, -1])
+# As an array this would reach a task with a copied type, which makes `np.add.at` six times slower.
+_SIGNS = (1, -1, 1, -1)
 _GAPS = (1, 2)
 _WORDS_PER_STEP = 16_384
 
@@ -46,7 +47,7 @@ def learn_word_vectors(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     seen, *sums = (column.to_numpy() for column in partial.groupBy("bucket").sum(*names).toArrow().columns)
 
     vectors = np.zeros((buckets, DIMENSIONS), np.float32)
-    np.put_along_axis(vectors, _index_places(buckets), _SIGNS / np.sqrt(len(_SIGNS)), axis=1)
+    np.put_along_axis(vectors, _index_places(buckets), np.divide(_SIGNS, np.sqrt(len(_SIGNS))), axis=1)
     if len(seen):
         # All words stand beside the same few frequent ones. Only the rest of a context tells them apart.
         contexts = _unit(np.array(sums, np.float32).T[np.argsort(seen)])
