@@ -11,8 +11,9 @@ from videolake import schemas
 from videolake.functions.documents import is_complete, missing_fields, staged_columns
 from videolake.operators.cursors import SCAN
 from videolake.operators.lookup import lookup
-from videolake.plans.replay import replay_runs
+from videolake.plans.replay import replay_details, replay_listings
 from videolake.plans.transform import without_empty_text
+from videolake.session import side_by_side
 from videolake.sources.archive import write_archive
 from videolake.sources.files import write_staged_csv
 from videolake.sources.responses import ParsedDetails, Responses
@@ -44,9 +45,12 @@ def run_extract(
 
 def fetched_documents(runs: DataFrame, responses: Responses, progress_path: str = "") -> tuple[DataFrame, DataFrame]:
     """How far each run got, and the documents of those that are fully fetched, with their `batch_no` and `item_no`."""
-    details = ParsedDetails(responses.videos)
-    replay = replay_runs(runs, responses, details.answers())
-    progress = write_and_read(replay.progress, progress_path or scratch_path(runs.sparkSession, _PROGRESS))
+    spark = runs.sparkSession
+    details, listings = side_by_side(
+        spark, lambda: ParsedDetails(responses.videos), lambda: replay_listings(runs, responses)
+    )
+    replay = replay_details(*listings, details.answers())
+    progress = write_and_read(replay.progress, progress_path or scratch_path(spark, _PROGRESS))
     wanted = lookup(replay.batches, progress.where(F.col("stage").isNull()).select(*SCAN), SCAN, "left_semi")
     return progress, details.documents(wanted.select("call_no", "batch_no"))
 
@@ -58,9 +62,13 @@ def archive_runs(runs: DataFrame, responses: Responses, archive_path: str) -> No
     """
     with VersionedFolder(runs.sparkSession, archive_path).new_version() as path:
         _, documents = fetched_documents(runs, responses, f"{path}/{_PROGRESS}")
-        write_archive(documents.select("response_id", "item_no", "run_id", "payload"), f"{path}/{DATA}")
-        fields = F.struct("id", "snippet", "statistics").alias("document")
-        documents.select("run_id", fields).write.parquet(f"{path}/{_FIELDS}")
+        whole = documents.select("response_id", "item_no", "run_id", "payload")
+        fields = documents.select("run_id", F.struct("id", "snippet", "statistics").alias("document"))
+        side_by_side(
+            runs.sparkSession,
+            lambda: write_archive(whole, f"{path}/{DATA}"),
+            lambda: fields.write.parquet(f"{path}/{_FIELDS}"),
+        )
 
 
 def stage_archive(

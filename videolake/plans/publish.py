@@ -94,7 +94,9 @@ def _publish(root: str, name: str, records: DataFrame, frame: DataFrame) -> None
     """Spark chooses the names of its files, so they are written beside their place and then renamed."""
     spark = records.sparkSession
     written = f"{paths.own_temporary_folder(spark, f'{root}/_incoming')}/{uuid4().hex}"
-    lines = records.unionByName(frame, allowMissingColumns=True).repartition("channel_id")
+    # Many small files take longer than their bytes suggest, so a stated count keeps Spark from merging the tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = records.unionByName(frame, allowMissingColumns=True).repartition(tasks, "channel_id")
     ordered = lines.sortWithinPartitions("channel_id", "section", "batch_no", "item_no").select("channel_id", "line")
     ordered.write.partitionBy("channel_id").option("maxRecordsPerFile", 0).text(written)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from videolake.operators.batching import batch_ids
 from videolake.operators.cursors import COMPLETE, FIRST_TOKEN, LOOP, SCAN, scan_endings, walk_pages
 from videolake.schemas import VIDEO_REQUEST
+from videolake.session import side_by_side
 from videolake.sources.responses import Responses, page_answers, readable_answers, resolve_uploads
 from videolake.storage.scratch import materialize
 
@@ -27,12 +28,24 @@ class Replay(NamedTuple):
     batches: DataFrame
 
 
-def replay_runs(runs: DataFrame, responses: Responses, answered: DataFrame | None = None) -> Replay:
-    """Follow every run through its own responses. A caller that has their `readable_answers` passes them."""
-    pages = materialize(walk_listings(responses.pages))
-    answered = readable_answers(responses.videos) if answered is None else answered
+def replay_runs(runs: DataFrame, responses: Responses) -> Replay:
+    """Follow every run through its own responses."""
+    return replay_details(*replay_listings(runs, responses), readable_answers(responses.videos))
+
+
+def replay_listings(runs: DataFrame, responses: Responses) -> list[DataFrame]:
+    """Each run's playlist and the walked pages, both stored."""
+    return side_by_side(
+        runs.sparkSession,
+        lambda: materialize(resolve_uploads(runs, responses.channels)),
+        lambda: materialize(walk_listings(responses.pages)),
+    )
+
+
+def replay_details(playlists: DataFrame, pages: DataFrame, answered: DataFrame) -> Replay:
+    """Go on from `replay_listings`, given the readable answers to detail requests."""
     batches = materialize(match_answers(detail_requests(pages), answered))
-    return Replay(_progress(resolve_uploads(runs, responses.channels), pages, batches), batches)
+    return Replay(_progress(playlists, pages, batches), batches)
 
 
 def unfinished_runs(progress: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ class MissingFieldsError(ValueError):
 
 def archive_responses(video_responses: DataFrame, archive_path: str) -> None:
     """Archive the documents in the answers to all detail requests, replacing an earlier archive."""
-    details = ParsedDetails(video_responses)
+    details = ParsedDetails(video_responses, schemas.VIDEO_ID_ITEM)
     documents = details.documents(materialize(details.answers().select("call_no")))
     with VersionedFolder(video_responses.sparkSession, archive_path).new_version() as path:
         write_archive(documents.select("response_id", "item_no", "run_id", "payload"), f"{path}/{DATA}")

@@ -37,9 +37,9 @@ class ParsedDetails:
     Answers are then chosen from the narrow columns, and only the chosen calls' documents are read again.
     """
 
-    def __init__(self, video_responses: DataFrame):
+    def __init__(self, video_responses: DataFrame, item_type: str = schemas.VIDEO_ITEM):
         body, count = F.col("body"), F.array_size("items")
-        items = computed_once(response_items(body, schemas.VIDEO_ITEM))
+        items = computed_once(response_items(body, item_type))
         calls = video_responses.where(succeeded()).withColumn("items", items)
         calls = calls.withColumns({"readable": count.isNotNull(), "payloads": response_item_texts(body, count)})
         self.calls = materialize(calls.drop("body").withColumn("call_no", F.monotonically_increasing_id()))
