@@ -24,10 +24,10 @@ def test_a_sample_finds_the_key_that_holds_a_third_of_the_rows(spark):
     assert measure_groups(rows.dropna(), "key").hot is None
 
 
-def test_a_small_file_is_not_read_to_be_measured(frame):
-    unreadable = frame("key string", [("a",)]).where(F.raise_error("read").isNull())
-    assert measure_groups(unreadable, "key").hot is None
-    assert fits_broadcast(unreadable)
+def test_a_small_file_is_measured_by_what_is_made_of_it(frame):
+    blown_up = frame("key string", [("a",)]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(2_000_000))))
+    assert measure_groups(blown_up, "key").hot is not None
+    assert not fits_broadcast(blown_up)
 
 
 def test_the_broadcast_limit_counts_bytes_rather_than_rows(spark, frame):

@@ -9,13 +9,14 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from videolake.functions.documents import is_complete, staged_columns
 from videolake.operators.lookup import lookup
 from videolake.plans.extract import fetched_documents
 from videolake.plans.runs import latest_runs
 from videolake.plans.transform import without_empty_text
-from videolake.schemas import STAGED_COLUMNS
+from videolake.schemas import STAGED, STAGED_COLUMNS
 from videolake.sources import bucket
 from videolake.sources.responses import Responses
 from videolake.storage import paths
@@ -23,6 +24,7 @@ from videolake.storage.scratch import materialize
 
 _PARALLEL_RENAMES = 16
 _OPENING, _RECORD, _CLOSING = range(3)
+_RECORD_SCHEMA = f"channel_id string, file_name string, pos int, video_id string, {STAGED}"
 
 
 class FileNames(NamedTuple):
@@ -60,6 +62,8 @@ def read_published(spark: SparkSession, root: str, names: FileNames = FileNames(
 
     A file without records gives one row of nulls.
     """
+    if not paths.matching(spark, f"{root}/channel_id=*"):
+        return spark.createDataFrame([], _RECORD_SCHEMA)
     texts = spark.read.schema("value string, channel_id string").text(root, wholetext=True)
     kind = F.create_map(*(F.lit(name) for pair in zip(names, FileNames()) for name in pair))
     files = texts.select(
@@ -73,7 +77,7 @@ def read_published(spark: SparkSession, root: str, names: FileNames = FileNames(
     records = bucket.open_staged_files(files).select("folder", F.posexplode_outer("records").alias("pos", "record"))
     staged = bucket.with_csv_fields(records, STAGED_COLUMNS)
     both = archived.union(staged.select("folder", F.lit(names.staged), "pos", F.lit(None), *STAGED_COLUMNS))
-    return without_empty_text(both.toDF("channel_id", "file_name", "pos", "video_id", *STAGED_COLUMNS))
+    return without_empty_text(both.toDF(*StructType.fromDDL(_RECORD_SCHEMA).names))
 
 
 def _of_latest(runs: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
