@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from videolake.functions.binding import bind
-from videolake.llm.rows import attach, with_fields
+from videolake.llm.rows import attach, content_key, with_fields
 from videolake.operators.lookup import lookup
 from videolake.storage.scratch import materialize
 
@@ -50,18 +50,18 @@ def judge_urls(
     """
     url = F.coalesce("url", F.lit(""))
     distinct = pages.select(url.alias("url")).distinct()
-    urls = materialize(distinct.withColumn("label", match_rule(F.col("url"), rules)["verdict"]))
+    urls = materialize(distinct.withColumns({"key": content_key("url"), "label": match_rule(url, rules)["verdict"]}))
 
     # A fifth of the ruled URLs is kept from the models to calibrate them, if both parts then have both verdicts.
-    spare = F.pmod(F.xxhash64("url"), _CALIBRATION_FOLDS) == 0
+    spare = F.pmod(F.xxhash64("key"), _CALIBRATION_FOLDS) == 0
     parts = urls.where(F.col("label").isNotNull()).select("label", spare).distinct().count()
     teaches, calibrates = (~spare, spare) if parts == 2 * len(VERDICTS) else (F.lit(True), F.lit(True))
 
     scores = materialize(_log_ratios(urls, teaches, max_order))
     columns = {"log_ratio": F.col("log_ratio"), "block_probability": _block_probability(scores.where(calibrates))}
-    judged = with_fields(attach(pages, {"url": url}, scores.drop("label"), columns), match_rule(url, rules))
+    scored = attach(pages, {"key": content_key("url")}, scores.drop("label"), columns)
     modelled = F.when(F.col("block_probability") > max_block_probability, BLOCK).otherwise(ALLOW)
-    return judged.withColumn("verdict", F.coalesce("verdict", modelled))
+    return with_fields(scored, match_rule(url, rules)).withColumn("verdict", F.coalesce("verdict", modelled))
 
 
 def match_rule(url: Column, rules: Sequence[UrlRule]) -> Column:
@@ -93,16 +93,16 @@ def match_rule(url: Column, rules: Sequence[UrlRule]) -> Column:
 
 
 def _log_ratios(urls: DataFrame, teaches: Column, max_order: int) -> DataFrame:
-    """Each URL's mean log-likelihood ratio per character, its end included."""
+    """Each URL's `key`, with its mean log-likelihood ratio per character, its end included."""
     padded = F.concat(F.lit(_START * max_order), "url", F.lit(_END))
     places = urls.withColumn("characters", F.regexp_extract_all(padded, F.lit("(?s)."), 0))
     places = places.withColumn("at", F.explode(F.sequence(F.lit(1), F.size("characters") - max_order)))
     grams = places.withColumn("gram", F.concat_ws("", F.slice("characters", F.col("at"), max_order + 1)))
-    grams = grams.select("url", "label", "gram")
+    grams = grams.select("key", "label", "gram")
 
     taught = (F.count_if(teaches & (F.col("label") == verdict)).alias(verdict) for verdict in VERDICTS)
     weights = materialize(_gram_weights(materialize(grams.groupBy("gram").agg(*taught)), max_order))
-    scored = lookup(grams, weights, ["gram"], "inner").groupBy("url", "label")
+    scored = lookup(grams, weights, ["gram"], "inner").groupBy("key", "label")
     return scored.agg(F.avg("weight").cast("double").alias("log_ratio"))
 
 
