@@ -1,7 +1,7 @@
 """Pseudonyms keep formats and links, and can be undone. Every number, address and key is made up for the tests."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from hypothesis import given, settings
@@ -25,6 +25,13 @@ VALUES = {
     "2024-02-29": "date",
     "29.02.2024": "date",
     "02/29/2024": "date",
+    "25/12/1987": "date",
+    "25-12-1987": "date",
+    "7/4/1976": "date",
+    "3.10.1990": "date",
+    "5 September 1961": "date",
+    "17-May-2003": "date",
+    "March 14, 2015": "date",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
     "+44 20 7946 0958": "phone",
@@ -65,10 +72,18 @@ def test_a_value_stays_linked_however_it_is_written():
     assert replaced("4111111111111111", b"another key") != replaced("4111111111111111")
 
 
+@pytest.mark.parametrize("layout", ["%d/%m/%Y", "%d %b %Y", "%B %d, %Y"])
+def test_different_days_keep_different_pseudonyms(layout):
+    days = [(date(2023, 12, 1) + timedelta(later)).strftime(layout) for later in range(400)]
+    others = [replaced(day) for day in days]
+    assert len(set(others)) == len(days) and all(day != other for day, other in zip(days, others))
+    assert [replace_values(other, Feistel(KEY, backwards=True))[0] for other in others] == days
+
+
 def test_what_fails_validation_is_left_alone():
     text = (
         "4111111111111112 DE88370400440532013000 666-12-3456 192.0.2.256 1.2.3.4.5 2023-02-29 1492-10-12 "
-        "0.4111111111111111 Version 2.0. +1 23 a@b token = short"
+        "0.4111111111111111 Version 2.0. +1 23 a@b token = short, 13/13/2020, 31 June 2020, May 5, 1492"
     )
     assert replace_values(text, Feistel(KEY)) == (text, [])
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
@@ -14,6 +15,13 @@ _SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000
 _HEXADECIMAL = digits + "abcdef"
 _NATIONAL_DIGITS = 10
 
+# The months' English names, which `calendar` gives only under an English locale.
+_MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_MONTH = f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
+_DATE_PART = re.compile(r"\w+")
+_YEAR_FIRST, _MONTH_FIRST, _DAY_FIRST = ("year", "month", "day"), ("month", "day", "year"), ("day", "month", "year")
+
 # The accented small letters of Latin-1 that have one capital there.
 _ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
 
@@ -78,20 +86,39 @@ def _phone(text: str, cipher: Feistel) -> str | None:
     return _with_digits(text, number[:-_NATIONAL_DIGITS] + _same_classes(number[-_NATIONAL_DIGITS:], cipher, "phone"))
 
 
-def _date(*fields: str) -> Callable[[str, Feistel], str | None]:
+def _date(*orders: tuple[str, ...]) -> Callable[[str, Feistel], str | None]:
+    """Dates are read in the first of the `orders` that gives a day.
+
+    The cipher is applied until it gives a day whose parts are as long and are read in the same order, which
+    permutes the dates of each such shape among themselves.
+    """
+
+    def read(parts: list[str]) -> tuple[tuple[str, ...], int]:
+        values = [int(part) if part.isdigit() else _SHORT_MONTHS.index(part[:3]) + 1 for part in parts]
+        for order in orders:
+            with suppress(ValueError):
+                return order, date(**dict(zip(order, values))).toordinal()
+        return (), 0
+
     def replace(text: str, cipher: Feistel) -> str | None:
-        try:
-            day = date(**dict(zip(fields, map(int, re.split("[-./]", text))))).toordinal()
-        except ValueError:
-            return None
-        if day not in _CENTURIES:
-            return None
-        other = date.fromordinal(*cipher.choices([day], [_CENTURIES], "date"))
-        return _with_digits(text, "".join(f"{getattr(other, field):02}" for field in fields))
+        parts = _DATE_PART.findall(text)
+        order, day = read(parts)
+        while day in _CENTURIES:
+            (day,) = cipher.choices([day], [_CENTURIES], "date")
+            others = [_written_like(part, getattr(date.fromordinal(day), field)) for part, field in zip(parts, order)]
+            if [*map(len, others)] == [*map(len, parts)] and read(others) == (order, day):
+                return _DATE_PART.sub("{}", text).format(*others)
+        return None
 
     return replace
 
 
+def _written_like(part: str, value: int) -> str:
+    if part.isdigit():
+        return str(value).zfill(len(part))
+    return (_SHORT_MONTHS if part in _SHORT_MONTHS else _MONTHS)[value - 1]
+
+
 def _email(text: str, cipher: Feistel) -> str:
     """The Latin letters and the digits before the top-level domain change, alike for every mix of cases."""
     name, dot, top = text.rpartition(".")
@@ -143,9 +170,11 @@ KINDS = (
     _number("card", r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
     _number("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     _number("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
-    _number("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", _date("year", "month", "day"), rf"(?:(?=T\d)|{_AFTER})"),
-    _number("date", r"\d\d\.\d\d\.\d{4}", _date("day", "month", "year")),
-    _number("date", r"\d\d/\d\d/\d{4}", _date("month", "day", "year")),
+    _number("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", _date(_YEAR_FIRST), rf"(?:(?=T\d)|{_AFTER})"),
+    _number("date", r"\d\d?\.\d\d?\.\d{4}", _date(_DAY_FIRST)),
+    _number("date", r"\d\d?/\d\d?/\d{4}|\d\d-\d\d-\d{4}", _date(_MONTH_FIRST, _DAY_FIRST)),
+    _number("date", rf"\d\d?[ -]{_MONTH}[ -]\d{{4}}", _date(_DAY_FIRST)),
+    _number("date", rf"{_MONTH}\.? \d\d?,? \d{{4}}", _date(_MONTH_FIRST)),
     _number("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", _phone),
     _number("phone", r"\+\d{8,15}|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]\d{1,8}){1,5}", _phone),
 )
