@@ -28,7 +28,7 @@ def by_sliding(docs: list[tuple], items: list[tuple]) -> list[tuple]:
     return found
 
 
-def test_overlaps_of_randomly_edited_passages(frame, any_skew):
+def edited_passages() -> tuple[list[tuple], list[tuple]]:
     random = Random(0)
     items = [(size, " ".join(random.choices("abcde", k=size))) for size in (3, 5, 6, 9, 11, 13, 20, 40)]
     docs = []
@@ -36,16 +36,42 @@ def test_overlaps_of_randomly_edited_passages(frame, any_skew):
         passage = [word if random.random() < 0.85 else "x" for word in random.choice(items)[1].split()]
         around = [random.choices("abcde", k=random.randrange(8)) for _ in range(2)]
         docs.append((number, " ".join(around[0] + passage[random.randrange(3) :] + around[1])))
+    return docs, items
+
+
+def test_overlaps_of_randomly_edited_passages(frame, any_skew):
+    docs, items = edited_passages()
     expected = by_sliding(docs, items)
     assert len(expected) > 20
     assert_same_rows(find_overlaps(frame(DOCS, docs), frame(ITEMS, items)).drop("content"), expected)
 
 
-def test_any_three_substitutions_are_seen_through_and_no_four(frame):
+def test_passages_that_items_share_in_different_places(frame, any_skew):
+    docs, items = edited_passages()
+    items += [(100 + item_id, f"{'y ' * (item_id % 3)}{text}") for item_id, text in items[:-1]] + [(None, "a " * 25)]
+    docs += [(None, "a " * 30), (80, "")]
+    found = find_overlaps(frame(DOCS, docs * 2), frame(ITEMS, items * 2), OverlapRule(max_comparisons=1))
+    assert_same_rows(found.drop("content"), by_sliding(docs, items))
+
+
+def test_stock_phrases_do_not_pair_every_document_with_every_item(frame):
+    def around(phrase: str, seed: object) -> str:
+        return f"{prose(8, f'before {seed}')} only{seed} here{seed} {phrase} and{seed} not{seed} in{seed} others{seed}"
+
+    stock, template = "which of the following is true", "choose exactly one of the four options that are given below"
+    items = [(number, around(template if number % 2 else stock, f"item{number}")) for number in range(2000)]
+    docs = [(number, f"x x x x {template if number % 3 else stock} doc{number}") for number in range(9000)]
+    kept = drop_contaminated(frame(DOCS, [*docs, (-1, items[0][1])]), frame(ITEMS, items))
+    assert_same_rows(kept, docs[::3])
+
+
+@pytest.mark.parametrize("max_comparisons", [0, 8])
+def test_any_three_substitutions_are_seen_through_and_no_four(frame, max_comparisons):
     item = [f"w{at}" for at in range(13)]
     edits = [places for count in (3, 4) for places in combinations(range(13), count)]
     docs = [(len(places), " ".join("x" if at in places else word for at, word in enumerate(item))) for places in edits]
-    flagged = flag_contaminated(frame(DOCS, docs), frame(ITEMS, [(1, " ".join(item))]))
+    rule = OverlapRule(max_comparisons=max_comparisons)
+    flagged = flag_contaminated(frame(DOCS, docs), frame(ITEMS, [(1, " ".join(item))]), rule)
     assert_same_rows(flagged.groupBy("doc_id", "contaminated").count(), [(3, True, 286), (4, False, 715)])
 
 

@@ -1,51 +1,20 @@
 """Finding benchmark passages in training text, also with some words replaced, by spaced seeds.
 
-A seed is the hash of the words under a mask's ones, so it survives a replacement under any of its zeros (Ma,
-Tromp and Li, "PatternHunter", 2002). The masks together leave no way to hide a window with the allowed number
-of replacements. Where a document and a benchmark item share a seed, the words around it are compared.
-Everything runs in Spark's own expressions.
+Where a document and a benchmark item share a seed, the words around it are compared. A stock phrase would thus
+pair every document that has it with every item that has it, so a seed that is common in the benchmark is
+completed instead, to seeds that only overlapping texts share. Everything runs in Spark's own expressions.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from videolake.functions.binding import bind
 from videolake.llm.rows import attach, content_key, wrap
+from videolake.llm.spaced_seeds import OverlapRule, completed_seeds, probably_shared, seeds, surroundings
 from videolake.operators.lookup import lookup
 from videolake.storage.scratch import materialize
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
-
-# The benchmark's seeds are broadcast as a Bloom filter of at most this many 64-bit cells, 16 MB with their numbers.
-_FILTER_CELLS = 1 << 20
-_FILTER_BITS_PER_SEED = 4
-
-
-@dataclass(frozen=True)
-class OverlapRule:
-    """Texts overlap where `window` aligned words differ in at most `max_substitutions` places.
-
-    Words beyond the end of either text count as different, except that an item too short to pass in this way
-    overlaps where it occurs whole. An item with fewer words than the shortest mask is no evidence, and never does.
-    """
-
-    window: int = 13
-    max_substitutions: int = 3
-    masks: tuple[str, ...] = ("101111", "111011", "1100001011")
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.max_substitutions < self.window <= 32:
-            raise ValueError("A window has at most 32 words, and more words than substitutions.")
-        seeds = [int(mask, 2) << shift for mask in self.masks for shift in range(self.window - len(mask) + 1)]
-        for places in combinations(range(self.window), self.max_substitutions):
-            replaced = sum(1 << (self.window - 1 - place) for place in places)
-            if all(seed & replaced for seed in seeds):
-                raise ValueError(f"No mask survives substitutions at words {places} of a window.")
+_DOCUMENT = ("doc_id", "content")
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -56,21 +25,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     Words are runs of letters and digits in any case, in texts of any length. Null and empty texts overlap nothing.
     Repeated rows count once, a null id is an id like any other, and other columns are ignored.
     """
-    items = _seeds(benchmark.select("item_id", "text").distinct(), ["item_id"], rule)
-    index = materialize(items.select("seed", "item_id", F.col("at").alias("item_at"), _around(rule).alias("wanted")))
-    cells = index.groupBy(_filter_cell().alias("cell")).agg(F.bit_or(_filter_bits()).alias("bits"))
-
-    # Up to here a document's words stay in their task. Only the surroundings of likely hits go on.
-    seeds = _seeds(docs.select("doc_id", content_key().alias("content"), "text"), ["doc_id", "content"], rule)
-    in_filter = (_filter_cell() == F.col("cell")) & (F.col("bits").bitwiseAND(_filter_bits()) == _filter_bits())
-    likely = seeds.join(F.broadcast(cells), in_filter, "left_semi")
-    hits = materialize(likely.select("doc_id", "content", "seed", "at", _around(rule).alias("found")))
-
-    windows = lookup(hits, index, ["seed"], "inner").select("*", F.inline(_verified_windows(rule)))
-    shift = (F.col("item_at") - F.col("at")).alias("shift")
-    alignments = windows.groupBy("doc_id", "content", "item_id", shift)
-    extents = alignments.agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return extents.withColumn("item_start", F.col("start") + F.col("shift")).drop("shift")
+    alignments = _widest(_matches(docs, benchmark, rule, every_item=True), "item_id")
+    return alignments.withColumn("item_start", F.col("start") + F.col("shift")).drop("shift")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -89,59 +45,88 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """The rows of `docs`, unchanged, in which `find_overlaps` finds nothing."""
-    found = materialize(find_overlaps(docs, benchmark, rule).select("content").distinct())
+    """The rows of `docs`, unchanged, in which `find_overlaps` finds nothing.
+
+    The work per document does not grow with the number of items that share a passage.
+    """
+    found = materialize(_matches(docs, benchmark, rule, every_item=False).select("content").distinct())
     return lookup(wrap(docs, {"content": content_key()}), found, ["content"], "left_anti").select("row.*")
 
 
-def _seeds(texts: DataFrame, ids: Sequence[str], rule: OverlapRule) -> DataFrame:
-    """A row per word position `at` and mask that fits there, with its `seed` and the text's hashed `words`."""
-    words, at = F.col("words"), F.col("at")
-    hashed = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
-    positions = texts.select(*ids, hashed.alias("words")).select("*", F.posexplode_outer(words).alias("at", "word"))
+def _matches(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, every_item: bool) -> DataFrame:
+    """The `start` and `end` of each document's overlapping windows, with the `item_id` and the `shift` to its words.
 
-    def seed(number: int, mask: str) -> Column:
-        cared = (words[at + place] for place, digit in enumerate(mask) if digit == "1")
-        return F.when(at + len(mask) <= F.size(words), F.xxhash64(F.lit(number), *cared))
+    Without `every_item`, one item may stand for all that share a passage.
+    """
+    items = seeds(benchmark.select("item_id", "text").distinct(), ["item_id"], rule)
+    item_at, around = F.col("at").alias("item_at"), surroundings(rule)
+    index = materialize(items.select("seed", "mask", "item_id", item_at, around.alias("wanted")))
 
-    seeds = (seed(number, mask) for number, mask in enumerate(rule.masks))
-    return positions.select(*ids, words, at, F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
+    # Up to here a document's words stay in their task. Only the surroundings of likely hits go on.
+    texts = docs.select("doc_id", content_key().alias("content"), "text")
+    likely = probably_shared(seeds(texts, _DOCUMENT, rule), index)
+    hits = materialize(likely.select(*_DOCUMENT, "seed", "mask", "at", around.alias("found")))
 
+    common = index.groupBy("seed").count().where(F.col("count") > rule.max_comparisons).select("seed")
+    if common.isEmpty():
+        return _by_comparison(hits, index, rule)
+    common = materialize(common)
+    rare_sides = (lookup(side, common, ["seed"], "left_anti") for side in (hits, index))
+    common_sides = (lookup(side, common, ["seed"], "left_semi") for side in (hits, index))
+    return _by_comparison(*rare_sides, rule).unionByName(_by_completion(*common_sides, rule, every_item))
 
-def _filter_cell() -> Column:
-    return F.col("seed").bitwiseAND(_FILTER_CELLS - 1)
 
+def _by_comparison(hits: DataFrame, index: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The `_matches` among the windows around each hit, compared word by word with each item that has its seed."""
+    agreeing = sum(
+        F.when(F.col("found.words")[place] == F.col("wanted.words")[place], 1 << place).otherwise(0).cast("bigint")
+        for place in range(rule.margin + rule.window)
+    )
+    frames = F.array(*(F.lit(((1 << rule.window) - 1) << first).cast("bigint") for first in range(rule.margin + 1)))
+    windows = bind(agreeing, lambda bits: F.transform(frames, lambda frame: bits.bitwiseAND(frame)))
+    passing = F.explode(F.filter(windows, lambda bits: _suffice(bits, rule)))
+    verified = lookup(hits, index, ["seed"], "inner").withColumn("bits", passing)
+    return verified.select(*_DOCUMENT, "item_id", *_placement(rule))
 
-def _filter_bits() -> Column:
-    places = (F.shiftrightunsigned("seed", 58 - 6 * bit).bitwiseAND(63) for bit in range(_FILTER_BITS_PER_SEED))
-    one = F.lit(1).cast("bigint")
-    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place.cast("int")) for place in places))
 
+def _by_completion(hits: DataFrame, index: DataFrame, rule: OverlapRule, every_item: bool) -> DataFrame:
+    """The `_matches` that the completed seeds prove.
 
-def _margin(rule: OverlapRule) -> int:
-    """How many words before a seed a window that holds it may start."""
-    return rule.window - min(map(len, rule.masks))
+    Seeds that lie alike in the same items form a `crowd`. A document's windows are joined up within each crowd
+    before its items are named, so that a long passage gives one row per item and not one per seed.
+    """
+    wanted = completed_seeds(index, F.col("wanted"), rule).where(_suffice(F.col("bits"), rule))
+    wanted = wanted.select("seed", "item_id", "item_at")
+    wanted = materialize(wanted.distinct() if every_item else wanted.dropDuplicates(["seed"]))
+    found = probably_shared(completed_seeds(hits, F.col("found"), rule), wanted)
+    found = materialize(found.select(*_DOCUMENT, "seed", "at", "bits"))
+    wanted = materialize(lookup(wanted, materialize(found.select("seed").distinct()), ["seed"], "left_semi"))
 
+    firsts = materialize(wanted.groupBy("seed").agg(F.min("item_at").alias("first")))
+    members = lookup(wanted, firsts, ["seed"]).withColumn("lag", F.col("item_at") - F.col("first"))
+    crowd = F.bit_xor(F.xxhash64("item_id", "lag")).alias("crowd")
+    crowds = materialize(members.groupBy("seed", F.col("first").alias("item_at")).agg(crowd))
+    items = materialize(lookup(members, crowds, ["seed"]).select("crowd", "item_id", "lag").distinct())
 
-def _around(rule: OverlapRule) -> Column:
-    """The `words` of all windows that hold a seed, null beyond the text's ends, and the text's `size`."""
-    words = (F.get("words", F.col("at") + offset) for offset in range(-_margin(rule), rule.window))
-    return F.struct(F.array(*words).alias("words"), F.size("words").alias("size"))
+    proven = lookup(found, crowds, ["seed"], "inner").select(*_DOCUMENT, "crowd", *_placement(rule))
+    named = lookup(materialize(_widest(proven, "crowd")), items, ["crowd"], "inner")
+    return named.withColumn("shift", F.col("shift") + F.col("lag")).drop("crowd", "lag")
 
 
-def _verified_windows(rule: OverlapRule) -> Column:
-    """The extents of the windows around a hit in which enough words agree. Agreement is held as one bit per word."""
-    margin = _margin(rule)
-    agreeing = sum(
-        F.when(F.col("found.words")[place] == F.col("wanted.words")[place], 1 << place).otherwise(0).cast("bigint")
-        for place in range(margin + rule.window)
-    )
-    frames = F.array(*(F.lit(((1 << rule.window) - 1) << first).cast("bigint") for first in range(margin + 1)))
-    needed = F.least(F.lit(rule.window - rule.max_substitutions), F.col("wanted.size"))
+def _suffice(bits: Column, rule: OverlapRule) -> Column:
+    return F.bit_count(bits) >= F.least(F.lit(rule.min_agreeing), F.col("wanted.size"))
 
-    def extent(bits: Column) -> Column:
-        origin, lowest = F.col("at") - margin, F.bit_count(F.bitwise_not(bits).bitwiseAND(bits - 1))
-        return F.struct((origin + lowest).alias("start"), (origin + F.length(F.bin(bits))).alias("end"))
 
-    windows = bind(agreeing, lambda bits: F.transform(frames, lambda frame: bits.bitwiseAND(frame)))
-    return F.transform(F.filter(windows, lambda bits: F.bit_count(bits) >= needed), extent)
+def _placement(rule: OverlapRule) -> list[Column]:
+    """The `shift`, `start` and `end` of the agreeing `bits` around a seed."""
+    bits, origin = F.col("bits"), F.col("at") - rule.margin
+    return [
+        (F.col("item_at") - F.col("at")).alias("shift"),
+        (origin + F.bit_count(F.bitwise_not(bits).bitwiseAND(bits - 1))).alias("start"),
+        (origin + F.length(F.bin(bits))).alias("end"),
+    ]
+
+
+def _widest(windows: DataFrame, partner: str) -> DataFrame:
+    alignments = windows.groupBy(*_DOCUMENT, partner, "shift")
+    return alignments.agg(F.min("start").alias("start"), F.max("end").alias("end"))
