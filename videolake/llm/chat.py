@@ -9,6 +9,7 @@ A null conversation or turn is one like any other, but a null call id links to n
 """
 
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,8 +86,10 @@ def format_conversations(
     stays null. Gives `conv_id`, `part`, `n_messages`, `n_calls`, `problems` (the distinct kinds among those of
     `link_tool_calls`) and `json`.
     """
-    entries = materialize(_entries(messages, link_tool_calls(calls, results, schemas)))
-    conversations = measure_groups(entries, "conv_id")
+    # Each input row gives about one message, so the inputs' ids show the hot conversations and no text is stored.
+    ids = reduce(DataFrame.union, (rows.select("conv_id") for rows in (messages, calls, results)))
+    conversations = measure_groups(ids, "conv_id")
+    entries = _entries(messages, link_tool_calls(calls, results, schemas))
     placed = with_position(conversations.cluster(entries).distinct(), conversations, ["rank", "json"])
     parts = placed.groupBy("conv_id", F.floor(F.col("pos") / messages_per_part).alias("part"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", "json")))["json"]
