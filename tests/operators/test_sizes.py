@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from tests.comparison import plan_of
 from videolake.operators.groups import measure_groups
-from videolake.operators.sizes import fits_broadcast
+from videolake.operators.sizes import fits_broadcast, spread_if_small
 from videolake.storage.scratch import materialize
 
 
@@ -11,3 +12,10 @@ def test_millions_of_equal_rows_in_a_small_file_are_hot_and_not_broadcast(spark)
     rows = materialize(spark.range(20_000_000).select(F.lit("one key").alias("key")))
     assert measure_groups(rows, "key").hot.count() == 1
     assert not fits_broadcast(rows) and fits_broadcast(rows.limit(10))
+
+
+def test_only_a_small_input_is_dealt_to_all_cores(spark, frame):
+    dealt = spread_if_small(frame("id bigint", [(number,) for number in range(100)]))
+    tasks = [task for _, task in dealt.select("id", F.spark_partition_id()).collect()]
+    assert len(tasks) == 100 and len(set(tasks)) == spark.sparkContext.defaultParallelism
+    assert "Exchange" not in plan_of(spread_if_small(spark.range(100_000_000)))

@@ -16,6 +16,9 @@ _FIELD_BYTES = 16
 # millions of equal rows compress to a few kilobytes.
 _SMALL_FILES_BYTES = 8 * 1024 * 1024
 
+# Parquet's usual row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may take."""
@@ -35,6 +38,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (measured.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Before a costly step, deal to all cores what one task might read alone. A larger input is not shuffled."""
+    if _input_bytes(rows) > _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the files that `rows` reads, known without a job. It is huge for a source of unknown size."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -16,6 +16,7 @@ from videolake.functions.binding import computed_once
 from videolake.functions.json_text import parse_response, response_item_texts, response_items
 from videolake.operators.lookup import lookup
 from videolake.operators.selection import newest
+from videolake.operators.sizes import spread_if_small
 from videolake.sources.lake import read_table
 from videolake.storage.scratch import materialize
 
@@ -40,7 +41,7 @@ class ParsedDetails:
     def __init__(self, video_responses: DataFrame, item_type: str = schemas.VIDEO_ITEM):
         body, count = F.col("body"), F.array_size("items")
         items = computed_once(response_items(body, item_type))
-        calls = video_responses.where(succeeded()).withColumn("items", items)
+        calls = spread_if_small(video_responses.where(succeeded())).withColumn("items", items)
         calls = calls.withColumns({"readable": count.isNotNull(), "payloads": response_item_texts(body, count)})
         self.calls = materialize(calls.drop("body").withColumn("call_no", F.monotonically_increasing_id()))
 
