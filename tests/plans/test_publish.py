@@ -3,12 +3,37 @@
 import csv
 import json
 
+import pytest
+
 from tests.builders import Landing, document
-from videolake.plans.publish import FileNames, publish_runs
+from tests.comparison import assert_same_rows
+from videolake.plans import publish
+from videolake.plans.publish import FileNames, publish_runs, read_published
 from videolake.sources.lake import read_table
 from videolake.sources.responses import read_responses
+from videolake.storage import named_files, paths
 
 TITLE = 'Ça, "va"\r\n🎻'
+CHANNELS = ["plain", "", "a/b:c=d %41+é", "..", '{[*?]}^#"\\\n']
+
+
+@pytest.fixture
+def publish_titles(spark, make_lake):
+    """Publishes the same titles for each of `CHANNELS`, and returns the records to expect."""
+
+    def published(root: str, titles: list[str]) -> list[tuple]:
+        landing = Landing()
+        for run_id, channel_id in enumerate(CHANNELS):
+            landing.whole_run(run_id, channel_id, [document(f"v{at}", title=title) for at, title in enumerate(titles)])
+        lake = make_lake(**landing.tables)
+        publish_runs(read_table(spark, lake, "extract_runs"), read_responses(spark, lake), root)
+        return [(channel, name, *row) for channel in CHANNELS for name in FileNames() for row in enumerate(titles)]
+
+    return published
+
+
+def read_titles(spark, root: str):
+    return read_published(spark, root).select("channel_id", "file_name", "pos", "title")
 
 
 def test_a_later_run_replaces_only_its_own_channels_files(spark, make_lake, tmp_path):
@@ -32,3 +57,29 @@ def test_a_later_run_replaces_only_its_own_channels_files(spark, make_lake, tmp_
     assert titles("replaced") == ([f"{TITLE}{number}" for number in range(60)],) * 2
     assert "🎻".encode() in (tmp_path / "channel_id=replaced" / "all.json").read_bytes()
     assert spark.read.json(str(tmp_path / "channel_id=replaced" / "all.json"), multiLine=True).count() == 60
+
+
+def test_files_are_neither_renamed_nor_listed_outside_the_tasks(spark, publish_titles, tmp_path, monkeypatch):
+    for call in ("publish", "matching"):
+        monkeypatch.setattr(paths, call, lambda *_: pytest.fail("One process handles every file."))
+    root = str(tmp_path / "a %20 root")
+    expected = publish_titles(root, ["one", TITLE])
+    assert_same_rows(read_titles(spark, root), expected)
+    assert not read_published(spark, root).inputFiles()
+
+
+def test_a_file_read_in_pieces_keeps_its_records_and_their_order(spark, publish_titles, tmp_path, monkeypatch):
+    expected = publish_titles(str(tmp_path), [f"{TITLE}\n\n,{number}" for number in range(60)])
+    for piece_bytes in (1, 700):
+        monkeypatch.setattr(publish, "PIECE_BYTES", piece_bytes)
+        assert_same_rows(read_titles(spark, str(tmp_path)), expected)
+
+
+def test_sparks_own_writer_and_reader_share_the_files_with_the_tasks(spark, publish_titles, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(named_files, "_tasks_reach", lambda *_: False)
+        expected = publish_titles(str(tmp_path), ["old"])
+    assert_same_rows(read_titles(spark, str(tmp_path)), expected)
+    expected = publish_titles(str(tmp_path), [TITLE * 100, "new"])
+    monkeypatch.setattr(named_files, "_tasks_reach", lambda *_: False)
+    assert_same_rows(read_titles(spark, str(tmp_path)), expected)

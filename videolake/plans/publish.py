@@ -3,9 +3,8 @@
 A channel's folder is `ROOT/channel_id=ID`. Each file has one writer, which streams its lines from a sort.
 """
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +18,12 @@ from videolake.plans.transform import without_empty_text
 from videolake.schemas import STAGED, STAGED_COLUMNS
 from videolake.sources import bucket
 from videolake.sources.responses import Responses
-from videolake.storage import paths
+from videolake.storage.named_files import Cutter, file_tasks, read_named, write_named
 from videolake.storage.scratch import materialize
 
-_PARALLEL_RENAMES = 16
+# A large channel's file is read back in pieces of about this size, so that no row has to hold all of it.
+PIECE_BYTES = 1 << 20
+
 _OPENING, _RECORD, _CLOSING = range(3)
 _RECORD_SCHEMA = f"channel_id string, file_name string, pos int, video_id string, {STAGED}"
 
@@ -62,21 +63,20 @@ def read_published(spark: SparkSession, root: str, names: FileNames = FileNames(
 
     A file without records gives one row of nulls.
     """
-    if not paths.matching(spark, f"{root}/channel_id=*"):
-        return spark.createDataFrame([], _RECORD_SCHEMA)
-    texts = spark.read.schema("value string, channel_id string").text(root, wholetext=True)
-    kind = F.create_map(*(F.lit(name) for pair in zip(names, FileNames()) for name in pair))
-    files = texts.select(
-        F.coalesce("channel_id", F.lit("")).alias("folder"),
-        F.try_element_at(kind, F.url_decode("_metadata.file_name")).alias("file_name"),
-        F.col("value").alias("content"),
-    ).withColumns({name: F.lit(None) for name in bucket.UPLOAD_ORDER})
-
-    documents = bucket.open_archive_files(files).select("folder", F.posexplode_outer("documents")).select("*", "col.*")
-    archived = documents.select("folder", F.lit(names.archive), "pos", "id", *staged_columns())
-    records = bucket.open_staged_files(files).select("folder", F.posexplode_outer("records").alias("pos", "record"))
+
+    def pieces(name: str, kind: str, cut: Cutter) -> DataFrame:
+        origin = F.struct(F.coalesce("channel_id", F.lit("")).alias("channel_id"), "earlier")
+        upload = {"folder": origin, "file_name": F.lit(kind), **dict.fromkeys(bucket.UPLOAD_ORDER, F.lit(None))}
+        return read_named(spark, root, "channel_id", name, cut).withColumns(upload)
+
+    channel_id, pos = F.col("folder.channel_id"), (F.col("folder.earlier") + F.col("pos")).cast("int")
+    arrays = bucket.open_archive_files(pieces(names.archive, bucket.ARCHIVE_FILE, _array_cutter(PIECE_BYTES)))
+    documents = arrays.select("folder", F.posexplode_outer("documents")).select("*", "col.*")
+    archived = documents.select(channel_id, F.lit(names.archive), pos, "id", *staged_columns())
+    tables = bucket.open_staged_files(pieces(names.staged, bucket.STAGED_FILE, _csv_cutter(PIECE_BYTES)))
+    records = tables.select("folder", F.posexplode_outer("records").alias("pos", "record"))
     staged = bucket.with_csv_fields(records, STAGED_COLUMNS)
-    both = archived.union(staged.select("folder", F.lit(names.staged), "pos", F.lit(None), *STAGED_COLUMNS))
+    both = archived.union(staged.select(channel_id, F.lit(names.staged), pos, F.lit(None), *STAGED_COLUMNS))
     return without_empty_text(both.toDF(*StructType.fromDDL(_RECORD_SCHEMA).names))
 
 
@@ -95,17 +95,43 @@ def _csv_field(value: Column) -> Column:
 
 
 def _publish(root: str, name: str, records: DataFrame, frame: DataFrame) -> None:
-    """Spark chooses the names of its files, so they are written beside their place and then renamed."""
-    spark = records.sparkSession
-    written = f"{paths.own_temporary_folder(spark, f'{root}/_incoming')}/{uuid4().hex}"
-    # Many small files take longer than their bytes suggest, so a stated count keeps Spark from merging the tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lines = records.unionByName(frame, allowMissingColumns=True).repartition(tasks, "channel_id")
-    ordered = lines.sortWithinPartitions("channel_id", "section", "batch_no", "item_no").select("channel_id", "line")
-    ordered.write.partitionBy("channel_id").option("maxRecordsPerFile", 0).text(written)
-
-    def rename(part: str) -> None:
-        paths.publish(spark, part, f"{root}/{part.split('/')[-2]}/{name}")
-
-    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(rename, paths.matching(spark, f"{paths.without_wildcards(written)}/channel_id=*/part-*")))
+    lines = records.unionByName(frame, allowMissingColumns=True)
+    dealt = lines.repartition(file_tasks(lines.sparkSession), "channel_id")
+    ordered = dealt.sortWithinPartitions("channel_id", "section", "batch_no", "item_no")
+    write_named(ordered.select("channel_id", "line"), root, name)
+
+
+def _array_cutter(piece_bytes: int) -> Cutter:
+    """Cuts a published array into shorter ones. Each element but the first begins a line with its comma."""
+
+    def cut(lines: Iterator[bytes]) -> Iterator[tuple[int, bytes]]:
+        piece, earlier, elements = bytearray(), 0, 0
+        for line in lines:
+            if line.startswith(b","):
+                elements += 1
+                if len(piece) >= piece_bytes:
+                    yield earlier, bytes(piece + b"]")
+                    piece, earlier, line = bytearray(b"["), elements, line[1:]
+            piece += line
+        yield earlier, bytes(piece)
+
+    return cut
+
+
+def _csv_cutter(piece_bytes: int) -> Cutter:
+    """Cuts a published CSV into shorter ones with its header. A line end within quotes ends no record."""
+
+    def cut(lines: Iterator[bytes]) -> Iterator[tuple[int, bytes]]:
+        header = next(lines, b"")
+        piece, earlier, records, quotes = bytearray(header), 0, 0, 0
+        for line in lines:
+            if quotes % 2 == 0:
+                if records and len(piece) >= piece_bytes:
+                    yield earlier, bytes(piece)
+                    piece, earlier = bytearray(header), records
+                records += 1
+            piece += line
+            quotes += line.count(b'"')
+        yield earlier, bytes(piece)
+
+    return cut
