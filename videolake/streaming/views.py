@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from videolake.functions.times import epoch_micros, wall_clock
 from videolake.operators.lookup import lookup
@@ -25,12 +25,16 @@ MILESTONES = tuple(10**power for power in range(3, 10))
 # A poll in the state store. Its fields compare in the order of polls.
 _POLL = "fetched_micros bigint, snapshot_id bigint, channel_id string, views bigint"
 
+# Visiting an entry of the state store costs far more than a video in it, so the videos share this many entries.
+# A checkpoint holds only for the number with which it was begun.
+_STATE_SHARDS = 16_384
+
 
 class ChannelTotals(StreamJob):
     """Each channel's videos and summed views, where a video's newest poll replaces its earlier count.
 
-    Each video's newest poll is kept in the state store, so a batch touches only the videos that it polls. It
-    moves the totals by the difference that those make, and a large channel is not summed again.
+    Each video's newest poll is kept in a shard of the state store, and a batch touches only the shards that it
+    polls. It moves the totals by the difference that its polls make, and a large channel is not summed again.
     """
 
     @cached_property
@@ -76,17 +80,29 @@ def _moves(polls: DataFrame) -> DataFrame:
 
     `leaves` tells that the replaced poll was of another channel.
     """
+    fields = StructType.fromDDL(f"video_id string, {_POLL}").fields
+    stored = StructType([StructField(field.name, ArrayType(field.dataType)) for field in fields])
     schema = StructType.fromDDL(f"video_id string, {_POLL}, sign int, leaves boolean")
 
-    def replace_poll(video: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new, old = max(tuple(row[1:]) for frame in frames for row in frame.to_numpy().tolist()), state.getOption
-        if old is None or new > old:
-            state.update(new)
-            replaced = [(*video, *old, -1, old[2] != new[2])] if old else []
-            yield pd.DataFrame([(*video, *new, 1, False), *replaced], columns=schema.names, dtype=object)
-
-    by_video = polls.groupBy("video_id")
-    moves = by_video.applyInPandasWithState(replace_poll, schema, _POLL, "append", GroupStateTimeout.NoTimeout)
+    def replace_polls(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        video_ids, *values = state.getOption or [()]
+        known, newer, moved = dict(zip(video_ids, zip(*values))), {}, []
+        for frame in frames:
+            video_ids, *values = (frame[name].tolist() for name in stored.names)
+            for video_id, poll in zip(video_ids, zip(*values)):
+                if poll > (newer.get(video_id) or known.get(video_id, ())):
+                    newer[video_id] = poll
+        for video_id, new in newer.items():
+            moved.append((video_id, *new, 1, False))
+            if old := known.get(video_id):
+                moved.append((video_id, *old, -1, old[2] != new[2]))
+        if moved:
+            known |= newer
+            state.update((list(known), *map(list, zip(*known.values()))))
+            yield pd.DataFrame(moved, columns=schema.names, dtype=object)
+
+    by_shard = polls.withColumn("shard", F.pmod(F.xxhash64("video_id"), F.lit(_STATE_SHARDS))).groupBy("shard")
+    moves = by_shard.applyInPandasWithState(replace_polls, schema, stored, "append", GroupStateTimeout.NoTimeout)
     fetched_at = F.timestamp_add("microsecond", "fetched_micros", wall_clock("1970-01-01"))
     return moves.withColumn("fetched_at", fetched_at).drop("fetched_micros")
 
