@@ -4,14 +4,17 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from math import exp, log1p
 from statistics import fmean
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import snapshot
-from tests.comparison import assert_same_rows, sql_rows
+from tests.comparison import assert_same_rows, shuffled_bytes, sql_rows
 from videolake.analytics import peers, queries, sketches, tags
+from videolake.operators.sizes import MAX_BROADCAST_BYTES_SETTING
 from videolake.schemas import TABLES
+from videolake.session import session_settings
 from videolake.sources.lake import read_table
 
 
@@ -76,6 +79,16 @@ def test_every_tag_of_a_large_channel_can_find_a_peer(frame):
     assert_same_rows(found, [(f"c{at}", "large", 1, 0.005) for at in range(200)])
 
 
+def test_tag_sets_are_not_shuffled_once_per_pair(spark, frame, monkeypatch):
+    polls = [snapshot(at, f"v{at}", f"c{at}", tags=[f"t{at + tag}" for tag in range(300)]) for at in range(200)]
+    monkeypatch.setattr(peers, "top_per_group", ranking := Mock(wraps=peers.top_per_group))
+    with session_settings(spark, {MAX_BROADCAST_BYTES_SETTING: "0", "spark.sql.adaptive.enabled": "false"}):
+        peers.similar_channels(frame("video_snapshots", polls))
+        both_ways = ranking.call_args.args[0]
+        one_set_per_pair = len(both_ways.collect()) // 2 * 300 * 8
+        assert 0 < shuffled_bytes(both_ways) < one_set_per_pair / 2
+
+
 def test_frequent_tags(spark, lake, videos):
     uses = Counter(tag for video in videos for tag in video["tags"] or ())
     found = dict(queries.approx_frequent_tags(spark, lake).collect())

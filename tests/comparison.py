@@ -33,6 +33,16 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_bytes(collected: DataFrame) -> int:
+    """The uncompressed size of all shuffles of a frame that was collected without adaptive execution."""
+
+    def below(step) -> int:
+        own = step.metrics().apply("dataSize").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(below(step.children().apply(at)) for at in range(step.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the statement's column names, types and rows."""
     actual = result.toArrow()

@@ -4,8 +4,13 @@ Comparing all channels that share a tag would be quadratic in a popular tag's us
 are sorted by a slice of their MinHash signatures, which brings similar sets together, and each is compared
 with its few neighbours in that order (after Bawa, Condie and Ganesan, "LSH Forest", 2005). The work is
 linear in the uses of tags. Which peers are found is approximate; their similarities are exact, over all tags.
+
+There are many more pairs than channels. So pairs are kept as numbers, and a tag set is not shuffled with each of
+its pairs but once for each block of peers.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +31,10 @@ _SORT_HASHES = 4
 # Sets up to this size are compared as arrays, and larger ones by a join. The counts are the same.
 MAX_ARRAY_TAGS = 1024
 
-_PAIR = ["channel_id", "peer_id"]
+# The sets of a block of peers, which one task holds in memory, have up to about this many tags of 8 bytes.
+BLOCK_TAGS = 4_000_000
+
+_PAIR = ["channel", "peer"]
 
 
 def similar_channels(snapshots: DataFrame, peers: int = 5, min_tags: int = 5) -> DataFrame:
@@ -35,16 +43,22 @@ def similar_channels(snapshots: DataFrame, peers: int = 5, min_tags: int = 5) ->
     uses = materialize(tagged.withColumn("tag", F.xxhash64("tag")).distinct())
     minima = (F.min(F.xxhash64(F.lit(seed), "tag")) for seed in range(_SIGNATURE_HASHES))
     summaries = uses.groupBy("channel_id").agg(F.count("*").alias("tags"), F.array(*minima).alias("signature"))
-    members = lookup(uses, materialize(summaries.where(F.col("tags") >= min_tags)), ["channel_id"], "inner")
+    # The numbers rise with the ids, and so break ties as those would.
+    eligible = summaries.where(F.col("tags") >= min_tags).orderBy("channel_id")
+    channels = materialize(eligible.withColumn("channel", F.monotonically_increasing_id()))
+    members = lookup(uses, channels, ["channel_id"], "inner").drop("channel_id")
 
-    pairs = materialize(_neighbouring_pairs(members))
+    pairs, numbered = materialize(_neighbouring_pairs(members)), materialize(members.drop("signature"))
     is_small = F.col("peer_tags") <= MAX_ARRAY_TAGS
-    counted = _shared_by_arrays(pairs.where(is_small), members).union(_shared_by_join(pairs.where(~is_small), uses))
+    small, large = pairs.where(is_small), pairs.where(~is_small)
+    counted = _shared_by_arrays(small, numbered).union(_shared_by_join(large, numbered.select("channel", "tag")))
     similarity = F.col("shared") / (F.col("tags") + F.col("peer_tags") - F.col("shared"))
-    reverse = F.struct(F.col("peer_id").alias("channel_id"), F.col("channel_id").alias("peer_id"))
+    reverse = F.struct(F.col("peer").alias("channel"), F.col("channel").alias("peer"))
     directed = counted.select(F.inline(F.array(F.struct(*_PAIR), reverse)), similarity.alias("similarity"))
-    best = top_per_group(directed, ["channel_id"], [F.desc("similarity"), "peer_id"], peers)
-    return best.select(*_PAIR, "place", "similarity")
+    best = materialize(top_per_group(directed, ["channel"], [F.desc("similarity"), "peer"], peers))
+    for side in _PAIR:
+        best = lookup(best, channels.select("channel", "channel_id").toDF(side, f"{side}_id"), [side], "inner")
+    return best.select("channel_id", "peer_id", "place", "similarity")
 
 
 def _neighbouring_pairs(members: DataFrame) -> DataFrame:
@@ -52,29 +66,37 @@ def _neighbouring_pairs(members: DataFrame) -> DataFrame:
     start = F.pmod(F.hash("tag", "turn"), F.lit(_SIGNATURE_HASHES)) + 1
     orders = members.withColumn("turn", F.explode(F.sequence(F.lit(1), F.ceil(MIN_ORDERS / F.col("tags")))))
     orders = orders.withColumn("signature", F.slice(F.concat("signature", "signature"), start, _SORT_HASHES))
-    own, steps_back = F.struct("tags", "channel_id"), range(1, NEIGHBOURS + 1)
+    own, steps_back = F.struct("tags", "channel"), range(1, NEIGHBOURS + 1)
     neighbours = with_neighbours(
         orders,
         measure_groups(orders, "tag", "turn"),
-        ["signature", "channel_id"],
+        ["signature", "channel"],
         lambda order: {"others": F.array(*(F.lag(own, back).over(order) for back in steps_back))},
         reach=NEIGHBOURS,
     )
     met = neighbours.withColumn("other", F.explode(F.array_compact("others")))
     sides = met.select(F.least(own, "other").alias("smaller"), F.greatest(own, "other").alias("larger"))
-    return sides.select("smaller.*", "larger.*").toDF("tags", "channel_id", "peer_tags", "peer_id").distinct()
+    return sides.select("smaller.*", "larger.*").toDF("tags", "channel", "peer_tags", "peer").distinct()
 
 
 def _shared_by_arrays(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    sets = materialize(members.where(F.col("tags") <= MAX_ARRAY_TAGS).groupBy("channel_id").agg(F.collect_list("tag")))
-    compared = pairs
-    for side in _PAIR:
-        compared = lookup(compared, sets.toDF(side, f"{side}_set"), [side], "inner")
-    return compared.select(*pairs.columns, F.size(F.array_intersect("channel_id_set", "peer_id_set")).alias("shared"))
+    """Send the smaller channel's set to each block in which it has peers, and only there pair it with each."""
+    small = members.where(F.col("tags") <= MAX_ARRAY_TAGS)
+    sets = materialize(small.groupBy("channel").agg(F.collect_list("tag").alias("set")))
+    blocks = max(pairs.sparkSession.sparkContext.defaultParallelism, ceil(small.count() / BLOCK_TAGS))
+    block = F.pmod(F.hash("peer"), F.lit(blocks)).alias("block")
+
+    wanted = pairs.repartition("channel").groupBy("channel", block).agg(F.collect_list("peer").alias("peers"))
+    sent = wanted.join(sets.hint("shuffle_hash"), "channel").repartitionById(blocks, "block")
+    held = sets.toDF("peer", "peer_set").select("*", block).repartitionById(blocks, "block")
+    # Both sides already lie by block, so this join neither shuffles nor sorts the sets that the explosion repeats.
+    compared = sent.withColumn("peer", F.explode("peers")).join(held.hint("shuffle_hash"), ["block", "peer"])
+    sized = compared.withColumns({"tags": F.size("set"), "peer_tags": F.size("peer_set")})
+    return sized.select(*pairs.columns, F.size(F.array_intersect("set", "peer_set")).alias("shared"))
 
 
 def _shared_by_join(pairs: DataFrame, uses: DataFrame) -> DataFrame:
     """Look the smaller channel's tags up among the larger one's."""
-    probes = lookup(uses, pairs, ["channel_id"], "inner")
-    shared = probes.join(uses.toDF("peer_id", "tag"), ["peer_id", "tag"], "left_semi")
+    probes = lookup(uses, pairs, ["channel"], "inner")
+    shared = probes.join(uses.toDF("peer", "tag"), ["peer", "tag"], "left_semi")
     return shared.groupBy(pairs.columns).agg(F.count("*").alias("shared"))
