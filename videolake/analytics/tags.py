tag_pairs: count pairs as tag numbers instead of tag texts

Symptom: tag_pairs wrote and read 135 MB of shuffle for 0.06 GB of snapshots.
Evidence: 78 MB of it came from the three shuffles that build tag lists and count pairs; their 1.8 million rows all carried tag texts and tag counts, though only 34,640 pairs are kept.
Fix: Number the frequent tags, count pairs of numbers, and join names and counts to the kept pairs only; these stages get their partitions from the number of pairs, so narrower rows do not crowd into fewer tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 364 -> 370 s, shuffle 1.34 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.26 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 1149 -> 996 s, shuffle 8.51 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.66 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 638 -> 235 MB; with hot keys, at 1 GB of input CPU 389 -> 358 s, shuffle 1.22 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.25 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from videolake.operators.lookup import lookup
 from videolake.operators.sizes import max_group_rows
+from videolake.session import session_settings
 from videolake.sources.snapshots import latest_tags
 from videolake.storage.scratch import materialize
 
@@ -15,6 +16,9 @@ SKETCH_SLOTS = 10_000
 # The tasks' sketches are first merged in this many groups, so that no task has to merge them all.
 _MERGE_GROUPS = 256
 
+# At about 100 bytes a pair, a task counts them in a hash table of 25 MB.
+_PAIRS_PER_TASK = 250_000
+
 
 def tag_pairs(snapshots: DataFrame, min_videos: int = 5) -> DataFrame:
     """The pairs of tags that share at least `min_videos` videos, and how much more often than by chance (`lift`).
@@ -22,31 +26,32 @@ def tag_pairs(snapshots: DataFrame, min_videos: int = 5) -> DataFrame:
     Pairs are formed only inside one document's own tag list, and only of tags that are frequent enough
     by themselves to be in the result. Videos are never paired with each other. A list with more pairs than
     one task should make goes to several tasks, each of which makes one `part` of them.
+
+    Lists and pairs are shuffled as tag numbers. Only the pairs that are kept get their tags' names and counts.
     """
+    spark, list_pairs = snapshots.sparkSession, F.pow(F.size("tags"), 2) / 2
     videos = materialize(latest_tags(snapshots).where(F.size("tags") > 0))
-    parts = F.ceil(F.pow(F.size("tags"), 2) / (2 * max_group_rows(snapshots.sparkSession))).cast("int")
+    tagged_videos, most_pairs = videos.agg(F.count("*"), F.zeroifnull(F.sum(list_pairs))).first()
+    parts = F.ceil(list_pairs / max_group_rows(spark)).cast("int")
     uses = videos.select("video_id", "channel_id", parts.alias("parts"), F.explode("tags").alias("tag"))
     frequent = uses.groupBy("tag").agg(F.count("*").alias("uses")).where(F.col("uses") >= min_videos)
-    lists = (
-        lookup(uses, materialize(frequent), ["tag"], "inner")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .groupBy("video_id", "channel_id", "parts", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("tag", "uses"))).alias("tags"))
-    )
-    pairs = (
-        lists.where(F.col("part") < F.size("tags"))
-        .withColumn("at", F.explode(F.sequence("part", F.size("tags") - 1, "parts")))
-        .withColumn("a", F.get("tags", "at"))
-        .withColumn("b", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))))
-        .groupBy(F.col("a.tag").alias("tag_a"), F.col("b.tag").alias("tag_b"))
-        .agg(
-            F.count("*").alias("videos"),
-            F.count_distinct("channel_id").alias("channels"),
-            F.first(F.col("a.uses").cast("double") * F.col("b.uses")).alias("chance"),
-        )
+    numbered = materialize(frequent.withColumn("tag_no", F.monotonically_increasing_id()))
+
+    counted = _count_pairs(lookup(uses, numbered.drop("uses"), ["tag"], "inner"))
+    with session_settings(spark, _tasks_for_pairs(spark, most_pairs)):
+        pairs = materialize(counted.where(F.col("videos") >= min_videos))
+
+    for side in ("a", "b"):
+        named = numbered.withColumnsRenamed({"tag_no": side, "tag": f"name_{side}", "uses": f"uses_{side}"})
+        pairs = lookup(pairs, named, [side], "inner")
+    chance = F.col("uses_a").cast("double") * F.col("uses_b")
+    return pairs.select(
+        F.least("name_a", "name_b").alias("tag_a"),
+        F.greatest("name_a", "name_b").alias("tag_b"),
+        "videos",
+        "channels",
+        (F.col("videos") / chance * tagged_videos).alias("lift"),
     )
-    lift = F.col("videos") / F.col("chance") * videos.agg(F.count("*")).scalar()
-    return pairs.where(F.col("videos") >= min_videos).select("tag_a", "tag_b", "videos", "channels", lift.alias("lift"))
 
 
 def frequent_tags(snapshots: DataFrame, min_share: float = 0.0045) -> DataFrame:
@@ -69,3 +74,30 @@ def frequent_tags(snapshots: DataFrame, min_share: float = 0.0045) -> DataFrame:
         .where(F.col("count") >= min_share * F.col("uses"))
         .select(F.col("item").alias("tag"), F.col("count").alias("videos"))
     )
+
+
+def _count_pairs(uses: DataFrame) -> DataFrame:
+    """The `videos` and `channels` of each two tag numbers, `a` below `b`, that share a video."""
+    lists = (
+        uses.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .groupBy("video_id", "channel_id", "parts", "part")
+        .agg(F.sort_array(F.collect_list("tag_no")).alias("tags"))
+    )
+    return (
+        lists.where(F.col("part") < F.size("tags"))
+        .withColumn("at", F.explode(F.sequence("part", F.size("tags") - 1, "parts")))
+        .withColumn("a", F.get("tags", "at"))
+        .withColumn("b", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))))
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("videos"), F.count_distinct("channel_id").alias("channels"))
+    )
+
+
+def _tasks_for_pairs(spark: SparkSession, pairs: float) -> dict[str, str]:
+    """Settings that use as many of the session's shuffle partitions as this many pairs need.
+
+    Spark would merge partitions by their bytes, and so put far more of these narrow rows into one task's memory.
+    """
+    needed = max(math.ceil(pairs / _PAIRS_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
