@@ -5,7 +5,7 @@ A request may have been attempted many times. Its answer is the successful call
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,11 +66,21 @@ def read_responses(spark: SparkSession, data_dir: str) -> Responses:
 def only_of_runs(runs: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows of these runs.
 
-    Run ids rise over time, so their range lets a scan skip the files of a long history unread.
+    Run ids rise over time, so their range lets a scan skip the files of a long history unread. The runs
+    are not read until there are rows to filter.
     """
-    first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
-    in_range = F.col("run_id").between(F.lit(first), F.lit(last))
-    return lambda rows: lookup(rows.where(in_range), runs.select("run_id"), ["run_id"], "left_semi")
+
+    @cache
+    def in_range() -> Column:
+        first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
+        return F.col("run_id").between(F.lit(first), F.lit(last))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        if rows.isEmpty():
+            return rows.limit(0)
+        return lookup(rows.where(in_range()), runs.select("run_id"), ["run_id"], "left_semi")
+
+    return keep
 
 
 def succeeded() -> Column:
