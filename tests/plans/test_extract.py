@@ -1,12 +1,15 @@
 """Archiving and staging, of runs and of documents that have already landed."""
 
 import json
+import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
-from tests.builders import ABSENT, Landing, document, page_body, snapshot
+from tests.builders import ABSENT, Landing, document, page_body, snapshot, videos_body
 from tests.comparison import assert_same_rows, sql_rows
+from videolake.functions.documents import REQUIRED_FIELDS
 from videolake.plans import extract, queries, staging, steps
 from videolake.sources import archive
 from videolake.sources.files import read_staged_csv
@@ -62,6 +65,46 @@ def test_failed_runs_are_reported_and_the_others_go_on(spark, run_extract, outpu
     )
 
 
+def test_answers_are_chosen_once_for_all_readers_of_their_documents(spark, make_lake):
+    landing = Landing()
+    landing.whole_run(1, "c", [document("a")])
+    lake = make_lake(**landing.tables)
+    runs, responses = read_table(spark, lake, "extract_runs"), read_responses(spark, lake)
+    progress, documents = extract.fetched_documents(runs, responses)
+    assert set(documents.inputFiles()).isdisjoint(progress.inputFiles())
+    assert_same_rows(documents.select("run_id", "batch_no", "item_no", "id"), [(1, 0, 0, "a")])
+
+
+def test_gaps_are_found_without_reading_the_documents_again(spark, run_extract, outputs, monkeypatch):
+    # Made-up runs with a null item, repeated ids, gaps in two batches, a replaced answer and an empty one.
+    landing = Landing()
+    landing.whole_run(1, "null item", [document("a")])
+    landing.videos(1, ["a"], videos_body([None]))
+    landing.whole_run(2, "two batches", [document("b", title=None)] * 50 + [document("c", likeCount=ABSENT)])
+    landing.whole_run(3, "mended", [document("d", viewCount=ABSENT)])
+    landing.videos(3, ["d"], videos_body([document("d", title="")]))
+    landing.whole_run(4, "taken down", [document("e", title=None)])
+    landing.videos(4, ["e"], videos_body([]))
+    landing.tables["video_responses"] *= 2
+    invalid = [(1, "invalid", ",".join(sorted(REQUIRED_FIELDS))), (2, "invalid", "snippet.title,statistics.likeCount")]
+
+    monkeypatch.setattr(extract, "_runs_with_gaps", checking := Mock(wraps=extract._runs_with_gaps))
+    staged = run_extract(landing)
+    assert_same_rows(staged.select("run_id", "title", "view"), [(3, None, "100")])
+    assert_same_rows(extract.failed_runs(spark, *outputs), invalid)
+    assert set(checking.call_args.args[0].inputFiles()).isdisjoint(staged.inputFiles())
+
+
+def test_an_archive_without_a_list_of_answers_is_staged_alike(spark, run_extract, outputs, tmp_path):
+    landing, older = Landing(), (str(tmp_path / "older"), str(tmp_path / "restaged"))
+    landing.whole_run(1, "good", [document("a")])
+    landing.whole_run(2, "hides likes", [document("b"), document("c", likeCount=ABSENT)])
+    staged = run_extract(landing)
+    shutil.copytree(outputs[0], older[0], ignore=shutil.ignore_patterns("answers"))
+    assert_same_rows(extract.stage_archive(spark, *older), staged)
+    assert_same_rows(extract.failed_runs(spark, *older), [(2, "invalid", "statistics.likeCount")])
+
+
 def test_a_rerun_replaces_the_archive_the_staging_and_the_report(spark, run_extract, outputs):
     first, second = Landing(), Landing()
     first.whole_run(1, "c", [document("a", title="old")])

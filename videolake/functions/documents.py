@@ -1,5 +1,8 @@
 """Expressions over video documents, that is, rows with `snippet` and `statistics` structs."""
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,19 +22,29 @@ def metric_columns() -> list[Column]:
     return [service_count(F.col("statistics")[field]).alias(name) for name, field in METRIC_FIELDS.items()]
 
 
-def is_complete() -> Column:
-    """Whether the document has every required field. Empty text counts as present."""
+def is_complete(document: Column | None = None) -> Column:
+    """Whether the document, by default the row, has every required field. Empty text counts as present."""
     complete = F.lit(True)
     for path in REQUIRED_FIELDS:
-        complete &= F.col(path).isNotNull()
+        complete &= _field(document, path).isNotNull()
     return complete
 
 
-def missing_fields() -> Column:
-    """The paths of the required fields that are absent or null."""
-    return F.array_compact(F.array(*(F.when(F.col(path).isNull(), path) for path in REQUIRED_FIELDS)))
+def missing_fields(document: Column | None = None) -> Column:
+    """The paths of the required fields that are absent or null in the document, by default the row."""
+    return F.array_compact(F.array(*(F.when(_field(document, path).isNull(), path) for path in REQUIRED_FIELDS)))
+
+
+def missing_from_any(documents: Column) -> Column:
+    """The paths of the required fields that at least one of an array's documents lacks."""
+    incomplete = F.filter(documents, lambda document: ~is_complete(document))
+    return F.array_distinct(F.flatten(F.transform(incomplete, missing_fields)))
 
 
 def document_json(video_id: Column) -> Column:
     """The document as one line of JSON. Null fields are left out and non-ASCII text is not escaped."""
     return F.to_json(F.struct(video_id.alias("id"), "snippet", "statistics"), {"ignoreNullFields": "true"})
+
+
+def _field(document: Column | None, path: str) -> Column:
+    return F.col(path) if document is None else reduce(getitem, path.split("."), document)

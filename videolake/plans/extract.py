@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from videolake import schemas
-from videolake.functions.documents import is_complete, missing_fields, staged_columns
+from videolake.functions.documents import missing_fields, missing_from_any, staged_columns
 from videolake.operators.cursors import SCAN
 from videolake.operators.lookup import lookup
 from videolake.plans.replay import replay_details, replay_listings
@@ -17,6 +17,7 @@ from videolake.session import side_by_side
 from videolake.sources.archive import write_archive
 from videolake.sources.files import write_staged_csv
 from videolake.sources.responses import ParsedDetails, Responses
+from videolake.storage import paths
 from videolake.storage.scratch import scratch_path, write_and_read
 from videolake.storage.versions import DATA, VersionedFolder
 
@@ -28,6 +29,8 @@ _FIELDS = "fields"
 _FIELDS_SCHEMA = f"run_id bigint, document {schemas.VIDEO_ITEM}"
 _PROGRESS = "runs"
 _PROGRESS_SCHEMA = "run_id bigint, playlist_id string, stage string, request string, answered int"
+_ANSWERS = "answers"
+_ANSWERS_SCHEMA = "run_id bigint, call_no bigint, batch_no int, gaps array<string>"
 _INVALID_RUNS = "invalid_runs"
 _INVALID_SCHEMA = "run_id bigint, missing_fields string"
 
@@ -43,25 +46,32 @@ def run_extract(
     return stage_archive(runs.sparkSession, archive_path, staging_path, allow_gaps=allow_gaps)
 
 
-def fetched_documents(runs: DataFrame, responses: Responses, progress_path: str = "") -> tuple[DataFrame, DataFrame]:
-    """How far each run got, and the documents of those that are fully fetched, with their `batch_no` and `item_no`."""
-    spark = runs.sparkSession
+def fetched_documents(runs: DataFrame, responses: Responses, folder: str = "") -> tuple[DataFrame, DataFrame]:
+    """How far each run got, and the documents of those that are fully fetched, with their `batch_no` and `item_no`.
+
+    The progress is stored under `folder`, by default in scratch space. So is the list of the answers that hold
+    these documents, each with its `gaps`: the required fields that its documents lack.
+    """
+    spark, gaps = runs.sparkSession, missing_from_any(F.col("items"))
+    folder = folder or scratch_path(spark, "replay")
     details, listings = side_by_side(
-        spark, lambda: ParsedDetails(responses.videos), lambda: replay_listings(runs, responses)
+        spark, lambda: ParsedDetails(responses.videos, gaps=gaps), lambda: replay_listings(runs, responses)
     )
     replay = replay_details(*listings, details.answers())
-    progress = write_and_read(replay.progress, progress_path or scratch_path(spark, _PROGRESS))
+    progress = write_and_read(replay.progress, f"{folder}/{_PROGRESS}")
     wanted = lookup(replay.batches, progress.where(F.col("stage").isNull()).select(*SCAN), SCAN, "left_semi")
-    return progress, details.documents(wanted.select("call_no", "batch_no"))
+    answers = write_and_read(wanted.select("run_id", "call_no", "batch_no", "gaps"), f"{folder}/{_ANSWERS}")
+    return progress, details.documents(answers.select("call_no", "batch_no"))
 
 
 def archive_runs(runs: DataFrame, responses: Responses, archive_path: str) -> None:
     """Archive the documents of every fully fetched run, whole and unchecked, and record how far each run got.
 
-    The few fields that staging needs come from the same parse, and are kept beside the archive.
+    The few fields that staging needs, and which of them are missing, come from the same parse and are kept
+    beside the archive.
     """
     with VersionedFolder(runs.sparkSession, archive_path).new_version() as path:
-        _, documents = fetched_documents(runs, responses, f"{path}/{_PROGRESS}")
+        _, documents = fetched_documents(runs, responses, path)
         whole = documents.select("response_id", "item_no", "run_id", "payload")
         fields = documents.select("run_id", F.struct("id", "snippet", "statistics").alias("document"))
         side_by_side(
@@ -79,8 +89,10 @@ def stage_archive(
     Deriving the CSV from the archive's version means that the two cannot disagree. The files get `run_id` as a
     leading column only on request; the returned rows always have it.
     """
-    documents = VersionedFolder(spark, archive_path).read(_FIELDS_SCHEMA, _FIELDS).select("run_id", "document.*")
-    checked = documents.limit(0) if allow_gaps else documents
+    archive = VersionedFolder(spark, archive_path)
+    documents = archive.read(_FIELDS_SCHEMA, _FIELDS).select("run_id", "document.*")
+    gaps = _archived_gaps(archive, documents)
+    checked = gaps.limit(0) if allow_gaps else gaps
     with VersionedFolder(spark, staging_path).new_version() as path:
         invalid = write_and_read(_runs_with_gaps(checked), f"{path}/{_INVALID_RUNS}")
         flat = without_empty_text(documents.select("run_id", *staged_columns()))
@@ -97,6 +109,13 @@ def failed_runs(spark: SparkSession, archive_path: str, staging_path: str) -> Da
     return unfetched.union(invalid.select("run_id", F.lit(INVALID), "missing_fields")).toDF("run_id", "status", "cause")
 
 
-def _runs_with_gaps(documents: DataFrame) -> DataFrame:
-    gaps = documents.where(~is_complete()).select("run_id", F.explode(missing_fields()).alias("field"))
+def _archived_gaps(archive: VersionedFolder, documents: DataFrame) -> DataFrame:
+    """Rows with a `run_id` and `gaps`. An older archive has no list of answers, so its documents are checked."""
+    if archive.live() and paths.exists(archive.spark, archive.latest(_ANSWERS)):
+        return archive.read(_ANSWERS_SCHEMA, _ANSWERS)
+    return documents.withColumn("gaps", missing_fields())
+
+
+def _runs_with_gaps(checked: DataFrame) -> DataFrame:
+    gaps = checked.select("run_id", F.explode("gaps").alias("field"))
     return gaps.groupBy("run_id").agg(F.array_join(F.sort_array(F.collect_set("field")), ",").alias("missing_fields"))

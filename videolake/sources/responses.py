@@ -36,18 +36,21 @@ class ParsedDetails:
     """Successful detail calls, each parsed once and stored under a `call_no` that also tells its copies apart.
 
     Answers are then chosen from the narrow columns, and only the chosen calls' documents are read again.
+    `summaries` are further narrow columns, computed from each call's `items` while those are at hand.
     """
 
-    def __init__(self, video_responses: DataFrame, item_type: str = schemas.VIDEO_ITEM):
+    def __init__(self, video_responses: DataFrame, item_type: str = schemas.VIDEO_ITEM, **summaries: Column):
         body, count = F.col("body"), F.array_size("items")
         items = computed_once(response_items(body, item_type))
         calls = spread_if_small(video_responses.where(succeeded())).withColumn("items", items)
         calls = calls.withColumns({"readable": count.isNotNull(), "payloads": response_item_texts(body, count)})
-        self.calls = materialize(calls.drop("body").withColumn("call_no", F.monotonically_increasing_id()))
+        calls = calls.drop("body").withColumns(summaries)
+        self.calls = materialize(calls.withColumn("call_no", F.monotonically_increasing_id()))
+        self.summaries = list(summaries)
 
     def answers(self) -> DataFrame:
-        """Like `readable_answers`, and with each answer's `call_no`."""
-        narrow = self.calls.select(*schemas.VIDEO_REQUEST, "response_id", "call_no", "readable")
+        """Like `readable_answers`, and with each answer's `call_no` and summaries."""
+        narrow = self.calls.select(*schemas.VIDEO_REQUEST, "response_id", "call_no", "readable", *self.summaries)
         return newest(narrow, schemas.VIDEO_REQUEST, ["response_id", "call_no"]).where("readable").drop("readable")
 
     def documents(self, wanted: DataFrame) -> DataFrame:
