@@ -1,9 +1,11 @@
 """The whole workflow, and starting it again after a stop."""
 
+import re
+
 import pytest
 
 from tests.builders import ABSENT, Landing, document
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from videolake.plans.workflow import STAGES, ResumableWorkflow, run_workflow
 from videolake.sources.lake import read_table
 from videolake.sources.responses import read_responses
@@ -81,3 +83,14 @@ def test_a_load_that_published_only_some_rows_is_completed(spark, inputs, tmp_pa
     workflow.table.append(typed.limit(3))
     workflow.run()
     assert_same_rows(workflow.table.read(), typed)
+
+
+def test_the_report_counts_all_outputs_together_also_for_null_and_repeated_runs(spark, inputs, frame, tmp_path):
+    table = WarehouseTable.temporary(spark)
+    ResumableWorkflow(*inputs, str(tmp_path), table).run()
+    table.append(frame("run_id bigint", [(None,), (99,)]).to(table.read().schema))
+    runs = frame("run_id bigint", [(1,), (1,), (2,), (3,), (4,), (None,)])
+    report = ResumableWorkflow(runs, *inputs[1:], str(tmp_path), table).report()
+    plan = plan_of(report)
+    assert_same_rows(report, [*REPORT, REPORT[0], (None, "loaded", 0, 0, 0)])
+    assert len(re.findall(r"^\(\d+\) \w+Join", plan, re.MULTILINE)) == 2

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,10 +88,11 @@ class ResumableWorkflow:
             "staged": self._staged_rows(),
             "loaded": self.table.read(),
         }
+        labelled = (rows.select("run_id", F.lit(name).alias("output")) for name, rows in stored.items())
+        per_output = (F.count_if(F.col("output") == name).alias(name) for name in stored)
+        counts = reduce(DataFrame.union, labelled).groupBy("run_id").agg(*per_output)
         failed = failed_runs(self.spark, self.folders[ARCHIVE].path, self.folders[STAGING].path)
-        report = self.runs.join(failed, "run_id", "left")
-        for name, rows in stored.items():
-            report = report.join(rows.groupBy("run_id").agg(F.count("*").alias(name)), "run_id", "left")
+        report = self.runs.join(failed, "run_id", "left").join(counts, "run_id", "left")
         status = F.coalesce("status", F.lit(LOADED)).alias("status")
         return report.select("run_id", status, *(F.zeroifnull(name).alias(name) for name in stored))
 
